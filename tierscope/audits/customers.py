@@ -16,7 +16,7 @@ from tierscope.operators.skew import balanced_join
 from tierscope.operators.tiers import active_customers, is_flagged
 from tierscope.sources.tables import Tables
 from tierscope.storage.columnar import write_split, write_table
-from tierscope.storage.workspace import new_folder
+from tierscope.storage.workspace import materialize, new_folder
 
 _BLOCK_POINT = ("point_latitude", "point_longitude")
 
@@ -96,7 +96,8 @@ def assign_blocks(customers: DataFrame, blocks: DataFrame, within_m: float = 5_0
     located = customers.where(is_valid_position()).withColumn("block", geoid_at(BLOCKS))
     unplaced = balanced_join(located, blocks.select(F.col("geoid").alias("block")), "block", "left_anti")
     points = blocks.where(is_valid_position(*_BLOCK_POINT)).select("geoid", *_BLOCK_POINT)
-    assigned = nearest_site(unplaced, points.toDF("site", "latitude", "longitude"), within_m)
+    sites = points.toDF("site", "latitude", "longitude")
+    assigned = nearest_site(materialize(unplaced, "unplaced-customers"), sites, within_m)
     return assigned.select(
         "customer_id", "geoid", "latitude", "longitude", F.col("site").alias("assigned_geoid"), "distance_m"
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tierscope.domain import BLOCKS, LEVELS, MODEL_CODES, STATES
 from tierscope.functions.geoids import geoid_at
-from tierscope.functions.numbers import sum_if
 from tierscope.operators.counts import sums
 from tierscope.operators.skew import balanced_join
 from tierscope.sources.schemas import PRODUCT_TYPES
@@ -20,25 +19,27 @@ _AGREEMENTS = (*(level.name for level in LEVELS), "other_state", "no_geoid", "no
 
 def score_filings(products: DataFrame, customers: DataFrame) -> DataFrame:
     """Per business: its rows, its surplus copies, and its rows with each kind of fault."""
-    known = customers.select("customer_id", F.lit(True).alias("known")).distinct()
+    known_ids = customers.select("customer_id").distinct()
+    unmatched = balanced_join(products.select("customer_id", "business_id"), known_ids, "customer_id", "left_anti")
     peak, floor = F.col("product_max_power"), F.col("product_min_power")
     sound = {
-        "unmatched_rows": F.col("known"),
         "bad_power_rows": (peak >= 0) & (floor >= 0),
         "inverted_rows": peak.isNull() | floor.isNull() | (floor <= peak),
         "unmapped_model_rows": F.col("product_model").isin(*MODEL_CODES),
         "bad_warranty_rows": F.col("product_tier").isin(0, 1),
     }
+    copies = F.count("*")
+    distinct_rows = products.groupBy(*PRODUCT_TYPES).agg(
+        copies.alias("product_rows"),
+        (copies - 1).alias("surplus_copies"),
+        *(F.when(test, 0).otherwise(copies).alias(fault) for fault, test in sound.items()),
+    )
+    scores = ["product_rows", "surplus_copies", "unmatched_rows", *sound]
     return (
-        balanced_join(products, known, "customer_id")
-        .groupBy(*PRODUCT_TYPES, "known")
-        .agg(F.count("*").alias("copies"))
+        distinct_rows.unionByName(unmatched.withColumn("unmatched_rows", F.lit(1)), allowMissingColumns=True)
         .groupBy("business_id")
-        .agg(
-            F.sum("copies").alias("product_rows"),
-            F.sum(F.col("copies") - 1).alias("surplus_copies"),
-            *(sum_if(~test.eqNullSafe(True), "copies").alias(fault) for fault, test in sound.items()),
-        )
+        .agg(*sums(scores))
+        .fillna(0, scores)
     )
 
 

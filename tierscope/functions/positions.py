@@ -16,9 +16,8 @@ _LONGITUDE = r"[+-]?0*(?:(?:1[0-7]|[0-9])?[0-9](?:\.[0-9]+)?|180(?:\.0+)?)"
 
 def is_valid_position(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """Whether two text columns are plain decimals in range and not both zero. Never null."""
-    north, east = F.col(latitude), F.col(longitude)
-    in_range = matches_whole(north, _LATITUDE) & matches_whole(east, _LONGITUDE)
-    return F.coalesce(in_range & (north.rlike("[1-9]") | east.rlike("[1-9]")), F.lit(False))
+    position = F.concat(latitude, F.lit(" "), longitude)
+    return F.coalesce(matches_whole(position, f"(?=.*?[1-9]){_LATITUDE} {_LONGITUDE}"), F.lit(False))
 
 
 def degrees(coordinate: str) -> Column:
@@ -56,3 +55,8 @@ def cartesian_m(latitude: Column, longitude: Column) -> dict[str, Column]:
         "y": from_axis * F.sin(F.radians(longitude)),
         "z": EARTH_RADIUS_M * F.sin(F.radians(latitude)),
     }
+
+
+def arc_m(chord: Column) -> Column:
+    """The great-circle distance between two positions that are ``chord`` metres apart in space."""
+    return 2 * EARTH_RADIUS_M * F.asin(chord / (2 * EARTH_RADIUS_M))

@@ -22,18 +22,10 @@ from tierscope.storage.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-_SIZES = ("population", "housing_units", "land_area_m2")
+BLOCK_FACTS = ("geoid", "population", "housing_units", "land_area_m2", "urban_flag")
+GROUP_FACTS = ("geoid", "housing_units", "land_area_m2", "median_income", "poverty_rate")
 
-BLOCK_FACTS = ("geoid", *_SIZES, "urban_flag")
-GROUP_FACTS = ("geoid", *_SIZES, "median_income", "poverty_rate")
-
-BLOCK_FEATURES = (
-    "urban",
-    *(f"log_{size}" for size in _SIZES),
-    *(f"group_log_{size}" for size in _SIZES),
-    "group_log_income",
-    "group_poverty",
-)
+BLOCK_FEATURES = ("urban", "log_population", "log_density", "group_log_density", "group_log_income", "group_poverty")
 
 
 def log_income() -> Column:
@@ -43,16 +35,18 @@ def log_income() -> Column:
 
 def with_block_features(blocks: DataFrame, block_groups: DataFrame) -> DataFrame:
     """Add ``BLOCK_FEATURES`` to each block, from its facts and its block group's. Unknown ones are null."""
+    log_density = F.log1p(whole_number("housing_units")) - F.log1p(whole_number("land_area_m2"))
     groups = block_groups.select(
         F.col("geoid").alias("block_group"),
-        *(F.log1p(whole_number(size)).alias(f"group_log_{size}") for size in _SIZES),
+        log_density.alias("group_log_density"),
         log_income().alias("group_log_income"),
         percentage("poverty_rate").alias("group_poverty"),
     )
     own = {
         "block_group": geoid_at(BLOCK_GROUPS),
         "urban": F.when(F.col("urban_flag") == "U", 1.0).when(F.col("urban_flag") == "R", 0.0),
-        **{f"log_{size}": F.log1p(whole_number(size)) for size in _SIZES},
+        "log_population": F.log1p(whole_number("population")),
+        "log_density": log_density,
     }
     return blocks.withColumns(own).join(groups, "block_group", "left").drop("block_group")
 

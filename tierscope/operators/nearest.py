@@ -1,10 +1,12 @@
-"""The exact nearest site within a radius, at a cost per position that density does not raise.
+"""The exact nearest site within a radius, with bounded work per task however dense the map is.
 
 Positions are placed in space, where straight-line distance orders neighbours as great-circle
-distance does and neither the poles nor the date line are special. Space is cut into cubes. A
-position is compared directly with the sites of a nearby cube only if they are few. A crowded cube
-is cut finer instead, and the position follows just those parts that could still hold its nearest
-site. No step emits a row per pair of position and site.
+distance does and neither the poles nor the date line are special. Space is cut into cubes, and
+each position visits the cubes within its reach. A task searches one cube's sites for its visitors.
+
+A cube with too many visitors is shared among tasks. One with too many sites is cut finer, and each
+visitor follows only those parts that could still hold its nearest site. No step emits a row per
+pair of position and site.
 """
 
 from __future__ import annotations
@@ -12,17 +14,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierscope.functions.positions import cartesian_m, degrees, great_circle_m
+from tierscope.functions.positions import arc_m, cartesian_m, degrees
 from tierscope.operators.skew import balanced_join
-from tierscope.parallel import run_together
 from tierscope.storage.workspace import materialize
 
 _POSITION = ["latitude", "longitude"]
 _AXES = ("x", "y", "z")
-_CUBE = [f"cube_{axis}" for axis in _AXES]
+
+# The first cubes are this many radii wide, so that most positions visit only one.
+_RADII_PER_CUBE = 16
 
 # A crowded cube is cut into this many parts along each axis.
 _CUTS = 4
@@ -30,116 +35,148 @@ _CUTS = 4
 # Sites closer than this are one place, and distances closer than this are a tie.
 _GRAIN_M = 1e-6
 
+# A task compares positions and sites outright once they make no more pairs than this.
+_OUTRIGHT_PAIRS = 16_384
 
-def nearest_site(rows: DataFrame, sites: DataFrame, within_m: float, sites_per_cube: int = 256) -> DataFrame:
+
+def nearest_site(rows: DataFrame, sites: DataFrame, within_m: float, rows_per_task: int = 50_000) -> DataFrame:
     """Add to each row the nearest ``site`` and its great-circle ``distance_m``, or nulls if too far.
 
     Args:
-        rows: Any rows with a valid ``latitude`` and ``longitude``.
+        rows: Rows with a valid ``latitude`` and ``longitude``. They are read twice.
         sites: Rows of ``site``, ``latitude`` and ``longitude``. Ties go to the smallest ``site``.
-        sites_per_cube: The most sites that one cube may hold before it is cut. It trades passes
-            against comparisons and never changes the result.
+        rows_per_task: The most sites, and about the most positions, that one search takes on. It
+            never changes the result.
     """
-    rows, sites = run_together(
-        rows.sparkSession,
-        [lambda: materialize(rows, "nearest-rows"), lambda: materialize(_distinct_sites(sites), "nearest-sites")],
-    )
-    edge = 2.0 * within_m
+    edge = float(_RADII_PER_CUBE * within_m)
     visits = _first_visits(_in_space(rows.select(*_POSITION).distinct()), within_m, edge)
-    found = []
+    sites = _distinct_sites(sites)
+    is_site, searches = F.col("reach").isNull(), []
     while True:
-        sites = sites.withColumns(_cube_of(edge))
-        crowded = sites.groupBy(*_CUBE).count().where(F.col("count") > sites_per_cube).drop("count")
-        if crowded.isEmpty():
-            found.append(_nearest_per_visit(visits, sites))
+        placed = sites.select("site", *_AXES, _cube(edge).alias("cube"))
+        points = materialize(visits.unionByName(placed, allowMissingColumns=True), "nearest-points")
+        busy_cubes = (
+            points.groupBy("cube")
+            .agg(
+                (F.count_if(is_site) > rows_per_task).alias("crowded"),
+                F.ceil(F.count_if(~is_site) / rows_per_task).alias("tasks"),
+            )
+            .where(F.col("crowded") | (F.col("tasks") > 1))
+        )
+        if busy_cubes.isEmpty():
+            searches.append(points.withColumn("task", F.lit(0)))
             break
-        found.append(_nearest_per_visit(visits, balanced_join(sites, crowded, _CUBE, "left_anti")))
-        sites = materialize(balanced_join(sites, crowded, _CUBE, "left_semi"), "nearest-sites")
+        points = balanced_join(points, materialize(busy_cubes, "busy-cubes"), "cube")
+        points = points.fillna({"crowded": False, "tasks": 1})
+        searches.append(_shared_among_tasks(points.where(~F.col("crowded")), is_site))
         edge /= _CUTS
-        visits = materialize(_descend(visits, sites, edge), "nearest-visits")
-
-    best = reduce(DataFrame.unionByName, found).groupBy(*_POSITION).agg(F.min("best").alias("best"))
-    distance = great_circle_m(*map(degrees, _POSITION), F.col("best.place.north"), F.col("best.place.east"))
-    near = best.select(*_POSITION, "best.place.site", distance.alias("distance_m"))
-    return balanced_join(rows, near.where(F.col("distance_m") <= within_m), _POSITION)
+        sites = points.where(F.col("crowded") & is_site & (F.col("tasks") > 0))
+        visits = _descend(points.where(F.col("crowded") & ~is_site), sites, edge)
+
+    closeness = F.struct(F.rint(F.col("chord") / _GRAIN_M), "site", "chord")
+    nearest = (
+        _search(reduce(DataFrame.unionByName, searches))
+        .where(arc_m(F.col("chord")) <= within_m)
+        .groupBy(*_POSITION)
+        .agg(F.min(closeness).alias("best"))
+        .select(*_POSITION, "best.site", arc_m(F.col("best.chord")).alias("distance_m"))
+    )
+    return balanced_join(rows, nearest, _POSITION)
 
 
 def _in_space(positions: DataFrame) -> DataFrame:
     return positions.withColumns(cartesian_m(*map(degrees, _POSITION)))
 
 
-def _cube_of(edge: float) -> dict[str, Column]:
-    return {cube: F.floor(F.col(axis) / edge) for cube, axis in zip(_CUBE, _AXES)}
-
-
-def _length(component: Callable[[str], Column]) -> Column:
-    """The length of the vector that has ``component(axis)`` along each axis."""
-    x, y, z = (F.pow(component(axis), 2) for axis in _AXES)
-    return F.sqrt(x + y + z)
+def _cube(edge: float, index: Callable[[str], Column] | None = None) -> Column:
+    """The cube with the given ``index`` along each axis; by default the one that holds the row."""
+    index = index or (lambda axis: F.floor(F.col(axis) / edge))
+    return F.struct(F.lit(edge).alias("edge"), *(index(axis).alias(axis) for axis in _AXES))
 
 
 def _distinct_sites(sites: DataFrame) -> DataFrame:
-    """The smallest site of each place. No cube stays crowded for ever once copies are gone."""
-    place = F.struct("site", degrees("latitude").alias("north"), degrees("longitude").alias("east"))
-    return (
-        _in_space(sites)
-        .groupBy(*_cube_of(_GRAIN_M).values())
-        .agg(F.min(F.struct(place.alias("place"), *_AXES)).alias("first"))
-        .select("first.*")
-    )
+    """The smallest site of each place. Without copies, no cube stays crowded for ever."""
+    first = _in_space(sites).groupBy(_cube(_GRAIN_M)).agg(F.min(F.struct("site", *_AXES)).alias("first"))
+    return first.select("first.*")
 
 
 def _first_visits(positions: DataFrame, within_m: float, edge: float) -> DataFrame:
-    """Each position with the up to eight cubes within its reach."""
-    visits = positions.withColumn("reach", F.lit(float(within_m)))
-    for cube, axis in zip(_CUBE, _AXES):
+    """Each position once for every cube within its reach, of which there are at most eight."""
+    for axis in _AXES:
         low, high = (F.floor((F.col(axis) + offset) / edge) for offset in (-within_m, within_m))
-        visits = visits.withColumn(cube, F.explode(F.sequence(low, high)))
-    return visits
-
+        positions = positions.withColumn(f"index_{axis}", F.explode(F.sequence(low, high)))
+    cube = _cube(edge, lambda axis: F.col(f"index_{axis}"))
+    return positions.select(*_POSITION, *_AXES, F.lit(float(within_m)).alias("reach"), cube.alias("cube"))
 
-def _nearest_per_visit(visits: DataFrame, sparse_sites: DataFrame) -> DataFrame:
-    """For each visit to a cube that is not crowded, the best site in it."""
-    cubes = sparse_sites.groupBy(*_CUBE).agg(F.collect_list(F.struct(*_AXES, "place")).alias("sites"))
 
-    def ranked(site: Column) -> Column:
-        grains = F.rint(_length(lambda axis: site[axis] - F.col(axis)) / _GRAIN_M)
-        return F.struct(grains.alias("grains"), site["place"].alias("place"))
+def _shared_among_tasks(points: DataFrame, is_site: Column) -> DataFrame:
+    """Send each visit to one of its cube's ``tasks``, and each site to all of them."""
+    every_task, one_task = F.sequence(F.lit(0), F.col("tasks") - 1), F.array(F.pmod(F.hash(*_POSITION), "tasks"))
+    return points.withColumn("task", F.explode(F.when(is_site, every_task).otherwise(one_task))).drop("crowded", "tasks")
 
-    best = F.array_min(F.transform("sites", ranked))
-    return balanced_join(visits, cubes, _CUBE, "inner").select(*_POSITION, best.alias("best"))
 
-
-def _descend(visits: DataFrame, crowded_sites: DataFrame, edge: float) -> DataFrame:
+def _descend(visits: DataFrame, sites: DataFrame, edge: float) -> DataFrame:
     """Turn visits to crowded cubes into visits to those of their parts that are still within reach.
 
     Each part is known by the box around its sites. Some site is at most as far as the farthest
     corner of any box, so a position's reach shrinks to the closest such corner.
     """
     bounds = [F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")).alias(axis) for axis in _AXES]
-    part_cube = F.struct(*(column.alias(name) for name, column in _cube_of(edge).items()))
     cubes = (
-        crowded_sites.groupBy(*_CUBE, part_cube.alias("cube"))
+        sites.groupBy("cube", _cube(edge).alias("part_cube"))
         .agg(*bounds)
-        .groupBy(*_CUBE)
-        .agg(F.collect_list(F.struct("cube", *_AXES)).alias("parts"))
+        .groupBy("cube")
+        .agg(F.collect_list(F.struct("part_cube", *_AXES)).alias("parts"))
     )
 
     def farthest(part: Column) -> Column:
-        return _length(lambda axis: F.greatest(F.col(axis) - part[axis].low, part[axis].high - F.col(axis)))
+        spans = (F.greatest(F.col(axis) - part[axis].low, part[axis].high - F.col(axis)) for axis in _AXES)
+        return reduce(F.hypot, spans)
 
     def closest(part: Column) -> Column:
-        return _length(
-            lambda axis: F.greatest(part[axis].low - F.col(axis), F.col(axis) - part[axis].high, F.lit(0))
-        )
+        gaps = (F.greatest(part[axis].low - F.col(axis), F.col(axis) - part[axis].high, F.lit(0)) for axis in _AXES)
+        return reduce(F.hypot, gaps)
 
+    within_reach = F.col("closest") <= F.col("reach")
     return (
-        balanced_join(visits, cubes, _CUBE, "inner")
+        balanced_join(visits, cubes, "cube", "inner")
         .withColumn("reach", F.least("reach", F.array_min(F.transform("parts", farthest)) + _GRAIN_M))
-        .select(*_POSITION, *_AXES, "reach", F.explode("parts").alias("part"))
-        .select(*_POSITION, *_AXES, "reach", "part.cube.*", closest(F.col("part")).alias("closest"))
-        .where(F.col("closest") <= F.col("reach"))
+        .withColumn("part", F.explode("parts"))
+        .withColumns({"cube": F.col("part.part_cube"), "closest": closest(F.col("part"))})
+        .where(within_reach)
         .withColumn("reach", F.min("reach").over(Window.partitionBy(*_POSITION)))
-        .where(F.col("closest") <= F.col("reach"))
-        .drop("closest")
+        .where(within_reach)
+        .select(*_POSITION, *_AXES, "reach", "cube")
     )
+
+
+def _search(points: DataFrame) -> DataFrame:
+    """For each visit, the nearest ``site`` of the cube and the straight ``chord`` to it."""
+
+    # Defined here so that they travel with the job; executors need not have this package installed.
+    def closest_of(positions: np.ndarray, sites: np.ndarray) -> np.ndarray:
+        """The index of each position's closest site, the first on a tie."""
+        if len(positions) == 1 or len(positions) * len(sites) <= _OUTRIGHT_PAIRS:
+            chords = np.sqrt(sum((positions[:, [axis]] - sites[:, axis]) ** 2 for axis in range(3)))
+            return np.rint(chords / _GRAIN_M).argmin(axis=1)
+        # By the triangle inequality, a site can win only if it is about as close to the middle of
+        # the positions as the closest one. Halving the positions tightens that each time.
+        low, high = positions.min(axis=0), positions.max(axis=0)
+        from_middle = np.linalg.norm(sites - (low + high) / 2, axis=1)
+        rivals = np.flatnonzero(from_middle <= from_middle.min() + np.linalg.norm(high - low) + _GRAIN_M)
+        winners = np.empty(len(positions), dtype=np.int64)
+        for half in np.array_split(np.argsort(positions[:, np.argmax(high - low)]), 2):
+            winners[half] = rivals[closest_of(positions[half], sites[rivals])]
+        return winners
+
+    def search_cube(cube: pa.Table) -> pa.Table:
+        sites = cube.filter(cube["reach"].is_null()).sort_by("site")
+        visits = cube.filter(cube["reach"].is_valid()) if len(sites) else sites
+        positions, places = (np.column_stack([rows[axis].to_numpy() for axis in _AXES]) for rows in (visits, sites))
+        winners = closest_of(positions, places) if len(visits) else np.empty(0, dtype=np.int64)
+        chords = np.linalg.norm(positions - places[winners], axis=1)
+        return pa.table({**{name: visits[name] for name in _POSITION}, "site": sites["site"].take(winners), "chord": chords})
+
+    found = points.select(*_POSITION, "site", F.col("reach").alias("chord")).schema
+    flat = points.withColumns({f"cube_{field}": F.col("cube")[field] for field in ("edge", *_AXES)}).drop("cube")
+    return flat.groupBy("cube_x", "cube_y", "cube_z", "cube_edge", "task").applyInArrow(search_cube, found)

@@ -1,35 +1,102 @@
-"""Helpers for comparing results, and DuckDB over a data folder."""
+"""Helpers for building inputs, comparing results, and DuckDB over a data folder."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-
-TABLE_NAMES = (
-    "customer_locations",
-    "products",
-    "products_previous",
-    "base_blocks",
-    "base_block_groups",
-    "base_tracts",
-    "base_counties",
-    "base_states",
-    "state_codes",
-    "csv_lines",
-    "location_updates",
-    "product_updates",
-)
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from tierscope.sources.literals import literal_table
+from tierscope.sources.schemas import CHANGE_TYPES, LINE_TYPES, LOCATION_TYPES, PRODUCT_TYPES, STATE_TYPES, ddl
+
+PRODUCT_HEADER = ",".join(PRODUCT_TYPES)
+FEED_START = dt.datetime(2024, 1, 1, tzinfo=dt.UTC)
+
+_SIZES = ("population", "housing_units", "land_area_m2")
+_WEALTH = ("median_income", "poverty_rate")
+_NAMED_BASE = dict.fromkeys(("geoid", "geo_name", *_SIZES, *_WEALTH, "remarks"), "string")
+
+TABLE_TYPES = {
+    "customer_locations": LOCATION_TYPES,
+    "products": PRODUCT_TYPES,
+    "products_previous": PRODUCT_TYPES,
+    "base_blocks": dict.fromkeys(("geoid", *_SIZES, "urban_flag", "point_latitude", "point_longitude"), "string"),
+    "base_block_groups": dict.fromkeys(("geoid", *_SIZES, *_WEALTH), "string"),
+    "base_tracts": _NAMED_BASE,
+    "base_counties": _NAMED_BASE,
+    "base_states": _NAMED_BASE,
+    "state_codes": STATE_TYPES,
+    "csv_lines": LINE_TYPES,
+    "location_updates": CHANGE_TYPES | LOCATION_TYPES,
+    "product_updates": CHANGE_TYPES | PRODUCT_TYPES,
+}
+
+_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
+
+
+def write_parquet(path: Path, name: str, rows: Iterable[Sequence]) -> None:
+    """Write rows of the named table as one file, in row groups so small that several tasks read it."""
+    types = TABLE_TYPES[name]
+    schema = pa.schema({column: _ARROW_TYPES[data_type] for column, data_type in types.items()})
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), path, row_group_size=100)
+
+
+def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
+    """Make a data folder with the given rows per table. Tables that are not named stay empty."""
+    for name in TABLE_TYPES:
+        write_parquet(folder / f"{name}.parquet", name, rows.get(name, []))
+    return str(folder)
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
+    """The rows under the schema of the named table."""
+    return literal_table(spark, rows, ddl(TABLE_TYPES[name]))
+
+
+def delivered(folder: str, file_name: str, *lines: str) -> list[tuple]:
+    """The rows that stand for one delivered file."""
+    return [(folder, file_name, line_no, line) for line_no, line in enumerate(lines, 1)]
+
+
+def hour(hours: float) -> dt.datetime:
+    """The moment that many hours after the change feeds begin."""
+    return FEED_START + dt.timedelta(hours=hours)
+
+
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change, to tell whether anything was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def open_duckdb(data_dir: str | Path):
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in TABLE_TYPES:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")

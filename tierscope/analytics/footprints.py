@@ -15,7 +15,7 @@ from tierscope.analytics.market import reach_of_businesses
 from tierscope.domain import BLOCKS, GOLD, STATES
 from tierscope.functions.geoids import geoid_at
 from tierscope.operators.counts import sums
-from tierscope.operators.skew import frequent_values
+from tierscope.operators.skew import sample_frequencies
 from tierscope.sources.tables import Tables
 
 # The bits of a long. Further sprawling ids are paired like ordinary ones, with the same result.
@@ -29,7 +29,7 @@ def measure_footprints(customers: DataFrame, products: DataFrame, sprawling_rows
     """
     homes = customers.where(F.col("geoid").isNotNull()).select("customer_id", geoid_at(BLOCKS).alias("geoid"))
     offers = reach_of_businesses(products)
-    sprawling = list(frequent_values(homes.select("customer_id"), sprawling_rows, _MAX_SPRAWLING_IDS))
+    sprawling = list(sample_frequencies(homes, F.col("customer_id"), sprawling_rows, _MAX_SPRAWLING_IDS).frequent)
     parts = (
         homes.where(~F.col("customer_id").isin(sprawling))
         .join(offers, "customer_id")

@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The session setting for how many rows of one key a task should get at most.
+# The session setting for how many rows a key must exceed before it is worth salting.
 HOT_KEY_ROWS = "spark.tierscope.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
@@ -26,6 +27,14 @@ _SIGHTINGS = 50
 _MAX_HOT_KEYS = 1_000
 
 
+@dataclass(frozen=True)
+class Frequencies:
+    """Estimated rows of a table in all, and of each of its most frequent values."""
+
+    total: float
+    frequent: dict[Any, float]
+
+
 def balanced_join(
     rows: DataFrame,
     table: DataFrame,
@@ -35,9 +44,9 @@ def balanced_join(
 ) -> DataFrame:
     """``rows.join(table, on, how)``, with the hot keys of ``rows`` spread over many tasks.
 
-    If either side is under Spark's broadcast limit this is the plain join. Otherwise the key
-    columns of ``rows`` are sampled at once, so ``rows`` should be a scan or a stored table
-    rather than a costly plan.
+    A ``table`` under the session's broadcast limit is broadcast, and ``rows`` under that limit are
+    too few to overload a task. Otherwise the key columns of ``rows`` are sampled at once, so
+    ``rows`` should be a scan or a stored table rather than a costly plan.
 
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
@@ -46,7 +55,9 @@ def balanced_join(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted table")
     keys = [on] if isinstance(on, str) else list(on)
-    pieces = None if _is_small(rows) or _is_small(table) else _pieces_per_key(rows, keys)
+    if _fits_broadcast_limit(table):
+        return _join(rows, F.broadcast(table), keys, how, nulls_equal)
+    pieces = None if _fits_broadcast_limit(rows) else _pieces_per_key(rows, keys)
     if pieces is None:
         return _join(rows, table, keys, how, nulls_equal)
     # The input partition tells even identical rows apart, and is the same when a task is retried.
@@ -55,37 +66,48 @@ def balanced_join(
     return _join(salted, repeated, [*keys, "_salt"], how, nulls_equal).drop("_salt")
 
 
-def frequent_values(values: DataFrame, more_than: int, limit: int) -> dict[Any, float]:
-    """Up to ``limit`` values of a one-column table that seem to be on over ``more_than`` rows.
+def sample_frequencies(rows: DataFrame, value: Column, more_than: int, limit: int) -> Frequencies:
+    """Up to ``limit`` non-null values that seem to be on over ``more_than`` rows.
 
-    They come with their estimated rows. As these are from a sample, use them to choose between
-    ways to compute a result, never for the result itself.
+    As the figures are from a sample, use them to choose between ways to compute a result, never
+    for the result itself. The total is 0 if even that stays below ``more_than``.
     """
     fraction = min(1.0, _SIGHTINGS / more_than)
-    sampled = values.toDF("value").sample(fraction, seed=0).groupBy("value")
-    frequent = sampled.agg((F.count("*") / fraction).alias("rows")).where(F.col("rows") > more_than)
-    return dict(frequent.orderBy(F.desc("rows")).limit(limit).collect())
-
-
-def _is_small(rows: DataFrame) -> bool:
+    # The rollup adds the total as the estimate of the null value, which always ranks first.
+    estimates = dict(
+        rows.sample(fraction, seed=0)
+        .select(value.alias("value"))
+        .dropna()
+        .rollup("value")
+        .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") > more_than)
+        .orderBy(F.desc("rows"), "value")
+        .take(limit + 1)
+    )
+    return Frequencies(total=estimates.pop(None, 0.0), frequent=estimates)
+
+
+def _fits_broadcast_limit(rows: DataFrame) -> bool:
+    """Whether the size that Spark derives from the input files is within ``autoBroadcastJoinThreshold``."""
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many pieces to cut each row's key, or None when no key is hot."""
-    rows_per_piece = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    """Into how many pieces to cut each row's key, or None when no key outweighs an average task."""
+    settings = rows.sparkSession.conf
+    least_rows = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     # Both sides hash the key in the same type, so that they agree on which keys are cut.
     fingerprint = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in rows.select(*keys).schema))
-    hot_keys = frequent_values(rows.select(fingerprint), rows_per_piece, _MAX_HOT_KEYS)
-    if not hot_keys:
-        return None
+    sampled = sample_frequencies(rows, fingerprint, least_rows, _MAX_HOT_KEYS)
+    rows_per_piece = max(least_rows, sampled.total / int(settings.get("spark.sql.shuffle.partitions")))
     # Powers of two keep the expression to a few set lookups, however many keys are hot.
     by_pieces = defaultdict(list)
-    for key, key_rows in hot_keys.items():
-        by_pieces[2 ** math.ceil(math.log2(key_rows / rows_per_piece))].append(key)
+    for key, key_rows in sampled.frequent.items():
+        if key_rows > rows_per_piece:
+            by_pieces[2 ** math.ceil(1 + math.log2(key_rows / rows_per_piece))].append(key)
     cases = [F.when(fingerprint.isin(hot), pieces) for pieces, hot in by_pieces.items()]
-    return F.coalesce(*cases, F.lit(1))
+    return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_equal: bool) -> DataFrame:

@@ -17,6 +17,7 @@ from tierscope.functions.geoids import geoid_at
 from tierscope.operators.counts import sums
 from tierscope.operators.skew import sample_frequencies
 from tierscope.sources.tables import Tables
+from tierscope.storage.workspace import materialize
 
 # The bits of a long. Further sprawling ids are paired like ordinary ones, with the same result.
 _MAX_SPRAWLING_IDS = 63
@@ -51,7 +52,10 @@ def _with_sprawling_ids(ordinary: DataFrame, homes: DataFrame, offers: DataFrame
     """Add what the sprawling ids contribute, and stop counting the blocks they already account for."""
     bits = F.array(*(F.lit(1 << position).cast("bigint") for position in range(len(ids))))
     bit_of_id = F.map_from_arrays(F.lit(ids), bits)[F.col("customer_id")]
-    homes, offers = (rows.where(F.col("customer_id").isin(ids)).withColumn("bit", bit_of_id) for rows in (homes, offers))
+    is_sprawling = F.col("customer_id").isin(ids)
+    offers = materialize(offers.where(is_sprawling).withColumn("bit", bit_of_id), "sprawling-offers")
+    homes = homes.where(is_sprawling).groupBy("customer_id", "geoid").agg(F.count("*").alias("reached_customers"))
+    homes = materialize(homes.withColumn("bit", bit_of_id), "sprawling-homes")
     reaches = offers.groupBy("business_id").agg(F.bit_or("bit").alias("reaches"))
     residents = homes.groupBy("geoid").agg(F.bit_or("bit").alias("residents"))
     shared = F.col("reaches").bitwiseAND(F.col("residents"))
@@ -67,7 +71,7 @@ def _with_sprawling_ids(ordinary: DataFrame, homes: DataFrame, offers: DataFrame
     )
     their_customers = (
         homes.groupBy("customer_id", state)
-        .agg(F.count("*").alias("reached_customers"))
+        .agg(*sums(["reached_customers"]))
         .join(offers, "customer_id")
         .withColumn("gold_customers", F.when(F.col("rank") == GOLD, F.col("reached_customers")).otherwise(0))
     )

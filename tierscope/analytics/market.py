@@ -1,4 +1,4 @@
-"""The businesses behind the coverage: choice, concentration and dependence on single suppliers.
+"""The businesses behind the coverage: choice, concentration, churn and dependence on single suppliers.
 
 A business reaches a customer if it offers them a product that meets the Bronze standard.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.domain import COUNTIES, GOLD, STANDARDS, TRACTS, Level
+from tierscope.domain import BRONZE, COUNTIES, GOLD, SILVER, STANDARDS, TRACTS, Level
 from tierscope.functions.geoids import geoid_at
 from tierscope.functions.numbers import sum_if
 from tierscope.functions.quality import meets, power_rank
@@ -89,8 +89,7 @@ def measure_exit_impact(customers: DataFrame, products: DataFrame) -> DataFrame:
     gold, has_fallback = F.col("gold"), F.col("sole_adequate").isNull()
     falls = {"gold_to_silver": gold & has_fallback, "gold_to_bronze": gold & ~has_fallback, "silver_to_bronze": ~gold}
     impact = (
-        customers.groupBy("customer_id")
-        .agg(F.count("*").alias("customers"))
+        _rows_per_id(customers)
         .join(suppliers, "customer_id")
         .groupBy(F.when(gold, F.col("sole_gold")).otherwise(F.col("sole_adequate")).alias("business_id"))
         .agg(*(sum_if(condition, "customers").alias(name) for name, condition in falls.items()))
@@ -99,6 +98,40 @@ def measure_exit_impact(customers: DataFrame, products: DataFrame) -> DataFrame:
     return businesses.join(impact, "business_id", "left").fillna(0, list(falls))
 
 
+def measure_churn(customers: DataFrame, previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Per business that reaches a customer in either product version, how its reach of them changed.
+
+    Customers are ``gained`` or ``lost`` if it reaches them in only one version. Those reached in
+    both are ``upgraded`` to Gold, ``downgraded`` from it, or ``kept`` as they were.
+    """
+    versions = [
+        products.where(meets(STANDARDS.bronze)).select("customer_id", "business_id", power_rank().alias(rank))
+        for products, rank in ((previous, "old_rank"), (current, "new_rank"))
+    ]
+    old, new = F.col("old_rank"), F.col("new_rank")
+    moves = {
+        "gained": old == BRONZE,
+        "lost": new == BRONZE,
+        "upgraded": (old == SILVER) & (new == GOLD),
+        "downgraded": (old == GOLD) & (new == SILVER),
+        "kept": old == new,
+    }
+    return (
+        versions[0]
+        .unionByName(versions[1], allowMissingColumns=True)
+        .where(F.col("business_id").isNotNull())
+        .groupBy("customer_id", "business_id")
+        .agg(*(F.coalesce(F.max(rank), F.lit(BRONZE)).alias(rank) for rank in ("old_rank", "new_rank")))
+        .join(_rows_per_id(customers), "customer_id")
+        .groupBy("business_id")
+        .agg(*(sum_if(condition, "customers").alias(name) for name, condition in moves.items()))
+    )
+
+
+def _rows_per_id(customers: DataFrame) -> DataFrame:
+    return customers.groupBy("customer_id").agg(F.count("*").alias("customers"))
+
+
 def _sole_business(among: Column) -> Column:
     """An aggregate for the one business behind all chosen rows; null if there are others or unnamed ones."""
     business = F.when(among, F.col("business_id"))
@@ -122,3 +155,9 @@ def business_exit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it would cost customers if a business withdrew all its products."""
     tables = Tables(spark, data_dir)
     return measure_exit_impact(tables.customers(), tables.products())
+
+
+def business_version_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which businesses are behind the changes in coverage since the previous product version."""
+    tables = Tables(spark, data_dir)
+    return measure_churn(tables.customers(), tables.previous_products(), tables.products())

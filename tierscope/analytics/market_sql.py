@@ -65,3 +65,17 @@ WITH open_1 AS MATERIALIZED (
 SELECT *, (sum(added_customers) OVER (PARTITION BY state_fips ORDER BY pick_no))::BIGINT AS covered_customers
 FROM ({" UNION ALL ".join(f"SELECT * FROM pick_{pick}" for pick in range(1, 11))})
 """
+
+BUSINESS_CHURN_SQL = f"""
+WITH earlier AS (
+    SELECT business_id, customer_id, bool_or({EXCELLENT}) AS was_gold FROM products_previous
+    WHERE {ADEQUATE} GROUP BY ALL
+), later AS (
+    SELECT business_id, customer_id, bool_or({EXCELLENT}) AS is_gold FROM products WHERE {ADEQUATE} GROUP BY ALL
+)
+SELECT business_id, count(*) FILTER (was_gold IS NULL) AS gained, count(*) FILTER (is_gold IS NULL) AS lost,
+       count(*) FILTER (is_gold AND NOT was_gold) AS upgraded, count(*) FILTER (was_gold AND NOT is_gold) AS downgraded,
+       count(*) FILTER (was_gold = is_gold) AS kept
+FROM earlier FULL JOIN later USING (business_id, customer_id) JOIN {CUSTOMERS} USING (customer_id)
+WHERE business_id IS NOT NULL GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierscope.domain import BRONZE, COUNTIES, GOLD, MODEL_CODES, MODEL_SCOPES, SILVER, STANDARDS, STATES, Standard
 from tierscope.functions.geoids import geoid_at
-from tierscope.functions.quality import has_power, meets, power_rank, product_rank, tier_name
+from tierscope.functions.quality import has_power, has_warranty, meets, power_rank, product_rank, tier_name
 from tierscope.operators.counts import attach_counts
 from tierscope.operators.skew import balanced_join
 from tierscope.operators.tiers import attach_ranks, rank_customers, tier_names
@@ -80,6 +80,38 @@ def count_warranty_gap(customers: DataFrame, products: DataFrame, counties: Data
     return attach_counts(counties, counts)
 
 
+def count_bronze_causes(customers: DataFrame, products: DataFrame, counties: DataFrame) -> DataFrame:
+    """Per county, the Bronze customers by the first of these that holds for one of their products.
+
+    It lacks only the warranty, only minimum power, only maximum power, or several of them. The
+    other Bronze customers have no products at all.
+    """
+    peak = F.col("product_max_power") >= STANDARDS.bronze.max_power
+    floor = F.col("product_min_power") >= STANDARDS.bronze.min_power
+    still_has = {
+        "lacks_warranty": peak & floor,
+        "lacks_min_power": has_warranty() & peak,
+        "lacks_max_power": has_warranty() & floor,
+        "lacks_several": F.lit(True),
+    }
+    shortfall = F.when(meets(STANDARDS.bronze), 0)
+    for code, condition in enumerate(still_has.values(), 1):
+        shortfall = shortfall.when(condition, code)
+    closest = products.groupBy("customer_id").agg(F.min(shortfall).alias("shortfall"))
+    least = F.col("shortfall")
+    counts = (
+        balanced_join(customers, closest, "customer_id")
+        .where(~least.eqNullSafe(0))
+        .groupBy(geoid_at(COUNTIES).alias("geoid"))
+        .agg(
+            F.count("*").alias("bronze_customers"),
+            *(F.count_if(least == code).alias(cause) for code, cause in enumerate(still_has, 1)),
+            F.count_if(least.isNull()).alias("no_products"),
+        )
+    )
+    return attach_counts(counties, counts)
+
+
 def count_tier_combinations(customers: DataFrame, products: DataFrame) -> DataFrame:
     """Customers per state and combination of overall tier and tiers in the models C, B and A."""
     return (
@@ -145,6 +177,12 @@ def warranty_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_warranty_gap(tables.customers(), tables.products(), tables.base(COUNTIES, "geoid"))
 
 
+def bronze_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each county's Bronze customers fall below the standard, and so what would lift them."""
+    tables = Tables(spark, data_dir)
+    return count_bronze_causes(tables.customers(), tables.products(), tables.base(COUNTIES, "geoid"))
+
+
 def model_tier_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the product models overlap among each state's customers."""
     tables = Tables(spark, data_dir)

@@ -46,3 +46,19 @@ QUALIFY row_number() OVER (
              business_id NULLS LAST, product_model NULLS LAST
 ) = 1
 """
+
+_OWN = "SELECT 1 FROM products p WHERE p.customer_id = c.customer_id"
+
+BRONZE_CAUSES_SQL = f"""
+WITH causes AS (
+    SELECT geoid, CASE WHEN EXISTS ({_OWN} AND product_max_power >= 100 AND product_min_power >= 50) THEN 'warranty'
+                       WHEN EXISTS ({_OWN} AND product_tier = 1 AND product_max_power >= 100) THEN 'min'
+                       WHEN EXISTS ({_OWN} AND product_tier = 1 AND product_min_power >= 50) THEN 'max'
+                       WHEN EXISTS ({_OWN}) THEN 'several' ELSE 'none' END AS cause
+    FROM {TIERED} c WHERE tier = 'Bronze'
+)
+SELECT b.geoid, count(cause) AS bronze_customers, count(*) FILTER (cause = 'warranty') AS lacks_warranty,
+       count(*) FILTER (cause = 'min') AS lacks_min_power, count(*) FILTER (cause = 'max') AS lacks_max_power,
+       count(*) FILTER (cause = 'several') AS lacks_several, count(*) FILTER (cause = 'none') AS no_products
+FROM base_counties b LEFT JOIN causes c ON left(c.geoid, 5) = b.geoid GROUP BY ALL
+"""

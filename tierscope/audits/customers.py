@@ -16,7 +16,7 @@ from tierscope.operators.skew import balanced_join
 from tierscope.operators.tiers import active_customers, is_flagged
 from tierscope.sources.tables import Tables
 from tierscope.storage.columnar import write_split, write_table
-from tierscope.storage.workspace import materialize, new_folder
+from tierscope.storage.workspace import materialize, output_path
 
 _BLOCK_POINT = ("point_latitude", "point_longitude")
 
@@ -108,7 +108,7 @@ def quarantine_customer_rows(spark: SparkSession, data_dir: str, output_dir: str
     tables = Tables(spark, data_dir)
     checked = check_customers(tables.locations(), tables.base(BLOCKS, "geoid"))
     faulty = F.col("no_id") | F.col("bad_geoid") | F.col("unknown_block") | F.col("bad_position")
-    path = f"{output_dir or new_folder(spark, 'audit')}/checked_customers"
+    path = output_path(spark, output_dir, "checked_customers")
     _, quarantined = write_split(checked, path, quarantine=faulty)
     return quarantined
 
@@ -121,7 +121,7 @@ def repeated_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_geoids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the customer table with repaired block codes; return each mangled code and its repair."""
     tables = Tables(spark, data_dir)
-    path = f"{output_dir or new_folder(spark, 'audit')}/repaired_customers"
+    path = output_path(spark, output_dir, "repaired_customers")
     stored = write_table(apply_geoid_repairs(tables.locations(), tables.base(BLOCKS, "geoid")), path)
     return (
         active_customers(stored)

@@ -16,7 +16,7 @@ from tierscope.operators.tiers import attach_ranks, is_flagged
 from tierscope.operators.timelines import runs_of_equal
 from tierscope.sources.tables import Tables
 from tierscope.storage.columnar import write_table
-from tierscope.storage.workspace import new_folder
+from tierscope.storage.workspace import output_path
 
 FIRST_MONDAY = dt.date(2024, 1, 1)
 
@@ -75,7 +75,7 @@ def report_as_of(
 def customer_location_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The periods of residence, stored as a history table under ``output_dir`` or a new shared folder."""
     periods = residence_periods(Tables(spark, data_dir).location_updates())
-    return write_table(periods, f"{output_dir or new_folder(spark, 'history')}/residence_periods")
+    return write_table(periods, output_path(spark, output_dir, "residence_periods"))
 
 
 def weekly_coverage_snapshots(

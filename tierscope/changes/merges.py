@@ -13,7 +13,7 @@ from tierscope.operators.tiers import is_flagged
 from tierscope.sources.schemas import CHANGE_TYPES, ddl
 from tierscope.sources.tables import Tables
 from tierscope.storage.batches import BatchLog, KeyedTable
-from tierscope.storage.workspace import new_folder
+from tierscope.storage.workspace import output_path
 
 
 class MergedTable:
@@ -77,7 +77,7 @@ class MergedTable:
 def merge_location_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The flagged customers after all new customers, moves and closures."""
     tables = Tables(spark, data_dir)
-    folder = f"{output_dir or new_folder(spark, 'merge')}/customers"
+    folder = output_path(spark, output_dir, "merged_customers")
     merged = MergedTable(tables.locations(), LOCATION_FEED, folder, keep=is_flagged())
     merged.catch_up(tables.location_updates())
     return merged.rows().drop("customer_flag")
@@ -86,6 +86,6 @@ def merge_location_updates(spark: SparkSession, data_dir: str, output_dir: str |
 def merge_product_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The products after all new, changed and withdrawn offers."""
     tables = Tables(spark, data_dir)
-    merged = MergedTable(tables.products(), PRODUCT_FEED, f"{output_dir or new_folder(spark, 'merge')}/products")
+    merged = MergedTable(tables.products(), PRODUCT_FEED, output_path(spark, output_dir, "merged_products"))
     merged.catch_up(tables.product_updates())
     return merged.rows()

@@ -21,7 +21,7 @@ from tierscope.operators.tiers import active_customers, rank_customers
 from tierscope.sources.schemas import ddl
 from tierscope.sources.tables import Tables
 from tierscope.storage.batches import KeyedTable
-from tierscope.storage.workspace import materialize, new_folder, scratch_scope
+from tierscope.storage.workspace import materialize, output_path, scratch_scope
 
 _SCHEMA = ddl({"geoid": "string", **dict.fromkeys(count_columns(), "bigint"), "changed": "boolean"})
 
@@ -93,7 +93,7 @@ def count_shifts(
 def refresh_coverage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The block report after both change feeds, kept under ``output_dir`` or a new shared folder."""
     tables = Tables(spark, data_dir)
-    folder = f"{output_dir or new_folder(spark, 'refresh')}/block_report"
+    folder = output_path(spark, output_dir, "block_report")
     report = StoredBlockReport(tables.customers(), tables.products(), tables.base(BLOCKS, "geoid"), folder)
     report.refresh(tables.location_updates(), tables.product_updates())
     return report.rows()

@@ -22,11 +22,28 @@ COUNTIES = Level("Counties", 5)
 STATES = Level("States", 2)
 LEVELS = (BLOCKS, BLOCK_GROUPS, TRACTS, COUNTIES, STATES)
 
+
+def level_named(name: str) -> Level:
+    """The level with a name such as 'Block Groups'."""
+    for level in LEVELS:
+        if level.name == name:
+            return level
+    raise ValueError(f"unknown geography level {name!r}: use one of {[level.name for level in LEVELS]}")
+
+
 # Tiers are carried as ranks, so that a customer's tier is the maximum over their products.
 BRONZE, SILVER, GOLD = 0, 1, 2
 TIER_NAMES = {BRONZE: "Bronze", SILVER: "Silver", GOLD: "Gold"}
 
 
+def tier_rank(tier: str) -> int:
+    """The rank of 'Bronze', 'Silver' or 'Gold'."""
+    for rank, name in TIER_NAMES.items():
+        if name == tier:
+            return rank
+    raise ValueError(f"unknown tier {tier!r}: use one of {list(TIER_NAMES.values())}")
+
+
 @dataclass(frozen=True)
 class Standard:
     """The least maximum and minimum power that a product must offer, both inclusive."""
@@ -86,7 +103,7 @@ OVERALL = (ANY_MODEL,)
 def model_scope(model: str | int) -> ModelScope:
     """The scope for 'All', a model letter or a model code."""
     for scope in MODEL_SCOPES:
-        if model in (scope.name, scope.code):
+        if str(model) in (scope.name, str(scope.code)):
             return scope
     known = ", ".join(f"{model.name!r} or {model.code}" for model in MODELS)
     raise ValueError(f"unknown product model {model!r}: use 'All', {known}")

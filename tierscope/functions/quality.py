@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierscope.domain import BRONZE, GOLD, SILVER, STANDARDS, TIER_NAMES, Standard, Standards
+from tierscope.domain import BRONZE, GOLD, SILVER, STANDARDS, TIER_NAMES, Standard, Standards, model_scope
 
 
 def has_warranty() -> Column:
@@ -24,6 +24,12 @@ def meets(standard: Standard) -> Column:
     return has_warranty() & has_power(standard)
 
 
+def is_of_model(model: str | int) -> Column:
+    """Whether a product is of the model with this letter or code. 'All' includes products without one."""
+    code = model_scope(model).code
+    return F.lit(True) if code is None else F.col("product_model") == code
+
+
 def power_rank(standards: Standards = STANDARDS) -> Column:
     """The tier rank that a product's power alone would earn."""
     return F.when(has_power(standards.gold), GOLD).when(has_power(standards.bronze), SILVER).otherwise(BRONZE)

@@ -20,7 +20,7 @@ from tierscope.sources.literals import literal_table
 from tierscope.sources.schemas import ddl
 from tierscope.sources.tables import Tables
 from tierscope.storage.columnar import write_table
-from tierscope.storage.workspace import materialize, new_folder
+from tierscope.storage.workspace import materialize, output_path
 
 _SHARES = [model.column("share") for model in MODELS]
 
@@ -72,7 +72,7 @@ def expected_tract_gold_share(spark: SparkSession, data_dir: str, output_dir: st
     tables = Tables(spark, data_dir)
     tracts = tables.base(TRACTS, "geoid", "median_income", "poverty_rate")
     model, expected = fit_gold_share(tables.customers(), tables.products(), tracts)
-    model.save(spark, f"{output_dir or new_folder(spark, 'model')}/gold_share_coefficients")
+    model.save(spark, output_path(spark, output_dir, "gold_share_coefficients"))
     return expected
 
 
@@ -80,5 +80,5 @@ def segment_tracts_by_model_mix(spark: SparkSession, data_dir: str, output_dir:
     """The tracts in five segments with a similar mix of quality across the product models."""
     tables = Tables(spark, data_dir)
     centres, segmented = segment_by_mix(model_mix(tables.customers(), tables.products(), tables.base(TRACTS, "geoid")))
-    write_table(centres.coalesce(1), f"{output_dir or new_folder(spark, 'model')}/segment_centres")
+    write_table(centres.coalesce(1), output_path(spark, output_dir, "segment_centres"))
     return segmented

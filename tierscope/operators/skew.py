@@ -26,6 +26,9 @@ _SIGHTINGS = 50
 # Only the hottest keys are salted. All others take the plain join and give the same rows.
 _MAX_HOT_KEYS = 1_000
 
+# Most rows of a table this many times the size of the other side will find no partner.
+_MUCH_LARGER = 20
+
 
 @dataclass(frozen=True)
 class Frequencies:
@@ -44,9 +47,10 @@ def balanced_join(
 ) -> DataFrame:
     """``rows.join(table, on, how)``, with the hot keys of ``rows`` spread over many tasks.
 
-    A ``table`` under the session's broadcast limit is broadcast, and ``rows`` under that limit are
-    too few to overload a task. Otherwise the key columns of ``rows`` are sampled at once, so
-    ``rows`` should be a scan or a stored table rather than a costly plan.
+    A ``table`` under the session's broadcast limit is broadcast. ``rows`` under that limit are too
+    few to overload a task, and their keys narrow a much larger table before it is shuffled.
+    Otherwise the key columns of ``rows`` are sampled at once. So ``rows`` may be read twice, and
+    should be a scan or a stored table rather than a costly plan.
 
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
@@ -55,9 +59,14 @@ def balanced_join(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted table")
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast_limit(table):
+    broadcast_limit, table_bytes = rows.sparkSession._jconf.autoBroadcastJoinThreshold(), _estimated_bytes(table)
+    if table_bytes <= broadcast_limit:
         return _join(rows, F.broadcast(table), keys, how, nulls_equal)
-    pieces = None if _fits_broadcast_limit(rows) else _pieces_per_key(rows, keys)
+    if (rows_bytes := _estimated_bytes(rows)) <= broadcast_limit:
+        if table_bytes > _MUCH_LARGER * rows_bytes:
+            table = _join(table, F.broadcast(rows.select(*keys)), keys, "left_semi", nulls_equal)
+        return _join(rows, table, keys, how, nulls_equal)
+    pieces = _pieces_per_key(rows, keys)
     if pieces is None:
         return _join(rows, table, keys, how, nulls_equal)
     # The input partition tells even identical rows apart, and is the same when a task is retried.
@@ -87,10 +96,9 @@ def sample_frequencies(rows: DataFrame, value: Column, more_than: int, limit: in
     return Frequencies(total=estimates.pop(None, 0.0), frequent=estimates)
 
 
-def _fits_broadcast_limit(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives from the input files is within ``autoBroadcastJoinThreshold``."""
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives from the input files, which is what its own broadcasts go by."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -28,7 +28,7 @@ from tierscope.sources.schemas import PRODUCT_TYPES
 from tierscope.sources.tables import Tables
 from tierscope.storage.columnar import write_split, write_table
 from tierscope.storage.reports import publish, read_csv_report
-from tierscope.storage.workspace import new_folder
+from tierscope.storage.workspace import new_folder, output_path
 
 DELIVERED_CUSTOMER_VERSION = "c6"
 DELIVERED_PRODUCT_VERSION = "p4"
@@ -109,7 +109,7 @@ def load_customer_files(
 def load_base_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The staged facts of all delivered base files, one row per geography and column."""
     facts = parse_base_lines(Tables(spark, data_dir).delivered_lines())
-    return write_table(facts, f"{output_dir or new_folder(spark, 'deliveries')}/base_facts")
+    return write_table(facts, output_path(spark, output_dir, "base_facts"))
 
 
 def delivery_coverage_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.domain import MODEL_SCOPES, STANDARDS, Standards, model_scope
+from tierscope.domain import MODEL_SCOPES, STANDARDS, Standards, tier_rank
 from tierscope.functions.geoids import in_state
-from tierscope.functions.quality import meets
+from tierscope.functions.quality import is_of_model, meets
 from tierscope.operators.tiers import is_flagged, rank_customers, tier_names
 from tierscope.sources.tables import Tables
 
@@ -21,9 +21,13 @@ def products_of_quality(
 
     ``model`` is 'All', a letter or a code. 'Silver' has no limits and raises ``ValueError``.
     """
-    standard, code = standards.named(quality), model_scope(model).code
-    chosen = products.where(meets(standard))
-    return chosen if code is None else chosen.where(F.col("product_model") == code)
+    return products.where(meets(standards.named(quality)) & is_of_model(model))
+
+
+def customers_of_tier(customers: DataFrame, products: DataFrame, tier: str, model: str | int = "All") -> DataFrame:
+    """The customer rows that are 'Bronze', 'Silver' or 'Gold' when judged on one model, or on 'All'."""
+    in_tier = F.col("rank") == tier_rank(tier)
+    return rank_customers(customers, products.where(is_of_model(model))).where(in_tier).drop("rank")
 
 
 def label_customers(customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -57,3 +61,11 @@ def customer_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with their tiers: the lists behind the counts of the reports."""
     tables = Tables(spark, data_dir)
     return label_customers(tables.customers(), tables.products())
+
+
+def tier_customer_extract(
+    spark: SparkSession, data_dir: str, tier: str = "Silver", model: str | int = "B"
+) -> DataFrame:
+    """The id and block of every customer behind one count column of the reports."""
+    tables = Tables(spark, data_dir)
+    return customers_of_tier(tables.customers().select("customer_id", "geoid"), tables.products(), tier, model)

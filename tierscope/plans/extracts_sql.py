@@ -14,3 +14,5 @@ BRONZE_PRODUCTS_SQL = f"SELECT * EXCLUDE (business_id) FROM products WHERE {ADEQ
 GOLD_MODEL_A_PRODUCTS_SQL = f"SELECT * EXCLUDE (business_id) FROM products WHERE {EXCELLENT} AND product_model = 1"
 
 CUSTOMER_TIERS_SQL = f"SELECT customer_id, geoid, tier, tier_c, tier_b, tier_a FROM {TIERED}"
+
+SILVER_MODEL_B_CUSTOMERS_SQL = f"SELECT customer_id, geoid FROM {TIERED} WHERE tier_b = 'Silver'"

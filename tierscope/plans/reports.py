@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.config import Folders, Outputs, RunConfig
-from tierscope.domain import BLOCK_GROUPS, BLOCKS, COUNTIES, MODEL_SCOPES, STATES, TRACTS, Level
+from tierscope.domain import BLOCK_GROUPS, BLOCKS, COUNTIES, MODEL_SCOPES, STATES, TRACTS, Level, level_named
+from tierscope.functions.quality import is_of_model
 from tierscope.operators.counts import attach_counts, count_columns, count_tiers, with_bronze_as_reach
 from tierscope.operators.tiers import rank_customers
 from tierscope.plans.run import count_coverage
@@ -83,6 +84,13 @@ def coverage_bronze_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_counts(tables.base(COUNTIES, "geoid"), counts)
 
 
+def model_coverage(spark: SparkSession, data_dir: str, model: str | int = "A", level: str = TRACTS.name) -> DataFrame:
+    """One model's Bronze, Silver and Gold counts at one level, from a scan of only that model's products."""
+    tables, places = Tables(spark, data_dir), level_named(level)
+    ranked = rank_customers(tables.customers(), tables.products().where(is_of_model(model)))
+    return attach_counts(tables.base(places, "geoid"), count_tiers(ranked, places))
+
+
 def _csv_report(tables: Tables, level: Level, output_dir: str | None) -> DataFrame:
     location, columns = write_report(tables, level, _config(tables.spark, output_dir, Outputs()))
     return read_csv_report(tables.spark, location, columns)

@@ -1,6 +1,6 @@
 """What the jobs of ``reports`` return, as DuckDB statements."""
 
-from tierscope.sql_parts import ALL_COUNTS, report
+from tierscope.sql_parts import ALL_COUNTS, OVERALL_COUNTS, report
 
 BLOCK_REPORT_SQL = report("base_blocks", 15, "b.*", ALL_COUNTS)
 BLOCK_GROUP_REPORT_SQL = report("base_block_groups", 12, "b.*", ALL_COUNTS)
@@ -14,3 +14,5 @@ FROM ({report("base_blocks", 15, counts=ALL_COUNTS)}) r LEFT JOIN state_codes s
 """
 
 COUNTY_BRONZE_REACH_SQL = report("base_counties", 5, counts=ALL_COUNTS.replace("= 'Bronze'", "<> 'Bronze'"))
+
+TRACT_MODEL_A_COUNTS_SQL = report("base_tracts", 11, counts=OVERALL_COUNTS.replace("c.tier", "c.tier_a"))

@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for tests. The jobs themselves work in any session."""
+"""A Spark session set up for these jobs. They give the same results in any other session."""
 
 from __future__ import annotations
 
@@ -6,13 +6,35 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Settings that Spark reads only when the session starts.
+_STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader and a larger cache, streams and repeated steps reuse their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that give way to the cluster's defaults and to ``spark-submit --conf``.
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Join by hashing instead of sorting wherever the measured partitions of one side are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task can hold a sketch for every county, so it need not sort its input to fill them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streams keep state per customer id or update id, which outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on whatever master ``spark-submit`` or ``settings`` name."""
-    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    """A session on whatever master ``spark-submit`` or ``settings`` name. ``settings`` always win."""
+    spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    already_set = spark.conf.getAll
+    for key, value in _DEFAULTS.items():
+        if key not in already_set:
+            spark.conf.set(key, value)
+    return spark

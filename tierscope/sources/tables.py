@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder, as scans or as streams. Each is a file or folder ``<name>.parquet``."""
 
 from __future__ import annotations
 
@@ -11,6 +11,10 @@ from tierscope.domain import LEVELS, Level
 from tierscope.operators.tiers import active_customers
 from tierscope.sources.schemas import CHANGE_TYPES, LINE_TYPES, LOCATION_TYPES, PRODUCT_TYPES, STATE_TYPES, ddl
 
+# The session setting for about how many bytes of new files a stream takes into one batch.
+MAX_BYTES_PER_BATCH = "spark.tierscope.maxBytesPerBatch"
+_DEFAULT_MAX_BYTES_PER_BATCH = 2**39
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -63,3 +67,23 @@ class Tables:
     def _scan(self, name: str, types: Mapping[str, str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(types)) if types else self.spark.read
         return reader.parquet(f"{self.data_dir}/{name}.parquet")
+
+
+@dataclass(frozen=True)
+class TableStreams(Tables):
+    """The same tables as streams, which read each file that lands in a table's folder once.
+
+    Attributes:
+        bounded_batches: Cut a backlog into batches of bounded size. Off, files that landed together
+            stay together.
+    """
+
+    bounded_batches: bool = True
+
+    def _scan(self, name: str, types: Mapping[str, str]) -> DataFrame:
+        reader = self.spark.readStream.schema(ddl(types)).option("recursiveFileLookup", True)
+        if self.bounded_batches:
+            limit = self.spark.conf.get(MAX_BYTES_PER_BATCH, str(_DEFAULT_MAX_BYTES_PER_BATCH))
+            reader = reader.option("maxBytesPerTrigger", limit)
+        # As a pattern, the path may be a single file, a folder, or a folder that is not there yet.
+        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")

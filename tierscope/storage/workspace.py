@@ -33,6 +33,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tierscope/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job keeps the output called ``name``: under ``output_dir``, or else in a new shared folder."""
+    return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a new shared Parquet table and read on from there.
 

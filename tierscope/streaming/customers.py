@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.changes.feeds import CHANGE_ORDER, applies, is_upsert
@@ -15,8 +15,10 @@ from tierscope.operators.counts import add_counts, attach_counts, count_columns,
 from tierscope.operators.latest import latest_per_key
 from tierscope.operators.skew import balanced_join
 from tierscope.operators.tiers import active_customers, attach_ranks, is_flagged, ranks_above_bronze
+from tierscope.sources.tables import Tables, TableStreams
 from tierscope.storage.batches import BatchLog, KeyedTable
 from tierscope.storage.columnar import Staging
+from tierscope.storage.workspace import output_path
 from tierscope.streaming.job import StreamJob
 
 
@@ -99,3 +101,21 @@ class TractTotals(_RunningReport):
             .groupBy("geoid")
             .agg(*sums(["total_customers"]))
         )
+
+
+def stream_county_coverage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """The county report, brought up to date with the customer rows that have landed."""
+    tables, folder = Tables(spark, data_dir), output_path(spark, output_dir, "county_coverage")
+    job = CountyCoverage(tables.products(), tables.base(COUNTIES, "geoid"), folder)
+    return job.catch_up(TableStreams(spark, landing_dir or data_dir).locations())
+
+
+def stream_tract_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """The customers of each tract before and after the moves and closures that have landed."""
+    tables, folder = Tables(spark, data_dir), output_path(spark, output_dir, "tract_totals")
+    job = TractTotals(tables.customers(), tables.base(TRACTS, "geoid"), folder)
+    return job.catch_up(TableStreams(spark, landing_dir or data_dir).location_updates())

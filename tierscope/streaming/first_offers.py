@@ -18,7 +18,9 @@ from tierscope.functions.quality import meets
 from tierscope.operators.skew import balanced_join
 from tierscope.operators.tiers import is_flagged
 from tierscope.operators.timelines import with_next_value
+from tierscope.sources.tables import TableStreams
 from tierscope.storage.batches import KeyedTable
+from tierscope.storage.workspace import output_path
 from tierscope.streaming.job import StreamJob
 
 _EVENT_SCHEMA = "customer_id string, micros bigint, is_offer boolean, update_id bigint"
@@ -42,16 +44,8 @@ class FirstOffers(StreamJob):
         self._matches = KeyedTable(spark, f"{folder}/matches", _MATCH_SCHEMA, ["location_update_id"])
 
     def prepare(self, location_updates: DataFrame, product_updates: DataFrame) -> DataFrame:
-        moves, offers = (
-            updates.where(is_upsert() & wanted & F.col("customer_id").isNotNull()).select(
-                "customer_id", F.unix_micros("changed_at").alias("micros"), F.lit(is_offer).alias("is_offer"), "update_id"
-            )
-            for updates, wanted, is_offer in (
-                (location_updates, is_flagged(), False),
-                (product_updates, meets(STANDARDS.bronze), True),
-            )
-        )
-        return moves.unionByName(offers)
+        moves = _events(location_updates.where(is_flagged()), is_offer=False)
+        return moves.unionByName(_events(product_updates.where(meets(STANDARDS.bronze)), is_offer=True))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._events.upsert(batch_id, batch.distinct())
@@ -82,3 +76,16 @@ class FirstOffers(StreamJob):
                 F.when(in_time, F.expr("(offer.micros - micros) div 1000000")).alias("wait_seconds"),
             )
         )
+
+
+def _events(updates: DataFrame, is_offer: bool) -> DataFrame:
+    return updates.where(is_upsert() & F.col("customer_id").isNotNull()).select(
+        "customer_id", F.unix_micros("changed_at").alias("micros"), F.lit(is_offer).alias("is_offer"), "update_id"
+    )
+
+
+def stream_first_offer_after_move(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each new or moved customer with their first adequate offer within a week, as far as the feeds have landed."""
+    feeds = TableStreams(spark, data_dir)
+    job = FirstOffers(spark, output_path(spark, output_dir, "first_offers"))
+    return job.catch_up(feeds.location_updates(), feeds.product_updates())

@@ -1,25 +1,21 @@
-"""What all streaming jobs share: a checkpoint, a batch writer and a stored result."""
+"""What all streaming jobs share: a checkpoint, a batch writer and a stored result.
+
+Each job is a class, which ``start`` keeps running, and a ``stream_...`` function for scheduled runs.
+Such a function processes the files that have landed in ``landing_dir``, by default the data folder
+itself, and returns the stored result. Called again with the same ``output_dir``, it goes on from
+where it stopped; without one it starts afresh in a new shared folder.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tierscope.sources.schemas import ddl
 from tierscope.storage.workspace import scratch_scope
 
 
-def watch_folder(spark: SparkSession, folder: str, types: Mapping[str, str], **options: str) -> DataFrame:
-    """The Parquet files that land in a folder or below it, as a stream.
-
-    ``options`` go to the file source; ``maxBytesPerTrigger`` bounds the size of a batch.
-    """
-    return spark.readStream.schema(ddl(types)).options(recursiveFileLookup="true", **options).parquet(folder)
-
-
 class StreamJob(ABC):
     """A stream that keeps its result, state and checkpoint under one folder.
 
@@ -42,9 +38,10 @@ class StreamJob(ABC):
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process what has arrived since the last run, then stop."""
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        """Process what has arrived since the last run, then stop and return the stored result."""
         self.start(*streams, availableNow=True).awaitTermination()
+        return self.rows()
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from tierscope.operators.skew import balanced_join
 from tierscope.operators.tiers import best_ranks, tier_names
 from tierscope.plans.strict_loads import StrictProductLoader
 from tierscope.sources.schemas import OFFER_KEY, PRODUCT_TYPES, ddl
+from tierscope.sources.tables import Tables, TableStreams
 from tierscope.storage.batches import BatchLog, KeyedTable
 from tierscope.storage.columnar import Staging
-from tierscope.storage.workspace import materialize
+from tierscope.storage.workspace import materialize, output_path
 from tierscope.streaming.job import StreamJob
 
 _SECONDS_PER_DAY = 86_400
@@ -155,3 +156,30 @@ class DailyProductChanges(StreamJob):
     def rows(self) -> DataFrame:
         """Upserts, deletes, other updates, Gold upserts and updates over a day late, per day and state."""
         return self._days.read()
+
+
+def stream_product_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage the sound product files among those that have landed, and give the verdict on each."""
+    lines = TableStreams(spark, data_dir, bounded_batches=False).delivered_lines()
+    return ProductFileLoads(spark, output_path(spark, output_dir, "product_file_loads")).catch_up(lines)
+
+
+def stream_customer_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The tiers of every customer id, brought up to date with the product rows that have landed."""
+    job = CurrentTiers(spark, output_path(spark, output_dir, "current_tiers"))
+    return job.catch_up(TableStreams(spark, data_dir).products())
+
+
+def stream_tier_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """The customers whose tier has risen or fallen through the product updates that have landed."""
+    tables = Tables(spark, data_dir)
+    job = TierChanges(tables.customers(), tables.products(), output_path(spark, output_dir, "tier_changes"))
+    return job.catch_up(TableStreams(spark, landing_dir or data_dir).product_updates())
+
+
+def stream_daily_product_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The product updates that have landed, counted per day and state."""
+    job = DailyProductChanges(spark, output_path(spark, output_dir, "daily_product_changes"))
+    return job.catch_up(TableStreams(spark, data_dir).product_updates())

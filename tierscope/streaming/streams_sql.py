@@ -1,4 +1,4 @@
-"""What the streaming queries hold once everything has arrived, as DuckDB statements."""
+"""What the streaming jobs hold once everything has arrived, as DuckDB statements."""
 
 from tierscope.plans.deliveries_sql import CHECKED_PRODUCT_LINES_SQL, PRODUCT_HEADERS_SQL
 from tierscope.sql_parts import (

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_tables import odd_rows
-from tests.support import spark_settings, write_tables
-from tierscope.operators.skew import HOT_KEY_ROWS
+from tests.support import AS_IF_LARGE, spark_settings, write_tables
+from tests.worked_example import write_csv_inputs
+from tierscope import RunConfig
 from tierscope.session import build_session
+from tierscope.storage import batches
+from tierscope.storage.columnar import write_table
 
 
 @pytest.fixture(scope="session")
@@ -19,11 +24,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "tierscope-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             # The inputs are tiny, so the JVM's optimising compiler would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, so that a job which leans on the session's time zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -38,14 +43,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan as for large inputs: nothing is broadcast, partitions stay apart and hot keys are salted."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.files.maxPartitionBytes": "8k",
-        HOT_KEY_ROWS: "20",
-    }
-    with spark_settings(spark, settings):
+    """Plan as for large inputs for the length of a test."""
+    with spark_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -71,3 +70,28 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Every table without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def config(tmp_path: Path) -> RunConfig:
+    """A national run over the CSV files of the worked example, with nothing staged yet."""
+    return write_csv_inputs(tmp_path)
+
+
+@pytest.fixture
+def stop_while_writing() -> Callable[[str], AbstractContextManager]:
+    """A block in which the job must break off in the middle of writing the batch whose path ends so."""
+
+    @contextmanager
+    def stopping(path_end: str) -> Iterator[None]:
+        def write_or_stop(rows: DataFrame, path: str) -> DataFrame:
+            if path.endswith(path_end):
+                rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+                raise InterruptedError("stopped by the test")
+            return write_table(rows, path)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(batches, "write_table", write_or_stop)
+            yield
+
+    return stopping

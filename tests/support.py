@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,12 +14,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tierscope.operators.skew import HOT_KEY_ROWS
 from tierscope.sources.literals import literal_table
 from tierscope.sources.schemas import CHANGE_TYPES, LINE_TYPES, LOCATION_TYPES, PRODUCT_TYPES, STATE_TYPES, ddl
 
 PRODUCT_HEADER = ",".join(PRODUCT_TYPES)
 FEED_START = dt.datetime(2024, 1, 1, tzinfo=dt.UTC)
 
+# As with large inputs, nothing is broadcast, partitions stay apart and hot keys are salted.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "8k",
+    HOT_KEY_ROWS: "20",
+}
+
 _SIZES = ("population", "housing_units", "land_area_m2")
 _WEALTH = ("median_income", "poverty_rate")
 _NAMED_BASE = dict.fromkeys(("geoid", "geo_name", *_SIZES, *_WEALTH, "remarks"), "string")
@@ -77,6 +87,19 @@ def files_under(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def write_lines(path: str | Path, *lines: str) -> None:
+    """Write a text file, making its folder if need be."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

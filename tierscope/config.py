@@ -73,6 +73,8 @@ class RunConfig:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "state", state_scope(self.state))
+        if not self.levels:
+            raise ValueError("a run needs at least one level")
         for version in (self.product_version, self.customer_version):
             if not re.fullmatch(r"\w[\w.-]*", version):
                 raise ValueError(f"a version becomes part of file names and cannot be {version!r}")

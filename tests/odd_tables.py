@@ -65,8 +65,10 @@ ODD_POSITIONS = [
     ("4.07e1", "-77"),
     ("40.", "-77"),
 ]
-POWERS = [(100, 50), (99, 50), (100, 49), (1000, 200), (999, 200), (1000, 199), (25, 3), (10, 1), (250, 20), (2000, 500)]
-ODD_POWERS = [(None, 200), (1000, None), (None, None), (0, 0), (-1, -1), (50, 300), (2**31 - 1, 2**31 - 1), (-(2**31), 5)]
+AT_THE_LIMITS = [(100, 50), (99, 50), (100, 49), (1000, 200), (999, 200), (1000, 199)]
+POWERS = [*AT_THE_LIMITS, (25, 3), (10, 1), (250, 20), (2000, 500)]
+LARGEST = 2**31 - 1
+ODD_POWERS = [(None, 200), (1000, None), (None, None), (0, 0), (-1, -1), (50, 300), (LARGEST, LARGEST), (-(2**31), 5)]
 REMARKS = [None, "", " padded ", 'said "so", twice', "back\\slash\\", "#hash", "Çà et là", "null", "x" * 5_000]
 
 

@@ -48,7 +48,11 @@ def test_integers_are_signed_ascii_digits_within_32_bits(evaluate):
     [
         (whole_number, {"0": 0, "007": 7, "999999999": 999_999_999}, ["-999999", "250,000+", "1234567890", "+1", " 1"]),
         (percentage, {"0": 0, "12.5": 12.5, "100.0": 100, "0099": 99}, ["-", "100.1", "7.", ".5", "-1", "1e1"]),
-        (lenient_float, {" -087.5 ": -87.5, "1e2": 100, ".5": 0.5, "400.": 400}, ["12,5", "12.5°", "1d", "NaN", "0x1p3"]),
+        (
+            lenient_float,
+            {" -087.5 ": -87.5, "1e2": 100, ".5": 0.5, "400.": 400},
+            ["12,5", "12.5°", "1d", "NaN", "0x1p3"],
+        ),
     ],
     ids=["whole_number", "percentage", "lenient_float"],
 )

@@ -46,7 +46,8 @@ def test_least_squares_equals_numpy_also_with_a_constant_and_a_repeated_feature(
 
     design = np.column_stack([np.ones(50), near, far - 1e6])
     solution, *_ = np.linalg.lstsq(design * np.sqrt(weight)[:, None], target * np.sqrt(weight), rcond=None)
-    assert [fitted for (fitted,) in rows.select(model.predict()).collect()] == pytest.approx(design @ solution, abs=1e-6)
+    fitted = [value for (value,) in rows.select(model.predict()).collect()]
+    assert fitted == pytest.approx(design @ solution, abs=1e-6)
 
 
 def test_block_model_beats_the_training_mean_and_scores_alike_when_loaded(spark, large_sample_dir, tmp_path):

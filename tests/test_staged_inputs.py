@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -100,3 +101,12 @@ def test_half_written_table_is_rebuilt_but_a_damaged_one_is_an_error(spark, conf
     assert load_base(spark, config, STATES).count() == 2
     with pytest.raises(Py4JJavaError):
         load_base(spark, config, TRACTS)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_clustered_staging_keeps_each_state_together_in_block_order(spark, config):
+    staged = load_products(spark, replace(config, staging=Staging(clustered=True)))
+    files = [pq.read_table(file)["block_geoid"].to_pylist() for file in Path(config.staged_products()).glob("part-*")]
+    assert all(blocks == sorted(blocks) for blocks in files)
+    assert sorted(state for blocks in files for state in {block[:2] for block in blocks}) == ["01", "11"]
+    assert staged.count() == 10

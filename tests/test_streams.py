@@ -19,7 +19,7 @@ STREAMS = {
     products.stream_product_files: (streams_sql.LOADED_FILES_SQL, ["csv_lines"], "products"),
     products.stream_customer_tiers: (streams_sql.TIERS_PER_ID_SQL, ["products"], "tiers/upserts"),
     products.stream_tier_changes: (streams_sql.TIER_CHANGES_SQL, ["product_updates"], "list"),
-    products.stream_daily_product_changes: (streams_sql.DAILY_CHANGES_SQL, ["product_updates"], "days/upserts"),
+    products.stream_daily_product_changes: (streams_sql.DAILY_CHANGES_SQL, ["product_updates"], "days"),
     customers.stream_county_coverage: (streams_sql.COUNTY_COUNTS_SQL, ["customer_locations"], "report"),
     customers.stream_tract_totals: (streams_sql.TRACT_TOTALS_SQL, ["location_updates"], "report"),
     first_offers.stream_first_offer_after_move: (

@@ -8,15 +8,18 @@ TRACT_RATES_SQL = f"""
 SELECT geoid, total_customers,
        bronze_customers / nullif(total_customers, 0) AS bronze_share,
        gold_customers / nullif(total_customers, 0) AS gold_share,
-       (SELECT avg((tier = 'Gold')::INT) FROM {TIERED} c WHERE left(c.geoid, 5) = left(t.geoid, 5)) AS county_gold_share,
-       (SELECT avg((tier = 'Gold')::INT) FROM {TIERED} c WHERE left(c.geoid, 2) = left(t.geoid, 2)) AS state_gold_share,
+       (SELECT avg((tier = 'Gold')::INT) FROM {TIERED} c WHERE left(c.geoid, 5) = left(t.geoid, 5))
+           AS county_gold_share,
+       (SELECT avg((tier = 'Gold')::INT) FROM {TIERED} c WHERE left(c.geoid, 2) = left(t.geoid, 2))
+           AS state_gold_share,
        1000 * total_customers / nullif({whole_number("population")}, 0) AS customers_per_1000
 FROM {_TRACTS} t
 """
 
 LEAST_COVERED_TRACTS_SQL = f"""
 SELECT left(geoid, 2) AS state_fips,
-       (row_number() OVER (PARTITION BY state_fips ORDER BY bronze_customers DESC, total_customers, geoid))::INT AS place,
+       (row_number() OVER (PARTITION BY state_fips ORDER BY bronze_customers DESC, total_customers, geoid))::INT
+           AS place,
        geoid, geo_name, bronze_customers, total_customers
 FROM {_TRACTS} WHERE bronze_customers > 0 QUALIFY place <= 10
 """

@@ -77,7 +77,7 @@ def bronze_distance_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _located(customers: DataFrame, products: DataFrame) -> DataFrame:
-    return rank_customers(customers.where(is_valid_position()).drop("geoid"), products)
+    return rank_customers(customers.drop("geoid"), products).where(is_valid_position())
 
 
 def _finest_cells(customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ FROM shares GROUP BY ALL
 EXIT_IMPACT_SQL = f"""
 WITH suppliers AS (SELECT DISTINCT customer_id, business_id FROM products WHERE business_id IS NOT NULL),
 falls AS (
-    SELECT business_id, copies, {tier()} || ' to ' || {tier(among="p.business_id IS DISTINCT FROM s.business_id")} AS fall
+    SELECT business_id, copies,
+           {tier()} || ' to ' || {tier(among="p.business_id IS DISTINCT FROM s.business_id")} AS fall
     FROM suppliers s LEFT JOIN (SELECT customer_id, count(*) AS copies FROM {CUSTOMERS} GROUP BY ALL) c
       ON c.customer_id = s.customer_id
 )
@@ -53,7 +54,8 @@ _PICK_STEPS = ", ".join(
         QUALIFY row_number() OVER (PARTITION BY state_fips ORDER BY sum(copies) DESC, business_id) = 1
     ), open_{pick + 1} AS MATERIALIZED (
         SELECT * FROM open_{pick}
-        ANTI JOIN (SELECT * FROM open_{pick} JOIN pick_{pick} USING (state_fips, business_id)) USING (state_fips, customer_id)
+        ANTI JOIN (SELECT * FROM open_{pick} JOIN pick_{pick} USING (state_fips, business_id))
+            USING (state_fips, customer_id)
     )"""
     for pick in range(1, 11)
 )

@@ -4,7 +4,8 @@ from tierscope.sql_parts import ADEQUATE, CUSTOMERS, EXCELLENT, TIERED, tier
 
 COVERAGE_UNDER_LIMITS_SQL = f"""
 WITH limits AS (
-    SELECT * FROM unnest([25, 100, 250, 500, 1000, 2000]) a (max_limit), unnest([3, 20, 50, 100, 200, 500]) b (min_limit)
+    SELECT * FROM unnest([25, 100, 250, 500, 1000, 2000]) a (max_limit),
+                  unnest([3, 20, 50, 100, 200, 500]) b (min_limit)
 ), judged AS (
     SELECT left(geoid, 2) AS geoid, max_limit, min_limit, EXISTS (
         SELECT 1 FROM products p WHERE p.customer_id = c.customer_id AND product_tier = 1

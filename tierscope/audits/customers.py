@@ -76,15 +76,17 @@ def apply_geoid_repairs(locations: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def find_misplaced(customers: DataFrame, blocks: DataFrame, beyond_m: float = 10_000) -> DataFrame:
     """The customer rows that lie more than ``beyond_m`` metres from the point of their block."""
-    located = customers.where(is_valid_position()).withColumn("block", geoid_at(BLOCKS))
     points = blocks.where(is_valid_position(*_BLOCK_POINT)).select(
         F.col("geoid").alias("block"), *(degrees(name).alias(name) for name in _BLOCK_POINT)
     )
-    distance = great_circle_m(degrees("latitude"), degrees("longitude"), *map(F.col, _BLOCK_POINT))
+    placed = customers.withColumns(
+        {"block": geoid_at(BLOCKS), "north": degrees("latitude"), "east": degrees("longitude")}
+    )
+    distance = great_circle_m(*map(F.col, ("north", "east", *_BLOCK_POINT)))
     return (
-        balanced_join(located, points, "block", "inner")
+        balanced_join(placed, points, "block", "inner")
         .select("customer_id", "geoid", "latitude", "longitude", distance.alias("distance_m"))
-        .where(F.col("distance_m") > beyond_m)
+        .where(is_valid_position() & (F.col("distance_m") > beyond_m))
     )
 
 
@@ -93,11 +95,12 @@ def assign_blocks(customers: DataFrame, blocks: DataFrame, within_m: float = 5_0
 
     Ties go to the smallest geoid. Block and distance are null if no point is within ``within_m``.
     """
-    located = customers.where(is_valid_position()).withColumn("block", geoid_at(BLOCKS))
-    unplaced = balanced_join(located, blocks.select(F.col("geoid").alias("block")), "block", "left_anti")
+    known = blocks.select(F.col("geoid").alias("block"))
+    unplaced = balanced_join(customers.withColumn("block", geoid_at(BLOCKS)), known, "block", "left_anti")
+    located = materialize(unplaced, "unplaced-customers").where(is_valid_position())
     points = blocks.where(is_valid_position(*_BLOCK_POINT)).select("geoid", *_BLOCK_POINT)
     sites = points.toDF("site", "latitude", "longitude")
-    assigned = nearest_site(materialize(unplaced, "unplaced-customers"), sites, within_m)
+    assigned = nearest_site(located, sites, within_m)
     return assigned.select(
         "customer_id", "geoid", "latitude", "longitude", F.col("site").alias("assigned_geoid"), "distance_m"
     )

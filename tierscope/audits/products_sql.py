@@ -5,7 +5,8 @@ from tierscope.sql_parts import CUSTOMERS, PRODUCT_COLUMNS
 FILING_FAULTS_SQL = f"""
 SELECT business_id, count(*) AS product_rows,
        count(*) - count(DISTINCT struct_pack({PRODUCT_COLUMNS})) AS surplus_copies,
-       count(*) FILTER (customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM {CUSTOMERS})) AS unmatched_rows,
+       count(*) FILTER (customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM {CUSTOMERS}))
+           AS unmatched_rows,
        count(*) FILTER (coalesce(product_max_power, -1) < 0 OR coalesce(product_min_power, -1) < 0) AS bad_power_rows,
        count(*) FILTER (product_min_power > product_max_power) AS inverted_rows,
        count(*) FILTER (product_model IS NULL OR product_model NOT IN (1, 2, 4)) AS unmapped_model_rows,

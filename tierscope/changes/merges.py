@@ -60,11 +60,10 @@ class MergedTable:
 
     def rows(self) -> DataFrame:
         """The table after all applied batches."""
-        stored = self._compacted.last()
+        stored = self._compacted.last(opening=self._opening)
         if self._is_compact():
             return stored
-        rows = self._opening if stored is None else stored
-        return self._feed.replace_rows(rows, self._changes.read()).where(self._keep)
+        return self._feed.replace_rows(stored, self._changes.read()).where(self._keep)
 
     def ignored_updates(self) -> DataFrame:
         """The updates of unknown kind or without a customer, each once."""

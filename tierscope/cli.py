@@ -61,7 +61,7 @@ def run_config(args: argparse.Namespace) -> RunConfig:
         levels=tuple(map(level_named, dict.fromkeys(args.levels))),
         standards=Standards(Standard(*args.bronze), Standard(*args.gold)),
         bronze_as_reach=args.bronze_as_reach,
-        staging=Staging(args.staging, args.refresh, args.table_format),
+        staging=Staging(args.staging, args.refresh, args.table_format, args.clustered),
         outputs=Outputs(args.csv, args.by_state, args.columnar, args.single_file, args.replace_columnar),
     )
 
@@ -88,6 +88,7 @@ def _describe_run(run: argparse.ArgumentParser) -> None:
     staging.add_argument("--staging", **on_by_default, help="keep parsed CSV files as tables for later runs")
     staging.add_argument("--refresh", action="store_true", help="parse the CSV files even if they are staged")
     staging.add_argument("--table-format", default=PARQUET, help="default: %(default)s")
+    staging.add_argument("--clustered", action="store_true", help="stage in block order, for faster one-state runs")
 
     outputs = run.add_argument_group("what is published")
     outputs.add_argument("--csv", **on_by_default, help="one CSV report per level")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tierscope.functions.numbers import matches_whole
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_WITHIN_QUOTES}"|[^",]*+)'
+_FIELD_CONTENT = rf'"?+((?<="){_WITHIN_QUOTES}|[^,]*+)"?+,'
 
 
 def is_well_quoted(line: Column) -> Column:
@@ -22,15 +23,14 @@ def is_well_quoted(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still quoted. Where quoting is broken, the next comma ends the field."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*+),"), 1)
+    """The line's fields without their outer quotes. Where quoting is broken, the next comma ends the field."""
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ",", -1))
 
 
 def field_value(field: Column) -> Column:
-    """The text of a field without its quoting; an empty field is null."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+    """The text of one of the ``split_fields``; an empty field is null."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def header_names(line: Column) -> Column:

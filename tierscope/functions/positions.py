@@ -44,7 +44,8 @@ def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -
     across = F.pow(F.sin(F.radians(lat_b - lat_a) / 2), 2)
     along = F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
     haversine = across + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * along
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    # Between antipodes, rounding can take the haversine past 1, where the arcsine is undefined.
+    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(haversine)), F.pi() / 2)
 
 
 def cartesian_m(latitude: Column, longitude: Column) -> dict[str, Column]:

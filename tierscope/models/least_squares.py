@@ -62,11 +62,11 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str, wei
         weight, *(f"coalesce({name} - {mean:.17e}, 0D) AS {name}" for name, mean in zip(columns, means))
     )
     upper = np.triu_indices(len(columns))
-    products = [
-        f"coalesce(try_divide(sum({weight} * {columns[i]} * {columns[j]}), sum({weight})), 0D)" for i, j in zip(*upper)
-    ]
+    products = [f"sum({weight} * {columns[i]} * {columns[j]})" for i, j in zip(*upper)]
+    total_weight, *totals = centred.selectExpr(f"sum({weight})", *products).first()
     moments = np.zeros((len(columns), len(columns)))
-    moments[upper] = moments.T[upper] = centred.selectExpr(*products).first()
+    if total_weight:
+        moments[upper] = moments.T[upper] = np.array(totals) / total_weight
 
     spread = np.sqrt(np.diag(moments)[:-1])
     scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > _NOISE * np.abs(means[:-1]))

@@ -45,11 +45,8 @@ def count_combinations(products: DataFrame) -> DataFrame:
 
 def learn_clues(combinations: DataFrame) -> DataFrame:
     """The classifier: one row per clue seen in training, with a ``score_<code>`` for each model."""
-    rows = sum(F.sum(f"training_{code}") for code in MODEL_CODES)
-    scores = [
-        F.log((F.sum(f"training_{code}") + _PRIOR_ROWS) / (rows + _PRIOR_ROWS * len(MODEL_CODES))).alias(f"score_{code}")
-        for code in MODEL_CODES
-    ]
+    rows = {code: F.sum(f"training_{code}") + _PRIOR_ROWS for code in MODEL_CODES}
+    scores = [F.log(rows[code] / sum(rows.values())).alias(f"score_{code}") for code in MODEL_CODES]
     trained = combinations.where(F.greatest(*(f"training_{code}" for code in MODEL_CODES)) > 0)
     return trained.withColumn("clue", _clues()).groupBy("clue").agg(*scores)
 

@@ -48,7 +48,9 @@ def fit_gold_share(customers: DataFrame, products: DataFrame, tracts: DataFrame)
 
 def model_mix(customers: DataFrame, products: DataFrame, tracts: DataFrame) -> DataFrame:
     """For each tract with customers, the fraction who have an adequate product of each model."""
-    shares = [F.avg((F.col(model.column("rank")) > BRONZE).cast("int")).alias(model.column("share")) for model in MODELS]
+    shares = [
+        F.avg((F.col(model.column("rank")) > BRONZE).cast("int")).alias(model.column("share")) for model in MODELS
+    ]
     ranked = rank_customers(customers, products, MODELS)
     return ranked.groupBy(geoid_at(TRACTS).alias("geoid")).agg(*shares).join(tracts, "geoid")
 

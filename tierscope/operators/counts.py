@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tierscope.domain import BRONZE, LEVELS, OVERALL, TIER_NAMES, Level, ModelScope
 from tierscope.functions.geoids import geoid_at
-from tierscope.functions.numbers import zero_if_null
 
 
 def count_column(rank: int, scope: ModelScope) -> str:
@@ -39,7 +38,7 @@ def tier_counts(scopes: Sequence[ModelScope] = OVERALL) -> list[Column]:
 
 def sums(names: Sequence[str]) -> list[Column]:
     """The sum of each column under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
 
 
 def share(tier: str) -> Column:
@@ -88,7 +87,7 @@ def attach_counts(base: DataFrame, counts: DataFrame) -> DataFrame:
     The base table decides which geographies are reported; counts of others are left out.
     """
     joined = base.join(counts.withColumnRenamed("geoid", "_counted"), F.expr("geoid = _counted"), "left")
-    return joined.drop("_counted").withColumns({name: zero_if_null(name) for name in _measures(counts)})
+    return joined.drop("_counted").fillna(0, _measures(counts))
 
 
 def add_counts(report: DataFrame, shifts: DataFrame) -> DataFrame:

@@ -112,7 +112,8 @@ def _first_visits(positions: DataFrame, within_m: float, edge: float) -> DataFra
 def _shared_among_tasks(points: DataFrame, is_site: Column) -> DataFrame:
     """Send each visit to one of its cube's ``tasks``, and each site to all of them."""
     every_task, one_task = F.sequence(F.lit(0), F.col("tasks") - 1), F.array(F.pmod(F.hash(*_POSITION), "tasks"))
-    return points.withColumn("task", F.explode(F.when(is_site, every_task).otherwise(one_task))).drop("crowded", "tasks")
+    task = F.explode(F.when(is_site, every_task).otherwise(one_task))
+    return points.withColumn("task", task).drop("crowded", "tasks")
 
 
 def _descend(visits: DataFrame, sites: DataFrame, edge: float) -> DataFrame:
@@ -175,7 +176,8 @@ def _search(points: DataFrame) -> DataFrame:
         positions, places = (np.column_stack([rows[axis].to_numpy() for axis in _AXES]) for rows in (visits, sites))
         winners = closest_of(positions, places) if len(visits) else np.empty(0, dtype=np.int64)
         chords = np.linalg.norm(positions - places[winners], axis=1)
-        return pa.table({**{name: visits[name] for name in _POSITION}, "site": sites["site"].take(winners), "chord": chords})
+        visitors = {name: visits[name] for name in _POSITION}
+        return pa.table({**visitors, "site": sites["site"].take(winners), "chord": chords})
 
     found = points.select(*_POSITION, "site", F.col("reach").alias("chord")).schema
     flat = points.withColumns({f"cube_{field}": F.col("cube")[field] for field in ("edge", *_AXES)}).drop("cube")

@@ -11,9 +11,10 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting for how many rows a key must exceed before it is worth salting.
@@ -59,20 +60,25 @@ def balanced_join(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted table")
     keys = [on] if isinstance(on, str) else list(on)
-    broadcast_limit, table_bytes = rows.sparkSession._jconf.autoBroadcastJoinThreshold(), _estimated_bytes(table)
+    join = partial(_join, nulls_equal=nulls_equal)
+    spark, table_bytes = rows.sparkSession, _estimated_bytes(table)
+    broadcast_limit = spark._jconf.autoBroadcastJoinThreshold()
     if table_bytes <= broadcast_limit:
-        return _join(rows, F.broadcast(table), keys, how, nulls_equal)
+        return join(rows, F.broadcast(table), keys, how)
     if (rows_bytes := _estimated_bytes(rows)) <= broadcast_limit:
         if table_bytes > _MUCH_LARGER * rows_bytes:
-            table = _join(table, F.broadcast(rows.select(*keys)), keys, "left_semi", nulls_equal)
-        return _join(rows, table, keys, how, nulls_equal)
+            table = join(table, F.broadcast(rows.select(*keys)), keys, "left_semi")
+        return join(rows, table, keys, how)
+    if table_bytes <= broadcast_limit * _shuffle_partitions(spark):
+        # Each task's part of the table is small enough to hash, which saves sorting both sides.
+        table = table.hint("shuffle_hash")
     pieces = _pieces_per_key(rows, keys)
     if pieces is None:
-        return _join(rows, table, keys, how, nulls_equal)
+        return join(rows, table, keys, how)
     # The input partition tells even identical rows apart, and is the same when a task is retried.
     salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return _join(salted, repeated, [*keys, "_salt"], how, nulls_equal).drop("_salt")
+    return join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def sample_frequencies(rows: DataFrame, value: Column, more_than: int, limit: int) -> Frequencies:
@@ -101,14 +107,17 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces to cut each row's key, or None when no key outweighs an average task."""
-    settings = rows.sparkSession.conf
-    least_rows = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     # Both sides hash the key in the same type, so that they agree on which keys are cut.
     fingerprint = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in rows.select(*keys).schema))
     sampled = sample_frequencies(rows, fingerprint, least_rows, _MAX_HOT_KEYS)
-    rows_per_piece = max(least_rows, sampled.total / int(settings.get("spark.sql.shuffle.partitions")))
+    rows_per_piece = max(least_rows, sampled.total / _shuffle_partitions(rows.sparkSession))
     # Powers of two keep the expression to a few set lookups, however many keys are hot.
     by_pieces = defaultdict(list)
     for key, key_rows in sampled.frequent.items():

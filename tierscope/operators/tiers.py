@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.domain import BRONZE, OVERALL, STANDARDS, ModelScope, Standards
-from tierscope.functions.quality import meets, product_rank, tier_name
+from tierscope.functions.quality import is_of_model, meets, tier_name
 from tierscope.operators.skew import balanced_join
 
 
@@ -29,17 +29,24 @@ def active_customers(locations: DataFrame) -> DataFrame:
 def best_ranks(
     products: DataFrame, scopes: Sequence[ModelScope] = OVERALL, standards: Standards = STANDARDS
 ) -> DataFrame:
-    """One row per customer id in ``products``, with its best rank in each scope.
+    """One row per customer id in ``products``, with its best rank in each scope. Works on streams too.
 
-    The rank of a model that the customer has no product of is null. Works on streams too.
+    This is the largest shuffle of most jobs, so all ranks cross it in one integer. Each scope has
+    two bits, of which a product sets as many as its rank; the bitwise or is then the best rank.
     """
-    rank = product_rank(standards)
-    best = [
-        F.max(rank if scope.code is None else F.when(F.col("product_model") == scope.code, rank))
-        .alias(scope.column("rank"))
-        for scope in scopes
+    lowest_bits = {scope: 4**position for position, scope in enumerate(scopes)}
+    in_scopes = sum(F.when(is_of_model(scope.name), bit).otherwise(0) for scope, bit in lowest_bits.items())
+    rank_bits = F.when(meets(standards.gold), 0b11).when(meets(standards.bronze), 0b01).otherwise(0b00)
+    ranks = [
+        F.bit_count(F.col("ranks").bitwiseAND(0b11 * bit)).alias(scope.column("rank"))
+        for scope, bit in lowest_bits.items()
     ]
-    return products.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(*best)
+    return (
+        products.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.bit_or(rank_bits * in_scopes).alias("ranks"))
+        .select("customer_id", *ranks)
+    )
 
 
 def ranks_above_bronze(

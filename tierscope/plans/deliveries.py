@@ -19,6 +19,7 @@ from tierscope.parallel import run_together
 from tierscope.plans.strict_loads import StrictProductLoader
 from tierscope.sources.deliveries import (
     FILE_KEY,
+    check_column_order,
     parse_base_lines,
     parse_customer_lines,
     parse_product_lines,
@@ -28,7 +29,7 @@ from tierscope.sources.schemas import PRODUCT_TYPES
 from tierscope.sources.tables import Tables
 from tierscope.storage.columnar import write_split, write_table
 from tierscope.storage.reports import publish, read_csv_report
-from tierscope.storage.workspace import new_folder, output_path
+from tierscope.storage.workspace import materialize, new_folder, output_path
 
 DELIVERED_CUSTOMER_VERSION = "c6"
 DELIVERED_PRODUCT_VERSION = "p4"
@@ -82,7 +83,8 @@ def report_deliveries(lines: DataFrame, counties: DataFrame, config: RunConfig)
 
 def audit_product_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each product file's header, so that no column is ever read under a wrong name."""
-    return product_files(Tables(spark, data_dir).delivered_lines()).drop("columns")
+    files = materialize(product_files(Tables(spark, data_dir).delivered_lines()), "product-files")
+    return check_column_order(files).drop("columns")
 
 
 def load_product_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

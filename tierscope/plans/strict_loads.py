@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.domain import STANDARDS
 from tierscope.functions.quality import meets
 from tierscope.operators.latest import latest_per_key
-from tierscope.sources.deliveries import FILE_KEY, parse_product_lines, product_files
+from tierscope.operators.skew import balanced_join
+from tierscope.sources.deliveries import FILE_KEY, check_column_order, parse_product_lines, product_files
 from tierscope.sources.schemas import PRODUCT_TYPES, ddl
 from tierscope.storage.batches import BatchLog
 from tierscope.storage.workspace import materialize
@@ -30,8 +31,7 @@ class StrictProductLoader:
     def __init__(self, spark: SparkSession, folder: str, whole_folders: bool) -> None:
         self._ledger = BatchLog(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
         self._staged = BatchLog(spark, f"{folder}/products", f"folder string, {ddl(PRODUCT_TYPES)}")
-        self._unit = ["folder"] if whole_folders else FILE_KEY
-        self._accepted_headers = ["ok"] if whole_folders else ["ok", "other_order"]
+        self._unit, self._judge = (["folder"], _judge_folders) if whole_folders else (FILE_KEY, _judge_files)
 
     def load(self, lines: DataFrame, batch_id: int | None = None) -> None:
         """Judge the units in ``lines`` that are not loaded yet, and stage the sound ones.
@@ -42,7 +42,7 @@ class StrictProductLoader:
         batch_id = self._staged.next_id() if batch_id is None else batch_id
         loaded_before = self._ledger.read(self._staged.batch_ids(before=batch_id)).where("loaded")
         new_files = product_files(lines).join(loaded_before.select(*self._unit), self._unit, "left_anti")
-        verdicts = self._verdicts(lines, materialize(new_files, "product-files"))
+        verdicts = _verdicts(self._judge(lines, materialize(new_files, "product-files")))
         ledger = self._ledger.write(batch_id, verdicts.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         products = parse_product_lines(lines, ledger.where("loaded"))
         self._staged.write(batch_id, products.select("folder", *PRODUCT_TYPES))
@@ -56,33 +56,42 @@ class StrictProductLoader:
         verdicts = self._ledger.read(self._staged.batch_ids()).drop("columns")
         return latest_per_key(verdicts, FILE_KEY, ["batch_id"])
 
-    def _verdicts(self, lines: DataFrame, files: DataFrame) -> DataFrame:
-        line_fault = F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_no", "reason"))
-        # Grouping by reason first keeps the pass over all lines a plain hash aggregate.
-        contents = (
-            parse_product_lines(lines, files)
-            .groupBy(*FILE_KEY, "reason")
-            .agg(F.min("line_no").alias("line_no"), F.count_if(meets(STANDARDS.bronze)).alias("qualifying"))
-            .groupBy(*FILE_KEY)
-            .agg(F.min(line_fault).alias("line_fault"), F.sum("qualifying").alias("qualifying"))
-        )
-        header_fault = F.when(
-            ~F.col("header_status").isin(self._accepted_headers),
-            F.struct("file_name", F.lit(1).alias("line_no"), F.col("header_status").alias("reason")),
-        )
-        judged = files.join(contents, FILE_KEY, "left").withColumn("fault", F.coalesce(header_fault, "line_fault"))
-        if self._unit != FILE_KEY:
-            judged = materialize(judged, "product-file-faults")
-            first_faults = judged.groupBy(*self._unit).agg(F.min("fault").alias("fault"))
-            judged = judged.drop("fault").join(first_faults, self._unit)
-        loaded = F.col("fault").isNull()
-        return judged.select(
-            *FILE_KEY,
-            "columns",
-            loaded.alias("loaded"),
-            F.when(loaded, F.col("data_lines")).otherwise(0).alias("loaded_rows"),
-            F.coalesce(F.when(loaded, F.col("qualifying")), F.lit(0)).alias("qualifying_rows"),
-            F.col("fault.file_name").alias("faulty_file"),
-            F.col("fault.line_no").alias("faulty_line"),
-            "fault.reason",
-        )
+
+def _judge_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Add to each file its first ``fault``, if it has one, and its number of ``qualifying`` products."""
+    line_fault = F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_no", "reason"))
+    # Grouping by reason first keeps the pass over all lines a plain hash aggregate.
+    contents = (
+        parse_product_lines(lines, files)
+        .groupBy(*FILE_KEY, "reason")
+        .agg(F.min("line_no").alias("line_no"), F.count_if(meets(STANDARDS.bronze)).alias("qualifying"))
+        .groupBy(*FILE_KEY)
+        .agg(F.min(line_fault).alias("line_fault"), F.sum("qualifying").alias("qualifying"))
+    )
+    return files.join(contents, FILE_KEY, "left").withColumn("fault", F.coalesce(_header_fault(), "line_fault"))
+
+
+def _judge_folders(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``_judge_files`` where another column order is a fault too, and all files share their folder's first."""
+    judged = materialize(_judge_files(lines, files), "product-file-faults")
+    first_fault = F.min(F.coalesce(_header_fault(), "fault")).alias("fault")
+    return balanced_join(judged.drop("fault"), check_column_order(judged).groupBy("folder").agg(first_fault), "folder")
+
+
+def _header_fault() -> Column:
+    status = F.col("header_status")
+    return F.when(status != "ok", F.struct("file_name", F.lit(1).alias("line_no"), status.alias("reason")))
+
+
+def _verdicts(judged: DataFrame) -> DataFrame:
+    loaded = F.col("fault").isNull()
+    return judged.select(
+        *FILE_KEY,
+        "columns",
+        loaded.alias("loaded"),
+        F.when(loaded, F.col("data_lines")).otherwise(0).alias("loaded_rows"),
+        F.coalesce(F.when(loaded, F.col("qualifying")), F.lit(0)).alias("qualifying_rows"),
+        F.col("fault.file_name").alias("faulty_file"),
+        F.col("fault.line_no").alias("faulty_line"),
+        "fault.reason",
+    )

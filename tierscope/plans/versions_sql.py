@@ -31,7 +31,8 @@ offers AS (
     GROUP BY ALL
 )
 SELECT business_id, customer_id, product_model,
-       CASE WHEN previous_rows = 0 THEN 'added' WHEN current_rows = 0 THEN 'withdrawn' ELSE 'changed' END AS change_kind,
+       CASE WHEN previous_rows = 0 THEN 'added' WHEN current_rows = 0 THEN 'withdrawn'
+            ELSE 'changed' END AS change_kind,
        previous_rows, current_rows
 FROM offers WHERE previous_terms IS DISTINCT FROM current_terms
 """

@@ -27,11 +27,9 @@ def product_files(lines: DataFrame) -> DataFrame:
     """One row per ``product_*.csv`` file with its header, the verdict on it and its line count.
 
     ``header_status`` is the first that applies: 'unreadable' (absent, empty or badly quoted),
-    'unknown_column', 'incomplete' (a column is missing or repeated), 'other_order' (differs from
-    the first sound file of its folder, by name) and 'ok'. ``columns`` lists the names of a sound
-    header, one of the last two kinds, and is null otherwise.
+    'unknown_column', 'incomplete' (a column is missing or repeated) and 'ok'. ``columns`` lists
+    the names of a header that is 'ok', and is null otherwise.
     """
-    lines = lines.where(_is_product_file())
     text, names = F.col("header_text"), F.col("names")
     expected = F.lit(sorted(PRODUCT_TYPES))
     fault = (
@@ -39,28 +37,35 @@ def product_files(lines: DataFrame) -> DataFrame:
         .when(F.size(F.array_except(names, expected)) > 0, "unknown_column")
         .when(F.sort_array(names) != expected, "incomplete")
     )
-    sound = F.sort_array(names) == expected
-    headers = _headers(lines)
-    folder_orders = (
-        headers.where(is_well_quoted(text) & sound)
-        .groupBy("folder")
-        .agg(F.min_by(names, "file_name").alias("folder_order"))
-    )
-    order = F.when(names == F.col("folder_order"), "ok").otherwise("other_order")
-    files = lines.groupBy(*FILE_KEY).agg(F.count_if(_is_data()).alias("data_lines"))
+    # Grouping by the header first keeps the one pass over all lines a plain hash aggregate.
     return (
-        files.join(headers, FILE_KEY, "left")
-        .join(folder_orders, "folder", "left")
+        lines.where(_is_product_file())
+        .groupBy(*FILE_KEY, F.when(F.col("line_no") == 1, F.col("line_text")).alias("header_text"))
+        .agg(F.count_if(_is_data()).alias("data_lines"))
+        .groupBy(*FILE_KEY)
+        .agg(F.max(text).alias("header_text"), F.sum("data_lines").alias("data_lines"))
+        .withColumn("names", header_names(text))
         .select(
             *FILE_KEY,
             "header_text",
-            F.coalesce(fault, order).alias("header_status"),
+            F.coalesce(fault, F.lit("ok")).alias("header_status"),
             "data_lines",
             F.when(fault.isNull(), names).alias("columns"),
         )
     )
 
 
+def check_column_order(files: DataFrame) -> DataFrame:
+    """Stored ``product_files``, with the status 'other_order' where a sound header is out of line.
+
+    The order of a folder is that of its first file, by name, with a sound header.
+    """
+    sound = files.where(F.col("columns").isNotNull())
+    orders = sound.groupBy("folder").agg(F.min_by("columns", "file_name").alias("folder_order"))
+    status = F.when(F.col("columns") != F.col("folder_order"), "other_order").otherwise(F.col("header_status"))
+    return balanced_join(files, orders, "folder").withColumn("header_status", status).drop("folder_order")
+
+
 def parse_product_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The data lines of those ``product_files`` rows that have a sound header, checked and typed.
 
@@ -81,7 +86,7 @@ def parse_product_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         if data_type == "int"
     ]
     shaped = (F.size("fields") == len(PRODUCT_TYPES)) & is_well_quoted(F.col("line_text"))
-    checked = _computed_once(values, shaped=shaped, first_failure=F.least(*failures)["name"])
+    checked = values.withColumns({"shaped": shaped, "first_failure": F.least(*failures)["name"]})
     bad_column = F.when(F.col("shaped"), F.col("first_failure"))
     return checked.select(
         *FILE_KEY,
@@ -141,9 +146,7 @@ def _is_data() -> Column:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    text = F.col("line_text")
-    first_lines = lines.where(F.col("line_no") == 1)
-    return first_lines.select(*FILE_KEY, text.alias("header_text"), header_names(text).alias("names"))
+    return lines.where(F.col("line_no") == 1).select(*FILE_KEY, header_names(F.col("line_text")).alias("names"))
 
 
 def _positions(names: Column, wanted: Iterable[str]) -> Column:
@@ -155,18 +158,10 @@ def _positions(names: Column, wanted: Iterable[str]) -> Column:
 def _split_data(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The data lines of the files in ``layouts``, each with its file's layout and its ``fields``."""
     data = balanced_join(lines.where(_is_data()), layouts, FILE_KEY, "inner")
-    return _computed_once(data, fields=split_fields(F.col("line_text")))
+    # The optimizer copies a projected expression into every later filter that uses it, which would
+    # split each line many times. It does not look inside a generator, here one of a single row.
+    return data.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
 
 
 def _named_values(data: DataFrame, names: Iterable[str]) -> DataFrame:
-    return _computed_once(data, **{name: field_value(F.get("fields", f"positions.{name}")) for name in names})
-
-
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """``withColumns`` through a one-row generator.
-
-    The optimizer copies a projected expression into every later filter that uses it, which would
-    split each line dozens of times. It does not look inside a generator.
-    """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    return data.withColumns({name: field_value(F.get("fields", f"positions.{name}")) for name in names})

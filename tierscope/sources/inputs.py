@@ -9,22 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierscope.config import RunConfig
-from tierscope.domain import Level
+from tierscope.domain import STATES, Level
+from tierscope.functions.geoids import geoid_at
 from tierscope.sources.csv_files import read_customer_csv, read_product_csv, read_text_csv
+from tierscope.storage.columnar import Staging
 
 
 def load_customers(spark: SparkSession, config: RunConfig) -> DataFrame:
     """The flagged customers of the run's customer version, with float coordinates."""
-    return config.staging.read_through(
-        spark, config.staged_customers(), lambda: read_customer_csv(spark, config.customer_csv())
-    )
+
+    def parse() -> DataFrame:
+        return _laid_out(read_customer_csv(spark, config.customer_csv()), "geoid", config.staging)
+
+    return config.staging.read_through(spark, config.staged_customers(), parse)
 
 
 def load_products(spark: SparkSession, config: RunConfig) -> DataFrame:
     """The typed products of the run's product version. One bad line or header stages nothing."""
-    return config.staging.read_through(
-        spark, config.staged_products(), lambda: read_product_csv(spark, config.product_csv_pattern())
-    )
+
+    def parse() -> DataFrame:
+        return _laid_out(read_product_csv(spark, config.product_csv_pattern()), "block_geoid", config.staging)
+
+    return config.staging.read_through(spark, config.staged_products(), parse)
 
 
 def load_base(spark: SparkSession, config: RunConfig, level: Level) -> DataFrame:
@@ -32,3 +38,11 @@ def load_base(spark: SparkSession, config: RunConfig, level: Level) -> DataFrame
     return config.staging.read_through(
         spark, config.staged_base(level), lambda: read_text_csv(spark, config.base_csv(level))
     )
+
+
+def _laid_out(rows: DataFrame, geoid: str, staging: Staging) -> DataFrame:
+    """The rows as they are to be staged. Rebalancing cuts a large state into several files."""
+    if not (staging.enabled and staging.clustered):
+        return rows
+    by_state = rows.withColumn("_state", geoid_at(STATES, geoid)).hint("rebalance", "_state")
+    return by_state.drop("_state").sortWithinPartitions(geoid)

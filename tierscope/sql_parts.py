@@ -61,7 +61,8 @@ ALL_COUNTS = _counts("", "_c", "_b", "_a")
 
 def report(base: str, digits: int, columns: str = "b.geoid", counts: str = OVERALL_COUNTS, rows: str = TIERED) -> str:
     """``columns`` of each base row ``b``, with ``counts`` over the tiered ``rows`` in it."""
-    return f"SELECT {columns}, {counts} FROM {base} b LEFT JOIN {rows} c ON left(c.geoid, {digits}) = b.geoid GROUP BY ALL"
+    return f"""SELECT {columns}, {counts}
+               FROM {base} b LEFT JOIN {rows} c ON left(c.geoid, {digits}) = b.geoid GROUP BY ALL"""
 
 
 def whole_number(column: str) -> str:

@@ -48,10 +48,13 @@ class BatchLog:
             return literal_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*map(self._path, batch_ids))
 
-    def last(self, before: float = math.inf) -> DataFrame | None:
-        """The last finished batch below ``before``, for logs whose batches are whole snapshots."""
-        batch_ids = self.batch_ids(before)
-        return self.read(batch_ids[-1:]) if batch_ids else None
+    def last(self, before: float = math.inf, opening: DataFrame | None = None) -> DataFrame:
+        """The last finished batch below ``before``, for logs whose batches are whole snapshots.
+
+        While there is none, the rows are those of ``opening``, or none at all.
+        """
+        batch_ids = self.batch_ids(before)[-1:]
+        return self.read(batch_ids) if batch_ids or opening is None else opening
 
     def _path(self, batch_id: int) -> str:
         return f"{self._folder}/batch-{batch_id:08d}"
@@ -98,7 +101,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(self._union(*self._parts(math.inf))).drop("batch_id")
+        snapshot, upserts = self._parts(math.inf)
+        versions = self._union(snapshot, upserts)
+        return (self._latest(versions) if len(snapshot + upserts) > 1 else versions).drop("batch_id")
 
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches that came after it."""

@@ -57,11 +57,14 @@ class Staging:
         enabled: Keep what had to be parsed. When off, staged tables are still read but none is written.
         refresh: Parse again even if a staged table exists.
         table_format: Any columnar source that the cluster has, such as 'parquet', 'orc' or 'delta'.
+        clustered: Stage customers and products in order of their block. That costs one shuffle, and
+            lets every later run for one state skip the data of all others.
     """
 
     enabled: bool = True
     refresh: bool = False
     table_format: str = PARQUET
+    clustered: bool = False
 
     def read_through(self, spark: SparkSession, path: str, parse: Callable[[], DataFrame]) -> DataFrame:
         """The table staged at ``path``, or else the rows of ``parse``.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +34,11 @@ class _RunningReport(StreamJob):
         """By how much the batch changes the counts of each ``geoid``."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._reports.write(batch_id, add_counts(self._report(before=batch_id), self.shifts(batch, batch_id)))
+        earlier = self._reports.last(before=batch_id, opening=self._opening)
+        self._reports.write(batch_id, add_counts(earlier, self.shifts(batch, batch_id)))
 
     def rows(self) -> DataFrame:
-        return self._report(before=math.inf)
-
-    def _report(self, before: float) -> DataFrame:
-        stored = self._reports.last(before)
-        return self._opening if stored is None else stored
+        return self._reports.last(opening=self._opening)
 
 
 class CountyCoverage(_RunningReport):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.changes.feeds import CHANGE_ORDER, filed_offers, is_upsert, offer_changes, ranks_before_and_after
 from tierscope.domain import MODEL_SCOPES, STANDARDS, STATES
 from tierscope.functions.geoids import geoid_at
 from tierscope.functions.quality import meets, tier_name
+from tierscope.operators.counts import sums
 from tierscope.operators.latest import latest_per_key
 from tierscope.operators.skew import balanced_join
 from tierscope.operators.tiers import best_ranks, tier_names
@@ -93,7 +94,8 @@ class TierChanges(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._changes.upsert(batch_id, latest_per_key(batch, OFFER_KEY, CHANGE_ORDER))
         named = arrived.select("customer_id").distinct()
-        touched = materialize(balanced_join(self._customer_ids, named, "customer_id", "left_semi").distinct(), "touched")
+        known = balanced_join(self._customer_ids, named, "customer_id", "left_semi")
+        touched = materialize(known.distinct(), "touched")
         filed, changes = (
             balanced_join(offers, touched, "customer_id", "left_semi")
             for offers in (self._filed, self._changes.versions(before=batch_id + 1))
@@ -103,59 +105,66 @@ class TierChanges(StreamJob):
             .where(F.col("old_rank") != F.col("new_rank"))
             .select("customer_id", tier_name("old_rank").alias("old_tier"), tier_name("new_rank").alias("new_tier"))
         )
-        if (earlier := self._lists.last(before=batch_id)) is not None:
-            listed = listed.unionByName(earlier.join(touched, "customer_id", "left_anti"))
-        self._lists.write(batch_id, listed)
+        still_listed = self._lists.last(before=batch_id).join(touched, "customer_id", "left_anti")
+        self._lists.write(batch_id, listed.unionByName(still_listed))
 
     def rows(self) -> DataFrame:
         """Each customer id whose tier differs from its opening one. Whoever is back there is not listed."""
-        return self._lists.read(self._lists.batch_ids()[-1:])
+        return self._lists.last()
 
 
 class DailyProductChanges(StreamJob):
     """Counts a stream of product updates per UTC day and filing state, each update id once.
 
-    There is no watermark, because no update is too late to correct its day. The state is one id
-    per update and one row per day and state.
+    There is no watermark, because no update is too late to correct its day. The state is one row
+    per update. It is kept by an aggregate rather than by ``dropDuplicates``, which would send every
+    copy of a much repeated update to one task.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        counts = ddl(dict.fromkeys(["upserts", "deletes", "other_updates", "gold_upserts", "late_updates"], "bigint"))
-        schema = f"change_day date, state_fips string, {counts}"
-        self._days = KeyedTable(spark, f"{folder}/days", schema, ["change_day", "state_fips"])
+        self._counts = list(_daily_conditions())
+        schema = ddl({"change_day": "date", "state_fips": "string", **dict.fromkeys(self._counts, "bigint")})
+        self._days = BatchLog(spark, f"{folder}/days", schema)
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("changed_at") / _SECONDS_PER_DAY).cast("int"))
-        delay_micros = F.unix_micros("received_at") - F.unix_micros("changed_at")
-        is_delete = F.col("change_kind") == "delete"
-        counted = {
-            "upserts": is_upsert(),
-            "deletes": is_delete,
-            "other_updates": ~(is_upsert() | is_delete).eqNullSafe(True),
-            "gold_upserts": is_upsert() & meets(STANDARDS.gold),
-            "late_updates": delay_micros > _SECONDS_PER_DAY * 1_000_000,
-        }
+        described = updates.select(
+            "update_id",
+            utc_day.alias("change_day"),
+            geoid_at(STATES, "block_geoid").alias("state_fips"),
+            *(condition.alias(name) for name, condition in _daily_conditions().items()),
+        )
+        # In a stream the current time names the batch, and stays the same when the batch is repeated.
         return (
-            updates.select(
-                "update_id",
-                utc_day.alias("change_day"),
-                geoid_at(STATES, "block_geoid").alias("state_fips"),
-                *(condition.alias(name) for name, condition in counted.items()),
-            )
-            .dropDuplicates(["update_id"])
-            .groupBy("change_day", "state_fips")
-            .agg(*(F.count_if(name).alias(name) for name in counted))
+            described.withColumn("batch", F.current_timestamp())
+            .groupBy(*described.columns)
+            .agg((F.min("batch") == F.max("batch")).alias("is_new"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.upsert(batch_id, batch)
+        day = ["change_day", "state_fips"]
+        added = batch.where("is_new").groupBy(*day).agg(*(F.count_if(name).alias(name) for name in self._counts))
+        totals = added.unionByName(self._days.last(before=batch_id)).groupBy(*day).agg(*sums(self._counts))
+        self._days.write(batch_id, totals)
 
     def rows(self) -> DataFrame:
         """Upserts, deletes, other updates, Gold upserts and updates over a day late, per day and state."""
-        return self._days.read()
+        return self._days.last()
+
+
+def _daily_conditions() -> dict[str, Column]:
+    is_delete = F.col("change_kind") == "delete"
+    delay_micros = F.unix_micros("received_at") - F.unix_micros("changed_at")
+    return {
+        "upserts": is_upsert(),
+        "deletes": is_delete,
+        "other_updates": ~(is_upsert() | is_delete).eqNullSafe(True),
+        "gold_upserts": is_upsert() & meets(STANDARDS.gold),
+        "late_updates": delay_micros > _SECONDS_PER_DAY * 1_000_000,
+    }
 
 
 def stream_product_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

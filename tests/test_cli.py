@@ -7,12 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, sql_rows, write_lines
+from tests.support import PRODUCT_HEADER, assert_rows, sql_rows, write_lines
 from tests.worked_example import expected_report
-from tierscope import Folders, Outputs, RunConfig, Staging, Standard, Standards
+from tierscope import Folders, Outputs, RunConfig, Staging, Standard, Standards, Tables
 from tierscope.catalog import all_jobs
 from tierscope.cli import build_parser, main, run_config
 from tierscope.domain import BLOCK_GROUPS, COUNTIES
+from tierscope.plans.reports import coverage_counties
 from tierscope.storage.reports import read_csv_report
 
 
@@ -61,6 +62,15 @@ def test_job_options_are_typed_like_their_defaults():
     assert (args.first_day, args.weeks) == (dt.date(2024, 3, 4), 2)
 
 
+def test_jobs_on_imported_tables_give_the_reports_of_a_run(spark, config, tmp_path):
+    write_lines(tmp_path / "product/vp2/product_1.csv", PRODUCT_HEADER, "001,ann,01,1,100,50,1")
+    main(["import", str(tmp_path), f"{tmp_path}/tables", "--previous-version", "p2"])
+    assert_rows(coverage_counties(spark, f"{tmp_path}/tables"), expected_report(COUNTIES))
+    tables = Tables(spark, f"{tmp_path}/tables")
+    counts = [rows.count() for rows in (tables.locations(), tables.previous_products(), tables.state_codes())]
+    assert counts == [10, 1, 56]
+
+
 def test_receive_makes_the_table_of_delivered_lines(spark, tmp_path):
     write_lines(tmp_path / "inbox/north/notes.txt", "one", "two")
     main(["receive", f"{tmp_path}/inbox", f"{tmp_path}/lines"])

@@ -109,6 +109,14 @@ def test_every_tract_with_customers_gets_a_segment(spark, awkward_dir):
     assert {row.segment for row in segmented} <= set(range(5))
 
 
+def test_fewer_mixes_than_segments_get_a_segment_each(spark):
+    mixes = [(0.0, 0.5, 1.0), (0.0, 0.5, 1.0), (1.0, 1.0, 1.0)]
+    mix = literal_table(spark, mixes, "share_c double, share_b double, share_a double")
+    centres, segmented = tracts.segment_by_mix(mix)
+    assert_rows(segmented.select(*centres.columns).distinct(), centres.collect())
+    assert centres.count() == 2
+
+
 def test_small_area_estimates_predict_unseen_customers_better_than_direct_shares(spark, large_sample_dir):
     tables = Tables(spark, large_sample_dir)
     ranked, is_seen = rank_customers(tables.customers(), tables.products()), F.hash("customer_id") < 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from functools import partial
 
@@ -43,8 +44,11 @@ def test_stop_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, odd_dir,
         write_parquet(data_dir / f"{name}.parquet", name, rows[name])
 
     def land_and_catch_up(wave):
+        """Each file is dated weeks before those that landed earlier."""
         for name in followed:
-            write_parquet(data_dir / f"{name}.parquet/{wave}.parquet", name, in_waves(name, rows[name])[wave])
+            file = data_dir / f"{name}.parquet/{wave}.parquet"
+            write_parquet(file, name, in_waves(name, rows[name])[wave])
+            os.utime(file, (0, hour(-1_000 * wave).timestamp()))
         return job(spark, str(data_dir), f"{tmp_path}/out")
 
     land_and_catch_up(0)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tierscope.sql_parts import MERGED_CUSTOMERS, MERGED_LOCATIONS, merged_products, report, tiered
+from tierscope.sql_parts import CUSTOMERS, MERGED_CUSTOMERS, MERGED_LOCATIONS, merged_products, report, tier, tiered
 
 MERGED_CUSTOMERS_SQL = f"SELECT * EXCLUDE (customer_flag) FROM {MERGED_LOCATIONS} WHERE customer_flag = 'True'"
 
@@ -38,3 +38,27 @@ WEEKLY_STATE_REPORTS_SQL = " UNION ALL ".join(
     )
     for day in _MONDAYS
 )
+
+CHANGE_CAUSES_SQL = f"""
+WITH new_products AS {merged_products()},
+updated AS (SELECT customer_id FROM location_updates WHERE change_kind IN ('upsert', 'delete')),
+opening AS (SELECT *, {tier()} AS old_tier, {tier("new_products")} AS new_tier FROM {CUSTOMERS} c),
+closing AS (SELECT *, {tier("new_products")} AS new_tier FROM {MERGED_CUSTOMERS} c),
+offers AS (
+    SELECT *, if(old_tier = 'Bronze' OR new_tier = 'Gold', 'upgraded', 'downgraded') AS cause
+    FROM opening WHERE old_tier <> new_tier
+),
+steps AS (
+    SELECT geoid, cause, old_tier AS tier, -1 AS shift FROM offers
+    UNION ALL SELECT geoid, cause, new_tier, 1 FROM offers
+    UNION ALL SELECT geoid, if(customer_id IN (SELECT customer_id FROM closing), 'moved', 'closed'), new_tier, -1
+              FROM opening WHERE customer_id IN (SELECT customer_id FROM updated)
+    UNION ALL SELECT geoid, if(customer_id IN (SELECT customer_id FROM opening), 'moved', 'new'), new_tier, 1
+              FROM closing WHERE customer_id IN (SELECT customer_id FROM updated)
+)
+SELECT left(geoid, 5) AS geoid, cause, sum(shift)::BIGINT AS total_customers,
+       sum(if(tier = 'Bronze', shift, 0))::BIGINT AS bronze_customers,
+       sum(if(tier = 'Silver', shift, 0))::BIGINT AS silver_customers,
+       sum(if(tier = 'Gold', shift, 0))::BIGINT AS gold_customers
+FROM steps GROUP BY 1, 2 HAVING bronze_customers <> 0 OR silver_customers <> 0 OR gold_customers <> 0
+"""

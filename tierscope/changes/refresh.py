@@ -5,23 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.changes.feeds import (
-    LOCATION_FEED,
-    applies,
-    filed_offers,
-    is_upsert,
-    offer_changes,
-    ranks_before_and_after,
-)
-from tierscope.domain import ANY_MODEL, BLOCKS, BRONZE, TIER_NAMES
-from tierscope.functions.geoids import geoid_at
-from tierscope.operators.counts import add_counts, attach_counts, count_column, count_columns, count_tiers
-from tierscope.operators.skew import balanced_join
-from tierscope.operators.tiers import active_customers, rank_customers
+from tierscope.changes.impact import count_shifts, touched_customers
+from tierscope.domain import BLOCKS
+from tierscope.operators.counts import add_counts, attach_counts, count_columns, count_tiers
+from tierscope.operators.tiers import rank_customers
 from tierscope.sources.schemas import ddl
 from tierscope.sources.tables import Tables
 from tierscope.storage.batches import KeyedTable
-from tierscope.storage.workspace import materialize, output_path, scratch_scope
+from tierscope.storage.workspace import output_path, scratch_scope
 
 _SCHEMA = ddl({"geoid": "string", **dict.fromkeys(count_columns(), "bigint"), "changed": "boolean"})
 
@@ -47,7 +38,8 @@ class StoredBlockReport:
         refresh cannot add anything twice.
         """
         with scratch_scope():
-            shifts = count_shifts(self._customers, self._products, location_updates, product_updates)
+            touched = touched_customers(self._products, location_updates, product_updates)
+            shifts = count_shifts(self._customers, touched, BLOCKS)
             counts = F.struct(*count_columns())
             opening = self._report.versions(before=1).withColumn("opening", counts)
             refreshed = add_counts(opening, shifts).withColumn("changed", counts != F.col("opening")).drop("opening")
@@ -58,38 +50,6 @@ class StoredBlockReport:
         return self._report.read()
 
 
-def count_shifts(
-    customers: DataFrame, products: DataFrame, location_updates: DataFrame, product_updates: DataFrame
-) -> DataFrame:
-    """Per block, by how much the updates raise or lower each count."""
-    named = [
-        updates.where(applies()).select("customer_id", F.lit(moved).alias("moved"))
-        for updates, moved in ((location_updates, True), (product_updates, False))
-    ]
-    touched = materialize(
-        named[0].unionByName(named[1]).groupBy("customer_id").agg(F.bool_or("moved").alias("moved")), "touched"
-    )
-    their_offers = balanced_join(filed_offers(products), touched, "customer_id", "left_semi")
-    ranks = ranks_before_and_after(their_offers, offer_changes(product_updates))
-    ranked = materialize(touched.join(ranks, "customer_id", "left").fillna(BRONZE), "touched-ranks")
-
-    # A rank is null where the row does not exist at that time.
-    opening_rows = balanced_join(customers, ranked, "customer_id", "inner").select(
-        "geoid", "old_rank", F.when(~F.col("moved"), F.col("new_rank")).alias("new_rank")
-    )
-    arrivals = active_customers(LOCATION_FEED.latest_changes(location_updates).where(is_upsert()))
-    new_rows = arrivals.join(ranked, "customer_id").select("geoid", "new_rank")
-    per_tier = [
-        F.expr(f"count_if(new_rank = {rank}) - count_if(old_rank = {rank})").alias(count_column(rank, ANY_MODEL))
-        for rank in TIER_NAMES
-    ]
-    return (
-        opening_rows.unionByName(new_rows, allowMissingColumns=True)
-        .groupBy(geoid_at(BLOCKS).alias("geoid"))
-        .agg((F.count("new_rank") - F.count("old_rank")).alias("total_customers"), *per_tier)
-    )
-
-
 def refresh_coverage_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The block report after both change feeds, kept under ``output_dir`` or a new shared folder."""
     tables = Tables(spark, data_dir)

@@ -12,6 +12,7 @@ from dataclasses import astuple, fields, replace
 from tierscope.catalog import Job, all_jobs, options_of
 from tierscope.config import Folders, Outputs, RunConfig
 from tierscope.domain import ALL_STATES, LEVELS, STANDARDS, Standard, Standards, level_named
+from tierscope.plans.imports import import_tables
 from tierscope.plans.run import run_coverage
 from tierscope.session import build_session
 from tierscope.sources.delivered_files import read_delivered_lines
@@ -43,6 +44,12 @@ def build_parser() -> argparse.ArgumentParser:
         summary = purpose.splitlines()[0].replace("%", "%%")
         _describe_job(by_name.add_parser(name, help=summary, description=purpose), job)
 
+    importing = commands.add_parser("import", help="turn the CSV files of a run into the tables of a data folder")
+    _describe_inputs(importing)
+    importing.add_argument("data_dir", help="where to write the tables; they must not exist yet")
+    importing.add_argument("--previous-version", help="an earlier product version to import as well")
+    importing.set_defaults(command=_import)
+
     receive = commands.add_parser("receive", help="turn folders of delivered files into a table of their lines")
     receive.add_argument("deliveries", help="the folder that holds one folder per delivery")
     receive.add_argument("table", help="where to write the lines; it must not exist yet")
@@ -52,11 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_config(args: argparse.Namespace) -> RunConfig:
     """The run that the options of the ``run`` command describe."""
-    elsewhere = {folder.name: path for folder in fields(Folders) if (path := getattr(args, f"{folder.name}_dir"))}
-    return RunConfig(
-        folders=replace(Folders.under(args.root), **elsewhere),
-        product_version=args.product_version,
-        customer_version=args.customer_version,
+    return replace(
+        _inputs(args),
         state=args.state,
         levels=tuple(map(level_named, dict.fromkeys(args.levels))),
         standards=Standards(Standard(*args.bronze), Standard(*args.gold)),
@@ -66,16 +70,25 @@ def run_config(args: argparse.Namespace) -> RunConfig:
     )
 
 
+def _inputs(args: argparse.Namespace) -> RunConfig:
+    elsewhere = {folder.name: path for folder in fields(Folders) if (path := vars(args).get(f"{folder.name}_dir"))}
+    return RunConfig(replace(Folders.under(args.root), **elsewhere), args.product_version, args.customer_version)
+
+
+def _describe_inputs(parser: argparse.ArgumentParser, *further_folders: str) -> None:
+    parser.add_argument("root", help="the folder that holds customer/, product/ and base/")
+    for folder in ("customers", "products", "base", *further_folders):
+        parser.add_argument(f"--{folder}-dir", metavar="FOLDER", help="instead of the one under the root")
+    parser.add_argument("--product-version", default=RunConfig.product_version, help="default: %(default)s")
+    parser.add_argument("--customer-version", default=RunConfig.customer_version, help="default: %(default)s")
+
+
 def _describe_run(run: argparse.ArgumentParser) -> None:
     on_by_default = {"action": argparse.BooleanOptionalAction, "default": True}
     run.set_defaults(command=_run)
-    run.add_argument("root", help="the folder that holds customer/, product/ and base/ and gets staging/ and output/")
-    for folder in fields(Folders):
-        run.add_argument(f"--{folder.name}-dir", metavar="FOLDER", help="instead of the one under the root")
+    _describe_inputs(run, "staging", "output")
 
     scope = run.add_argument_group("what is counted")
-    scope.add_argument("--product-version", default=RunConfig.product_version, help="default: %(default)s")
-    scope.add_argument("--customer-version", default=RunConfig.customer_version, help="default: %(default)s")
     scope.add_argument("--state", default=ALL_STATES, help="a state code; default: %(default)s")
     names = [level.name for level in LEVELS]
     scope.add_argument("--levels", nargs="+", choices=names, default=names, metavar="LEVEL", help="of %(choices)s")
@@ -126,5 +139,9 @@ def _start_job(args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _import(args: argparse.Namespace) -> None:
+    import_tables(build_session("tierscope import"), _inputs(args), args.data_dir, args.previous_version)
+
+
 def _receive(args: argparse.Namespace) -> None:
     read_delivered_lines(build_session("tierscope receive"), args.deliveries).write.parquet(args.table)

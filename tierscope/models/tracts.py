@@ -62,7 +62,8 @@ def segment_by_mix(mix: DataFrame, segments: int = 5, seed: int = 0) -> tuple[Da
     if mix.isEmpty():
         centres, segmented = [], mix.withColumn("segment", F.lit(0))
     else:
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-4, predictionCol="segment").fit(points)
+        # The default solver fails when there are fewer distinct points than segments.
+        model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-4, solver="row", predictionCol="segment").fit(points)
         centres, segmented = model.clusterCenters(), model.transform(points).drop("features")
     rows = [(segment, *centre.tolist()) for segment, centre in enumerate(centres)]
     schema = ddl({"segment": "int", **dict.fromkeys(_SHARES, "double")})

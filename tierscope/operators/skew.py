@@ -60,6 +60,8 @@ def balanced_join(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a salted table")
     keys = [on] if isinstance(on, str) else list(on)
+    if how in ("left_semi", "left_anti"):
+        table = table.select(*keys)
     join = partial(_join, nulls_equal=nulls_equal)
     spark, table_bytes = rows.sparkSession, _estimated_bytes(table)
     broadcast_limit = spark._jconf.autoBroadcastJoinThreshold()

@@ -16,6 +16,11 @@ MAX_BYTES_PER_BATCH = "spark.tierscope.maxBytesPerBatch"
 _DEFAULT_MAX_BYTES_PER_BATCH = 2**39
 
 
+def base_table_name(level: Level) -> str:
+    """The name of a level's base table, such as ``base_block_groups``."""
+    return "base_" + level.name.lower().replace(" ", "_")
+
+
 @dataclass(frozen=True)
 class Tables:
     """Scans of the tables in ``data_dir``. Known schemas are stated, which saves a job per scan."""
@@ -41,8 +46,7 @@ class Tables:
 
     def base(self, level: Level, *columns: str) -> DataFrame:
         """Static facts with one row per geography, as text: the named columns, or all of them."""
-        name = "base_" + level.name.lower().replace(" ", "_")
-        return self._scan(name, dict.fromkeys(columns, "string"))
+        return self._scan(base_table_name(level), dict.fromkeys(columns, "string"))
 
     def bases(self, *columns: str) -> dict[Level, DataFrame]:
         """The base table of every level."""
@@ -81,7 +85,8 @@ class TableStreams(Tables):
     bounded_batches: bool = True
 
     def _scan(self, name: str, types: Mapping[str, str]) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(types)).option("recursiveFileLookup", True)
+        # By default Spark would skip a file that lands with a date over a week before the newest one.
+        reader = self.spark.readStream.schema(ddl(types)).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.bounded_batches:
             limit = self.spark.conf.get(MAX_BYTES_PER_BATCH, str(_DEFAULT_MAX_BYTES_PER_BATCH))
             reader = reader.option("maxBytesPerTrigger", limit)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, hour, table
+from tests.support import assert_matches_sql, assert_rows, files_under, hour, table
 from tierscope import Tables
 from tierscope.changes import changes_sql
 from tierscope.changes.feeds import LOCATION_FEED, arrival_batches
@@ -44,6 +44,19 @@ def test_merge_that_stopped_ends_with_the_same_table(spark, odd_dir, tmp_path, s
     assert_matches_sql(merge_product_updates(spark, odd_dir, str(tmp_path)), odd_dir, changes_sql.MERGED_PRODUCTS_SQL)
 
 
+def test_catching_up_finds_an_update_with_an_old_arrival_time_and_otherwise_writes_nothing(spark, tmp_path):
+    merged = MergedTable(table(spark, "customer_locations", []), LOCATION_FEED, str(tmp_path))
+    feed = [(1, hour(9), hour(9), "upsert", *location("ann", "01")), (2, hour(9), hour(9), "touch", *[None] * 5)]
+    merged.catch_up(table(spark, "location_updates", feed), batches=1)
+    written = files_under(tmp_path)
+    merged.catch_up(table(spark, "location_updates", feed))
+    assert files_under(tmp_path) == written
+
+    feed.append((3, hour(1), hour(1), "upsert", *location("bob", "02")))
+    merged.catch_up(table(spark, "location_updates", feed), batches=1)
+    assert_rows(merged.rows(), [location("ann", "01"), location("bob", "02")])
+
+
 def test_refreshes_add_up_to_a_full_rerun_and_a_repeat_writes_no_rows(spark, odd_dir, tmp_path, stop_while_writing):
     tables, folder = Tables(spark, odd_dir), f"{tmp_path}/block_report"
     report = StoredBlockReport(tables.customers(), tables.products(), tables.base(BLOCKS, "geoid"), folder)

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.changes.feeds import CHANGE_ORDER, LOCATION_FEED, PRODUCT_FEED, Feed, applies, arrival_batches
+from tierscope.operators.skew import balanced_join
 from tierscope.operators.tiers import is_flagged
 from tierscope.sources.schemas import CHANGE_TYPES, ddl
 from tierscope.sources.tables import Tables
 from tierscope.storage.batches import BatchLog, KeyedTable
-from tierscope.storage.workspace import output_path
+from tierscope.storage.workspace import materialize, output_path
 
 
 class MergedTable:
@@ -44,11 +45,9 @@ class MergedTable:
         self._changes.upsert(batch_id, self._feed.latest_changes(updates))
 
     def catch_up(self, updates: DataFrame, batches: int = 3) -> None:
-        """Apply, in order of arrival, the part of a feed that came in since the last batch, and compact."""
+        """Apply what is new in a feed, in order of arrival, and compact. With nothing new, nothing is stored."""
         if self._changes.next_id():
-            (applied_until,) = self._changes.versions().agg(F.unix_micros(F.max("received_at"))).first()
-            if applied_until is not None:
-                updates = updates.where(F.col("received_at") >= F.timestamp_micros(F.lit(applied_until)))
+            updates = materialize(self._pending(updates), "pending-updates")
         for batch in arrival_batches(updates, batches):
             self.apply(batch)
         self.compact()
@@ -69,6 +68,14 @@ class MergedTable:
         """The updates of unknown kind or without a customer, each once."""
         return self._ignored.read().distinct()
 
+    def _pending(self, updates: DataFrame) -> DataFrame:
+        """The updates that supersede the stored change of their key, and those still to be set aside."""
+        order, stored = F.struct(*CHANGE_ORDER), F.col("stored_order")
+        latest = self._changes.read().select(*self._feed.keys, order.alias("stored_order"))
+        compared = balanced_join(updates.where(applies()), latest, self._feed.keys, nulls_equal=True)
+        unseen = balanced_join(updates.where(~applies()), self.ignored_updates(), "update_id", "left_anti")
+        return compared.where(stored.isNull() | (order > stored)).drop("stored_order").unionByName(unseen)
+
     def _is_compact(self) -> bool:
         return self._changes.next_id() in self._compacted.batch_ids()
 

@@ -1,4 +1,7 @@
-"""What the regression job of ``tracts`` returns, as a DuckDB statement."""
+"""What the regression job of ``tracts`` returns, as a DuckDB statement.
+
+Unlike the job, it needs income and poverty to vary independently of each other.
+"""
 
 from tierscope.sql_parts import percentage, report, whole_number
 

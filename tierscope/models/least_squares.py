@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,13 +46,35 @@ class LinearModel:
         return cls(intercept, slopes, {row.term: row.training_mean for row in terms if row.term in slopes})
 
 
-def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str, weight: str) -> LinearModel:
+def fit_least_squares(
+    rows: DataFrame, features: Sequence[str], target: str, weight: str, rising: Collection[str] = ()
+) -> LinearModel:
     """Fit ``target`` on ``features`` without penalty; of equally good fits, the one with the least slopes.
 
-    The first pass finds the means and the second the moments about them, which avoids the
-    cancellation that raw moments suffer from. ``rows`` should therefore be a stored table.
+    Args:
+        rows: A stored table, since it is read twice.
+        rising: Features that are left out rather than given a negative slope.
     """
-    columns = [*features, target]
+    means, covariances = _moments(rows, [*features, target], weight)
+    spread = np.sqrt(np.diag(covariances)[:-1])
+    scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > _NOISE * np.abs(means[:-1]))
+    while True:
+        correlations = covariances[:-1, :-1] * np.outer(scale, scale)
+        effects = np.linalg.pinv(correlations, rcond=_NOISE, hermitian=True) @ (scale * covariances[:-1, -1])
+        constrained = np.where(np.isin(features, list(rising)) & (scale > 0), effects, 0)
+        if constrained.min() >= 0:
+            break
+        scale[constrained.argmin()] = 0
+    slopes = scale * effects
+    return LinearModel(
+        intercept=float(means[-1] - slopes @ means[:-1]),
+        slopes=dict(zip(features, slopes.tolist())),
+        means=dict(zip(features, means.tolist())),
+    )
+
+
+def _moments(rows: DataFrame, columns: Sequence[str], weight: str) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted means and covariances. Taking the means first avoids the cancellation in raw moments."""
     weighted_means = [
         f"coalesce(try_divide(sum({weight} * {name}), sum({weight}) FILTER (WHERE {name} IS NOT NULL)), 0D)"
         for name in columns
@@ -64,16 +86,7 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str, wei
     upper = np.triu_indices(len(columns))
     products = [f"sum({weight} * {columns[i]} * {columns[j]})" for i, j in zip(*upper)]
     total_weight, *totals = centred.selectExpr(f"sum({weight})", *products).first()
-    moments = np.zeros((len(columns), len(columns)))
+    covariances = np.zeros((len(columns), len(columns)))
     if total_weight:
-        moments[upper] = moments.T[upper] = np.array(totals) / total_weight
-
-    spread = np.sqrt(np.diag(moments)[:-1])
-    scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > _NOISE * np.abs(means[:-1]))
-    correlations = moments[:-1, :-1] * np.outer(scale, scale)
-    slopes = scale * (np.linalg.pinv(correlations, rcond=_NOISE, hermitian=True) @ (scale * moments[:-1, -1]))
-    return LinearModel(
-        intercept=float(means[-1] - slopes @ means[:-1]),
-        slopes=dict(zip(features, slopes.tolist())),
-        means=dict(zip(features, means.tolist())),
-    )
+        covariances[upper] = covariances.T[upper] = np.array(totals) / total_weight
+    return means, covariances

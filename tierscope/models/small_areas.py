@@ -26,7 +26,8 @@ from tierscope.storage.workspace import materialize
 
 _POINT = ("point_latitude", "point_longitude")
 _ENCLOSING = {"county_share": COUNTIES, "tract_share": TRACTS, "group_share": BLOCK_GROUPS}
-_FEATURES = (*BLOCK_FEATURES, "tract_log_income", "tract_poverty", *_ENCLOSING, "nearby_share")
+_SURROUNDINGS = (*_ENCLOSING, "nearby_share")
+_FEATURES = (*BLOCK_FEATURES, "tract_log_income", "tract_poverty", *_SURROUNDINGS)
 
 # As evidence about other blocks, one block is worth fewer customers than this, however large.
 _MOST_EVIDENCE = 20
@@ -74,7 +75,8 @@ def estimate_gold_shares(counts: DataFrame, blocks: DataFrame, block_groups: Dat
         )
     )
     described = materialize(_with_surrounding_shares(materialize(observed, "block-shares")), "block-surroundings")
-    model = fit_least_squares(described.where(total > 0), _FEATURES, "direct_share", "evidence")
+    # With a negative slope, the fit could work out a block's own share from the gap it leaves in its area's.
+    model = fit_least_squares(described.where(total > 0), _FEATURES, "direct_share", "evidence", rising=_SURROUNDINGS)
     return _shrink(described.withColumn("expected_share", clamp(model.predict(), 0.01, 0.99)))
 
 

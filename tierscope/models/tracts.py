@@ -5,6 +5,8 @@ The jobs store what they learn under ``output_dir``, by default a new shared fol
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from tierscope.functions.numbers import percentage, whole_number
 from tierscope.models.least_squares import LinearModel, fit_least_squares
 from tierscope.operators.counts import count_tiers, share
 from tierscope.operators.tiers import rank_customers
+from tierscope.parallel import run_together
 from tierscope.sources.literals import literal_table
 from tierscope.sources.schemas import ddl
 from tierscope.sources.tables import Tables
@@ -55,15 +58,20 @@ def model_mix(customers: DataFrame, products: DataFrame, tracts: DataFrame) -> D
     return ranked.groupBy(geoid_at(TRACTS).alias("geoid")).agg(*shares).join(tracts, "geoid")
 
 
-def segment_by_mix(mix: DataFrame, segments: int = 5, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Cluster the rows of ``model_mix`` by k-means. Returns the centres, and the rows with a ``segment``."""
+def segment_by_mix(mix: DataFrame, segments: int = 5, starts: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Cluster the rows of ``model_mix`` by k-means. Returns the centres, and the rows with a ``segment``.
+
+    One start can split a large segment and miss a small one, so the best of several is kept.
+    """
     mix = materialize(mix, "model-mix")
     points = mix.withColumn("features", array_to_vector(F.array(*_SHARES)))
     if mix.isEmpty():
         centres, segmented = [], mix.withColumn("segment", F.lit(0))
     else:
         # The default solver fails when there are fewer distinct points than segments.
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-4, solver="row", predictionCol="segment").fit(points)
+        kmeans = partial(KMeans, k=segments, maxIter=100, tol=5e-4, solver="row", predictionCol="segment")
+        fits = run_together(mix.sparkSession, [partial(kmeans(seed=seed).fit, points) for seed in range(starts)])
+        model = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres, segmented = model.clusterCenters(), model.transform(points).drop("features")
     rows = [(segment, *centre.tolist()) for segment, centre in enumerate(centres)]
     schema = ddl({"segment": "int", **dict.fromkeys(_SHARES, "double")})

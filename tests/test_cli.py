@@ -44,10 +44,11 @@ def test_run_prints_where_its_reports_are(spark, config, tmp_path, capsys):
     assert_rows(read_csv_report(spark, config.report_csv(COUNTIES)), expected_report(COUNTIES))
 
 
-def test_bad_state_scope_ends_with_a_message(capsys):
+@pytest.mark.parametrize(("state", "message"), [("DC", "or a numeric state code"), ("11", "Path does not exist")])
+def test_bad_scope_or_missing_input_ends_with_a_message(spark, tmp_path, capsys, state, message):
     with pytest.raises(SystemExit, match="2"):
-        main(["run", "root", "--state", "DC"])
-    assert "must be 'All' or a numeric state code" in capsys.readouterr().err
+        main(["run", str(tmp_path), "--state", state])
+    assert message in capsys.readouterr().err
 
 
 def test_job_takes_its_own_options_and_saves_its_result(spark, odd_dir, tmp_path):

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import assert_rows, files_under, write_lines
 from tests.worked_example import NAME, NOBODY, expected_report
-from tierscope import Staging, Standard, Standards, run_coverage
+from tierscope import Outputs, Staging, Standard, Standards, run_coverage
 from tierscope.domain import BLOCK_GROUPS, LEVELS, STATES, TRACTS
 from tierscope.storage.columnar import is_finished
 from tierscope.storage.reports import read_csv_report
@@ -72,6 +72,13 @@ def test_stopped_run_finishes_from_its_staged_inputs(spark, config):
         assert_rows(read_csv_report(spark, report.location), expected_report(report.level))
 
 
+def test_run_that_may_not_replace_a_table_is_refused_before_any_work(spark, config):
+    spark.range(1).write.parquet(config.report_table(STATES))
+    with pytest.raises(FileExistsError):
+        run_coverage(spark, replace(config, outputs=Outputs(columnar=True)))
+    assert not Path(config.staged_products()).exists()
+
+
 def test_run_without_staging_writes_only_reports(spark, config):
     assert_rows(state_report(spark, config, staging=Staging(enabled=False)), expected_report(STATES))
     assert not Path(config.folders.staging).exists()

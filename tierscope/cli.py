@@ -9,6 +9,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple, fields, replace
 
+from pyspark.errors import AnalysisException
+
 from tierscope.catalog import Job, all_jobs, options_of
 from tierscope.config import Folders, Outputs, RunConfig
 from tierscope.domain import ALL_STATES, LEVELS, STANDARDS, Standard, Standards, level_named
@@ -27,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tierscope").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (ValueError, FileExistsError) as refusal:
+    except (ValueError, FileExistsError, AnalysisException) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
 
 

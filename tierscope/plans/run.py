@@ -18,7 +18,7 @@ from tierscope.operators.counts import attach_counts, count_tiers, roll_up, with
 from tierscope.operators.tiers import rank_customers
 from tierscope.parallel import run_together
 from tierscope.sources.inputs import load_base, load_customers, load_products
-from tierscope.storage.reports import publish
+from tierscope.storage.reports import publish, refuse_unasked_overwrite
 from tierscope.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -63,12 +63,15 @@ def run_coverage(
     """Stage the inputs, count the customers once, and publish the report of every level.
 
     A run that stopped can simply be started again: finished staged tables are reused, anything
-    half-written is rebuilt, and CSV reports are replaced. Progress goes to this module's logger.
+    half-written is rebuilt, and CSV reports are replaced. A columnar report that may not be
+    replaced is refused before any work is done. Progress goes to this module's logger.
 
     Args:
         state_codes: State names for the split by state; the built-in table if not given.
         on_report: Called with each report as soon as it is published.
     """
+    for level in config.levels:
+        refuse_unasked_overwrite(spark, level, config)
     started = time.monotonic()
     log.info(
         "run started: products %s, customers %s, state %s",

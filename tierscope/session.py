@@ -33,8 +33,14 @@ _DEFAULTS = {
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master ``spark-submit`` or ``settings`` name. ``settings`` always win."""
     spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    already_set = spark.conf.getAll
-    for key, value in _DEFAULTS.items():
-        if key not in already_set:
-            spark.conf.set(key, value)
+    defaults = dict(_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key in defaults.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, defaults[key])
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -35,17 +35,15 @@ def publish(report: DataFrame, level: Level, config: RunConfig, state_codes: Dat
     outputs replace earlier ones. A finished columnar table is replaced only on request, and
     otherwise ``FileExistsError`` is raised before anything is written.
     """
-    spark, outputs, table_format = report.sparkSession, config.outputs, config.staging.table_format
-    table = config.report_table(level)
-    if outputs.columnar and not outputs.replace_columnar and is_finished(spark, table, table_format):
-        raise FileExistsError(f"{table} exists; set replace_columnar to overwrite it")
+    refuse_unasked_overwrite(report.sparkSession, level, config)
+    outputs = config.outputs
     report = report.withColumnsRenamed(_PUBLISHED_NAMES)
     if outputs.by_state or (outputs.csv and outputs.columnar):
         report = materialize(report, "report")
     locations = []
     if outputs.columnar:
-        write_table(report, table, table_format)
-        locations.append(table)
+        write_table(report, config.report_table(level), config.staging.table_format)
+        locations.append(config.report_table(level))
     if outputs.csv:
         # A shuffle into one partition keeps the joins parallel; coalesce would pull them along.
         _write_csv(report.repartition(1) if outputs.single_file else report, config.report_csv(level))
@@ -58,6 +56,13 @@ def publish(report: DataFrame, level: Level, config: RunConfig, state_codes: Dat
     return locations[0]
 
 
+def refuse_unasked_overwrite(spark: SparkSession, level: Level, config: RunConfig) -> None:
+    """Raise ``FileExistsError`` if the run would have to replace a columnar report but may not."""
+    table, outputs = config.report_table(level), config.outputs
+    if outputs.columnar and not outputs.replace_columnar and is_finished(spark, table, config.staging.table_format):
+        raise FileExistsError(f"{table} exists; set replace_columnar to overwrite it")
+
+
 def read_csv_report(spark: SparkSession, location: str, columns: Sequence[str] | None = None) -> DataFrame:
     """A published CSV report, whole or split by state, with typed counts under their library names.
 

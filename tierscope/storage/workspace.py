@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierscope.session import is_local
 from tierscope.storage import files
 from tierscope.storage.columnar import write_table
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tierscope-"))
     return context.getCheckpointDir()

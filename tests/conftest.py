@@ -56,7 +56,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """A sample data set large enough to judge sketches and models on."""
+    """A sample data set large enough to score sketches and models on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

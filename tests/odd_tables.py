@@ -170,7 +170,7 @@ def _deliveries(draw: _Draw) -> list[tuple]:
     def products(count: int, step: int = 1) -> list[str]:
         return [_line(*row[::step]) for row in (PRODUCT_HEADER.split(","), *(draw.product() for _ in range(count)))]
 
-    # The lines below are corrupted on purpose.
+    # The corrupted lines below are made up for the tests.
     bad_shapes = ["a,b", " ", "a,b,c,1,2,3,4,", 'a"b,c,d,1,2,3,4', '"a"b,c,d,1,2,3,4', '"a,b,c,1,2,3,4', '"']
     bad_numbers = [f"a,b,c,1,{text},x,1" for text in ("100.0", " 100", "2147483648", "-", "1e3", "١٢", '"1""2"')]
     odd_but_good = ["", ",,,,,,", '"","a,b","""",+1,"0001000",-2147483648,""', f"a,b,c,1,{'0' * 30}7,-0,1"]

@@ -5,12 +5,15 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, files_under, hour, table
-from tierscope import Tables
+from tierscope import Tables, sql_parts
 from tierscope.changes import changes_sql
 from tierscope.changes.feeds import LOCATION_FEED, arrival_batches
+from tierscope.changes.impact import coverage_change_causes
 from tierscope.changes.merges import MergedTable, merge_product_updates
 from tierscope.changes.refresh import StoredBlockReport, refresh_coverage_report
-from tierscope.domain import BLOCKS
+from tierscope.domain import BLOCKS, COUNTIES
+from tierscope.operators.counts import add_counts, attach_counts, count_tiers, roll_up
+from tierscope.operators.tiers import rank_customers
 
 
 def location(customer_id, geoid):
@@ -68,3 +71,12 @@ def test_refreshes_add_up_to_a_full_rerun_and_a_repeat_writes_no_rows(spark, odd
         refreshed = refresh_coverage_report(spark, odd_dir, str(tmp_path))
         assert_matches_sql(refreshed, odd_dir, changes_sql.REFRESHED_BLOCK_REPORT_SQL)
     assert spark.read.parquet(f"{folder}/upserts/batch-00000003").isEmpty()
+
+
+def test_causes_add_up_to_the_difference_between_two_full_runs(spark, odd_dir):
+    merged = sql_parts.tiered(sql_parts.MERGED_CUSTOMERS, sql_parts.merged_products())
+    tables = Tables(spark, odd_dir)
+    counts = count_tiers(rank_customers(tables.customers(), tables.products()), COUNTIES)
+    opening = attach_counts(tables.base(COUNTIES, "geoid"), counts)
+    shifts = roll_up(coverage_change_causes(spark, odd_dir).drop("cause"), COUNTIES)
+    assert_matches_sql(add_counts(opening, shifts), odd_dir, sql_parts.report("base_counties", 5, rows=merged))

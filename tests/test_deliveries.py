@@ -11,7 +11,7 @@ from tierscope.sources.delivered_files import read_delivered_lines
 
 LINE, PRODUCT = "001,ann,01,1,1000,200,1", ("001", "ann", "01", 1, 1000, 200, 1)
 
-# Corrupted on purpose: the maximum power is no integer.
+# Made up for the test: the maximum power is no integer.
 BAD_LINE = "001,ann,01,1,1e3,200,1"
 
 

@@ -1,4 +1,4 @@
-"""Models are judged on rows they have not seen, and must cope with odd and empty tables."""
+"""Models are scored on rows they have not seen, and must cope with odd and empty tables."""
 
 from __future__ import annotations
 

@@ -37,6 +37,15 @@ def test_csv_keeps_text_exactly_and_replaces_an_earlier_report(spark, report, tm
     assert_rows(read_csv_report(spark, location), ROWS)
 
 
+@pytest.mark.parametrize(("line_break", "is_split"), [("\n", False), ("\r", True)])
+def test_large_csv_is_read_in_parallel_unless_a_value_spans_lines(spark, tmp_path, line_break, is_split):
+    rows = [("06001", text, 1) for text in ["", None, f'say "so"{line_break}twice', *["x" * 60_000] * 100]]
+    large = literal_table(spark, rows, "geoid string, remarks string, total_customers bigint")
+    published = read_csv_report(spark, publish(large, COUNTIES, publishing(tmp_path)))
+    assert (published.rdd.getNumPartitions() > 1) == is_split
+    assert_rows(published, rows)
+
+
 def test_csv_can_be_written_by_many_tasks(spark, report, tmp_path):
     location = publish(report.repartitionByRange(2, "geoid"), COUNTIES, publishing(tmp_path, single_file=False))
     assert len(list(Path(location).glob("*.csv"))) == 2

@@ -52,7 +52,7 @@ def test_odd_products_and_facts_survive_the_way_through_csv(spark, odd_dir, tmp_
         assert_rows(staged, [[None if value == "" else value for value in row] for row in given])
 
 
-# These files are corrupted on purpose.
+# These corrupted files are made up for the test.
 @pytest.mark.parametrize(
     "lines",
     [

@@ -43,7 +43,7 @@ WITH areas AS {_AREAS}, complements AS (
         SELECT parent FROM areas WHERE total_customers < 3 GROUP BY parent HAVING sum(total_customers) < 3
     )
     QUALIFY row_number() OVER (PARTITION BY parent ORDER BY total_customers, geoid) = 1
-), judged AS (
+), marked AS (
     SELECT *, CASE WHEN total_customers < 3 THEN 'small' WHEN {_inside("complements")} THEN 'inside'
                    WHEN geoid IN (SELECT geoid FROM complements) THEN 'complement' END AS withheld
     FROM areas a
@@ -51,5 +51,5 @@ WITH areas AS {_AREAS}, complements AS (
 SELECT geo_level, geoid, total_customers, if(withheld IS NULL, bronze_customers, NULL) AS bronze_customers,
        if(withheld IS NULL, silver_customers, NULL) AS silver_customers,
        if(withheld IS NULL, gold_customers, NULL) AS gold_customers, withheld
-FROM judged
+FROM marked
 """

@@ -100,7 +100,7 @@ def find_dominant_keys(products: DataFrame) -> DataFrame:
 def preview_states(
     customers: DataFrame, products: DataFrame, states: DataFrame, sample_size: int = 1_000, seed: int = 0
 ) -> DataFrame:
-    """Each state's tier shares in a uniform sample of its customers, judged by all their products.
+    """Each state's tier shares in a uniform sample of its customers, given all their products.
 
     The sample is drawn before the products are read, so only the products of sampled customers
     are shuffled.
@@ -142,7 +142,7 @@ def approx_reached_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_power_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of power per state and model, against which to judge the quality limits."""
+    """The distribution of power per state and model, against which to weigh the quality limits."""
     return estimate_power_quantiles(Tables(spark, data_dir).products())
 
 

@@ -6,7 +6,7 @@ COVERAGE_UNDER_LIMITS_SQL = f"""
 WITH limits AS (
     SELECT * FROM unnest([25, 100, 250, 500, 1000, 2000]) a (max_limit),
                   unnest([3, 20, 50, 100, 200, 500]) b (min_limit)
-), judged AS (
+), marked AS (
     SELECT left(geoid, 2) AS geoid, max_limit, min_limit, EXISTS (
         SELECT 1 FROM products p WHERE p.customer_id = c.customer_id AND product_tier = 1
            AND product_max_power >= max_limit AND product_min_power >= min_limit
@@ -14,7 +14,7 @@ WITH limits AS (
     FROM {CUSTOMERS} c, limits
 )
 SELECT geoid, max_limit, min_limit, count(covered) AS total_customers, count(*) FILTER (covered) AS covered_customers
-FROM (SELECT geoid, limits.* FROM base_states, limits) LEFT JOIN judged USING (geoid, max_limit, min_limit)
+FROM (SELECT geoid, limits.* FROM base_states, limits) LEFT JOIN marked USING (geoid, max_limit, min_limit)
 GROUP BY ALL
 """
 

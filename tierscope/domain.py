@@ -82,7 +82,7 @@ STANDARDS = Standards()
 
 @dataclass(frozen=True)
 class ModelScope:
-    """The products that a tier is judged on: those of one model code, or all of them."""
+    """The products that a tier is based on: those of one model code, or all of them."""
 
     name: str
     code: int | None

@@ -1,7 +1,7 @@
 """Fields of one comma-separated line.
 
 Spark's CSV reader needs one schema for all lines and repairs bad quoting silently. Delivered
-files each bring their own header and must be judged line by line, so they are split here.
+files each bring their own header and must be checked line by line, so they are split here.
 """
 
 from __future__ import annotations

@@ -82,7 +82,7 @@ def report_deliveries(lines: DataFrame, counties: DataFrame, config: RunConfig)
 
 
 def audit_product_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each product file's header, so that no column is ever read under a wrong name."""
+    """The status of each product file's header, so that no column is ever read under a wrong name."""
     files = materialize(product_files(Tables(spark, data_dir).delivered_lines()), "product-files")
     return check_column_order(files).drop("columns")
 

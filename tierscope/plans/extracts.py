@@ -25,7 +25,7 @@ def products_of_quality(
 
 
 def customers_of_tier(customers: DataFrame, products: DataFrame, tier: str, model: str | int = "All") -> DataFrame:
-    """The customer rows that are 'Bronze', 'Silver' or 'Gold' when judged on one model, or on 'All'."""
+    """The customer rows that are 'Bronze', 'Silver' or 'Gold' in one model, or in 'All'."""
     in_tier = F.col("rank") == tier_rank(tier)
     return rank_customers(customers, products.where(is_of_model(model))).where(in_tier).drop("rank")
 

@@ -25,16 +25,16 @@ class StrictProductLoader:
 
     With ``whole_folders`` the unit is a delivery folder, whose files must also share their column
     order; otherwise it is a single file. A rejected unit is recorded with its first fault, and is
-    judged anew when it comes again.
+    checked anew when it comes again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, whole_folders: bool) -> None:
         self._ledger = BatchLog(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
         self._staged = BatchLog(spark, f"{folder}/products", f"folder string, {ddl(PRODUCT_TYPES)}")
-        self._unit, self._judge = (["folder"], _judge_folders) if whole_folders else (FILE_KEY, _judge_files)
+        self._unit, self._check = (["folder"], _check_folders) if whole_folders else (FILE_KEY, _check_files)
 
     def load(self, lines: DataFrame, batch_id: int | None = None) -> None:
-        """Judge the units in ``lines`` that are not loaded yet, and stage the sound ones.
+        """Check the units in ``lines`` that are not loaded yet, and stage the sound ones.
 
         The staged rows are written last and complete the batch. After a stop the batch is
         therefore done again under the same id.
@@ -42,8 +42,8 @@ class StrictProductLoader:
         batch_id = self._staged.next_id() if batch_id is None else batch_id
         loaded_before = self._ledger.read(self._staged.batch_ids(before=batch_id)).where("loaded")
         new_files = product_files(lines).join(loaded_before.select(*self._unit), self._unit, "left_anti")
-        verdicts = _verdicts(self._judge(lines, materialize(new_files, "product-files")))
-        ledger = self._ledger.write(batch_id, verdicts.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        entries = _ledger_entries(self._check(lines, materialize(new_files, "product-files")))
+        ledger = self._ledger.write(batch_id, entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         products = parse_product_lines(lines, ledger.where("loaded"))
         self._staged.write(batch_id, products.select("folder", *PRODUCT_TYPES))
 
@@ -52,12 +52,12 @@ class StrictProductLoader:
         return self._staged.read()
 
     def ledger(self) -> DataFrame:
-        """The last verdict on each file. For a rejected one: the file, line and reason to blame."""
-        verdicts = self._ledger.read(self._staged.batch_ids()).drop("columns")
-        return latest_per_key(verdicts, FILE_KEY, ["batch_id"])
+        """The last entry for each file. For a rejected one: the file, line and reason to blame."""
+        entries = self._ledger.read(self._staged.batch_ids()).drop("columns")
+        return latest_per_key(entries, FILE_KEY, ["batch_id"])
 
 
-def _judge_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _check_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Add to each file its first ``fault``, if it has one, and its number of ``qualifying`` products."""
     line_fault = F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_no", "reason"))
     # Grouping by reason first keeps the pass over all lines a plain hash aggregate.
@@ -71,11 +71,12 @@ def _judge_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return files.join(contents, FILE_KEY, "left").withColumn("fault", F.coalesce(_header_fault(), "line_fault"))
 
 
-def _judge_folders(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``_judge_files`` where another column order is a fault too, and all files share their folder's first."""
-    judged = materialize(_judge_files(lines, files), "product-file-faults")
+def _check_folders(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``_check_files`` where another column order is a fault too, and all files share their folder's first."""
+    checked = materialize(_check_files(lines, files), "product-file-faults")
     first_fault = F.min(F.coalesce(_header_fault(), "fault")).alias("fault")
-    return balanced_join(judged.drop("fault"), check_column_order(judged).groupBy("folder").agg(first_fault), "folder")
+    folders = check_column_order(checked).groupBy("folder").agg(first_fault)
+    return balanced_join(checked.drop("fault"), folders, "folder")
 
 
 def _header_fault() -> Column:
@@ -83,9 +84,9 @@ def _header_fault() -> Column:
     return F.when(status != "ok", F.struct("file_name", F.lit(1).alias("line_no"), status.alias("reason")))
 
 
-def _verdicts(judged: DataFrame) -> DataFrame:
+def _ledger_entries(checked: DataFrame) -> DataFrame:
     loaded = F.col("fault").isNull()
-    return judged.select(
+    return checked.select(
         *FILE_KEY,
         "columns",
         loaded.alias("loaded"),

@@ -24,7 +24,7 @@ _BASE_ENDING = "BaseData.csv"
 
 
 def product_files(lines: DataFrame) -> DataFrame:
-    """One row per ``product_*.csv`` file with its header, the verdict on it and its line count.
+    """One row per ``product_*.csv`` file with its header, its status and its line count.
 
     ``header_status`` is the first that applies: 'unreadable' (absent, empty or badly quoted),
     'unknown_column', 'incomplete' (a column is missing or repeated) and 'ok'. ``columns`` lists

@@ -28,7 +28,7 @@ BASES = """(
 
 
 def tier(products: str = "products", among: str = "TRUE") -> str:
-    """The tier of customer ``c``, judged on the products that satisfy ``among``."""
+    """The tier of customer ``c``, based on the products that satisfy ``among``."""
     offered = f"SELECT 1 FROM {products} p WHERE p.customer_id = c.customer_id AND {among}"
     return f"""CASE WHEN EXISTS ({offered} AND {EXCELLENT}) THEN 'Gold'
                     WHEN EXISTS ({offered} AND {ADEQUATE}) THEN 'Silver' ELSE 'Bronze' END"""

@@ -15,8 +15,9 @@ PARQUET = "parquet"
 
 def is_finished(spark: SparkSession, path: str, table_format: str = PARQUET) -> bool:
     """Whether a write to ``path`` ran to its end. A stopped write leaves files but no marker."""
-    marker = "_delta_log" if table_format == "delta" else "_SUCCESS"
-    return files.exists(spark, f"{path}/{marker}")
+    if table_format == "delta":
+        return bool(files.glob(spark, f"{path}/_delta_log/*.json"))
+    return files.exists(spark, f"{path}/_SUCCESS")
 
 
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:

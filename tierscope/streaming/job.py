@@ -1,9 +1,9 @@
 """What all streaming jobs share: a checkpoint, a batch writer and a stored result.
 
 Each job is a class, which ``start`` keeps running, and a ``stream_...`` function for scheduled runs.
-Such a function processes the files that have landed in ``landing_dir``, by default the data folder
-itself, and returns the stored result. Called again with the same ``output_dir``, it goes on from
-where it stopped; without one it starts afresh in a new shared folder.
+Such a function processes the files that have landed in the data folder, or in a ``landing_dir``
+apart from its static tables, and returns the stored result. Called again with the same
+``output_dir``, it goes on from where it stopped; without one it starts afresh in a new shared folder.
 """
 
 from __future__ import annotations

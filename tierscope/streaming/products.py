@@ -168,7 +168,7 @@ def _daily_conditions() -> dict[str, Column]:
 
 
 def stream_product_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the sound product files among those that have landed, and give the verdict on each."""
+    """Stage the sound product files among those that have landed, and give the outcome for each."""
     lines = TableStreams(spark, data_dir, bounded_batches=False).delivered_lines()
     return ProductFileLoads(spark, output_path(spark, output_dir, "product_file_loads")).catch_up(lines)
 

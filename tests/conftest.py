@@ -27,8 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            # The inputs are tiny, so the JVM's optimising compiler would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, so that a job which leans on the session's time zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_tables import odd_rows
-from tests.support import AS_IF_LARGE, spark_settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 from tests.worked_example import write_csv_inputs
 from tierscope import RunConfig
-from tierscope.session import build_session
+from tierscope.session import build_session, spark_settings
 from tierscope.storage import batches
 from tierscope.storage.columnar import write_table
 

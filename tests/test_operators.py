@@ -10,7 +10,7 @@ from itertools import groupby, product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, physical_plan, spark_settings
+from tests.support import assert_matches_sql, assert_rows, physical_plan
 from tierscope import Tables
 from tierscope.analytics import market_sql
 from tierscope.analytics.cover_plans import plan_cover
@@ -19,6 +19,7 @@ from tierscope.operators.nearest import nearest_site
 from tierscope.operators.regions import label_regions
 from tierscope.operators.skew import balanced_join
 from tierscope.operators.timelines import runs_of_equal, with_next_value
+from tierscope.session import spark_settings
 from tierscope.sources.literals import literal_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")

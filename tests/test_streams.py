@@ -9,7 +9,8 @@ from functools import partial
 import pytest
 
 from tests.odd_tables import odd_rows
-from tests.support import assert_matches_sql, assert_rows, hour, spark_settings, write_parquet, write_tables
+from tests.support import assert_matches_sql, assert_rows, hour, write_parquet, write_tables
+from tierscope.session import spark_settings
 from tierscope.sources.tables import MAX_BYTES_PER_BATCH, TableStreams
 from tierscope.streaming import customers, first_offers, products, streams_sql
 

@@ -14,7 +14,8 @@ from tierscope.session import is_local
 from tierscope.storage import files
 from tierscope.storage.columnar import write_table
 
-_scratch_in_scope: ContextVar[list | None] = ContextVar("scratch_in_scope", default=None)
+# The pending removals of each open scratch scope, outermost first.
+_open_scopes: ContextVar[tuple[list, ...]] = ContextVar("open_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,20 +40,22 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, outlives_scope: bool = False) -> DataFrame:
     """Compute ``rows`` once into a new shared Parquet table and read on from there.
 
     Unlike a cache, the table survives lost executors. It also has a true size, on which Spark
     decides whether it is small enough to broadcast. It is removed when the enclosing
-    ``scratch_scope`` ends, or else when the application does.
+    ``scratch_scope`` ends, or else when the application does. With ``outlives_scope`` it is the
+    result of that scope and belongs to the one around it.
     """
     scratch = new_folder(rows.sparkSession, f"scratch/{purpose}")
     stored = write_table(rows, scratch)
     file_system, made_here = files.resolve(rows.sparkSession, scratch)
-    if (scope := _scratch_in_scope.get()) is None:
-        file_system.deleteOnExit(made_here)
+    scopes = _open_scopes.get()[:-1] if outlives_scope else _open_scopes.get()
+    if scopes:
+        scopes[-1].append(lambda: file_system.delete(made_here, True))
     else:
-        scope.append(lambda: file_system.delete(made_here, True))
+        file_system.deleteOnExit(made_here)
     return stored
 
 
@@ -60,10 +63,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def scratch_scope() -> Iterator[None]:
     """Remove the tables that ``materialize`` makes within the block, so a long stream piles up none."""
     removals = []
-    token = _scratch_in_scope.set(removals)
+    token = _open_scopes.set((*_open_scopes.get(), removals))
     try:
         yield
     finally:
-        _scratch_in_scope.reset(token)
+        _open_scopes.reset(token)
         for remove in removals:
             remove()

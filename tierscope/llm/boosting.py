@@ -55,7 +55,7 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    rows: np.ndarray, labels: np.ndarray, n_trees: int = 40, depth: int = 5, learning_rate: float = 0.4
+    rows: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 6, learning_rate: float = 0.5
 ) -> BoostedTrees:
     """Newton boosting of the logistic loss, with splits chosen on histograms of the features."""
     cuts = np.stack([_cuts(column) for column in rows.T])
@@ -89,7 +89,8 @@ def _grow(
             np.bincount(cells, values, 2**level * cuts.size).reshape(-1, *cuts.shape).cumsum(axis=2)
             for values in per_cell
         )
-        gains = pull**2 / (mass + _LEAF_PENALTY) + (pull[..., -1:] - pull) ** 2 / (mass[..., -1:] - mass + _LEAF_PENALTY)
+        right_pull, right_mass = pull[..., -1:] - pull, mass[..., -1:] - mass
+        gains = pull**2 / (mass + _LEAF_PENALTY) + right_pull**2 / (right_mass + _LEAF_PENALTY)
         features, last_bins = np.divmod(gains.reshape(2**level, -1).argmax(axis=1), _BINS)
         chosen_features.append(features)
         chosen_cuts.append(cuts[features, last_bins])

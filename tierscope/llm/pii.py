@@ -66,7 +66,8 @@ def train_detector(
     """Fit a detector to lines of ``text`` with all their ``spans`` of ``kind``, ``start`` and ``end`` marked.
 
     A candidate is right if it equals a marked span. Three lines in four train the trees. The fourth
-    calibrates them and sets each kind's threshold: the lowest, from one half up, that reaches ``precision``.
+    calibrates them and sets each kind's threshold: the lowest, from one half up, at which a share of
+    ``precision`` of the selected candidates lies within marked spans.
 
     Args:
         max_lines: The size of the sample that is fitted, drawn by a hash of the text.
@@ -78,14 +79,16 @@ def train_detector(
         marked = {Span(span["start"], KINDS.index(span["kind"]), span["end"]) for span in spans or ()}
         for span in candidate_spans(line):
             features.append(describe(line, span))
-            outcomes.append((span.kind, span in marked, number % 4))
-    if len({is_right for _, is_right, fold in outcomes if fold}) < 2:
+            is_personal = any(other.start <= span.start and span.end <= other.end for other in marked)
+            outcomes.append((span.kind, span in marked, is_personal, number % 4))
+    if len({is_right for _, is_right, _, fold in outcomes if fold}) < 2:
         raise ValueError("training needs lines with personal data and lines that only look like it")
-    rows, (kinds, labels, folds) = np.array(features, np.float64), np.array(outcomes).T
+    rows, (kinds, labels, personal, folds) = np.array(features, np.float64), np.array(outcomes).T
     held_out = folds == 0
     trees = fit_boosted_trees(rows[~held_out], labels[~held_out]).calibrated(rows[held_out], labels[held_out])
     of_kinds = (held_out & (kinds == kind) for kind in range(len(KINDS)))
-    return Detector(trees, tuple(_threshold(trees.probabilities(rows[own]), labels[own], precision) for own in of_kinds))
+    thresholds = (_threshold(trees.probabilities(rows[own]), personal[own], precision) for own in of_kinds)
+    return Detector(trees, tuple(thresholds))
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:

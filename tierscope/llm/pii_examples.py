@@ -63,7 +63,10 @@ _HARMLESS_LAYOUTS = (
 _EXCUSED_LAYOUTS = ("#" * 16, "#" * 12, "!##-!##-####", "###-#######-#######", "#### #### #### ####", "0!## #######")
 
 _PLAIN_LINES = 1000
-_PLAIN_LINE_CHARS = range(20, 400)
+_PLAIN_LINE_CHARS = (20, 400)
+
+# What stands between a cue and its value, and after the value.
+_JOINTS = ((" ", ""), (": ", ""), (" no. ", ""), ("=", ""), (' = "', '"'))
 
 
 def planted_examples(docs: DataFrame, n_lines: int = 6000, seed: int = 0) -> DataFrame:
@@ -72,10 +75,10 @@ def planted_examples(docs: DataFrame, n_lines: int = 6000, seed: int = 0) -> Dat
     The surrounding words come from a sample of at most 1,000 short lines of ``docs`` that hold nothing
     like personal data. If there are none, the values stand alone.
     """
-    shortest, longest = _PLAIN_LINE_CHARS.start, _PLAIN_LINE_CHARS.stop
-    lines = F.filter(F.split(whole_text(), "\n"), lambda line: F.length(line).between(shortest, longest) & ~line.rlike(HINT))
-    sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", _PLAIN_LINES)
-    plain = sorted(row[0] for row in sample.select(F.get(lines, 0)).collect() if row[0])
+    short_lines = F.filter(F.split(whole_text(), "\n"), lambda line: F.length(line).between(*_PLAIN_LINE_CHARS))
+    plain_line = F.get(F.filter(short_lines, lambda line: ~line.rlike(HINT)), 0)
+    sample = bounded_sample(docs.select("doc_id", plain_line), "doc_id", _PLAIN_LINES)
+    plain = sorted(line for _, line in sample.collect() if line)
     lot = Random(seed)
     return literal_table(docs.sparkSession, [_example(lot, plain or [""]) for _ in range(n_lines)], LABELLED_LINES)
 
@@ -87,7 +90,7 @@ def _example(lot: Random, plain_lines: Sequence[str]) -> tuple[str, list[dict]]:
     text, spans = "".join(f"{word} " for word in words[:cut][-6:]), []
     for _ in range(lot.choice((1, 1, 1, 2))):
         kind, cue, value = _personal_value(lot) if lot.random() < 0.5 else _harmless_value(lot)
-        opening, closing = lot.choice(((" ", ""), (": ", ""), (" no. ", ""), ("=", ""), (' = "', '"'))) if cue else ("", "")
+        opening, closing = lot.choice(_JOINTS) if cue else ("", "")
         if lot.random() < 0.1:
             cue, value = cue.upper(), value.upper()
         text += cue + opening

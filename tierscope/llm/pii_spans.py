@@ -55,6 +55,7 @@ _DIGITS_OF_KIND = {_CARD: range(12, 20), _PHONE: range(7, 16), _SSN: range(9, 10
 _CONTEXT_CHARS = 32
 _WORD = re.compile(r"[^\W\d_]+")
 _NO_DIGIT = re.compile(r"[^0-9]+")
+_NEIGHBOURING_DIGITS = re.compile(r"[ .-]?[()]?([0-9]*)")
 _DATE = re.compile(r"(?<!\d)(?:(?:19|20)\d\d[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](?:19|20)\d\d)(?!\d)")
 _YEARS = re.compile(r"(?:(?:1[89]|20)\d\d\b\W*)+")
 _SPELLED_OUT = re.compile(r"[\[(](?:at|dot)[\])]| dot ", re.IGNORECASE)
@@ -155,7 +156,7 @@ def _format_features(value: str, kind: int) -> list[float]:
         *(value.count(mark) for mark in " -./:@"),
         value.count("(") + 2 * value.count(")"),
         value.startswith("+"),
-        digits.startswith("0"),
+        len(digits) - len(digits.lstrip("0")),
         kind == _CARD and passes_luhn(digits) or kind == _IBAN and iban_remainder(value) == 1,
         bool(_DATE.search(value)),
         bool(_YEARS.fullmatch(value)),
@@ -173,8 +174,8 @@ def _context_features(before: str, after: str, kind: int) -> list[float]:
         bool(announced - {KINDS[kind], "harmless"}),
         before[-1:].isalnum(),
         after[:1].isalnum(),
-        before.rstrip(" )-.")[-1:].isdigit(),
-        after.lstrip(" (-.")[:1].isdigit(),
+        len(_NEIGHBOURING_DIGITS.match(before[::-1])[1]),
+        len(_NEIGHBOURING_DIGITS.match(after)[1]),
         before.rstrip(" \"'").endswith("="),
         before.endswith(("$", "€", "£")),
     ]

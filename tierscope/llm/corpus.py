@@ -7,6 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierscope.operators.skew import balanced_join
+
+# At some 64 bytes each in an executor's hash table.
+_MOST_BROADCAST_IDS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -63,6 +68,17 @@ def bounded_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
     return rows.where(draw < share).orderBy(draw).limit(at_most)
 
 
+def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A 'left_semi' or 'left_anti' join of rows with texts to a stored list, on all its columns, with nulls equal.
+
+    A text is a hundred times the size of its id. So a counted list is worth broadcasting well beyond the
+    session's general limit, and only a longer one makes the texts shuffle.
+    """
+    if ids.count() > _MOST_BROADCAST_IDS:
+        return balanced_join(rows, ids, ids.columns, how, nulls_equal=True)
+    return rows.join(F.broadcast(ids), [rows[name].eqNullSafe(ids[name]) for name in ids.columns], how)
+
+
 def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """Each whole row as the struct ``doc`` beside working columns, whose names then cannot clash with its own."""
     return docs.select(F.struct("*").alias("doc"), *columns)

@@ -37,7 +37,7 @@ from tierscope.llm.arrow_texts import (
     struct_of,
 )
 from tierscope.llm.components import component_roots
-from tierscope.llm.corpus import packed, text_digest, uniform_draw
+from tierscope.llm.corpus import filter_by_ids, packed, text_digest, uniform_draw
 from tierscope.operators.skew import balanced_join
 from tierscope.session import spark_settings
 from tierscope.storage.workspace import materialize, scratch_scope
@@ -81,7 +81,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     with nothing, not even each other. Rows that share an id are one document; if their texts differ,
     the one with the greatest digest counts. Rows without an id cannot be named and are left out.
     """
-    return _classes(docs, similarity).drop("digest")
+    return _classes(docs, similarity).drop("digest", "is_repeated")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -89,11 +89,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     So texts without words all stay, and a repeated row stays once. Rows without an id stay unexamined.
     """
-    keepers = _classes(docs, similarity).where(F.col("doc_id") == F.col("component_id"))
-    keepers = materialize(keepers.select(*_IDENTITY), "keepers")
+    stays = F.col("doc_id") == F.col("component_id")
+    exceptions = materialize(_classes(docs, similarity).where(~stays | F.col("is_repeated")), "exceptions")
     rows = packed(docs, "doc_id", text_digest().alias("digest"))
-    kept = rows.join(keepers, _IDENTITY, "left_semi").dropDuplicates(_IDENTITY)
-    return kept.select("doc.*").union(docs.where(F.isnull("doc_id")))
+    single = filter_by_ids(rows, exceptions.select("doc_id"), "left_anti")
+    repeated = filter_by_ids(rows, exceptions.where(stays).select(*_IDENTITY), "left_semi").dropDuplicates(_IDENTITY)
+    return single.unionByName(repeated).select("doc.*")
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -103,9 +104,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         roots = _link(_ordered_sets(texts, suspects, similarity), similarity)
     classes = originals.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     classes = materialize(classes.select("digest", F.coalesce("root", "doc_id").alias("root")), "classes")
-    return balanced_join(members, classes, "digest").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id"), "digest"
-    )
+    found = [F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")]
+    return balanced_join(members, classes, "digest").select("doc_id", *found, "digest", "is_repeated")
 
 
 def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -115,8 +115,10 @@ def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     with scratch_scope():
         profiles = texts.select("doc_id", "digest", shingles.alias("set")).select("doc_id", "digest", "set.*")
         profiles = materialize(profiles, "profiles")
-        members = profiles.groupBy("doc_id").agg(F.max(F.struct("digest", "size")).alias("text"))
-        members = keep(members.select("doc_id", "text.*"), "members")
+        members = profiles.groupBy("doc_id").agg(
+            F.max(F.struct("digest", "size")).alias("text"), (F.count("*") > 1).alias("is_repeated")
+        )
+        members = keep(members.select("doc_id", "text.*", "is_repeated"), "members")
         originals = members.where(F.col("size") > 0).groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"))
         originals = keep(originals, "originals")
         unshared = (
@@ -128,9 +130,9 @@ def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
             .groupBy("doc_id")
             .agg(F.count("*").alias("unshared"))
         )
-        shareable = F.col("size") - F.coalesce("unshared", F.lit(0))
-        suspects = originals.join(unshared, "doc_id", "left").where(shareable >= similarity.least_overlap(F.col("size")))
-        return members, originals, keep(suspects.select("doc_id", "digest"), "suspects")
+        may_link = F.col("size") - F.coalesce("unshared", F.lit(0)) >= similarity.least_overlap(F.col("size"))
+        suspects = originals.join(unshared, "doc_id", "left").where(may_link)
+        return members, originals, keep(suspects.select(*_IDENTITY), "suspects")
 
 
 def _ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:

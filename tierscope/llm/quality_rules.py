@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierscope.llm.corpus import packed, whole_text
+from tierscope.llm.corpus import filter_by_ids, packed, whole_text
 from tierscope.operators.skew import balanced_join
 from tierscope.storage.workspace import materialize
 
@@ -81,8 +81,7 @@ def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
 def filter_by_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, unchanged, whether or not they have a unique id."""
     rejected = materialize(_verdicts(docs, fences).where(~F.col("kept")).select("doc_id", "content"), "rejected")
-    rows = packed(docs, "doc_id", _content())
-    return balanced_join(rows, rejected, ["doc_id", "content"], "left_anti", nulls_equal=True).select("doc.*")
+    return filter_by_ids(packed(docs, "doc_id", _content()), rejected, "left_anti").select("doc.*")
 
 
 def text_measures(docs: DataFrame, *kept_columns: Column | str) -> DataFrame:

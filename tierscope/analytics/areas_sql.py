@@ -2,24 +2,20 @@
 
 from tierscope.sql_parts import LEVELS, OVERALL_COUNTS, TIERED
 
-_PLACED = f"(SELECT * FROM {TIERED} WHERE regexp_full_match(geoid, '[0-9]{{15}}'))"
-
-_PARENT_DIGITS = "CASE digits WHEN 15 THEN 12 WHEN 12 THEN 11 WHEN 11 THEN 5 WHEN 5 THEN 2 ELSE 0 END"
+_PARENT_DIGITS = "CASE digits WHEN 15 THEN 12 WHEN 12 THEN 11 WHEN 11 THEN 5 WHEN 5 THEN 2 END"
 
 _AREAS = f"""(
-    SELECT geo_level, left(c.geoid, digits) AS geoid, left(c.geoid, {_PARENT_DIGITS}) AS parent, {OVERALL_COUNTS}
-    FROM {_PLACED} c, {LEVELS} GROUP BY ALL
+    SELECT geo_level, digits, left(c.geoid, digits) AS geoid, left(c.geoid, {_PARENT_DIGITS}) AS parent,
+           list(DISTINCT tier) AS tiers, {OVERALL_COUNTS}
+    FROM {TIERED} c, {LEVELS} GROUP BY ALL
 )"""
 
-
-def _inside(outer: str) -> str:
-    return " OR ".join(f"left(a.parent, {digits}) IN (SELECT geoid FROM {outer})" for digits in (12, 11, 5, 2))
-
+_OUTER_HOLDS_AREA = "o.digits < a.digits AND o.geoid IS NOT DISTINCT FROM left(a.geoid, o.digits)"
 
 PRIORITY_AREAS_SQL = f"""
 WITH needy AS (SELECT * FROM {_AREAS} WHERE total_customers >= 5 AND 5 * bronze_customers >= 4 * total_customers)
 SELECT geo_level, geoid, total_customers, bronze_customers, bronze_customers / total_customers AS bronze_share
-FROM needy a WHERE NOT ({_inside("needy")})
+FROM needy a WHERE NOT EXISTS (FROM needy o WHERE {_OUTER_HOLDS_AREA})
 """
 
 VARIANCE_BY_LEVEL_SQL = f"""
@@ -28,24 +24,36 @@ WITH means AS (
            avg(bronze) OVER (PARTITION BY geo_level, area) AS own,
            avg(bronze) OVER (PARTITION BY geo_level, left(geoid, {_PARENT_DIGITS})) AS larger,
            avg(bronze) OVER () AS nation
-    FROM {_PLACED}, {LEVELS}
+    FROM {TIERED}, {LEVELS}
 )
-SELECT geo_level, count(DISTINCT area) AS areas,
+SELECT geo_level, count(DISTINCT [area]) FILTER (bronze IS NOT NULL) AS areas,
        sum((own - nation) ^ 2) / nullif(sum((bronze - nation) ^ 2), 0) AS explained,
        sum((own - larger) ^ 2) / nullif(sum((bronze - nation) ^ 2), 0) AS added
 FROM {LEVELS} LEFT JOIN means USING (geo_level) GROUP BY ALL
 """
 
 PROTECTED_COUNTS_SQL = f"""
-WITH areas AS {_AREAS}, complements AS (
-    SELECT geoid FROM areas
-    WHERE total_customers >= 3 AND parent IN (
-        SELECT parent FROM areas WHERE total_customers < 3 GROUP BY parent HAVING sum(total_customers) < 3
-    )
-    QUALIFY row_number() OVER (PARTITION BY parent ORDER BY total_customers, geoid) = 1
+WITH counted AS {_AREAS}, areas AS (
+    SELECT *, total_customers < 3 OR len(tiers) = 1 AND EXISTS (
+        FROM counted a WHERE a.total_customers < 3 AND {_OUTER_HOLDS_AREA}
+    ) AS exposed
+    FROM counted o
+), hidden AS (
+    SELECT digits, parent, sum(total_customers) AS customers, list_distinct(flatten(list(tiers))) AS tiers
+    FROM areas WHERE exposed GROUP BY ALL
+), complements AS (
+    SELECT digits, geoid FROM areas WHERE exposed
+    UNION ALL
+    SELECT a.digits, a.geoid FROM areas a JOIN hidden h ON h.digits = a.digits AND h.parent IS NOT DISTINCT FROM a.parent
+    WHERE NOT a.exposed AND (h.customers < 3 OR len(h.tiers) = 1 AND a.tiers <> h.tiers)
+    QUALIFY row_number() OVER (
+        PARTITION BY a.digits, a.parent ORDER BY len(h.tiers) = 1 AND a.tiers = h.tiers, total_customers, geoid NULLS FIRST
+    ) = 1
 ), marked AS (
-    SELECT *, CASE WHEN total_customers < 3 THEN 'small' WHEN {_inside("complements")} THEN 'inside'
-                   WHEN geoid IN (SELECT geoid FROM complements) THEN 'complement' END AS withheld
+    SELECT *, CASE WHEN total_customers < 3 THEN 'small'
+                   WHEN EXISTS (FROM complements o WHERE {_OUTER_HOLDS_AREA}) THEN 'inside'
+                   WHEN EXISTS (FROM complements o WHERE o.digits = a.digits AND o.geoid IS NOT DISTINCT FROM a.geoid)
+                   THEN 'complement' END AS withheld
     FROM areas a
 )
 SELECT geo_level, geoid, total_customers, if(withheld IS NULL, bronze_customers, NULL) AS bronze_customers,

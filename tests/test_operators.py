@@ -16,8 +16,9 @@ from tierscope.analytics import market_sql
 from tierscope.analytics.cover_plans import plan_cover
 from tierscope.analytics.footprints import measure_footprints
 from tierscope.operators.nearest import nearest_site
+from tierscope.operators.pairs import pair_join
 from tierscope.operators.regions import label_regions
-from tierscope.operators.skew import balanced_join
+from tierscope.operators.skew import balanced_join, sample_frequencies
 from tierscope.operators.timelines import runs_of_equal, with_next_value
 from tierscope.session import spark_settings
 from tierscope.sources.literals import literal_table
@@ -135,10 +136,26 @@ def test_next_value_is_carried_back_across_slices(spark, events):
         assert_rows(with_next_value(rows, "key", ["moment"], "value"), expected)
 
 
-@pytest.mark.parametrize("sprawling_rows", [1, 50], ids=["more ids than bits", "the bulk account"])
-def test_footprints_do_not_depend_on_which_ids_count_as_sprawling(spark, odd_dir, sprawling_rows):
+def test_pair_join_spreads_each_of_many_heavy_keys_over_tasks(spark):
+    homes = spark.range(4_000).selectExpr("CASE WHEN id < 3000 THEN id % 100 ELSE id END AS key", "id AS home")
+    offers = spark.range(3_500).selectExpr("CASE WHEN id < 1000 THEN id % 100 ELSE id END AS key", "id AS offer")
+    pairs = pair_join(homes, offers, "key", pairs_per_piece=50).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([pair[:3] for pair in pairs], homes.join(offers, "key").collect())
+    tasks_per_key = Counter(key for key, _ in {(pair.key, pair.task) for pair in pairs})
+    assert sum(tasks_per_key[key] > 1 for key in range(100)) > 90
+
+
+def test_a_table_is_sampled_once_for_all_its_joins(skewed, lookup):
+    sample_frequencies.cache_clear()
+    for how in ("left", "left_anti"):
+        balanced_join(skewed, lookup, "key", how)
+    assert sample_frequencies.cache_info().misses == 1
+
+
+@pytest.mark.parametrize("pairs_per_piece", [1, 50], ids=["many ids", "the bulk account"])
+def test_footprints_do_not_depend_on_which_ids_are_cut(spark, odd_dir, pairs_per_piece):
     tables = Tables(spark, odd_dir)
-    footprints = measure_footprints(tables.customers(), tables.products(), sprawling_rows)
+    footprints = measure_footprints(tables.customers(), tables.products(), pairs_per_piece)
     assert_matches_sql(footprints, odd_dir, market_sql.BUSINESS_FOOTPRINTS_SQL)
 
 

@@ -1,7 +1,8 @@
 """A greedy choice, per state, of the few businesses that together reach the most customers.
 
 Customers of a state who can choose among the same businesses are interchangeable, so they are
-first merged into weighted bundles. Each pick is then one pass over the bundles for all states.
+first merged into weighted bundles. Each pick is then one pass, for all states at once, over the
+bundles that no earlier pick has reached.
 """
 
 from __future__ import annotations
@@ -31,7 +32,10 @@ def plan_cover(customers: DataFrame, products: DataFrame, picks: int = 10, bundl
     while len(steps) < picks:
         picked = steps[-1].select("geoid", "picked")
         unreached = _unreached(balanced_join(bundles, picked, "geoid", "inner"), has_cut_bundles)
-        step = _best_additions(unreached).join(picked, "geoid")
+        bundles = materialize(unreached.drop("picked"), "bundles")
+        if bundles.isEmpty():
+            break
+        step = _best_additions(bundles).join(picked, "geoid")
         steps.append(materialize(step.withColumn("picked", F.array_append("picked", F.col("business_id"))), "picks"))
     so_far = Window.partitionBy("geoid").orderBy(F.size("picked"))
     return reduce(DataFrame.unionByName, steps).select(

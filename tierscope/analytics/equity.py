@@ -9,7 +9,6 @@ from tierscope.domain import BLOCK_GROUPS, BLOCKS, COUNTIES, STATES, TRACTS, Lev
 from tierscope.functions.geoids import geoid_at
 from tierscope.functions.numbers import percentage, whole_number, zero_if_null
 from tierscope.operators.counts import attach_counts, count_columns, count_tiers, roll_up, share, sums
-from tierscope.operators.skew import balanced_join
 from tierscope.operators.tiers import rank_customers
 from tierscope.sources.tables import Tables
 from tierscope.storage.workspace import materialize
@@ -28,7 +27,8 @@ def rate_tracts(tracts: DataFrame, counts: DataFrame) -> DataFrame:
     rated = attach_counts(tracts, counts)
     for level, name in ((COUNTIES, "county"), (STATES, "state")):
         around = roll_up(counts, level).select(F.col("geoid").alias(name), share("gold").alias(f"{name}_gold_share"))
-        rated = balanced_join(rated.withColumn(name, geoid_at(level)), around, name)
+        # Once stored, the shares have a true size: Spark broadcasts them, or splits the join where it is skewed.
+        rated = rated.withColumn(name, geoid_at(level)).join(materialize(around, f"{name}-shares"), name, "left")
     return rated.select(
         "geoid",
         "total_customers",

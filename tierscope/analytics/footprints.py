@@ -1,91 +1,31 @@
-"""The customers and distinct blocks that each business reaches in each state.
-
-Counting blocks pairs each of a customer id's businesses with each of its addresses. That is cheap
-for an ordinary id, but not for a placeholder that stands in every block and is reached by every
-business. Such sprawling ids get a bit each, and their blocks are counted in classes with the same
-bits instead of one by one.
-"""
+"""The customers and distinct blocks that each business reaches in each state."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.analytics.market import reach_of_businesses
+from tierscope.analytics.market import reached_homes
 from tierscope.domain import BLOCKS, GOLD, STATES
 from tierscope.functions.geoids import geoid_at
+from tierscope.functions.numbers import sum_if
 from tierscope.operators.counts import sums
-from tierscope.operators.skew import sample_frequencies
+from tierscope.operators.pairs import PAIRS_PER_PIECE
 from tierscope.sources.tables import Tables
-from tierscope.storage.workspace import materialize
-
-# The bits of a long. Further sprawling ids are paired like ordinary ones, with the same result.
-_MAX_SPRAWLING_IDS = 63
-
 
-def measure_footprints(customers: DataFrame, products: DataFrame, sprawling_rows: int = 1_000) -> DataFrame:
-    """Per business and state: customers reached, those reached with a Gold product, and their blocks.
 
-    An id on over ``sprawling_rows`` customer rows is treated as sprawling, which changes only the cost.
-    """
-    homes = customers.where(F.col("geoid").isNotNull()).select("customer_id", geoid_at(BLOCKS).alias("geoid"))
-    offers = reach_of_businesses(products)
-    sprawling = list(sample_frequencies(homes, F.col("customer_id"), sprawling_rows, _MAX_SPRAWLING_IDS).frequent)
-    parts = (
-        homes.where(~F.col("customer_id").isin(sprawling))
-        .join(offers, "customer_id")
+def measure_footprints(customers: DataFrame, products: DataFrame, pairs_per_piece: int = PAIRS_PER_PIECE) -> DataFrame:
+    """Per business and state: customers reached, those reached with a Gold product, and their blocks."""
+    return (
+        reached_homes(customers, products, BLOCKS, pairs_per_piece)
         .groupBy("business_id", "geoid")
         .agg(
-            F.count("*").alias("reached_customers"),
-            F.count_if(F.col("rank") == GOLD).alias("gold_customers"),
-            F.lit(1).alias("blocks"),
+            F.sum("customers").alias("reached_customers"),
+            sum_if(F.col("rank") == GOLD, "customers").alias("gold_customers"),
         )
+        .groupBy("business_id", geoid_at(STATES).alias("state_fips"))
+        .agg(*sums(["reached_customers", "gold_customers"]), F.count("*").alias("blocks"))
     )
-    if sprawling:
-        parts = _with_sprawling_ids(parts, homes, offers, sprawling)
-    return parts.groupBy("business_id", geoid_at(STATES).alias("state_fips")).agg(
-        *sums(["reached_customers", "gold_customers", "blocks"])
-    )
-
-
-def _with_sprawling_ids(ordinary: DataFrame, homes: DataFrame, offers: DataFrame, ids: list[str]) -> DataFrame:
-    """Add what the sprawling ids contribute, and stop counting the blocks they already account for."""
-    bits = F.array(*(F.lit(1 << position).cast("bigint") for position in range(len(ids))))
-    bit_of_id = F.map_from_arrays(F.lit(ids), bits)[F.col("customer_id")]
-    is_sprawling = F.col("customer_id").isin(ids)
-    offers = materialize(offers.where(is_sprawling).withColumn("bit", bit_of_id), "sprawling-offers")
-    homes = homes.where(is_sprawling).groupBy("customer_id", "geoid").agg(F.count("*").alias("reached_customers"))
-    homes = materialize(homes.withColumn("bit", bit_of_id), "sprawling-homes")
-    reaches = offers.groupBy("business_id").agg(F.bit_or("bit").alias("reaches"))
-    residents = homes.groupBy("geoid").agg(F.bit_or("bit").alias("residents"))
-    shared = F.col("reaches").bitwiseAND(F.col("residents"))
-    state = geoid_at(STATES).alias("geoid")
-
-    remaining = (
-        ordinary.join(residents, "geoid", "left")
-        .withColumn("geoid", state)
-        .groupBy("business_id", "geoid", "residents")
-        .agg(*sums(["reached_customers", "gold_customers", "blocks"]))
-        .join(reaches, "business_id", "left")
-        .withColumn("blocks", F.when(shared != 0, 0).otherwise(F.col("blocks")))
-    )
-    their_customers = (
-        homes.groupBy("customer_id", state)
-        .agg(*sums(["reached_customers"]))
-        .join(offers, "customer_id")
-        .withColumn("gold_customers", F.when(F.col("rank") == GOLD, F.col("reached_customers")).otherwise(0))
-    )
-    # A class may share several bits with a business. It is counted under the lowest of them.
-    their_blocks = (
-        residents.groupBy(state, "residents")
-        .agg(F.count("*").alias("blocks"))
-        .withColumn("bit", F.explode(F.filter(bits, lambda bit: bit.bitwiseAND(F.col("residents")) != 0)))
-        .join(offers.join(reaches, "business_id"), "bit")
-        .where(shared.bitwiseAND(-shared) == F.col("bit"))
-    )
-    for contribution in (their_customers, their_blocks):
-        remaining = remaining.unionByName(contribution, allowMissingColumns=True)
-    return remaining
 
 
 def business_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ A business reaches a customer if it offers them a product that meets the Bronze
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from tierscope.functions.geoids import geoid_at
 from tierscope.functions.numbers import sum_if
 from tierscope.functions.quality import meets, power_rank
 from tierscope.operators.counts import attach_counts, sums
+from tierscope.operators.pairs import PAIRS_PER_PIECE, pair_join
 from tierscope.operators.skew import balanced_join
+from tierscope.parallel import run_together
 from tierscope.sources.tables import Tables
+from tierscope.storage.workspace import materialize
 
 
 def reach_of_businesses(products: DataFrame) -> DataFrame:
@@ -29,6 +34,15 @@ def homes_of_customers(customers: DataFrame, level: Level) -> DataFrame:
     return placed.groupBy("customer_id", geoid_at(level).alias("geoid")).agg(F.count("*").alias("customers"))
 
 
+def reached_homes(
+    customers: DataFrame, products: DataFrame, level: Level, pairs_per_piece: int = PAIRS_PER_PIECE
+) -> DataFrame:
+    """Each of the ``homes_of_customers`` with every business that reaches the customer, and its ``rank``."""
+    sides = {"homes": homes_of_customers(customers, level), "offers": reach_of_businesses(products)}
+    homes, offers = run_together(customers.sparkSession, [partial(materialize, sides[name], name) for name in sides])
+    return pair_join(homes, offers, "customer_id", pairs_per_piece)
+
+
 def leading_business() -> Column:
     """An aggregate for the ``business_id`` with the most ``customers``; on a tie, the smallest id."""
     return F.min(F.struct((-F.col("customers")).alias("behind"), "business_id", "customers"))
@@ -56,8 +70,7 @@ def measure_concentration(customers: DataFrame, products: DataFrame) -> DataFram
     """Per county, the sum of the businesses' squared shares of all reach, and the leading business."""
     reached = F.col("customers").cast("double")
     return (
-        homes_of_customers(customers, COUNTIES)
-        .join(reach_of_businesses(products), "customer_id")
+        reached_homes(customers, products, COUNTIES)
         .groupBy("geoid", "business_id")
         .agg(*sums(["customers"]))
         .groupBy("geoid")
@@ -76,9 +89,12 @@ def measure_exit_impact(customers: DataFrame, products: DataFrame) -> DataFrame:
     A customer falls only if all products that earn their tier come from one business. So one
     aggregate per customer answers for every business, and nothing is recomputed.
     """
-    is_gold = power_rank() == GOLD
+    is_gold = F.col("rank") == GOLD
+    # Minima of text need sorted input, so the scan is first reduced by a plain hash aggregate.
     suppliers = (
         products.where(meets(STANDARDS.bronze))
+        .groupBy("customer_id", "business_id")
+        .agg(F.max(power_rank()).alias("rank"))
         .groupBy("customer_id")
         .agg(
             F.bool_or(is_gold).alias("gold"),

@@ -19,7 +19,6 @@ from tierscope.functions.positions import hundredths, is_valid_position
 from tierscope.models.blocks import BLOCK_FACTS, BLOCK_FEATURES, GROUP_FACTS, log_income, with_block_features
 from tierscope.models.least_squares import fit_least_squares
 from tierscope.operators.counts import attach_counts, count_tiers, share
-from tierscope.operators.skew import balanced_join
 from tierscope.operators.tiers import rank_customers
 from tierscope.sources.tables import Tables
 from tierscope.storage.workspace import materialize
@@ -86,9 +85,11 @@ def _with_surrounding_shares(blocks: DataFrame) -> DataFrame:
     (national,) = blocks.agg(F.try_divide(F.sum("gold_evidence"), F.sum("evidence"))).first()
     described, larger = blocks, F.lit(national or 0.0)
     for name, level in _ENCLOSING.items():
-        areas = blocks.groupBy(geoid_at(level).alias("area")).agg(*totals)
+        # Once stored, the totals have a true size: Spark broadcasts them, or splits the join where it is skewed.
+        areas = materialize(blocks.groupBy(geoid_at(level).alias("area")).agg(*totals), "area-totals")
         described = (
-            balanced_join(described.withColumn("area", geoid_at(level)), areas, "area")
+            described.withColumn("area", geoid_at(level))
+            .join(areas, "area", "left")
             .withColumn(name, _share_of_others(larger))
             .drop("area", "area_evidence", "area_gold")
         )
@@ -103,7 +104,7 @@ def _with_surrounding_shares(blocks: DataFrame) -> DataFrame:
         .groupBy((F.col("cell_y") + F.col("up")).alias("cell_y"), (F.col("cell_x") + F.col("across")).alias("cell_x"))
         .agg(*totals)
     )
-    nearby = balanced_join(described, surroundings, ["cell_y", "cell_x"])
+    nearby = described.join(materialize(surroundings, "cell-totals"), ["cell_y", "cell_x"], "left")
     return nearby.withColumn("nearby_share", F.coalesce(_share_of_others(F.col("county_share")), "tract_share"))
 
 

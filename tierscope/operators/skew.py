@@ -10,13 +10,15 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import lru_cache, partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierscope.session import shuffle_partitions
+
 # The session setting for how many rows a key must exceed before it is worth salting.
 HOT_KEY_ROWS = "spark.tierscope.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
@@ -24,9 +26,6 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 # A sample is just large enough to show a value at the limit this often.
 _SIGHTINGS = 50
 
-# Only the hottest keys are salted. All others take the plain join and give the same rows.
-_MAX_HOT_KEYS = 1_000
-
 # Most rows of a table this many times the size of the other side will find no partner.
 _MUCH_LARGER = 20
 
@@ -39,6 +38,19 @@ class Frequencies:
     frequent: dict[Any, float]
 
 
+@dataclass(frozen=True)
+class KeyScan:
+    """The ``value`` of a table's key. It equals another scan with the same plan and size, and shares its sample."""
+
+    plan: int
+    size: int
+    values: DataFrame = field(compare=False)
+
+    @classmethod
+    def of(cls, values: DataFrame) -> KeyScan:
+        return cls(values.semanticHash(), _estimated_bytes(values), values)
+
+
 def balanced_join(
     rows: DataFrame,
     table: DataFrame,
@@ -71,7 +83,7 @@ def balanced_join(
         if table_bytes > _MUCH_LARGER * rows_bytes:
             table = join(table, F.broadcast(rows.select(*keys)), keys, "left_semi")
         return join(rows, table, keys, how)
-    if table_bytes <= broadcast_limit * _shuffle_partitions(spark):
+    if table_bytes <= broadcast_limit * shuffle_partitions(spark):
         # Each task's part of the table is small enough to hash, which saves sorting both sides.
         table = table.hint("shuffle_hash")
     pieces = _pieces_per_key(rows, keys)
@@ -83,8 +95,9 @@ def balanced_join(
     return join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def sample_frequencies(rows: DataFrame, value: Column, more_than: int, limit: int) -> Frequencies:
-    """Up to ``limit`` non-null values that seem to be on over ``more_than`` rows.
+@lru_cache(maxsize=32)
+def sample_frequencies(scan: KeyScan, more_than: int, limit: int) -> Frequencies:
+    """Up to ``limit`` values that seem to be on over ``more_than`` rows.
 
     As the figures are from a sample, use them to choose between ways to compute a result, never
     for the result itself. The total is 0 if even that stays below ``more_than``.
@@ -92,9 +105,7 @@ def sample_frequencies(rows: DataFrame, value: Column, more_than: int, limit: in
     fraction = min(1.0, _SIGHTINGS / more_than)
     # The rollup adds the total as the estimate of the null value, which always ranks first.
     estimates = dict(
-        rows.sample(fraction, seed=0)
-        .select(value.alias("value"))
-        .dropna()
+        scan.values.sample(fraction, seed=0)
         .rollup("value")
         .agg((F.count("*") / fraction).alias("rows"))
         .where(F.col("rows") > more_than)
@@ -109,17 +120,15 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces to cut each row's key, or None when no key outweighs an average task."""
     least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     # Both sides hash the key in the same type, so that they agree on which keys are cut.
     fingerprint = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in rows.select(*keys).schema))
-    sampled = sample_frequencies(rows, fingerprint, least_rows, _MAX_HOT_KEYS)
-    rows_per_piece = max(least_rows, sampled.total / _shuffle_partitions(rows.sparkSession))
+    # No more keys than there are tasks can each outweigh an average task.
+    tasks = shuffle_partitions(rows.sparkSession)
+    sampled = sample_frequencies(KeyScan.of(rows.select(fingerprint.alias("value"))), least_rows, tasks)
+    rows_per_piece = max(least_rows, sampled.total / tasks)
     # Powers of two keep the expression to a few set lookups, however many keys are hot.
     by_pieces = defaultdict(list)
     for key, key_rows in sampled.frequent.items():

@@ -19,6 +19,12 @@ from tierscope.storage import batches
 from tierscope.storage.columnar import write_table
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
@@ -51,13 +57,13 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample data set."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """A sample data set large enough to score sketches and models on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

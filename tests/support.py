@@ -96,6 +96,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans hand on when a plan without a shuffle is run."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    leaves = plan.collectLeaves()
+    return sum(leaves.apply(at).metrics().apply("numOutputRows").value() for at in range(leaves.size()))
+
+
 def open_duckdb(data_dir: str | Path):
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()

@@ -12,6 +12,7 @@ from tierscope import Folders, Outputs, RunConfig, Staging, Tables
 from tierscope.domain import COUNTIES
 from tierscope.plans.versions import backfill_reports
 from tierscope.sources.literals import literal_table
+from tierscope.storage.columnar import Generations
 from tierscope.storage.reports import publish, read_columnar_report, read_csv_report
 
 ROWS = [("06001", "", 1), ("06003", None, 0), ("11001", ' two\nlines, "quoted" \\', 2**40), ("99001", "null", 4)]
@@ -37,12 +38,12 @@ def test_csv_keeps_text_exactly_and_replaces_an_earlier_report(spark, report, tm
     assert_rows(read_csv_report(spark, location), ROWS)
 
 
-@pytest.mark.parametrize(("line_break", "is_split"), [("\n", False), ("\r", True)])
-def test_large_csv_is_read_in_parallel_unless_a_value_spans_lines(spark, tmp_path, line_break, is_split):
+@pytest.mark.parametrize("line_break", ["\n", "\r", ""])
+def test_large_csv_is_read_in_parallel_even_if_a_value_spans_lines(spark, tmp_path, line_break):
     rows = [("06001", text, 1) for text in ["", None, f'say "so"{line_break}twice', *["x" * 60_000] * 100]]
     large = literal_table(spark, rows, "geoid string, remarks string, total_customers bigint")
     published = read_csv_report(spark, publish(large, COUNTIES, publishing(tmp_path)))
-    assert (published.rdd.getNumPartitions() > 1) == is_split
+    assert published.rdd.getNumPartitions() > 1
     assert_rows(published, rows)
 
 
@@ -95,4 +96,5 @@ def test_running_one_version_again_leaves_the_other_untouched(spark, odd_dir, tm
     refresh = replace(config, staging=Staging(refresh=True))
     backfill_reports(customers, {"p3": tables.products()}, base, COUNTIES, refresh)
     kept = {str(path.parent.relative_to(tmp_path)) for path, _ in files_under(tmp_path).items() & before.items()}
-    assert kept == {"staging/productp2.parquet", "output/p2/CustomerProductp2CountiesAll.csv"}
+    assert kept == {"staging/productp2.parquet", "output/p2/CustomerProductp2CountiesAll.csv", "staging/productp3.parquet"}
+    assert Generations(spark, config.staged_products()).superseded() == [config.staged_products()]

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import PRODUCT_HEADER, assert_rows, sql_rows, write_lines
+from tests.support import PRODUCT_HEADER, assert_rows, rows_scanned, sql_rows, write_lines
 from tests.worked_example import NAME
 from tierscope import Folders, RunConfig, Staging, Tables
 from tierscope.domain import STATES, TRACTS
-from tierscope.sources.csv_files import CSV_FORMAT
+from tierscope.functions.geoids import in_state
+from tierscope.sources.csv_records import CSV_FORMAT
 from tierscope.sources.inputs import load_base, load_customers, load_products
 from tierscope.storage.columnar import is_finished
 
@@ -104,9 +105,24 @@ def test_half_written_table_is_rebuilt_but_a_damaged_one_is_an_error(spark, conf
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_clustered_staging_keeps_each_state_together_in_block_order(spark, config):
-    staged = load_products(spark, replace(config, staging=Staging(clustered=True)))
+def test_staging_keeps_each_state_together_so_that_a_scan_skips_the_others(spark, config):
+    staged = load_products(spark, config)
     files = [pq.read_table(file)["block_geoid"].to_pylist() for file in Path(config.staged_products()).glob("part-*")]
     assert all(blocks == sorted(blocks) for blocks in files)
     assert sorted(state for blocks in files for state in {block[:2] for block in blocks}) == ["01", "11"]
     assert staged.count() == 10
+    of_one_state = staged.where(in_state("11", "block_geoid"))
+    assert 0 < rows_scanned(of_one_state) == of_one_state.count() < 10
+
+
+def test_failed_refresh_leaves_the_staged_table_in_use(spark, config):
+    staged = load_products(spark, config).collect()
+    refresh = replace(config, staging=Staging(refresh=True))
+    write_lines(product_file(config, "3"), PRODUCT_HEADER, "made-up junk")
+    with pytest.raises(Py4JJavaError):
+        load_products(spark, refresh)
+    assert_rows(load_products(spark, config), staged)
+
+    write_lines(product_file(config, "3"), PRODUCT_HEADER, SOUND_LINE)
+    load_products(spark, refresh)
+    assert load_products(spark, config).count() == len(staged) + 1

@@ -22,6 +22,16 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | matches_whole(line, rf"{_FIELD}(?:,{_FIELD})*+")
 
 
+def opens_quotes(line: Column) -> Column:
+    """Whether the line could begin a record and end within a quoted field."""
+    return matches_whole(line, rf'(?:{_FIELD},)*+"{_WITHIN_QUOTES}')
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether the line could begin within a quoted field and end a record."""
+    return matches_whole(line, rf'{_WITHIN_QUOTES}"(?:,{_FIELD})*+')
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields without their outer quotes. Where quoting is broken, the next comma ends the field."""
     quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)

@@ -66,5 +66,14 @@ def with_next_value(events: DataFrame, key: str, order: Sequence[str], value: st
     )
 
 
+def with_numbers(events: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``, which numbers each key's events from 1."""
+    sliced = materialize(_sliced(events, key, order), "timeline")
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("slice")) - F.col("count")
+    offsets = sliced.groupBy(key, "slice").count().select(key, "slice", before.alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy(key, "slice").orderBy(*order))
+    return sliced.join(offsets, [key, "slice"]).select(*events.columns, number.alias(name))
+
+
 def _sliced(events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return events.repartitionByRange(key, *order).withColumn("slice", F.spark_partition_id())

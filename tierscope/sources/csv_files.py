@@ -6,26 +6,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tierscope.functions.numbers import lenient_float
 from tierscope.operators.tiers import is_flagged
+from tierscope.sources.csv_records import read_header, read_records
 from tierscope.sources.schemas import PRODUCT_TYPES, ddl
 
-# The format of every CSV file read or written: a header, inner quotes doubled, nothing trimmed.
-# Inputs hold one record per line, which lets Spark split a large file over many tasks.
-CSV_FORMAT = {
-    "header": True,
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column that the header names, as text. Missing fields are null, surplus ones dropped."""
-    return spark.read.options(**CSV_FORMAT).csv(path)
+    return read_records(spark, path, StructType([StructField(name, StringType()) for name in read_header(spark, path)]))
 
 
 def typed_customers(locations: DataFrame, *leading: str) -> DataFrame:
@@ -50,16 +41,14 @@ def read_product_csv(spark: SparkSession, pattern: str) -> DataFrame:
     A header that does not name exactly the product columns raises ``ValueError`` at once. A
     malformed line, or a file whose header differs from the others, fails the job that reads it.
     """
-    header = read_text_csv(spark, pattern).columns
+    header = read_header(spark, pattern)
     if sorted(header) != sorted(PRODUCT_TYPES):
         unknown = [name for name in header if name not in PRODUCT_TYPES]
         missing = [name for name in PRODUCT_TYPES if name not in header]
         raise ValueError(f"bad product header in {pattern}: unknown columns {unknown}, missing {missing}")
-    products = (
-        spark.read.schema(ddl({name: PRODUCT_TYPES[name] for name in header}))
-        .options(**CSV_FORMAT, mode="FAILFAST", enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR")
-        .csv(pattern)
-    )
+    schema = StructType.fromDDL(ddl({name: PRODUCT_TYPES[name] for name in header}))
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
+    products = read_records(spark, pattern, schema, **strict)
     # Spark checks only the fields that a query needs. Observing every column makes it parse all
     # fields of all lines, also beneath a filter or a narrow projection.
     filled = [F.count(name).alias(name) for name in PRODUCT_TYPES]

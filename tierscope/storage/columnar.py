@@ -50,13 +50,47 @@ def write_split(rows: DataFrame, path: str, quarantine: Column) -> tuple[DataFra
     return clean.drop("status"), quarantined.drop("status")
 
 
+@dataclass(frozen=True)
+class Generations:
+    """A table that is replaced without ever being absent or half-written.
+
+    The first generation lies at ``path`` and later ones beside it, at ``path.2``, ``path.3`` and so on. The
+    table is the last one whose write has finished. Earlier ones stay, since jobs may still be reading them.
+    """
+
+    spark: SparkSession
+    path: str
+    table_format: str = PARQUET
+
+    def current(self) -> DataFrame | None:
+        """The table in use, or None if no write has finished yet."""
+        finished = self._finished()
+        return self.spark.read.format(self.table_format).load(self._path_of(finished[-1])) if finished else None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write the next generation and return it as stored. If that fails, the table stays what it was."""
+        return write_table(rows, self._path_of(max(self._finished(), default=0) + 1), self.table_format)
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier generations, which their owner may remove."""
+        return [self._path_of(number) for number in self._finished()[:-1]]
+
+    def _finished(self) -> list[int]:
+        endings = (folder.rpartition(".")[2] for folder in files.glob(self.spark, f"{files.literal(self.path)}.*"))
+        numbers = [1, *sorted(int(ending) for ending in endings if ending.isdigit())]
+        return [number for number in numbers if is_finished(self.spark, self._path_of(number), self.table_format)]
+
+    def _path_of(self, number: int) -> str:
+        return self.path if number == 1 else f"{self.path}.{number}"
+
+
 @dataclass(frozen=True)
 class Staging:
     """Whether and how parsed inputs are kept as columnar tables for later runs.
 
     Attributes:
         enabled: Keep what had to be parsed. When off, staged tables are still read but none is written.
-        refresh: Parse again even if a staged table exists.
+        refresh: Parse again even if a staged table exists. That stays in use until the new one is complete.
         table_format: Any columnar source that the cluster has, such as 'parquet', 'orc' or 'delta'.
         clustered: Stage customers and products in order of their block. That costs one shuffle, and
             lets every later run for one state skip the data of all others.
@@ -65,7 +99,7 @@ class Staging:
     enabled: bool = True
     refresh: bool = False
     table_format: str = PARQUET
-    clustered: bool = False
+    clustered: bool = True
 
     def read_through(self, spark: SparkSession, path: str, parse: Callable[[], DataFrame]) -> DataFrame:
         """The table staged at ``path``, or else the rows of ``parse``.
@@ -73,7 +107,7 @@ class Staging:
         Only a missing or unfinished table leads back to ``parse``. A finished table that cannot
         be read is an error, so that damage is noticed instead of being papered over.
         """
-        if not self.refresh and is_finished(spark, path, self.table_format):
-            return spark.read.format(self.table_format).load(path)
-        rows = parse()
-        return write_table(rows, path, self.table_format) if self.enabled else rows
+        table = Generations(spark, path, self.table_format)
+        if not self.refresh and (staged := table.current()) is not None:
+            return staged
+        return table.replace(parse()) if self.enabled else parse()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -25,7 +27,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def literal(path: str) -> str:
+    """The pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that Arrow's file systems find the place that Spark means."""
     file_system, hadoop_path = resolve(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()

@@ -17,9 +17,8 @@ from tierscope.domain import MODEL_SCOPES, STATES, Level
 from tierscope.functions.geoids import geoid_at
 from tierscope.operators.counts import count_columns
 from tierscope.operators.skew import balanced_join
-from tierscope.sources.csv_files import CSV_FORMAT
+from tierscope.sources.csv_records import CSV_FORMAT, read_header, read_records
 from tierscope.sources.states import us_state_codes
-from tierscope.storage import files
 from tierscope.storage.columnar import PARQUET, is_finished, replacing_writer, write_table
 from tierscope.storage.workspace import materialize
 
@@ -28,9 +27,6 @@ STATE_NAME = "StateName"
 _PUBLISHED_NAMES = {name: name.title().replace("_", "") for name in count_columns(MODEL_SCOPES)}
 _LIBRARY_NAMES = {published: name for name, published in _PUBLISHED_NAMES.items()}
 
-# Spark would not split a smaller report among tasks anyway.
-_WORTH_SPLITTING_BYTES = 4 * 2**20
-
 
 def publish(report: DataFrame, level: Level, config: RunConfig, state_codes: DataFrame | None = None) -> str:
     """Write a report in every form that the run asks for, and return where it is.
@@ -42,21 +38,24 @@ def publish(report: DataFrame, level: Level, config: RunConfig, state_codes: Dat
     refuse_unasked_overwrite(report.sparkSession, level, config)
     outputs = config.outputs
     report = report.withColumnsRenamed(_PUBLISHED_NAMES)
-    if sum([outputs.csv, outputs.by_state, outputs.columnar]) > 1:
+    targets = {
+        config.report_table(level): outputs.columnar,
+        config.report_csv(level): outputs.csv,
+        config.report_by_state(level): outputs.by_state,
+    }
+    locations = [location for location, is_wanted in targets.items() if is_wanted]
+    # An earlier report is not touched until the new one has been computed in full.
+    if len(locations) > 1 or is_finished(report.sparkSession, locations[0]):
         report = materialize(report, "report")
-    locations = []
     if outputs.columnar:
         write_table(report, config.report_table(level), config.staging.table_format)
-        locations.append(config.report_table(level))
     if outputs.csv:
         # A shuffle into one partition keeps the joins parallel; coalesce would pull them along.
         _write_csv(report.repartition(1) if outputs.single_file else report, config.report_csv(level))
-        locations.append(config.report_csv(level))
     if outputs.by_state:
         # Rebalancing gives a small state one file and cuts a large one into several.
         named = _with_state_name(report, state_codes).hint("rebalance", STATE_NAME)
         _write_csv(named, config.report_by_state(level), STATE_NAME)
-        locations.append(config.report_by_state(level))
     return locations[0]
 
 
@@ -74,13 +73,10 @@ def read_csv_report(spark: SparkSession, location: str, columns: Sequence[str] |
     """
     if not is_finished(spark, location):
         raise FileNotFoundError(f"no finished report at {location}")
-    whole_files = files.total_bytes(spark, location) < _WORTH_SPLITTING_BYTES or _has_line_breaks(spark, location)
-    # With a null marker that no file holds, only a bare empty field is null and "" stays empty text.
-    reader = spark.read.options(**CSV_FORMAT, multiLine=whole_files, lineSep="\n", nullValue="\0null\0")
-    columns = columns or reader.csv(location).columns
-    written = [_PUBLISHED_NAMES.get(name, name) for name in columns]
+    written = [_PUBLISHED_NAMES.get(name, name) for name in columns or read_header(spark, location)]
     fields = [StructField(name, LongType() if name in _LIBRARY_NAMES else StringType()) for name in written]
-    return reader.schema(StructType(fields)).csv(location).withColumnsRenamed(_LIBRARY_NAMES)
+    # With a null marker that no file holds, only a bare empty field is null and "" stays empty text.
+    return read_records(spark, location, StructType(fields), nullValue="\0null\0").withColumnsRenamed(_LIBRARY_NAMES)
 
 
 def read_columnar_report(spark: SparkSession, location: str, table_format: str = PARQUET) -> DataFrame:
@@ -90,12 +86,6 @@ def read_columnar_report(spark: SparkSession, location: str, table_format: str =
     return spark.read.format(table_format).load(location).withColumnsRenamed(_LIBRARY_NAMES)
 
 
-def _has_line_breaks(spark: SparkSession, location: str) -> bool:
-    """Whether a quoted value runs over several lines, so that a file cannot be split at any line."""
-    ends_within_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(location, lineSep="\n").where(ends_within_quotes).isEmpty()
-
-
 def _write_csv(rows: DataFrame, location: str, *partition_by: str) -> None:
     replacing_writer(rows).options(**CSV_FORMAT, lineSep="\n").partitionBy(*partition_by).csv(location)
 

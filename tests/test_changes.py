@@ -80,3 +80,16 @@ def test_causes_add_up_to_the_difference_between_two_full_runs(spark, odd_dir):
     opening = attach_counts(tables.base(COUNTIES, "geoid"), counts)
     shifts = roll_up(coverage_change_causes(spark, odd_dir).drop("cause"), COUNTIES)
     assert_matches_sql(add_counts(opening, shifts), odd_dir, sql_parts.report("base_counties", 5, rows=merged))
+
+
+def test_catching_up_stores_only_the_changes_and_compacting_keeps_two_copies(spark, tmp_path):
+    opening = [location(str(number), "01") for number in range(100)]
+    merged = MergedTable(table(spark, "customer_locations", opening), LOCATION_FEED, str(tmp_path))
+    for number in range(3):
+        copies = files_under(tmp_path / "merged")
+        update = (number, hour(number), hour(number), "upsert", *location(str(number), "02"))
+        merged.catch_up(table(spark, "location_updates", [update]))
+        assert files_under(tmp_path / "merged") == copies
+        assert merged.rows().where("geoid = '02'").count() == number + 1
+        merged.compact()
+    assert len(list(tmp_path.glob("merged/batch-*"))) == 2

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import assert_rows
 from tierscope.sources.literals import literal_table
-from tierscope.storage.batches import KeyedTable
+from tierscope.storage.batches import BatchLog, KeyedTable
 from tierscope.storage.workspace import materialize, scratch_scope, shared_folder
 
 
@@ -22,8 +22,9 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     (outer,) = folders_of(materialize(spark.range(3), "outer"))
     with scratch_scope():
         (inner,) = folders_of(materialize(spark.range(3), "inner"))
+        (result,) = folders_of(materialize(spark.range(3), "result", outlives_scope=True))
         assert inner.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert outer.exists() and not inner.exists()
+    assert outer.exists() and result.exists() and not inner.exists()
 
 
 def test_cluster_without_a_shared_folder_is_refused():
@@ -47,3 +48,21 @@ def test_keyed_table_keeps_the_latest_version_and_reads_few_batches(spark, tmp_p
     assert_rows(keyed.read(), [("a", 5, "newest"), ("b", 1, "only"), (None, 2, "new")])
     assert len(folders_of(keyed.read())) == 2
     assert keyed.next_id() == 4
+
+
+def test_folders_stay_bounded_and_the_last_batch_can_still_be_repeated(spark, tmp_path):
+    schema = "key int, value int"
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], fold_every=4)
+    for batch_id in [*range(40), 39]:
+        keyed.upsert(batch_id, literal_table(spark, [(batch_id % 30, batch_id)], schema))
+        assert len(list(tmp_path.glob("*/batch-*"))) <= 2 + 2 * 4
+    assert_rows(keyed.read(), [(value % 30, value) for value in range(10, 40)])
+
+
+def test_batch_of_an_earlier_run_is_marked_but_not_removed(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/batch-00000000")
+    log = BatchLog(spark, str(tmp_path), "id bigint")
+    for batch_id in (1, 2, 3):
+        log.write_snapshot(batch_id, spark.range(1))
+    assert log.batch_ids() == [0, 2, 3]
+    assert [marker.parent.name for marker in tmp_path.glob("*/_SUPERSEDED")] == ["batch-00000000"]

@@ -9,9 +9,10 @@ from functools import partial
 import pytest
 
 from tests.odd_tables import odd_rows
-from tests.support import assert_matches_sql, assert_rows, hour, write_parquet, write_tables
+from tests.support import assert_matches_sql, assert_rows, hour, rows_scanned, write_parquet, write_tables
 from tierscope.session import spark_settings
 from tierscope.sources.tables import MAX_BYTES_PER_BATCH, TableStreams
+from tierscope.storage import batches, lookups
 from tierscope.streaming import customers, first_offers, products, streams_sql
 
 WAVES = 3
@@ -20,7 +21,7 @@ WAVES = 3
 STREAMS = {
     products.stream_product_files: (streams_sql.LOADED_FILES_SQL, ["csv_lines"], "products"),
     products.stream_customer_tiers: (streams_sql.TIERS_PER_ID_SQL, ["products"], "tiers/upserts"),
-    products.stream_tier_changes: (streams_sql.TIER_CHANGES_SQL, ["product_updates"], "list"),
+    products.stream_tier_changes: (streams_sql.TIER_CHANGES_SQL, ["product_updates"], "tallies/upserts"),
     products.stream_daily_product_changes: (streams_sql.DAILY_CHANGES_SQL, ["product_updates"], "days"),
     customers.stream_county_coverage: (streams_sql.COUNTY_COUNTS_SQL, ["customer_locations"], "report"),
     customers.stream_tract_totals: (streams_sql.TRACT_TOTALS_SQL, ["location_updates"], "report"),
@@ -81,3 +82,48 @@ def test_running_stream_cuts_a_backlog_into_bounded_batches(spark, tmp_path):
         query.stop()
     assert [batch.numInputRows for batch in query.recentProgress if batch.numInputRows] == [1, 1]
     assert_rows(job.rows(), [("ann", "Gold", "Bronze", "Silver", "Gold")])
+
+
+def test_batch_of_repeats_writes_no_tiers(spark, tmp_path):
+    silver = [("001", name, "01", 1, 100, 50, 1) for name in ("ann", "bob", "cy")]
+    for number, offers in enumerate([silver, silver, [*silver, ("001", "bob", "01", 1, 1000, 200, 1)]]):
+        write_parquet(tmp_path / f"products.parquet/{number}.parquet", "products", offers)
+        products.stream_customer_tiers(spark, str(tmp_path), f"{tmp_path}/out")
+    upserts = sorted(tmp_path.glob("out/current_tiers/tiers/upserts/batch-*"))
+    assert [spark.read.parquet(str(batch)).count() for batch in upserts] == [3, 0, 1]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        products.stream_tier_changes,
+        customers.stream_county_coverage,
+        customers.stream_tract_totals,
+        first_offers.stream_first_offer_after_move,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_batch_of_one_customer_reads_a_small_part_of_what_is_stored(spark, tmp_path, monkeypatch, job):
+    n_customers, followed = 5_000, STREAMS[job][1]
+    homes = [(str(number), None, None, "010010001001000", "True") for number in range(n_customers)]
+    offers = [("001", str(number), "01", 1, 1000, 200, 1) for number in range(n_customers)]
+    rows = {"customer_locations": homes, "products": offers, "base_counties": [], "base_tracts": []}
+    for feed, changed in (("location_updates", homes), ("product_updates", offers)):
+        rows[feed] = [(number, hour(1), hour(1), "upsert", *row) for number, row in enumerate(changed)]
+    for name in rows:
+        write_parquet(tmp_path / f"{name}.parquet/0.parquet", name, rows[name])
+    with spark_settings(spark, {"parquet.page.row.count.limit": "100"}):
+        job(spark, str(tmp_path), f"{tmp_path}/out")
+
+    scanned = []
+
+    def counting(stored, buckets):
+        scanned.append(rows_scanned(lookups.within(stored, buckets)))
+        return lookups.within(stored, buckets)
+
+    for module in (batches, customers, products):
+        monkeypatch.setattr(module, "within", counting)
+    for name in followed:
+        write_parquet(tmp_path / f"{name}.parquet/1.parquet", name, rows[name][:1])
+    job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert 0 < sum(scanned) < n_customers / 5

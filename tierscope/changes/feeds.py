@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from tierscope.functions.quality import meets, power_rank, product_rank
 from tierscope.operators.latest import latest_per_key
 from tierscope.operators.skew import balanced_join
 from tierscope.sources.schemas import LOCATION_TYPES, OFFER_KEY, PRODUCT_TYPES
+from tierscope.storage.workspace import materialize
 
 CHANGE_ORDER = ("changed_at", "update_id")
 
@@ -56,13 +56,13 @@ def is_upsert() -> Column:
 
 
 def arrival_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
-    """The updates cut into equal spans of ``received_at``, earliest first. No updates, no batches."""
+    """The updates cut in one pass into equal spans of ``received_at``, earliest first. No updates, no batches."""
     first, last = updates.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
     if first is None:
         return []
-    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * step // batches)) for step in range(batches + 1)]
-    received = F.col("received_at")
-    return [updates.where((received >= start) & (received < end)) for start, end in pairwise(cuts)]
+    span = F.expr(f"int((unix_micros(received_at) - {first}) div {(last - first) // batches + 1})")
+    split = materialize(updates.withColumn("span", span), "arrival-batches", partition_by=["span"])
+    return [split.where(F.col("span") == number).drop("span") for number in range(min(batches, last - first + 1))]
 
 
 def filed_offers(products: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Change feeds merged into stored customer and product tables, instead of reloading a version.
 
-The jobs keep their tables under ``output_dir``, by default a new shared folder.
+The jobs keep their tables under ``output_dir``, by default a new shared folder. The first run stores the
+merged table. Later ones store only their changes and read through them, until one is told to ``compact``.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from tierscope.operators.tiers import is_flagged
 from tierscope.sources.schemas import CHANGE_TYPES, ddl
 from tierscope.sources.tables import Tables
 from tierscope.storage.batches import BatchLog, KeyedTable
-from tierscope.storage.workspace import materialize, output_path
+from tierscope.storage.workspace import materialize, output_path, scratch_scope
 
 
 class MergedTable:
@@ -45,24 +46,28 @@ class MergedTable:
         self._changes.upsert(batch_id, self._feed.latest_changes(updates))
 
     def catch_up(self, updates: DataFrame, batches: int = 3) -> None:
-        """Apply what is new in a feed, in order of arrival, and compact. With nothing new, nothing is stored."""
+        """Apply what is new in a feed, in order of arrival. With nothing new, nothing is stored."""
         if self._changes.next_id():
             updates = materialize(self._pending(updates), "pending-updates")
         for batch in arrival_batches(updates, batches):
             self.apply(batch)
-        self.compact()
+
+    def is_stored(self) -> bool:
+        """Whether the table has been compacted at least once, and so no longer needs the opening rows."""
+        return bool(self._compacted.batch_ids())
 
     def compact(self) -> None:
-        """Store the merged rows, unless they are stored already."""
+        """Store the merged rows, unless they are stored already, and retire the copies before the last."""
         if not self._is_compact():
-            self._compacted.write(self._changes.next_id(), self.rows())
+            self._compacted.write_snapshot(self._changes.next_id(), self.rows())
 
     def rows(self) -> DataFrame:
         """The table after all applied batches."""
         stored = self._compacted.last(opening=self._opening)
         if self._is_compact():
             return stored
-        return self._feed.replace_rows(stored, self._changes.read()).where(self._keep)
+        changes = self._changes.read(since=max(self._compacted.batch_ids(), default=0))
+        return self._feed.replace_rows(stored, changes).where(self._keep)
 
     def ignored_updates(self) -> DataFrame:
         """The updates of unknown kind or without a customer, each once."""
@@ -80,18 +85,28 @@ class MergedTable:
         return self._changes.next_id() in self._compacted.batch_ids()
 
 
-def merge_location_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_location_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """The flagged customers after all new customers, moves and closures."""
     tables = Tables(spark, data_dir)
     folder = output_path(spark, output_dir, "merged_customers")
     merged = MergedTable(tables.locations(), LOCATION_FEED, folder, keep=is_flagged())
-    merged.catch_up(tables.location_updates())
-    return merged.rows().drop("customer_flag")
+    return _caught_up(merged, tables.location_updates(), compact).drop("customer_flag")
 
 
-def merge_product_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_product_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """The products after all new, changed and withdrawn offers."""
     tables = Tables(spark, data_dir)
     merged = MergedTable(tables.products(), PRODUCT_FEED, output_path(spark, output_dir, "merged_products"))
-    merged.catch_up(tables.product_updates())
+    return _caught_up(merged, tables.product_updates(), compact)
+
+
+def _caught_up(merged: MergedTable, updates: DataFrame, compact: bool) -> DataFrame:
+    with scratch_scope():
+        merged.catch_up(updates)
+    if compact or not merged.is_stored():
+        merged.compact()
     return merged.rows()

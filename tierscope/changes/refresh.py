@@ -26,7 +26,7 @@ class StoredBlockReport:
     def __init__(self, customers: DataFrame, products: DataFrame, blocks: DataFrame, folder: str) -> None:
         self._customers = customers
         self._products = products
-        self._report = KeyedTable(customers.sparkSession, folder, _SCHEMA, ["geoid"])
+        self._report = KeyedTable(customers.sparkSession, folder, _SCHEMA, ["geoid"], keep_first=True)
         if not self._report.next_id():
             opening = attach_counts(blocks, count_tiers(rank_customers(customers, products), BLOCKS))
             self._report.upsert(0, opening.withColumn("changed", F.lit(False)))

@@ -2,6 +2,9 @@
 
 A batch counts once its write has finished, and writing it again replaces it. A job that stops at
 any point and repeats its last batch therefore loses and doubles nothing.
+
+A run removes the batches that it has both written and superseded. It never removes those of an earlier
+run, but leaves a file named ``_SUPERSEDED`` in each, by which a retention job can find them.
 """
 
 from __future__ import annotations
@@ -9,13 +12,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.operators.latest import latest_per_key
 from tierscope.sources.literals import literal_table
 from tierscope.storage import files
 from tierscope.storage.columnar import write_table
+from tierscope.storage.lookups import in_buckets, within
+
+_written_in_this_run: set[str] = set()
 
 
 class BatchLog:
@@ -28,7 +34,7 @@ class BatchLog:
 
     def batch_ids(self, before: float = math.inf) -> list[int]:
         """The finished batches with an id below ``before``, oldest first."""
-        markers = files.glob(self._spark, f"{self._folder}/batch-*/_SUCCESS")
+        markers = files.glob(self._spark, f"{files.literal(self._folder)}/batch-*/_SUCCESS")
         found = (int(marker.split("/")[-2].removeprefix("batch-")) for marker in markers)
         return sorted(batch_id for batch_id in found if batch_id < before)
 
@@ -39,8 +45,24 @@ class BatchLog:
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store one batch and return it as stored."""
         write_table(rows, self._path(batch_id))
+        _written_in_this_run.add(self._path(batch_id))
         return self.read([batch_id])
 
+    def write_snapshot(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch that stands for all before it. One of those stays, in case this one is repeated."""
+        self.write(batch_id, rows)
+        self.retire(self.batch_ids(before=batch_id)[:-1])
+
+    def retire(self, batch_ids: Sequence[int]) -> None:
+        """Give up batches that no reader needs any more."""
+        for path in map(self._path, batch_ids):
+            file_system, folder = files.resolve(self._spark, path)
+            if path in _written_in_this_run:
+                file_system.delete(folder, True)
+                _written_in_this_run.remove(path)
+            else:
+                file_system.createNewFile(folder.suffix("/_SUPERSEDED"))
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
@@ -65,7 +87,12 @@ class KeyedTable:
 
     Each batch is appended, and readers take the latest version of each key: the greatest in the
     ``version`` columns, or without them the one written last. Every ``fold_every`` batches the
-    versions are folded into a snapshot, so a reader never opens more batches than that.
+    versions are folded into a snapshot, so a reader never opens more batches than that. What is older
+    than the last two snapshots is then retired.
+
+    Args:
+        lookup_by: Store the rows ``in_buckets`` of these columns.
+        keep_first: Never retire batch 0, for callers that compare with it.
     """
 
     def __init__(
@@ -76,9 +103,14 @@ class KeyedTable:
         keys: Sequence[str],
         version: Sequence[str] = (),
         fold_every: int = 16,
+        lookup_by: Sequence[str] = (),
+        keep_first: bool = False,
     ) -> None:
-        self._upserts = BatchLog(spark, f"{folder}/upserts", f"{schema}, batch_id bigint")
-        self._snapshots = BatchLog(spark, f"{folder}/snapshots", f"{schema}, batch_id bigint")
+        stored_schema = f"{schema}, batch_id bigint" + (", bucket int" if lookup_by else "")
+        self._upserts = BatchLog(spark, f"{folder}/upserts", stored_schema)
+        self._snapshots = BatchLog(spark, f"{folder}/snapshots", stored_schema)
+        self._lookup_by = lookup_by
+        self._keep_first = keep_first
         self._keys = keys
         self._version = (*version, "batch_id")
         self._fold_every = fold_every
@@ -89,21 +121,30 @@ class KeyedTable:
 
     def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch with at most one row per key, and return it as stored."""
-        stored = self._upserts.write(batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        stored = self._upserts.write(batch_id, self._laid_out(numbered))
         snapshot, upserts = self._parts(before=batch_id)
         if len(upserts) + 1 >= self._fold_every:
-            self._snapshots.write(batch_id, self._latest(self._union(snapshot, [*upserts, batch_id])))
-        return stored.drop("batch_id")
-
-    def versions(self, before: float = math.inf) -> DataFrame:
-        """The current rows among superseded ones, for callers that narrow them down first."""
-        return self._union(*self._parts(before)).drop("batch_id")
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+            folded = self._latest(self._union(snapshot, [*upserts, batch_id]))
+            self._snapshots.write_snapshot(batch_id, self._laid_out(folded))
+            unneeded = self._upserts.batch_ids(before=max(snapshot, default=-1) + 1)
+            self._upserts.retire(unneeded[1:] if self._keep_first else unneeded)
+        return stored.drop("batch_id", "bucket")
+
+    def versions(self, before: float = math.inf, buckets: Column | None = None) -> DataFrame:
+        """The current rows among superseded ones, in all or some ``buckets``, for callers that narrow them down."""
+        stored = self._union(*self._parts(before))
+        return within(stored, F.lit(True) if buckets is None else buckets).drop("batch_id")
+
+    def read(self, since: int = 0) -> DataFrame:
+        """The current row of every key, as far as it comes from batch ``since`` or a later one."""
         snapshot, upserts = self._parts(math.inf)
-        versions = self._union(snapshot, upserts)
-        return (self._latest(versions) if len(snapshot + upserts) > 1 else versions).drop("batch_id")
+        versions = self._union(snapshot, upserts).drop("bucket")
+        current = self._latest(versions) if len(snapshot + upserts) > 1 else versions
+        return current.where(F.col("batch_id") >= since).drop("batch_id")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return in_buckets(rows, self._lookup_by) if self._lookup_by else rows
 
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches that came after it."""

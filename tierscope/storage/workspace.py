@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -40,7 +40,9 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
 
 
-def materialize(rows: DataFrame, purpose: str, outlives_scope: bool = False) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, outlives_scope: bool = False, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once into a new shared Parquet table and read on from there.
 
     Unlike a cache, the table survives lost executors. It also has a true size, on which Spark
@@ -49,7 +51,7 @@ def materialize(rows: DataFrame, purpose: str, outlives_scope: bool = False) ->
     result of that scope and belongs to the one around it.
     """
     scratch = new_folder(rows.sparkSession, f"scratch/{purpose}")
-    stored = write_table(rows, scratch)
+    stored = write_table(rows, scratch, partition_by=partition_by)
     file_system, made_here = files.resolve(rows.sparkSession, scratch)
     scopes = _open_scopes.get()[:-1] if outlives_scope else _open_scopes.get()
     if scopes:

@@ -16,10 +16,12 @@ from tierscope.operators.skew import balanced_join
 from tierscope.operators.tiers import active_customers, attach_ranks, is_flagged, ranks_above_bronze
 from tierscope.sources.tables import Tables, TableStreams
 from tierscope.storage.batches import BatchLog, KeyedTable
-from tierscope.storage.columnar import Staging
+from tierscope.storage.lookups import buckets_of, stage_in_buckets, within
 from tierscope.storage.workspace import output_path
 from tierscope.streaming.job import StreamJob
 
+_CUSTOMER = ["customer_id"]
+
 
 class _RunningReport(StreamJob):
     """A report with one row per geography, stored anew after each batch has shifted its counts."""
@@ -35,7 +37,7 @@ class _RunningReport(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._reports.last(before=batch_id, opening=self._opening)
-        self._reports.write(batch_id, add_counts(earlier, self.shifts(batch, batch_id)))
+        self._reports.write_snapshot(batch_id, add_counts(earlier, self.shifts(batch, batch_id)))
 
     def rows(self) -> DataFrame:
         return self._reports.last(opening=self._opening)
@@ -50,15 +52,16 @@ class CountyCoverage(_RunningReport):
     def __init__(self, products: DataFrame, counties: DataFrame, folder: str) -> None:
         zeros = dict.fromkeys(count_columns(MODEL_SCOPES), F.lit(0).cast("bigint"))
         super().__init__(counties.withColumns(zeros), folder)
-        self._ranks = Staging().read_through(
-            products.sparkSession, f"{folder}/ranks", lambda: ranks_above_bronze(products, MODEL_SCOPES)
+        self._ranks = stage_in_buckets(
+            products.sparkSession, f"{folder}/ranks", _CUSTOMER, lambda: ranks_above_bronze(products, MODEL_SCOPES)
         )
 
     def prepare(self, locations: DataFrame) -> DataFrame:
         return active_customers(locations).select("customer_id", geoid_at(COUNTIES).alias("geoid"))
 
     def shifts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return count_tiers(attach_ranks(batch, self._ranks), COUNTIES, MODEL_SCOPES)
+        ranks = within(self._ranks, buckets_of(batch, _CUSTOMER))
+        return count_tiers(attach_ranks(batch, ranks), COUNTIES, MODEL_SCOPES)
 
 
 class TractTotals(_RunningReport):
@@ -70,28 +73,30 @@ class TractTotals(_RunningReport):
     """
 
     def __init__(self, customers: DataFrame, tracts: DataFrame, folder: str) -> None:
-        self._homes = customers.select("customer_id", geoid_at(TRACTS).alias("geoid"))
+        spark, homes = customers.sparkSession, customers.select("customer_id", geoid_at(TRACTS).alias("geoid"))
+        self._homes = stage_in_buckets(spark, f"{folder}/homes", _CUSTOMER, lambda: homes)
         counts = self._homes.groupBy("geoid").agg(
             F.count("*").alias("opening_customers"), F.count("*").alias("total_customers")
         )
         super().__init__(attach_counts(tracts, counts), folder)
         schema = "customer_id string, changed_at timestamp, update_id bigint, geoid string"
-        self._moves = KeyedTable(customers.sparkSession, f"{folder}/moves", schema, ["customer_id"], CHANGE_ORDER)
+        self._moves = KeyedTable(spark, f"{folder}/moves", schema, _CUSTOMER, CHANGE_ORDER, lookup_by=_CUSTOMER)
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         tract = F.when(is_upsert() & is_flagged(), geoid_at(TRACTS))
         return updates.where(applies()).select("customer_id", *CHANGE_ORDER, tract.alias("geoid"))
 
     def shifts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = self._moves.upsert(batch_id, latest_per_key(batch, ["customer_id"], CHANGE_ORDER))
-        known = self._moves.versions(before=batch_id).join(arrived, "customer_id", "left_semi")
+        arrived = self._moves.upsert(batch_id, latest_per_key(batch, _CUSTOMER, CHANGE_ORDER))
+        buckets = buckets_of(arrived, _CUSTOMER)
+        known = self._moves.versions(batch_id, buckets).join(arrived, "customer_id", "left_semi")
         move = F.struct(*CHANGE_ORDER, "geoid")
         steps = arrived.join(known.groupBy("customer_id").agg(F.max(move).alias("earlier")), "customer_id", "left")
         is_first = F.col("earlier").isNull()
         moves = steps.where(is_first | (move > F.col("earlier"))).select(
             F.stack(F.lit(2), "geoid", F.lit(1), "earlier.geoid", F.lit(-1)).alias("geoid", "total_customers")
         )
-        replaced = balanced_join(self._homes, steps.where(is_first).select("customer_id"), "customer_id", "left_semi")
+        replaced = balanced_join(within(self._homes, buckets), steps.where(is_first), "customer_id", "left_semi")
         return (
             moves.unionByName(replaced.select("geoid", F.lit(-1).alias("total_customers")))
             .groupBy("geoid")

@@ -20,10 +20,12 @@ from tierscope.operators.tiers import is_flagged
 from tierscope.operators.timelines import with_next_value
 from tierscope.sources.tables import TableStreams
 from tierscope.storage.batches import KeyedTable
+from tierscope.storage.lookups import buckets_of
 from tierscope.storage.workspace import output_path
 from tierscope.streaming.job import StreamJob
 
 _EVENT_SCHEMA = "customer_id string, micros bigint, is_offer boolean, update_id bigint"
+_EVENT_KEY = ["is_offer", "update_id"]
 _MATCH_SCHEMA = "location_update_id bigint, customer_id string, product_update_id bigint, wait_seconds bigint"
 
 # At the same instant a move comes before the offers, so that they can serve it.
@@ -40,7 +42,7 @@ class FirstOffers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within: dt.timedelta = dt.timedelta(hours=168)) -> None:
         super().__init__(folder)
         self._within_micros = within // dt.timedelta(microseconds=1)
-        self._events = KeyedTable(spark, f"{folder}/events", _EVENT_SCHEMA, ["is_offer", "update_id"])
+        self._events = KeyedTable(spark, f"{folder}/events", _EVENT_SCHEMA, _EVENT_KEY, lookup_by=["customer_id"])
         self._matches = KeyedTable(spark, f"{folder}/matches", _MATCH_SCHEMA, ["location_update_id"])
 
     def prepare(self, location_updates: DataFrame, product_updates: DataFrame) -> DataFrame:
@@ -52,8 +54,9 @@ class FirstOffers(StreamJob):
         micros, reach = F.col("micros"), F.when(F.col("is_offer"), self._within_micros).otherwise(0)
         # The span in which a customer's moves may have a new answer; offers matter for longer.
         spans = arrived.groupBy("customer_id").agg(F.min(micros - reach).alias("since"), F.max(micros).alias("until"))
+        stored = self._events.versions(batch_id + 1, buckets_of(arrived, ["customer_id"]))
         affected = (
-            balanced_join(self._events.versions(before=batch_id + 1), spans, "customer_id", "inner")
+            balanced_join(stored, spans, "customer_id", "inner")
             .where(micros.between(F.col("since"), F.col("until") + reach))
             .select(*arrived.columns)
         )

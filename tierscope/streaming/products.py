@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.changes.feeds import CHANGE_ORDER, filed_offers, is_upsert, offer_changes, ranks_before_and_after
-from tierscope.domain import MODEL_SCOPES, STANDARDS, STATES
+from tierscope.changes.feeds import CHANGE_ORDER, filed_offers, is_upsert, offer_changes
+from tierscope.domain import BRONZE, GOLD, MODEL_SCOPES, SILVER, STANDARDS, STATES
 from tierscope.functions.geoids import geoid_at
 from tierscope.functions.quality import meets, tier_name
 from tierscope.operators.counts import sums
@@ -17,17 +17,20 @@ from tierscope.plans.strict_loads import StrictProductLoader
 from tierscope.sources.schemas import OFFER_KEY, PRODUCT_TYPES, ddl
 from tierscope.sources.tables import Tables, TableStreams
 from tierscope.storage.batches import BatchLog, KeyedTable
-from tierscope.storage.columnar import Staging
+from tierscope.storage.lookups import buckets_of, stage_in_buckets, within
 from tierscope.storage.workspace import materialize, output_path
 from tierscope.streaming.job import StreamJob
 
 _SECONDS_PER_DAY = 86_400
+_CUSTOMER = ["customer_id"]
+_OFFER_TALLIES = {"silver_offers": SILVER, "gold_offers": GOLD}
 
 
 class ProductFileLoads(StreamJob):
     """Loads delivered product files as they land, each strictly and once, and goes on past bad ones.
 
-    The stream holds delivered lines, and all lines of a file must arrive in the same batch.
+    The stream holds delivered lines, and all lines of a file must arrive in the same batch. Any that
+    come later are not staged, but recorded among the loader's ``changed_files``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -53,12 +56,18 @@ class CurrentTiers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
         columns = ["customer_id", *(scope.column("tier") for scope in MODEL_SCOPES)]
-        self._tiers = KeyedTable(spark, f"{folder}/tiers", ddl(dict.fromkeys(columns, "string")), ["customer_id"])
+        schema = ddl(dict.fromkeys(columns, "string"))
+        self._tiers = KeyedTable(spark, f"{folder}/tiers", schema, _CUSTOMER, lookup_by=_CUSTOMER)
 
     def prepare(self, products: DataFrame) -> DataFrame:
         return best_ranks(products, MODEL_SCOPES).select("customer_id", *tier_names(MODEL_SCOPES))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            batch = materialize(batch, "tiers")
+            # As tiers only rise, a row that equals any stored version equals the current one.
+            stored = self._tiers.versions(batch_id, buckets_of(batch, _CUSTOMER))
+            batch = batch.join(stored, batch.columns, "left_anti")
         self._tiers.upsert(batch_id, batch)
 
     def rows(self) -> DataFrame:
@@ -69,48 +78,73 @@ class CurrentTiers(StreamJob):
 class TierChanges(StreamJob):
     """Keeps the list of customers whom a stream of product updates has moved to another tier.
 
-    A tier can fall, so it cannot be kept as a running maximum. The latest change of each offer is
-    stored instead, and a batch ranks anew just the customers that it names.
+    A tier can fall, so it cannot be kept as a running maximum. Each customer's Silver and Gold offers are
+    counted instead, and an update shifts the counts by what it does to its one offer. It therefore costs
+    no more for a bulk account than for anyone else.
     """
 
     def __init__(self, customers: DataFrame, products: DataFrame, folder: str) -> None:
         super().__init__(folder)
         spark = products.sparkSession
+        filed = filed_offers(products).groupBy(*OFFER_KEY).agg(F.max("rank").alias("filed_rank"))
+        self._filed = stage_in_buckets(spark, f"{folder}/filed_offers", OFFER_KEY, lambda: filed)
+        self._opening = stage_in_buckets(spark, f"{folder}/opening", _CUSTOMER, lambda: self._tally(customers))
         offer = ddl({key: PRODUCT_TYPES[key] for key in OFFER_KEY})
-        self._customer_ids = customers.select("customer_id")
-        self._filed = Staging().read_through(spark, f"{folder}/filed_offers", lambda: filed_offers(products))
-        self._changes = KeyedTable(
-            spark,
-            f"{folder}/offer_changes",
-            f"{offer}, changed_at timestamp, update_id bigint, rank int",
-            OFFER_KEY,
-            CHANGE_ORDER,
-        )
-        self._lists = BatchLog(spark, f"{folder}/list", "customer_id string, old_tier string, new_tier string")
+        change = f"{offer}, changed_at timestamp, update_id bigint, rank int"
+        self._changes = KeyedTable(spark, f"{folder}/changes", change, OFFER_KEY, CHANGE_ORDER, lookup_by=OFFER_KEY)
+        tally = "customer_id string, old_rank int, silver_offers bigint, gold_offers bigint, as_of bigint"
+        self._tallies = KeyedTable(spark, f"{folder}/tallies", tally, _CUSTOMER, lookup_by=_CUSTOMER)
 
     def prepare(self, updates: DataFrame) -> DataFrame:
         return offer_changes(updates)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._changes.upsert(batch_id, latest_per_key(batch, OFFER_KEY, CHANGE_ORDER))
-        named = arrived.select("customer_id").distinct()
-        known = balanced_join(self._customer_ids, named, "customer_id", "left_semi")
-        touched = materialize(known.distinct(), "touched")
-        filed, changes = (
-            balanced_join(offers, touched, "customer_id", "left_semi")
-            for offers in (self._filed, self._changes.versions(before=batch_id + 1))
+        shifts = materialize(self._shifts(arrived, batch_id), "offer-shifts")
+        buckets = buckets_of(shifts, _CUSTOMER)
+        stored = self._tallies.versions(batch_id, buckets).unionByName(within(self._opening, buckets))
+        shifted = latest_per_key(stored.join(shifts, _CUSTOMER), _CUSTOMER, ["as_of"]).withColumns(
+            {name: F.col(name) + F.col(f"more_{name}") for name in _OFFER_TALLIES}
         )
-        listed = (
-            ranks_before_and_after(filed, changes)
+        as_of = F.lit(batch_id).cast("bigint")
+        self._tallies.upsert(batch_id, shifted.withColumn("as_of", as_of).select(*stored.columns))
+
+    def rows(self) -> DataFrame:
+        """Each customer id whose tier differs from its opening one. Whoever is back there is not listed."""
+        return (
+            self._tallies.read()
+            .withColumn("new_rank", _tallied_rank())
             .where(F.col("old_rank") != F.col("new_rank"))
             .select("customer_id", tier_name("old_rank").alias("old_tier"), tier_name("new_rank").alias("new_tier"))
         )
-        still_listed = self._lists.last(before=batch_id).join(touched, "customer_id", "left_anti")
-        self._lists.write(batch_id, listed.unionByName(still_listed))
 
-    def rows(self) -> DataFrame:
-        """Each customer id whose tier differs from its opening one. Whoever is back there is not listed."""
-        return self._lists.last()
+    def _tally(self, customers: DataFrame) -> DataFrame:
+        """The offers and the rank of every customer id before any update."""
+        tallies = self._filed.groupBy("customer_id").agg(
+            *(F.count_if(F.col("filed_rank") == rank).alias(name) for name, rank in _OFFER_TALLIES.items())
+        )
+        known = customers.select("customer_id").distinct().join(tallies, _CUSTOMER, "left").fillna(0)
+        return known.withColumns({"old_rank": _tallied_rank(), "as_of": F.lit(-1).cast("bigint")})
+
+    def _shifts(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """By how much the changes that supersede the stored ones shift each customer id's tallies."""
+        buckets, change = buckets_of(arrived, OFFER_KEY), F.struct(*CHANGE_ORDER, "rank")
+        earlier = self._changes.versions(batch_id, buckets).select(*OFFER_KEY, change.alias("earlier"))
+        history = earlier.unionByName(within(self._filed, buckets), allowMissingColumns=True)
+        steps = (
+            balanced_join(history, arrived, OFFER_KEY, "left_semi", nulls_equal=True)
+            .unionByName(arrived.select(*OFFER_KEY, change.alias("latest")), allowMissingColumns=True)
+            .groupBy(*OFFER_KEY)
+            .agg(*(F.max(name).alias(name) for name in ("filed_rank", "earlier", "latest")))
+            .where(F.isnull("earlier") | (F.col("latest") > F.col("earlier")))
+        )
+        before, after = F.coalesce("earlier.rank", "filed_rank"), F.col("latest.rank")
+        gains = {name: F.count_if(after == rank) - F.count_if(before == rank) for name, rank in _OFFER_TALLIES.items()}
+        return steps.groupBy("customer_id").agg(*(gain.alias(f"more_{name}") for name, gain in gains.items()))
+
+
+def _tallied_rank() -> Column:
+    return F.when(F.col("gold_offers") > 0, GOLD).when(F.col("silver_offers") > 0, SILVER).otherwise(BRONZE)
 
 
 class DailyProductChanges(StreamJob):

@@ -74,9 +74,9 @@ def test_jobs_on_imported_tables_give_the_reports_of_a_run(spark, config, tmp_pa
 
 def test_receive_makes_the_table_of_delivered_lines(spark, tmp_path):
     write_lines(tmp_path / "inbox/north/notes.txt", "one", "two")
-    main(["receive", f"{tmp_path}/inbox", f"{tmp_path}/lines"])
+    main(["receive", f"{tmp_path}/inbox", f"{tmp_path}/tables"])
     expected = [("north", "notes.txt", 1, "one"), ("north", "notes.txt", 2, "two")]
-    assert_rows(spark.read.parquet(f"{tmp_path}/lines"), expected)
+    assert_rows(Tables(spark, f"{tmp_path}/tables").delivered_lines(), expected)
 
 
 def test_readme_lists_every_job():

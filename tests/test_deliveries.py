@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import PRODUCT_HEADER, assert_rows, delivered, table, write_lines
+from tests.support import PRODUCT_HEADER, assert_rows, delivered, files_under, table, write_lines
 from tierscope.plans.deliveries import sort_product_lines
 from tierscope.plans.strict_loads import StrictProductLoader
-from tierscope.sources.delivered_files import read_delivered_lines
+from tierscope.sources.delivered_files import receive_deliveries
 
 LINE, PRODUCT = "001,ann,01,1,1000,200,1", ("001", "ann", "01", 1, 1000, 200, 1)
 
@@ -63,6 +63,38 @@ def test_lines_of_files_read_in_many_splits_keep_their_numbers(spark, tmp_path):
         ("south", "product_1.csv"): [PRODUCT_HEADER, LINE],
     }
     for (folder, name), lines in files.items():
-        write_lines(tmp_path / folder / name, *lines)
+        write_lines(tmp_path / "inbox" / folder / name, *lines)
     expected = [row for (folder, name), lines in files.items() for row in delivered(folder, name, *lines)]
-    assert_rows(read_delivered_lines(spark, str(tmp_path)), expected)
+    assert_rows(receive_deliveries(spark, f"{tmp_path}/inbox", str(tmp_path), split_bytes=1_000), expected)
+
+
+def test_rerun_takes_in_only_new_files_whatever_their_names_and_line_ends(spark, tmp_path):
+    def receive():
+        return receive_deliveries(spark, f"{tmp_path}/inbox", f"{tmp_path}/tables", split_bytes=1)
+
+    write_lines(tmp_path / "inbox/north/_first.gz", "one")
+    receive()
+    (tmp_path / "inbox/north/.a:b*").write_bytes(b'a\r\n\r"b\nc"\r\r\nd')
+    (tmp_path / "inbox/north/empty").touch()
+    expected = delivered("north", "_first.gz", "one") + delivered("north", ".a:b*", "a", "", '"b', 'c"', "", "d")
+    assert_rows(receive(), expected)
+    stored = files_under(tmp_path)
+    assert_rows(receive(), expected)
+    assert files_under(tmp_path) == stored
+
+
+def test_file_added_to_a_loaded_folder_is_staged_or_recorded(spark, tmp_path):
+    other_order = PRODUCT_HEADER.replace("business_id,customer_id", "customer_id,business_id")
+    first = [row for folder in ("north", "south") for row in delivered(folder, "product_2.csv", PRODUCT_HEADER, LINE)]
+    added = [
+        *delivered("north", "product_1.csv", PRODUCT_HEADER, LINE),
+        *delivered("south", "product_1.csv", other_order, LINE),
+        ("south", "product_2.csv", 3, LINE),
+    ]
+    loader = StrictProductLoader(spark, str(tmp_path), whole_folders=True)
+    for lines in (first, first + added, first + added):
+        loader.load(table(spark, "csv_lines", lines))
+    assert_rows(loader.products(), [("north", *PRODUCT)] * 2 + [("south", *PRODUCT)])
+    rejected = loader.ledger().where("NOT loaded").select("folder", "file_name", "reason")
+    assert_rows(rejected, [("south", "product_1.csv", "other_order")])
+    assert_rows(loader.changed_files(), [("south", "product_2.csv", 1, 2)])

@@ -17,7 +17,7 @@ from tierscope.domain import ALL_STATES, LEVELS, STANDARDS, Standard, Standards,
 from tierscope.plans.imports import import_tables
 from tierscope.plans.run import run_coverage
 from tierscope.session import build_session
-from tierscope.sources.delivered_files import read_delivered_lines
+from tierscope.sources.delivered_files import receive_deliveries
 from tierscope.storage.columnar import PARQUET, Staging
 
 
@@ -52,9 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     importing.add_argument("--previous-version", help="an earlier product version to import as well")
     importing.set_defaults(command=_import)
 
-    receive = commands.add_parser("receive", help="turn folders of delivered files into a table of their lines")
+    receive = commands.add_parser("receive", help="add newly delivered files to a data folder's table of lines")
     receive.add_argument("deliveries", help="the folder that holds one folder per delivery")
-    receive.add_argument("table", help="where to write the lines; it must not exist yet")
+    receive.add_argument("data_dir", help="the data folder that keeps the lines")
     receive.set_defaults(command=_receive)
     return parser
 
@@ -103,7 +103,7 @@ def _describe_run(run: argparse.ArgumentParser) -> None:
     staging.add_argument("--staging", **on_by_default, help="keep parsed CSV files as tables for later runs")
     staging.add_argument("--refresh", action="store_true", help="parse the CSV files even if they are staged")
     staging.add_argument("--table-format", default=PARQUET, help="default: %(default)s")
-    staging.add_argument("--clustered", action="store_true", help="stage in block order, for faster one-state runs")
+    staging.add_argument("--clustered", **on_by_default, help="stage in block order, for faster one-state runs")
 
     outputs = run.add_argument_group("what is published")
     outputs.add_argument("--csv", **on_by_default, help="one CSV report per level")
@@ -146,4 +146,4 @@ def _import(args: argparse.Namespace) -> None:
 
 
 def _receive(args: argparse.Namespace) -> None:
-    read_delivered_lines(build_session("tierscope receive"), args.deliveries).write.parquet(args.table)
+    receive_deliveries(build_session("tierscope receive"), args.deliveries, args.data_dir)

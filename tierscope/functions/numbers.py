@@ -11,10 +11,10 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def whole_number(name: str) -> Column:
-    """A count or an amount of one to nine digits, else null."""
+def whole_number(name: str, most_digits: int = 9) -> Column:
+    """A count or an amount of one to ``most_digits`` digits, else null."""
     text = F.col(name)
-    return F.when(matches_whole(text, "[0-9]{1,9}"), text.try_cast("bigint"))
+    return F.when(matches_whole(text, f"[0-9]{{1,{most_digits}}}"), text.try_cast("bigint"))
 
 
 def percentage(name: str) -> Column:

@@ -62,10 +62,10 @@ def roll_up(counts: DataFrame, level: Level) -> DataFrame:
     return counts.groupBy(geoid_at(level).alias("geoid")).agg(*sums(_measures(counts)))
 
 
-def at_every_level(rows: DataFrame) -> DataFrame:
+def at_every_level(rows: DataFrame, levels: Sequence[Level] = LEVELS) -> DataFrame:
     """Repeat each row once per level, with ``geo_level`` added and ``geoid`` cut to that level."""
     places = [
-        F.struct(F.lit(level.name).alias("geo_level"), geoid_at(level).alias("geoid")) for level in LEVELS
+        F.struct(F.lit(level.name).alias("geo_level"), geoid_at(level).alias("geoid")) for level in levels
     ]
     return rows.select(F.inline(F.array(*places)), *_measures(rows))
 

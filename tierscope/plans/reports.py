@@ -2,78 +2,187 @@
 
 A report has one row per base row: its facts, then the customers in total and per tier, overall
 and per product model. Each job publishes under ``output_dir``, by default a new shared folder,
-and returns the report as read back from there.
+and returns the report as read back from there. ``publish_report`` also gives its location.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierscope.config import Folders, Outputs, RunConfig
-from tierscope.domain import BLOCK_GROUPS, BLOCKS, COUNTIES, MODEL_SCOPES, STATES, TRACTS, Level, level_named
+from tierscope.domain import (
+    ALL_STATES,
+    BLOCK_GROUPS,
+    BLOCKS,
+    COUNTIES,
+    MODEL_SCOPES,
+    STATES,
+    TRACTS,
+    Level,
+    level_named,
+    state_scope,
+)
 from tierscope.functions.quality import is_of_model
 from tierscope.operators.counts import attach_counts, count_columns, count_tiers, with_bronze_as_reach
 from tierscope.operators.tiers import rank_customers
+from tierscope.parallel import run_together
 from tierscope.plans.run import count_coverage
-from tierscope.sources.tables import Tables
+from tierscope.sources.tables import CURRENT, Tables
 from tierscope.storage.reports import STATE_NAME, publish, read_columnar_report, read_csv_report
 from tierscope.storage.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-
-def write_report(tables: Tables, level: Level, config: RunConfig) -> tuple[str, list[str]]:
-    """Publish one level's report as ``config`` says, and return its location and its columns."""
-    counts = count_coverage(tables.customers(), tables.products(), level, config)
-    report = attach_counts(tables.base(level), counts)
-    location = publish(report, level, config, tables.state_codes() if config.outputs.by_state else None)
-    log.info("%s written to %s", level.name, location)
-    return location, report.columns
-
-
-def coverage_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+FORMS = ("csv", "by_state", "columnar")
+
+_STANDING_REQUESTS = "Tracts,p2,06,csv;Block Groups,p3,11,columnar;Blocks,p2,All,by_state"
+
+
+@dataclass(frozen=True)
+class ReportRequest:
+    """One report in one of the ``FORMS``. For a state, customers and products count if their block starts with it."""
+
+    level: Level
+    product_version: str = CURRENT
+    state: str | int = ALL_STATES
+    form: str = "csv"
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "state", state_scope(self.state))
+        if self.form not in FORMS:
+            raise ValueError(f"unknown output form {self.form!r}: use one of {FORMS}")
+
+    @classmethod
+    def parse(cls, text: str) -> ReportRequest:
+        """The request written as 'level,product version,state,form'."""
+        level, product_version, state, form = text.split(",")
+        return cls(level_named(level), product_version, state, form)
+
+
+@dataclass(frozen=True)
+class StoredReport:
+    """Where a report lies, and its rows as read back from there."""
+
+    location: str
+    rows: DataFrame
+
+
+def publish_report(
+    tables: Tables, request: ReportRequest, output_dir: str | None = None, replace: bool = False
+) -> StoredReport:
+    """Write just the requested report. CSV replaces an earlier one, but a table only if told to ``replace``."""
+    spark = tables.spark
+    config = RunConfig(
+        Folders.under(output_dir or new_folder(spark, "report")),
+        request.product_version,
+        state=request.state,
+        outputs=Outputs(**{form: form == request.form for form in FORMS}, replace_columnar=replace),
+    )
+    customers, products = tables.customers(), tables.products_of(request.product_version)
+    if request.state != ALL_STATES:
+        customers = customers.where(F.col("geoid").startswith(request.state))
+        products = products.where(F.col("block_geoid").startswith(request.state))
+    report = attach_counts(tables.base(request.level), count_coverage(customers, products, request.level, config))
+    location = publish(report, request.level, config, tables.state_codes() if config.outputs.by_state else None)
+    log.info("%s written to %s", request.level.name, location)
+    if config.outputs.columnar:
+        return StoredReport(location, read_columnar_report(spark, location))
+    columns = [*report.columns, STATE_NAME] if config.outputs.by_state else report.columns
+    return StoredReport(location, read_csv_report(spark, location, columns))
+
+
+def publish_requested_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests: str = _STANDING_REQUESTS,
+    replace: bool = False,
+) -> DataFrame:
+    """The counts of each requested report, with its location within the output folder.
+
+    Requests have the form 'level,product version,state,form' and are separated by semicolons.
+    """
+    tables, root = Tables(spark, data_dir), output_dir or new_folder(spark, "reports")
+
+    def fulfil(request: ReportRequest) -> DataFrame:
+        report = publish_report(tables, request, root, replace)
+        return report.rows.select(
+            F.lit(request.form).alias("output_form"),
+            F.lit(request.product_version).alias("product_version"),
+            F.lit(request.level.name).alias("geo_level"),
+            F.lit(request.state).alias("state_scope"),
+            F.lit(report.location.removeprefix(f"{root}/")).alias("location"),
+            "geoid",
+            *count_columns(MODEL_SCOPES),
+        )
+
+    distinct = dict.fromkeys(map(ReportRequest.parse, requests.split(";")))
+    return reduce(DataFrame.unionByName, run_together(spark, [partial(fulfil, request) for request in distinct]))
+
+
+def coverage_blocks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = ALL_STATES, version: str = CURRENT
+) -> DataFrame:
     """The block report, published as one CSV file."""
-    return _csv_report(Tables(spark, data_dir), BLOCKS, output_dir)
+    return publish_report(Tables(spark, data_dir), ReportRequest(BLOCKS, version, state), output_dir).rows
 
 
-def coverage_block_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coverage_block_groups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = ALL_STATES, version: str = CURRENT
+) -> DataFrame:
     """The block group report, published as one CSV file."""
-    return _csv_report(Tables(spark, data_dir), BLOCK_GROUPS, output_dir)
+    return publish_report(Tables(spark, data_dir), ReportRequest(BLOCK_GROUPS, version, state), output_dir).rows
 
 
-def coverage_tracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coverage_tracts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = ALL_STATES, version: str = CURRENT
+) -> DataFrame:
     """The tract report, published as one CSV file."""
-    return _csv_report(Tables(spark, data_dir), TRACTS, output_dir)
+    return publish_report(Tables(spark, data_dir), ReportRequest(TRACTS, version, state), output_dir).rows
 
 
-def coverage_counties(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coverage_counties(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = ALL_STATES, version: str = CURRENT
+) -> DataFrame:
     """The county report, published as one CSV file."""
-    return _csv_report(Tables(spark, data_dir), COUNTIES, output_dir)
+    return publish_report(Tables(spark, data_dir), ReportRequest(COUNTIES, version, state), output_dir).rows
 
 
-def coverage_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def coverage_states(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = ALL_STATES, version: str = CURRENT
+) -> DataFrame:
     """The state report, published as one CSV file."""
-    return _csv_report(Tables(spark, data_dir), STATES, output_dir)
+    return publish_report(Tables(spark, data_dir), ReportRequest(STATES, version, state), output_dir).rows
+
 
+def export_report_by_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = ALL_STATES, version: str = CURRENT
+) -> DataFrame:
+    """The block report published with a CSV folder per state name: each block's folder and counts.
 
-def export_report_by_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The block report published with a CSV folder per state name: each block's folder and counts."""
-    config = _config(spark, output_dir, Outputs(csv=False, by_state=True))
-    location, columns = write_report(Tables(spark, data_dir), BLOCKS, config)
-    export = read_csv_report(spark, location, [*columns, STATE_NAME])
-    return export.select(F.col(STATE_NAME).alias("state_name"), "geoid", *count_columns(MODEL_SCOPES))
+    Empty text comes back as null, as it does for other readers of the files.
+    """
+    export = publish_report(Tables(spark, data_dir), ReportRequest(BLOCKS, version, state, "by_state"), output_dir)
+    geoid = F.nullif("geoid", F.lit("")).alias("geoid")
+    return export.rows.select(F.col(STATE_NAME).alias("state_name"), geoid, *count_columns(MODEL_SCOPES))
 
 
 def export_report_columnar(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, replace: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    replace: bool = False,
+    state: str = ALL_STATES,
+    version: str = CURRENT,
 ) -> DataFrame:
     """The block group report, published as a typed table. An earlier one stays unless ``replace``."""
-    config = _config(spark, output_dir, Outputs(csv=False, columnar=True, replace_columnar=replace))
-    location, _ = write_report(Tables(spark, data_dir), BLOCK_GROUPS, config)
-    return read_columnar_report(spark, location)
+    request = ReportRequest(BLOCK_GROUPS, version, state, "columnar")
+    return publish_report(Tables(spark, data_dir), request, output_dir, replace).rows
 
 
 def coverage_bronze_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +198,3 @@ def model_coverage(spark: SparkSession, data_dir: str, model: str | int = "A", l
     tables, places = Tables(spark, data_dir), level_named(level)
     ranked = rank_customers(tables.customers(), tables.products().where(is_of_model(model)))
     return attach_counts(tables.base(places, "geoid"), count_tiers(ranked, places))
-
-
-def _csv_report(tables: Tables, level: Level, output_dir: str | None) -> DataFrame:
-    location, columns = write_report(tables, level, _config(tables.spark, output_dir, Outputs()))
-    return read_csv_report(tables.spark, location, columns)
-
-
-def _config(spark: SparkSession, output_dir: str | None, outputs: Outputs) -> RunConfig:
-    return RunConfig(Folders.under(output_dir or new_folder(spark, "report")), outputs=outputs)

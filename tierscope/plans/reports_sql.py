@@ -1,6 +1,6 @@
 """What the jobs of ``reports`` return, as DuckDB statements."""
 
-from tierscope.sql_parts import ALL_COUNTS, OVERALL_COUNTS, report
+from tierscope.sql_parts import ALL_COUNTS, CUSTOMERS, OVERALL_COUNTS, report, tiered
 
 BLOCK_REPORT_SQL = report("base_blocks", 15, "b.*", ALL_COUNTS)
 BLOCK_GROUP_REPORT_SQL = report("base_block_groups", 12, "b.*", ALL_COUNTS)
@@ -9,10 +9,30 @@ COUNTY_REPORT_SQL = report("base_counties", 5, "b.*", ALL_COUNTS)
 STATE_REPORT_SQL = report("base_states", 2, "b.*", ALL_COUNTS)
 
 BLOCKS_BY_STATE_NAME_SQL = f"""
-SELECT s.state_name, r.*
+SELECT nullif(s.state_name, '') AS state_name, r.* REPLACE (nullif(r.geoid, '') AS geoid)
 FROM ({report("base_blocks", 15, counts=ALL_COUNTS)}) r LEFT JOIN state_codes s ON s.statefp20 = left(r.geoid, 2)
 """
 
 COUNTY_BRONZE_REACH_SQL = report("base_counties", 5, counts=ALL_COUNTS.replace("= 'Bronze'", "<> 'Bronze'"))
 
 TRACT_MODEL_A_COUNTS_SQL = report("base_tracts", 11, counts=OVERALL_COUNTS.replace("c.tier", "c.tier_a"))
+
+
+def _requested(form: str, version: str, level: str, digits: int, state: str, location: str) -> str:
+    products = {"p2": "products_previous", "p3": "products"}[version]
+    rows = tiered(
+        f"(SELECT * FROM {CUSTOMERS} WHERE '{state}' IN ('All', left(geoid, 2)))",
+        f"(SELECT * FROM {products} WHERE '{state}' IN ('All', left(block_geoid, 2)))",
+    )
+    counts = report(f"base_{level.replace(' ', '_')}", digits, counts=ALL_COUNTS, rows=rows)
+    return f"""SELECT '{form}' AS output_form, '{version}' AS product_version, '{level}' AS geo_level,
+                      '{state}' AS state_scope, '{location}' AS location, * FROM ({counts})"""
+
+
+REQUESTED_REPORTS_SQL = " UNION ALL ".join(
+    [
+        _requested("csv", "p2", "Tracts", 11, "06", "output/p2/CustomerProductp2Tracts06.csv"),
+        _requested("columnar", "p3", "Block Groups", 12, "11", "staging/p3/CustomerProductp3Block Groups11.parquet"),
+        _requested("by_state", "p2", "Blocks", 15, "All", "output/p2/CustomerProductp2BlocksAll_ByState.csv"),
+    ]
+)

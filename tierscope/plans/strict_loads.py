@@ -12,40 +12,55 @@ from tierscope.operators.skew import balanced_join
 from tierscope.sources.deliveries import FILE_KEY, check_column_order, parse_product_lines, product_files
 from tierscope.sources.schemas import PRODUCT_TYPES, ddl
 from tierscope.storage.batches import BatchLog
-from tierscope.storage.workspace import materialize
+from tierscope.storage.workspace import materialize, scratch_scope
 
 _LEDGER_SCHEMA = (
     "folder string, file_name string, batch_id bigint, columns array<string>, loaded boolean, "
     "loaded_rows bigint, qualifying_rows bigint, faulty_file string, faulty_line bigint, reason string"
 )
+_CHANGED_SCHEMA = "folder string, file_name string, loaded_rows bigint, data_lines bigint"
 
 
 class StrictProductLoader:
     """Loads product files into a staged table, each unit whole or not at all, and never twice.
 
-    With ``whole_folders`` the unit is a delivery folder, whose files must also share their column
-    order; otherwise it is a single file. A rejected unit is recorded with its first fault, and is
-    checked anew when it comes again.
+    With ``whole_folders`` the unit is what is new in a delivery folder, and its files must have the column
+    order of those loaded from there before, or else of the first; otherwise it is a single file. A rejected
+    unit is recorded with its first fault, and is checked anew when it comes again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, whole_folders: bool) -> None:
         self._ledger = BatchLog(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+        self._changed = BatchLog(spark, f"{folder}/changed_files", _CHANGED_SCHEMA)
         self._staged = BatchLog(spark, f"{folder}/products", f"folder string, {ddl(PRODUCT_TYPES)}")
-        self._unit, self._check = (["folder"], _check_folders) if whole_folders else (FILE_KEY, _check_files)
+        self._whole_folders = whole_folders
 
     def load(self, lines: DataFrame, batch_id: int | None = None) -> None:
-        """Check the units in ``lines`` that are not loaded yet, and stage the sound ones.
+        """Check the files in ``lines`` that are not loaded yet, and stage the sound units.
 
         The staged rows are written last and complete the batch. After a stop the batch is
         therefore done again under the same id.
         """
         batch_id = self._staged.next_id() if batch_id is None else batch_id
         loaded_before = self._ledger.read(self._staged.batch_ids(before=batch_id)).where("loaded")
-        new_files = product_files(lines).join(loaded_before.select(*self._unit), self._unit, "left_anti")
-        entries = _ledger_entries(self._check(lines, materialize(new_files, "product-files")))
-        ledger = self._ledger.write(batch_id, entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        products = parse_product_lines(lines, ledger.where("loaded"))
-        self._staged.write(batch_id, products.select("folder", *PRODUCT_TYPES))
+        with scratch_scope():
+            files = product_files(lines).join(loaded_before.select(*FILE_KEY, "loaded_rows"), FILE_KEY, "left")
+            files = materialize(files, "product-files")
+            is_new = F.isnull("loaded_rows")
+            if batch_id:
+                changed = files.where(~is_new).where("header_text IS NULL OR data_lines != loaded_rows")
+                self._changed.write(batch_id, changed.select(*FILE_KEY, "loaded_rows", "data_lines"))
+            new_files = files.where(is_new).drop("loaded_rows")
+            parsed = materialize(parse_product_lines(lines, new_files).drop("line_text"), "product-lines")
+            checked = _check_files(parsed, new_files)
+            entries = _ledger_entries(_check_folders(checked, loaded_before) if self._whole_folders else checked)
+            ledger = self._ledger.write(batch_id, entries.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            products = balanced_join(parsed, ledger.where("loaded"), FILE_KEY, "left_semi")
+            self._staged.write(batch_id, products.select("folder", *PRODUCT_TYPES))
+
+    def changed_files(self) -> DataFrame:
+        """Loaded files of which further lines, or another number of lines, came later. Those are not staged."""
+        return self._changed.read().distinct()
 
     def products(self) -> DataFrame:
         """The typed rows of everything loaded so far, each with its delivery folder."""
@@ -57,13 +72,12 @@ class StrictProductLoader:
         return latest_per_key(entries, FILE_KEY, ["batch_id"])
 
 
-def _check_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _check_files(parsed: DataFrame, files: DataFrame) -> DataFrame:
     """Add to each file its first ``fault``, if it has one, and its number of ``qualifying`` products."""
     line_fault = F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_no", "reason"))
     # Grouping by reason first keeps the pass over all lines a plain hash aggregate.
     contents = (
-        parse_product_lines(lines, files)
-        .groupBy(*FILE_KEY, "reason")
+        parsed.groupBy(*FILE_KEY, "reason")
         .agg(F.min("line_no").alias("line_no"), F.count_if(meets(STANDARDS.bronze)).alias("qualifying"))
         .groupBy(*FILE_KEY)
         .agg(F.min(line_fault).alias("line_fault"), F.sum("qualifying").alias("qualifying"))
@@ -71,11 +85,11 @@ def _check_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return files.join(contents, FILE_KEY, "left").withColumn("fault", F.coalesce(_header_fault(), "line_fault"))
 
 
-def _check_folders(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``_check_files`` where another column order is a fault too, and all files share their folder's first."""
-    checked = materialize(_check_files(lines, files), "product-file-faults")
+def _check_folders(checked: DataFrame, loaded_before: DataFrame) -> DataFrame:
+    """Checked files, where another column order is a fault too, and all files share their folder's first."""
+    checked = materialize(checked, "product-file-faults")
     first_fault = F.min(F.coalesce(_header_fault(), "fault")).alias("fault")
-    folders = check_column_order(checked).groupBy("folder").agg(first_fault)
+    folders = check_column_order(checked, loaded_before).groupBy("folder").agg(first_fault)
     return balanced_join(checked.drop("fault"), folders, "folder")
 
 

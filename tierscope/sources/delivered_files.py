@@ -1,39 +1,111 @@
-"""Delivered files turned into the table of numbered lines that the delivery jobs read."""
+"""Delivered files turned into the table of numbered lines that the delivery jobs read.
+
+Senders name their files as they like, and Spark's readers would silently pass over a name that starts
+with a dot or an underscore. So tasks list and read the files through Arrow, a range of bytes each.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.storage.workspace import materialize
+from tierscope.session import shuffle_partitions
+from tierscope.sources.deliveries import FILE_KEY
+from tierscope.sources.literals import literal_table
+from tierscope.sources.schemas import LINE_TYPES, ddl
+from tierscope.sources.tables import DELIVERED_LINES
+from tierscope.sources.text_lines import numbered_lines
+from tierscope.storage import files
+from tierscope.storage.batches import BatchLog
+from tierscope.storage.workspace import materialize, scratch_scope
+
+# Tasks carry the code that they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SPLIT_BYTES = 16 * 2**20
 
-_SPLIT = ["file_path", "file_block_start"]
+_LINE_END = re.compile(rb"\r\n?|\n")
+_FILES = "folder string, file_name string, file_path string, size bigint"
+_SPLITS = "file_path string, file_block_start bigint, lines array<string>"
 
 
-def read_delivered_lines(spark: SparkSession, deliveries: str) -> DataFrame:
-    """Every line of the files ``<deliveries>/<folder>/<file_name>``, with its ``line_no`` from 1.
+def receive_deliveries(
+    spark: SparkSession, deliveries: str, data_dir: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Add the files ``<deliveries>/<folder>/<file_name>`` to the delivered lines of ``data_dir``, and return all.
 
-    A large file is read in splits by many tasks. Each numbers its own lines, and only the line
-    counts of a file's splits are brought together to tell where each split begins.
+    A file that was taken in before is not opened again, and a run that stops adds nothing. A line ends at
+    LF, CR LF or CR, also within quotes, and is kept as it is.
     """
-    lines = spark.read.text(f"{deliveries}/*/*").select(
-        *(f"_metadata.{name}" for name in _SPLIT),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-    lines = materialize(lines, "delivered-lines")
-    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("lines")
-    # The path is a URI, in which a plus sign stands for itself.
-    steps = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.min("position").alias("first"), F.count("*").alias("lines"))
-        .select(
-            *_SPLIT,
-            F.element_at(steps, -2).alias("folder"),
-            F.element_at(steps, -1).alias("file_name"),
-            (lines_before - F.col("first") + 1).alias("offset"),
-        )
+    stored = BatchLog(spark, f"{data_dir}/{DELIVERED_LINES}.parquet", ddl(LINE_TYPES))
+    root = files.uri(spark, deliveries)
+    with scratch_scope():
+        known = stored.read().where(F.col("line_no") == 1)
+        new_files = materialize(_list_files(spark, root).join(known, FILE_KEY, "left_anti"), "new-files")
+        if not stored.next_id() or not new_files.isEmpty():
+            stored.write(stored.next_id(), _read_lines(new_files, root, split_bytes))
+    return stored.read()
+
+
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that are not empty. Only the folders are listed here; their contents are listed by tasks."""
+    file_system, path = fs.FileSystem.from_uri(root)
+    folders = [(entry.path,) for entry in file_system.get_file_info(fs.FileSelector(path)) if not entry.is_file]
+    return literal_table(spark, folders, "path string").mapInArrow(partial(_list_folders, root), _FILES)
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, _ = fs.FileSystem.from_uri(root)
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            found = [
+                {"folder": path.rpartition("/")[2], "file_name": e.base_name, "file_path": e.path, "size": e.size}
+                for e in file_system.get_file_info(fs.FileSelector(path))
+                if e.is_file and e.size
+            ]
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+
+def _read_lines(listed: DataFrame, root: str, split_bytes: int) -> DataFrame:
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
+    lines = (
+        listed.select("file_path", starts.alias("file_block_start"))
+        .repartition(shuffle_partitions(listed.sparkSession))
+        .mapInArrow(partial(_read_splits, root, split_bytes), _SPLITS)
+        .select("file_path", "file_block_start", F.posexplode("lines").alias("position", "line_text"))
     )
-    line_no = F.col("position") + F.col("offset")
-    return lines.join(splits, _SPLIT).select("folder", "file_name", line_no.alias("line_no"), "line_text")
+    steps = F.split("file_path", "/")
+    names = [F.element_at(steps, -2).alias("folder"), F.element_at(steps, -1).alias("file_name")]
+    return numbered_lines(lines).select(*names, "line_no", "line_text")
+
+
+def _read_splits(root: str, split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, _ = fs.FileSystem.from_uri(root)
+    for batch in batches:
+        for split in batch.to_pylist():
+            with file_system.open_input_file(split["file_path"]) as file:
+                first, end = (_next_line_start(file, split["file_block_start"] + step) for step in (0, split_bytes))
+                lines = [line.decode(errors="replace") for line in file.read_at(end - first, first).splitlines()]
+            if lines:
+                yield pa.RecordBatch.from_pylist([split | {"lines": lines}])
+
+
+def _next_line_start(file: pa.NativeFile, position: int, step: int = 2**16) -> int:
+    """The first offset from ``position`` on at which a line starts, or else the file's size."""
+    if position == 0:
+        return 0
+    for offset in range(position - 1, file.size(), step):
+        # The byte beyond the step tells whether a final CR is followed by LF.
+        ending = _LINE_END.search(file.read_at(step + 1, offset))
+        if ending and ending.start() < step:
+            return offset + ending.end()
+    return file.size()

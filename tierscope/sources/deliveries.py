@@ -55,13 +55,16 @@ def product_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_column_order(files: DataFrame) -> DataFrame:
+def check_column_order(files: DataFrame, loaded_before: DataFrame | None = None) -> DataFrame:
     """Stored ``product_files``, with the status 'other_order' where a sound header is out of line.
 
-    The order of a folder is that of its first file, by name, with a sound header.
+    The order of a folder is that of its first file, by name, with a sound header. Files that were
+    ``loaded_before`` come ahead of all others.
     """
-    sound = files.where(F.col("columns").isNotNull())
-    orders = sound.groupBy("folder").agg(F.min_by("columns", "file_name").alias("folder_order"))
+    sound = files.where(F.col("columns").isNotNull()).select(*FILE_KEY, "columns", F.lit(True).alias("is_new"))
+    if loaded_before is not None:
+        sound = sound.union(loaded_before.select(*FILE_KEY, "columns", F.lit(False)))
+    orders = sound.groupBy("folder").agg(F.min_by("columns", F.struct("is_new", "file_name")).alias("folder_order"))
     status = F.when(F.col("columns") != F.col("folder_order"), "other_order").otherwise(F.col("header_status"))
     return balanced_join(files, orders, "folder").withColumn("header_status", status).drop("folder_order")
 

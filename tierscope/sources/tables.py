@@ -15,6 +15,11 @@ from tierscope.sources.schemas import CHANGE_TYPES, LINE_TYPES, LOCATION_TYPES,
 MAX_BYTES_PER_BATCH = "spark.tierscope.maxBytesPerBatch"
 _DEFAULT_MAX_BYTES_PER_BATCH = 2**39
 
+# The versions that the tables products and products_previous hold.
+CURRENT, PREVIOUS = "p3", "p2"
+
+DELIVERED_LINES = "csv_lines"
+
 
 def base_table_name(level: Level) -> str:
     """The name of a level's base table, such as ``base_block_groups``."""
@@ -44,6 +49,12 @@ class Tables:
         """The product version before the current one."""
         return self._scan("products_previous", PRODUCT_TYPES)
 
+    def products_of(self, version: str) -> DataFrame:
+        """The current or the previous product version, by its name."""
+        if version not in (CURRENT, PREVIOUS):
+            raise ValueError(f"a data folder holds the product versions {CURRENT} and {PREVIOUS}, not {version!r}")
+        return self.products() if version == CURRENT else self.previous_products()
+
     def base(self, level: Level, *columns: str) -> DataFrame:
         """Static facts with one row per geography, as text: the named columns, or all of them."""
         return self._scan(base_table_name(level), dict.fromkeys(columns, "string"))
@@ -58,7 +69,7 @@ class Tables:
 
     def delivered_lines(self) -> DataFrame:
         """Delivered files, unparsed, with one row per line."""
-        return self._scan("csv_lines", LINE_TYPES)
+        return self._scan(DELIVERED_LINES, LINE_TYPES)
 
     def location_updates(self) -> DataFrame:
         """The change feed of the customer file."""
@@ -70,7 +81,8 @@ class Tables:
 
     def _scan(self, name: str, types: Mapping[str, str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(types)) if types else self.spark.read
-        return reader.parquet(f"{self.data_dir}/{name}.parquet")
+        # Delivered lines are kept in one folder per batch.
+        return reader.parquet(f"{self.data_dir}/{name}.parquet", recursiveFileLookup=name == DELIVERED_LINES)
 
 
 @dataclass(frozen=True)

@@ -65,9 +65,9 @@ def report(base: str, digits: int, columns: str = "b.geoid", counts: str = OVERA
                FROM {base} b LEFT JOIN {rows} c ON left(c.geoid, {digits}) = b.geoid GROUP BY ALL"""
 
 
-def whole_number(column: str) -> str:
-    """Text of one to nine digits as a number."""
-    return f"CASE WHEN regexp_full_match({column}, '[0-9]{{1,9}}') THEN {column}::BIGINT END"
+def whole_number(column: str, most_digits: int = 9) -> str:
+    """Text of one to ``most_digits`` digits as a number."""
+    return f"CASE WHEN regexp_full_match({column}, '[0-9]{{1,{most_digits}}}') THEN {column}::BIGINT END"
 
 
 def percentage(column: str) -> str:

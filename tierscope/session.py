@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +52,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def memory_per_core(spark: SparkSession) -> int:
+    """The bytes of executor memory for each task that runs at a time, by Spark's defaults where nothing is set."""
+    memory = spark._jvm.org.apache.spark.util.Utils.memoryStringToMb(spark.conf.get("spark.executor.memory", "1g"))
+    return memory * 2**20 // int(spark.conf.get("spark.executor.cores", "1"))
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -66,3 +72,8 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block of steps that each end in a stored table, so their shuffle files need not wait for garbage collection."""
+    return spark_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

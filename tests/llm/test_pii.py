@@ -60,8 +60,15 @@ def test_precision_and_recall_on_new_examples(spark, detector):
     examples = planted_examples(documents(spark, [prose(n, 30) for n in range(50, 99)]), 1500, seed=1).collect()
     marked = {(number, *span) for number, row in enumerate(examples) for span in row.spans}
     spans = detector.find([row.text for row in examples])
-    found = {(number, KINDS[kind], start, end) for number, own in enumerate(spans) for start, kind, end in own}
-    assert len(found & marked) > 0.93 * max(len(found), len(marked))
+    origins = {
+        (number, KINDS[kind], start, end): is_strict
+        for number, own in enumerate(spans)
+        for (start, kind, end), is_strict in own.items()
+    }
+    # Strict spans stay whatever the model says, even where a harmless number happens to pass their check.
+    added = {span for span, is_strict in origins.items() if not is_strict}
+    assert len(origins.keys() & marked) > 0.97 * len(marked)
+    assert len(added & marked) > 0.97 * len(added)
 
 
 def test_context_decides_and_clean_rows_stay_as_they_are(spark, detector):

@@ -39,12 +39,9 @@ from tierscope.llm.arrow_texts import (
 from tierscope.llm.components import component_roots
 from tierscope.llm.corpus import filter_by_ids, packed, text_digest, uniform_draw
 from tierscope.operators.skew import balanced_join
-from tierscope.session import spark_settings
+from tierscope.session import freeing_shuffles
 from tierscope.storage.workspace import materialize, scratch_scope
 
-# Every step ends in a stored table, so its shuffle files need not wait for the garbage collector.
-_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 # The range of hashes that is counted first holds this many times a prefix's share of the shingles.
 _SCREENED_PREFIXES = 1.75
 
@@ -99,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", "text", text_digest().alias("digest"))
-    with spark_settings(docs.sparkSession, _FREE_SHUFFLES_AT_ONCE):
+    with freeing_shuffles(docs.sparkSession):
         members, originals, suspects = _screen(texts, similarity)
         roots = _link(_ordered_sets(texts, suspects, similarity), similarity)
     classes = originals.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -136,8 +133,9 @@ def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
 
 
 def _ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each suspect ``node``: its ``size``, the ``shingles`` that others have too, and their ``prefixes``.
+    """For each suspect ``node``: its ``size``, and the ``shingles`` that others have too.
 
+    ``buckets`` is its prefix under the first order, and ``prefixes`` are those under the further ones.
     Unshared shingles come first in every order. They shorten the prefixes but need not be stored.
     """
     with scratch_scope():
@@ -153,15 +151,14 @@ def _ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity)
             .groupBy("node", "size")
             .agg(F.collect_list(F.struct("count", "shingle")).alias("counted"))
             .where(prefix_length > 0)
-            .select("node", "size", F.col("counted.shingle").alias("shingles"), F.array(*prefixes).alias("prefixes"))
-        )
-        ordered = ordered.select(
-            "node",
-            "size",
-            F.size("shingles").alias("n_shared"),
-            "shingles",
-            F.col("prefixes")[0].alias("buckets"),
-            F.slice("prefixes", 2, similarity.orders).alias("prefixes"),
+            .select(
+                "node",
+                "size",
+                F.size("counted").alias("n_shared"),
+                F.col("counted.shingle").alias("shingles"),
+                prefixes[0].alias("buckets"),
+                F.array(*prefixes[1:]).alias("prefixes"),
+            )
         )
         return materialize(ordered, "ordered-sets", outlives_scope=True)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tierscope.llm.corpus import packed, uniform_draw
 from tierscope.operators.skew import balanced_join
+from tierscope.session import shuffle_partitions
 from tierscope.sources.literals import literal_table
 from tierscope.storage.workspace import materialize
 
@@ -148,7 +149,7 @@ def _ranked_in_source(docs: DataFrame, seed: int) -> DataFrame:
 
     A source is ranked in as many stretches as there are shuffle partitions, so a large one spreads over all tasks.
     """
-    n_stretches = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_stretches = shuffle_partitions(docs.sparkSession)
     draw = uniform_draw("doc_id", F.lit(seed))
     source = F.col("source").cast("string").alias("source")
     rows = packed(docs, source, draw.alias("draw"), F.floor(draw * n_stretches).alias("stretch"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tierscope.llm.corpus import whole_text
 from tierscope.operators.skew import balanced_join
+from tierscope.session import shuffle_partitions
 from tierscope.storage.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -187,7 +188,7 @@ def _list_entry(curated: Sequence[ListEntry]) -> Column:
 def _frequent_combinations(transactions: DataFrame, least_count: float) -> DataFrame:
     # Half a row less keeps rounding from losing a combination that is exactly at the limit.
     support = (math.ceil(least_count) - 0.5) / max(transactions.count(), math.ceil(least_count))
-    partitions = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(transactions.sparkSession)
     itemsets = FPGrowth(minSupport=support, numPartitions=partitions).fit(transactions).freqItemsets
     return materialize(itemsets.select(F.sort_array("items").alias("needs")), "combinations")
 

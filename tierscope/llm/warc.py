@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tierscope.llm.corpus import whole_text
 from tierscope.llm.warc_records import info_record, page_record, parse_page_record
 from tierscope.operators.skew import balanced_join
+from tierscope.session import shuffle_partitions
 from tierscope.storage import files
 from tierscope.storage.columnar import is_finished, write_table
 from tierscope.storage.workspace import materialize
@@ -86,7 +87,7 @@ def write_archive(
         .withColumn("payload", F.when(F.isnull("refers_to"), F.col("payload")))
     )
     date = (captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_files, _files_uri(spark, folder), date, file_bytes)
+    write = partial(_write_files, files.uri(spark, f"{folder}/warc"), date, file_bytes)
     return write_table(_map_rows(records.select(*_RECORDS.names), write, _INDEX), f"{folder}/index")
 
 
@@ -107,12 +108,14 @@ def read_records(selected: DataFrame, folder: str, gap_bytes: int = 2**16, read_
         ``page_id``, ``url``, ``record_type``, ``payload_bytes``, ``payload_digest`` as hexadecimal SHA-1,
         ``refers_to`` and ``payload``, all parsed from the files. A revisit's payload is null.
     """
+    spark = selected.sparkSession
+    # The number of tasks is stated, or Spark would size them by the few bytes of their index rows.
     ranges = (
         selected.select("file_name", "offset", "length")
-        .repartition(_shuffle_partitions(selected), "file_name", F.floor(F.col("offset") / read_bytes))
+        .repartition(shuffle_partitions(spark), "file_name", F.floor(F.col("offset") / read_bytes))
         .sortWithinPartitions("file_name", "offset")
     )
-    read = partial(_read_ranges, _files_uri(selected.sparkSession, folder), gap_bytes, read_bytes)
+    read = partial(_read_ranges, files.uri(spark, f"{folder}/warc"), gap_bytes, read_bytes)
     return _map_rows(ranges, read, _RECORDS)
 
 
@@ -182,14 +185,3 @@ def _map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict
         yield pa.RecordBatch.from_pylist(held, schema)
 
     return rows.mapInArrow(convert_batches, from_arrow_schema(schema))
-
-
-def _files_uri(spark: SparkSession, folder: str) -> str:
-    """The folder of the WARC files with its scheme, so that Arrow finds the place that Spark means."""
-    file_system, path = files.resolve(spark, f"{folder}/warc")
-    return file_system.makeQualified(path).toUri().toASCIIString()
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """Stated outright, or Spark would size the reading tasks by the few bytes of their index rows."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

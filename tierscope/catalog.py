@@ -23,7 +23,7 @@ def all_jobs() -> dict[str, Job]:
         job.__name__: job
         for package in _JOB_PACKAGES
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-        for job in _jobs_of(import_module(module.name))
+        for job in jobs_of(import_module(module.name))
     }
 
 
@@ -33,7 +33,8 @@ def options_of(job: Job) -> dict[str, object]:
     return {parameter.name: parameter.default for parameter in parameters[2:]}
 
 
-def _jobs_of(module: ModuleType) -> Iterator[Job]:
+def jobs_of(module: ModuleType) -> Iterator[Job]:
+    """The jobs that a module defines."""
     for name, member in vars(module).items():
         is_own = inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
         if is_own and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:

@@ -6,7 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, fields, replace
 
 from pyspark.errors import AnalysisException
@@ -21,9 +21,9 @@ from tierscope.sources.delivered_files import receive_deliveries
 from tierscope.storage.columnar import PARQUET, Staging
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Carry out one command. Progress is logged to standard error and results are printed."""
-    parser = build_parser()
+    parser = parser or build_parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tierscope").setLevel(logging.INFO)
@@ -39,12 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _describe_run(commands.add_parser("run", help="make the coverage reports from CSV files or staged tables"))
 
-    jobs = commands.add_parser("job", help="start a job on the tables of a data folder")
-    by_name = jobs.add_subparsers(required=True, metavar="NAME")
-    for name, job in all_jobs().items():
-        purpose = inspect.getdoc(job)
-        summary = purpose.splitlines()[0].replace("%", "%%")
-        _describe_job(by_name.add_parser(name, help=summary, description=purpose), job)
+    describe_jobs(commands.add_parser("job", help="start a job on the tables of a data folder"), all_jobs().values())
 
     importing = commands.add_parser("import", help="turn the CSV files of a run into the tables of a data folder")
     _describe_inputs(importing)
@@ -59,6 +54,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def describe_jobs(parser: argparse.ArgumentParser, jobs: Iterable[Job]) -> None:
+    """Give the parser one command per job, with an option for each of the job's parameters."""
+    by_name = parser.add_subparsers(required=True, metavar="NAME")
+    for job in jobs:
+        purpose = inspect.getdoc(job)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        _describe_job(by_name.add_parser(job.__name__, help=summary, description=purpose), job)
+
+
 def run_config(args: argparse.Namespace) -> RunConfig:
     """The run that the options of the ``run`` command describe."""
     return replace(

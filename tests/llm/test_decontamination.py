@@ -55,7 +55,7 @@ def test_hits_equal_a_scan_whatever_the_shards_and_blocks(spark, sizes):
     lot = Random(1)
 
     def babble(most):
-        return "".join(lot.choice(["a", "A", "b", "é", "É", "7"]) + lot.choice(" ,\n_") for _ in range(lot.randrange(most)))
+        return "".join(lot.choice("aAbéÉ7") + lot.choice(" ,\n_") for _ in range(lot.randrange(most)))
 
     items = [*((n, babble(12)) for n in range(5, 16)), (9, "b b"), (20, "b b"), (None, "x"), (21, None), (22, "--")]
     texts = [*ODD_TEXTS, *(babble(60) for _ in range(80)), "b " * 20_000, "b", "b"]

@@ -64,7 +64,8 @@ def test_tempering_thins_only_the_large_source(spark):
 
 
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
-    docs = with_clashing_columns(literal_table(spark, [(1, "a"), (1, "a"), (None, "a")], "doc_id bigint, source string"))
+    rows = [(1, "a"), (1, "a"), (None, "a")]
+    docs = with_clashing_columns(literal_table(spark, rows, "doc_id bigint, source string"))
     mixed = mix_tempered(docs)
     assert_rows(mixed.select("position", "slot", "rank"), [(position, 0, "other") for position in range(3)])
     assert mix_tempered(docs.limit(0)).isEmpty()

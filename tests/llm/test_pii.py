@@ -40,7 +40,8 @@ def is_valid(kind, value):
 
 def plain_spans(text):
     matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,8 @@ def detector(spark):
 def test_strict_spans_are_those_of_the_plain_patterns(detector, text):
     for sample in (text, f"a@b.c_d@e.f{text}"):
         (spans,) = detector.find([sample])
-        assert [(KINDS[kind], start, end) for (start, kind, end), strict in spans.items() if strict] == plain_spans(sample)
+        strict = [(KINDS[kind], start, end) for (start, kind, end), is_strict in spans.items() if is_strict]
+        assert strict == plain_spans(sample)
 
 
 def test_precision_and_recall_on_new_examples(spark, detector):

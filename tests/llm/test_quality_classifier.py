@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -36,7 +36,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, steps, log_partition = [], np.zeros((2, 2)), 0.0
     for chain in np.split(scores, np.cumsum(lengths)[:-1]):
         labellings = np.array(list(product([0, 1], repeat=len(chain))))
-        weights = np.exp([chain @ states + sum(transitions[step] for step in pairwise(states)) for states in labellings])
+        weights = np.exp(labellings @ chain + transitions[labellings[:, :-1], labellings[:, 1:]].sum(axis=1))
         marginals.extend(weights @ labellings / weights.sum())
         log_partition += np.log(weights.sum())
         for states, weight in zip(labellings, weights / weights.sum()):

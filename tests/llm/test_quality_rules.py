@@ -51,7 +51,8 @@ def test_measures_of_odd_and_very_long_texts(spark):
 def test_each_group_gets_its_own_limits_and_small_ones_those_of_their_language(spark):
     usual = [(prose(n, 60), "en", "news") for n in range(300)]
     usual += [(with_symbols(prose(n, 60)), None, "code") for n in range(60)]
-    probes = [(with_symbols(prose(0, 60)), *group) for group in [("en", "news"), ("en", None), (None, "new"), ("fr", "x")]]
+    groups = [("en", "news"), ("en", None), (None, "new"), ("fr", "x")]
+    probes = [(with_symbols(prose(0, 60)), *group) for group in groups]
     rows = [(doc_id, *row, None) for doc_id, row in enumerate(probes + usual)]
     rejected = judge_quality(literal_table(spark, rows, DOCUMENTS)).where("NOT kept")
     assert_rows(rejected.select("doc_id", "failed_rules"), [(0, ["symbols"]), (1, ["symbols"]), (3, ["symbols"])])

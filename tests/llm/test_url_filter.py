@@ -41,7 +41,8 @@ def test_rules_are_the_most_general_sure_combinations_and_hold_on_new_urls(spark
     sure = [needs for needs, count in hits.items() if count >= 12 and count >= 0.95 * seen[needs]]
     general = [needs for needs in sure if not any(other < needs for other in sure)]
     assert sorted(map(sorted, general)) == [["path:download", "tld:biz"], ["word:free", "word:spins"]]
-    assert_rows(rules.drop("token"), [(sorted(needs), hits[needs] / 600, hits[needs] / seen[needs]) for needs in general])
+    expected = [(sorted(needs), hits[needs] / 600, hits[needs] / seen[needs]) for needs in general]
+    assert_rows(rules.drop("token"), expected)
 
     urls, labels = zip(*made_up_crawl(1, 300))
     verdicts = judge_urls(pages(spark, urls), [], rules).select("page_id", "verdict")

@@ -44,7 +44,7 @@ def described(page_id, html, refers_to=None):
 def test_round_trip_with_revisits(spark, tmp_path):
     folder = f"{tmp_path}/crawl 1+ü"
     index = write_archive(pages(spark, PAGES), folder, file_bytes=700)
-    records = read_records(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = read_records(index, folder).drop("url", "payload")
     assert_rows(records, [described(page_id, html, 3 if page_id in (1, 2) else None) for page_id, _, html in PAGES])
     assert_rows(read_pages(index, folder), [(page_id, url, html or "") for page_id, url, html in PAGES])
     assert_rows(read_pages(read_index(spark, folder).where("page_id = 1"), folder), PAGES[:1])

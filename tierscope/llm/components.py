@@ -43,4 +43,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that has a root is on no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    return ends.groupBy("end").agg(((F.max("has_root") == 1) & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    is_open = (F.max("has_root") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(is_open.alias("open")).where("open").isEmpty()

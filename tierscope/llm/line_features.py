@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,7 @@ def _word_traits(words: Words, text_of_line: np.ndarray) -> list[np.ndarray]:
     line_of_word, hashes, sizes = words.owners(), words.hashes(), words.ends - words.starts
     text_of_word = text_of_line[line_of_word]
     places = np.arange(len(hashes)) - words.bounds[line_of_word]
-    triples = extended(extended(extended(text_of_word.astype(np.uint64), np.roll(hashes, 2)), np.roll(hashes, 1)), hashes)
+    triples = reduce(extended, [text_of_word.astype(np.uint64), np.roll(hashes, 2), np.roll(hashes, 1), hashes])
     ends_repeated_triple = np.zeros(len(hashes), bool)
     ends_repeated_triple[places >= 2] = _occurs_again(triples[places >= 2])
     traits = (

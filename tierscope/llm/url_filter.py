@@ -94,7 +94,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     is left out if a part of its tokens already makes one.
 
     Returns:
-        The sorted tokens that a rule ``needs``, the rarest of them as ``token``, its ``support`` and its ``confidence``.
+        The sorted tokens that a rule ``needs``, the rarest of them as ``token``, ``support`` and ``confidence``.
     """
     baskets = labelled.where(F.isnotnull("unwanted")).groupBy(url_tokens().alias("tokens"), "unwanted").count()
     baskets = materialize(baskets, "baskets")

@@ -96,5 +96,6 @@ def test_running_one_version_again_leaves_the_other_untouched(spark, odd_dir, tm
     refresh = replace(config, staging=Staging(refresh=True))
     backfill_reports(customers, {"p3": tables.products()}, base, COUNTIES, refresh)
     kept = {str(path.parent.relative_to(tmp_path)) for path, _ in files_under(tmp_path).items() & before.items()}
-    assert kept == {"staging/productp2.parquet", "output/p2/CustomerProductp2CountiesAll.csv", "staging/productp3.parquet"}
+    of_other_version = {"staging/productp2.parquet", "output/p2/CustomerProductp2CountiesAll.csv"}
+    assert kept == of_other_version | {"staging/productp3.parquet"}
     assert Generations(spark, config.staged_products()).superseded() == [config.staged_products()]

@@ -24,7 +24,8 @@ def test_cleaning_merges_mends_sets_aside_and_counts(spark, tmp_path):
     homes = [("0000000007", "020010001001000"), (" 7 ", " 10010001001000.0"), ("8", "1E+13"), ("UNKNOWN", "01")]
     locations = [(customer_id, None, None, geoid, "True") for customer_id, geoid in homes]
     products = [product("A", "07"), product("A", "12345678901"), product("A", None)]
-    cleaned = clean_inputs(table(spark, "customer_locations", locations), table(spark, "products", products), str(tmp_path))
+    inputs = table(spark, "customer_locations", locations), table(spark, "products", products)
+    cleaned = clean_inputs(*inputs, str(tmp_path))
     assert_rows(cleaned.customers, [("0000000007", "010010001001000"), ("0000000008", None)])
     assert_rows(cleaned.products, [product("A", "0000000007")])
     assert_rows(cleaned.dropped_locations, locations[3:])

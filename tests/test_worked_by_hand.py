@@ -69,7 +69,8 @@ def test_cover_plan_breaks_ties_by_code_point_and_stops_when_nobody_is_left(run,
 
 
 def test_footprint(run):
-    homes = [home("ann"), home("ann"), home("bob", f"{BLOCK}.0"), home("cy", NEXT_BLOCK), home("cy", "2"), home("cy", None)]
+    homes = [home("ann"), home("ann"), home("bob", f"{BLOCK}.0"), home("cy", NEXT_BLOCK)]
+    homes += [home("cy", "2"), home("cy", None)]
     offers = [offer("A", "ann", GOLD), offer("A", "ann"), offer("A", "bob", NEARLY_GOLD, block=FAR_BLOCK)]
     offers += [offer("A", "cy"), offer("B", "cy", NO_WARRANTY), offer(None, "cy", GOLD)]
     found = run(business_footprint, customer_locations=homes, products=offers)
@@ -109,7 +110,8 @@ def test_best_product(run):
 
 
 def test_block_agreement(run):
-    homes = [home("ann"), home("ann"), home("ann", FAR_BLOCK), home("bob", None), home("cy", flag="False"), home("di", "0")]
+    homes = [home("ann"), home("ann"), home("ann", FAR_BLOCK)]
+    homes += [home("bob", None), home("cy", flag="False"), home("di", "0")]
     filed = [BLOCK, f"{BLOCK}.0", NEXT_BLOCK, "010010001002000", "01001", "01999", FAR_BLOCK, "03", None]
     offers = [offer("A", "ann", block=block) for block in filed]
     offers += [offer("A", "bob"), offer("A", "cy"), offer("A", None, block=None), offer("A", "di", block="0")]
@@ -126,7 +128,8 @@ def test_block_agreement(run):
 def test_income_deciles(run):
     incomes = ["9", "010", "10", "999999999", "1000000000", "250,000+", "-999999", None]
     groups = [facts("base_block_groups", f"01001000100{n}", median_income=text) for n, text in enumerate(incomes)]
-    homes = [home("ann"), home("ann"), home("bob", "010010001002000"), home("cy", "010010001005"), home("di", FAR_BLOCK)]
+    homes = [home("ann"), home("ann"), home("bob", "010010001002000")]
+    homes += [home("cy", "010010001005"), home("di", FAR_BLOCK)]
     offers = [offer("A", "ann", GOLD), offer("A", "bob", NEARLY_GOLD), offer("A", "cy", NEARLY_SILVER)]
     found = run(coverage_by_income_decile, customer_locations=homes, products=offers, base_block_groups=groups)
     assert_rows(found, [(1, 1, 0, 0, 0, 0), (3, 2, 3, 0, 1, 2), (8, 1, 0, 0, 0, 0), (None, 4, 1, 1, 0, 0)])
@@ -156,7 +159,10 @@ def test_hierarchy_audit(run):
         "base_counties": {"01001": "999"},
         "base_states": {"01": "1", "02": None},
     }
-    tables = {name: [facts(name, geoid, population=n) for geoid, n in rows.items()] for name, rows in populations.items()}
+    tables = {
+        name: [facts(name, geoid, population=text) for geoid, text in rows.items()]
+        for name, rows in populations.items()
+    }
     assert_rows(
         run(base_hierarchy_audit, **tables),
         [
@@ -184,7 +190,8 @@ def test_header_audit(run):
     lines = [row for name, (header, _) in headers.items() for row in delivered("north", name, header, "", " ")]
     lines += [("south", "product_1.csv", 2, "x"), *delivered("south", "Product_2.csv", PRODUCT_HEADER)]
     expected = [("north", name, *outcome, 1) for name, outcome in headers.items()]
-    assert_rows(run(audit_product_headers, csv_lines=lines), [*expected, ("south", "product_1.csv", None, "unreadable", 1)])
+    expected.append(("south", "product_1.csv", None, "unreadable", 1))
+    assert_rows(run(audit_product_headers, csv_lines=lines), expected)
 
 
 def test_customer_files(run):
@@ -197,7 +204,8 @@ def test_customer_files(run):
 
 def test_base_files(run):
     lines = delivered("north", "TractsBaseData.csv", "Name,geoid,GEOID", '" a,b",01,007,surplus', "", "x")
-    lines += delivered("north", "StatesBaseData.csv", "Name", "x") + delivered("north", "BaseData.csv.bak", "GEOID,a", "1,2")
+    lines += delivered("north", "StatesBaseData.csv", "Name", "x")
+    lines += delivered("north", "BaseData.csv.bak", "GEOID,a", "1,2")
     cells = [("01", "Name", " a,b"), ("01", "GEOID", "007"), (None, "Name", "x"), (None, "GEOID", None)]
     assert_rows(run(load_base_files, csv_lines=lines), [("north", "Tracts", *cell) for cell in cells])
 

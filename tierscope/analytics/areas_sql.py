@@ -44,10 +44,12 @@ WITH counted AS {_AREAS}, areas AS (
 ), complements AS (
     SELECT digits, geoid FROM areas WHERE exposed
     UNION ALL
-    SELECT a.digits, a.geoid FROM areas a JOIN hidden h ON h.digits = a.digits AND h.parent IS NOT DISTINCT FROM a.parent
+    SELECT a.digits, a.geoid
+    FROM areas a JOIN hidden h ON h.digits = a.digits AND h.parent IS NOT DISTINCT FROM a.parent
     WHERE NOT a.exposed AND (h.customers < 3 OR len(h.tiers) = 1 AND a.tiers <> h.tiers)
     QUALIFY row_number() OVER (
-        PARTITION BY a.digits, a.parent ORDER BY len(h.tiers) = 1 AND a.tiers = h.tiers, total_customers, geoid NULLS FIRST
+        PARTITION BY a.digits, a.parent
+        ORDER BY len(h.tiers) = 1 AND a.tiers = h.tiers, total_customers, geoid NULLS FIRST
     ) = 1
 ), marked AS (
     SELECT *, CASE WHEN total_customers < 3 THEN 'small'

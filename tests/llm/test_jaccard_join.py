@@ -20,7 +20,7 @@ from tests.llm.support import (
 from tests.support import assert_rows
 from tierscope.llm import jaccard_join
 from tierscope.llm.components import component_roots
-from tierscope.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
+from tierscope.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_join
 from tierscope.llm.jobs import near_duplicate_classes
 from tierscope.sources.literals import literal_table
 
@@ -38,6 +38,10 @@ def classes_by_all_pairs(texts, similarity):
     return [(doc_id, len(sets[doc_id]), min(members[doc_id])) for doc_id in texts]
 
 
+def similarity_classes(docs, similarity=Similarity()):
+    return similarity_join(docs, similarity).classes.drop("original_id")
+
+
 def edited(text, lot, edits):
     words = text.split()
     for _ in range(edits):
@@ -60,9 +64,10 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
 
 
 def test_pair_exactly_at_the_threshold_links_and_links_are_transitive(spark):
-    texts = [" ".join(map(str, range(n_words))) for n_words in (125, 100, 80, 63)]
-    found = similarity_classes(documents(spark, texts), Similarity(1, 80))
-    assert_rows(found, [(0, 125, 0), (1, 100, 0), (2, 80, 0), (3, 63, 3)])
+    texts = [" ".join(map(str, range(n_words))) for n_words in (125, 100, 80, 63, 80)]
+    found = similarity_join(documents(spark, texts), Similarity(1, 80))
+    assert_rows(found.classes, [(0, 125, 0, 0), (1, 100, 0, 1), (2, 80, 0, 2), (3, 63, 3, 3), (4, 80, 0, 2)])
+    assert_rows([(*sorted(link[:2]), link.jaccard) for link in found.links.collect()], [(0, 1, 0.8), (1, 2, 0.8)])
 
 
 def test_large_group_of_near_copies_takes_few_verifications_per_member(spark, monkeypatch):
@@ -104,4 +109,4 @@ def test_components_of_long_paths(spark):
 
 def test_classes_of_the_sample(spark, sample_dir):
     expected = classes_by_all_pairs(column_by_id(sample_dir, "documents", "text"), Similarity(4, 85))
-    assert_rows(near_duplicate_classes(spark, sample_dir), expected)
+    assert_rows(near_duplicate_classes(spark, sample_dir).drop("original_id"), expected)

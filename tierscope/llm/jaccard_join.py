@@ -71,38 +71,61 @@ class Similarity:
         return F.ceil(size * self.percent / 100)
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each ``doc_id``, its ``n_shingles`` and the smallest id reachable by links as ``component_id``.
+@dataclass(frozen=True)
+class JoinResult:
+    """What ``similarity_join`` found.
+
+    Attributes:
+        classes: Each ``doc_id`` with its ``n_shingles``, the smallest id reachable by links as ``component_id``,
+            and the smallest id with the very same text as ``original_id``.
+        links: Pairs of originals, ``doc_id`` and ``partner_id``, with their ``jaccard`` similarity. They connect
+            every class. A link between texts that others already connect may be left out.
+    """
+
+    classes: DataFrame
+    links: DataFrame
+
+
+def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JoinResult:
+    """Sort all documents into classes of linked texts.
 
     A pair exactly at the threshold links. Null texts and those without words have no shingles and link
     with nothing, not even each other. Rows that share an id are one document; if their texts differ,
     the one with the greatest digest counts. Rows without an id cannot be named and are left out.
     """
-    return _classes(docs, similarity).drop("digest", "is_repeated")
+    classes, links = _join(docs, similarity)
+    return JoinResult(classes.drop("digest", "is_repeated"), links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row for each class of ``similarity_classes``: that with the smallest id.
+    """One unchanged row for each class of ``similarity_join``: that with the smallest id.
 
     So texts without words all stay, and a repeated row stays once. Rows without an id stay unexamined.
     """
     stays = F.col("doc_id") == F.col("component_id")
-    exceptions = materialize(_classes(docs, similarity).where(~stays | F.col("is_repeated")), "exceptions")
+    classes, _ = _join(docs, similarity)
+    exceptions = materialize(classes.where(~stays | F.col("is_repeated")), "exceptions")
     rows = packed(docs, "doc_id", text_digest().alias("digest"))
     single = filter_by_ids(rows, exceptions.select("doc_id"), "left_anti")
     repeated = filter_by_ids(rows, exceptions.where(stays).select(*_IDENTITY), "left_semi").dropDuplicates(_IDENTITY)
     return single.unionByName(repeated).select("doc.*")
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", "text", text_digest().alias("digest"))
-    with freeing_shuffles(docs.sparkSession):
+    with freeing_shuffles(docs.sparkSession), scratch_scope():
         members, originals, suspects = _screen(texts, similarity)
-        roots = _link(_ordered_sets(texts, suspects, similarity), similarity)
-    classes = originals.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    classes = materialize(classes.select("digest", F.coalesce("root", "doc_id").alias("root")), "classes")
-    found = [F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")]
-    return balanced_join(members, classes, "digest").select("doc_id", *found, "digest", "is_repeated")
+        roots, links = _link(_ordered_sets(texts, suspects, similarity), similarity)
+        of_texts = originals.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left")
+        classes = balanced_join(members, materialize(of_texts, "text-classes"), "digest").select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("root", "node", "doc_id").alias("component_id"),
+            F.coalesce("node", "doc_id").alias("original_id"),
+            "digest",
+            "is_repeated",
+        )
+        return materialize(classes, "classes", outlives_scope=True), materialize(links, "links", outlives_scope=True)
 
 
 def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -174,9 +197,13 @@ def _in_order(counted: Column, order: int) -> Column:
     return F.sort_array(F.transform(counted, sort_key))["shingle"]
 
 
-def _link(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``root`` of every ``node`` from which links lead to a smaller one."""
+def _link(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of every ``node`` from which links lead to a smaller one, and the links that show it.
+
+    Once no more pairs are left than there were entries at the start, a last pass takes them all.
+    """
     roots = sets.select("node", F.col("node").alias("root")).limit(0)
+    links = roots.toDF("doc_id", "partner_id").withColumn("jaccard", F.lit(1.0))
     entries = _bucket_entries(sets, similarity).withColumn("root", F.col("node"))
     quota, pair_budget = 0, None
     while True:
@@ -185,16 +212,17 @@ def _link(sets: DataFrame, similarity: Similarity) -> DataFrame:
             F.sum(F.col("outsiders").cast("double") * F.col("members")), F.sum("members"), F.max("outsiders")
         ).first()
         if not members:
-            return roots
+            return roots, links
         if pair_budget is None:
             pair_budget = members
         elif pairs <= pair_budget:
             quota = most_outsiders
         entries = materialize(_with_probers(entries, buckets, quota), "entries")
-        links = _verified(_candidates(entries, sets), sets, similarity)
-        roots = component_roots(roots.union(links))
+        new_links = materialize(_verified(_candidates(entries, sets), sets, similarity), "new-links")
+        if not new_links.isEmpty():
+            roots, links = component_roots(roots.union(new_links.drop("jaccard"))), links.union(new_links)
         if quota >= most_outsiders:
-            return roots
+            return roots, links
         # A prober has met all other members of its bucket and can leave it.
         entries = entries.where(~F.col("probes")).drop("probes", "root").join(roots, "node", "left")
         entries = entries.withColumn("root", F.coalesce("root", "node"))
@@ -261,9 +289,14 @@ def _candidates(entries: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     common = F.size(F.array_intersect("of_prober.shingles", "of_partner.shingles")).cast("bigint")
-    both_sizes = F.col("of_prober.size") + F.col("of_partner.size")
-    links = (100 + similarity.percent) * common >= similarity.percent * both_sizes
-    return _with_both(pairs, sets, F.struct("size", "shingles")).where(links).select("prober", "partner")
+    in_all = F.col("of_prober.size") + F.col("of_partner.size") - F.col("common")
+    # Inside a generator, the intersection is not copied into the filter and worked out again.
+    return (
+        _with_both(pairs, sets, F.struct("size", "shingles"))
+        .withColumn("common", F.explode(F.array(common)))
+        .where(100 * F.col("common") >= similarity.percent * in_all)
+        .select("prober", "partner", (F.col("common") / in_all).alias("jaccard"))
+    )
 
 
 def _with_both(pairs: DataFrame, sets: DataFrame, value: Column | str) -> DataFrame:

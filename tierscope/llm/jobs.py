@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierscope.llm.corpus import Corpus, is_held_out
 from tierscope.llm.decontamination import find_benchmark_passages, is_contaminated
-from tierscope.llm.jaccard_join import Similarity, similarity_classes
+from tierscope.llm.jaccard_join import Similarity, similarity_join
 from tierscope.llm.language_model import score_texts, train_language_model
 from tierscope.llm.mixing import mix_tempered
 from tierscope.llm.pii import find_personal_data, train_detector
@@ -89,7 +89,7 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document, where two link if they share 85% of their four-word shingles."""
-    return similarity_classes(Corpus(spark, data_dir).documents(), Similarity(shingle_words=4, percent=85))
+    return similarity_join(Corpus(spark, data_dir).documents(), Similarity(shingle_words=4, percent=85)).classes
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

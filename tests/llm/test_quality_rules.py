@@ -59,9 +59,17 @@ def test_each_group_gets_its_own_limits_and_small_ones_those_of_their_language(s
 
 
 def test_signal_on_its_limit_passes(spark):
-    docs = documents(spark, [prose(0, n_words) for n_words in [23, 24, *[20] * 10]])
+    docs = documents(spark, [prose(0, n_words) for n_words in [203, 204, *[200] * 10]])
     rejected = judge_quality(docs, Fences([Rule("length", "n_words", least_spread=1)])).where("NOT kept")
-    assert_rows(rejected.select("n_words"), [(24,)])
+    assert_rows(rejected.select("n_words"), [(204,)])
+
+
+def test_short_documents_get_wider_limits(spark):
+    def long_words(n_words):
+        return " ".join(f"word{number:04d}" for number in range(n_words))
+
+    docs = documents(spark, [long_words(10), long_words(200), *(prose(n, 200) for n in range(20))])
+    assert_rows(judge_quality(docs).where("NOT kept").select("doc_id", "failed_rules"), [(1, ["word_length"])])
 
 
 def test_filter_judges_rows_not_ids_and_keeps_all_columns(spark):

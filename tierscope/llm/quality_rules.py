@@ -57,11 +57,14 @@ class Fences:
         spreads: A limit lies this many times the distance between the quartiles beyond them.
         least_documents: A source with fewer documents in a language takes the limits of the whole
             language, and a language with fewer those of the whole corpus.
+        steady_words: A signal scatters more in a document of fewer words, so its limits move out by the
+            square root of the shortfall.
     """
 
     rules: Sequence[Rule] = RULES
     spreads: float = 3.0
     least_documents: int = 50
+    steady_words: int = 150
 
 
 def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
@@ -114,7 +117,10 @@ def text_measures(docs: DataFrame, *kept_columns: Column | str) -> DataFrame:
 
 
 def adaptive_limits(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """For each ``lang`` and ``source`` of ``text_measures``, the ``limits``: a ``low`` and a ``high`` per rule."""
+    """For each ``lang`` and ``source`` of ``text_measures``, the ``limits`` of every rule.
+
+    They are the ``lower`` and ``upper`` quartile of its signal, and the ``reach`` that is allowed beyond them.
+    """
     quartiles = [
         F.percentile_approx(F.expr(rule.signal), [0.25, 0.75], _SKETCH_ACCURACY).alias(rule.name)
         for rule in fences.rules
@@ -138,7 +144,7 @@ def _verdicts(docs: DataFrame, fences: Fences) -> DataFrame:
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = materialize(text_measures(docs, "doc_id", _content(), *_GROUP), "text-measures")
     limits = materialize(adaptive_limits(measured.where(~base_failed), fences), "group-limits")
-    failed_rules = F.array_compact(F.array(*(F.when(_breaks(rule), rule.name) for rule in fences.rules)))
+    failed_rules = F.array_compact(F.array(*(F.when(_breaks(rule, fences), rule.name) for rule in fences.rules)))
     kept = ~base_failed & (F.size(failed_rules) == 0)
     return (
         balanced_join(measured, limits, _GROUP, nulls_equal=True)
@@ -155,12 +161,14 @@ def _content() -> Column:
 def _fence(rule: Rule, spreads: float) -> Column:
     lower, upper = F.col(rule.name)[0], F.col(rule.name)[1]
     reach = spreads * F.greatest(upper - lower, F.lit(rule.least_spread))
-    return F.struct(F.when(F.lit(rule.two_sided), lower - reach).alias("low"), (upper + reach).alias("high"))
+    return F.struct(lower.alias("lower"), upper.alias("upper"), reach.alias("reach"))
 
 
-def _breaks(rule: Rule) -> Column:
+def _breaks(rule: Rule, fences: Fences) -> Column:
     signal, limits = F.expr(rule.signal), F.col("limits")[rule.name]
-    return (signal < limits["low"]) | (signal > limits["high"])
+    shortfall = F.greatest(F.try_divide(F.lit(fences.steady_words), "n_words"), F.lit(1))
+    reach = limits["reach"] * F.sqrt(shortfall)
+    return (signal > limits["upper"] + reach) | (F.lit(rule.two_sided) & (signal < limits["lower"] - reach))
 
 
 def _window_hashes(words: Column) -> Column:

@@ -65,7 +65,7 @@ def judge_urls(pages: DataFrame, curated: Sequence[ListEntry], rules: DataFrame)
 
     Returns:
         ``page_id``, ``host``, ``path``, the list's ``rule``, the ``verdict``, and the tokens and ``confidence``
-        of the surest ``mined_rule`` that fits; of equally sure ones, that whose tokens sort last.
+        of the surest ``mined_rule`` that fits. Ties go to the most support, then to the tokens that sort last.
     """
     listed = _list_entry(curated)
     urls = pages.select("page_id", url_host().alias("host"), url_path().alias("path"), url_tokens().alias("tokens"))
@@ -73,7 +73,7 @@ def judge_urls(pages: DataFrame, curated: Sequence[ListEntry], rules: DataFrame)
     surest = (
         _fitting_rules(urls.select("tokens").distinct(), rules)
         .groupBy("tokens")
-        .agg(F.max(F.struct("confidence", F.col("needs").alias("mined_rule"))).alias("surest"))
+        .agg(F.max(F.struct("confidence", "support", F.col("needs").alias("mined_rule"))).alias("surest"))
     )
     mined_verdict = F.when(F.isnull("surest"), ALLOW).otherwise(BLOCK)
     return balanced_join(urls, materialize(surest, "mined-verdicts"), "tokens").select(

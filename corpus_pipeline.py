@@ -16,7 +16,7 @@ from tierscope.llm.mixing import mix_tempered
 from tierscope.llm.pii import redact_personal_data, train_detector
 from tierscope.llm.pii_examples import planted_examples
 from tierscope.llm.quality_rules import filter_by_quality
-from tierscope.storage.workspace import materialize
+from tierscope.storage.workspace import materialize, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +66,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages, each written as a shared Parquet table for the next."""
     docs = Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            docs = materialize(stage(spark, docs, sf_dir), name, outlives_scope=True)
     return docs

@@ -29,8 +29,9 @@ from tierscope.llm.arrow_texts import (
     struct_of,
     utf8_of,
 )
-from tierscope.llm.corpus import packed, unpacked_with_text, whole_text
+from tierscope.llm.corpus import packed, text_digest, unpacked_with_text, whole_text
 from tierscope.llm.fm_index import FMIndex
+from tierscope.operators.skew import balanced_join
 from tierscope.storage.workspace import materialize
 
 WINDOW_WORDS = 13
@@ -91,18 +92,21 @@ def decontaminate(
 def _search_all_blocks(
     docs: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int, block_bytes: int
 ) -> DataFrame:
-    rows = packed(docs, F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("item_ids"))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            rows = materialize(rows, "benchmark-pass")
+    """The packed documents with their findings. Between passes, only the hits are stored, by the text's digest."""
+    texts = packed(docs, "text", text_digest().alias("digest"))
+    rows, found = texts.withColumns({"spans": F.lit(None), "earlier_ids": F.lit(None)}), None
+    for block in _blocks(benchmark, block_bytes):
+        if found is not None:
+            hits = found.where(F.col("n_hit") > 0).select("digest", "spans", F.col("item_ids").alias("earlier_ids"))
+            rows = balanced_join(texts, materialize(hits.distinct(), "benchmark-hits"), "digest")
         findings = _findings(docs.sparkSession.sparkContext.broadcast(block), window_words, shard_bytes)
-        rows = (
-            rows.withColumn("text", F.col("doc.text"))
-            .select("doc", F.col("item_ids").alias("earlier_ids"), findings.alias("found"))
-            .select("doc", "earlier_ids", "found.*")
-            .withColumn("item_ids", F.sort_array(F.array_compact(F.array_union("earlier_ids", "item_ids"))))
+        item_ids = F.array_union(F.coalesce("earlier_ids", "item_ids"), "item_ids")
+        found = (
+            rows.select("doc", "digest", "earlier_ids", findings.alias("found"))
+            .select("doc", "digest", "earlier_ids", "found.*")
+            .withColumn("item_ids", F.sort_array(F.array_compact(item_ids)))
         )
-    return rows
+    return found
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
@@ -123,7 +127,7 @@ def _findings(block: Broadcast, window_words: int, shard_bytes: int) -> Column:
     def prepare():
         return partial(_search_shard, _Windows(block.value, window_words))
 
-    return over_texts(prepare, _FINDINGS, F.col("spans"), slice_bytes=shard_bytes)
+    return over_texts(prepare, _FINDINGS, F.coalesce("spans", F.array().cast(_SPANS)), slice_bytes=shard_bytes)
 
 
 class _Windows:

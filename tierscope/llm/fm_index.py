@@ -67,13 +67,14 @@ class FMIndex:
         """The first row and the number of occurrences of each phrase ``symbols[end - length : end]``.
 
         Phrases are matched backwards, and each drops out at its first mismatch. A symbol that the
-        sequence lacks must be given as negative.
+        sequence lacks must be given as negative, and a phrase with one is not searched at all.
         """
-        rows = np.stack([np.zeros(len(ends), np.int64), np.full(len(ends), self._n_rows)])
-        matching = np.arange(len(ends))
+        lacking_before = np.append(0, np.cumsum(symbols < 0))
+        matching = np.flatnonzero(lacking_before[ends] == lacking_before[ends - lengths])
+        rows = np.zeros((2, len(ends)), np.int64)
+        rows[1, matching] = self._n_rows
         for step in range(1, int(lengths.max(initial=0)) + 1):
-            wanted = symbols[ends[matching] - step]
-            rows[:, matching] = np.where(wanted < 0, 0, self._preceding.descend(rows[:, matching], wanted))
+            rows[:, matching] = self._preceding.descend(rows[:, matching], symbols[ends[matching] - step])
             matching = matching[(rows[0, matching] < rows[1, matching]) & (lengths[matching] > step)]
         return rows[0], rows[1] - rows[0]
 

@@ -5,8 +5,6 @@ A business reaches a customer if it offers them a product that meets the Bronze
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +15,7 @@ from tierscope.functions.quality import meets, power_rank
 from tierscope.operators.counts import attach_counts, sums
 from tierscope.operators.pairs import PAIRS_PER_PIECE, pair_join
 from tierscope.operators.skew import balanced_join
-from tierscope.parallel import run_together
 from tierscope.sources.tables import Tables
-from tierscope.storage.workspace import materialize
 
 
 def reach_of_businesses(products: DataFrame) -> DataFrame:
@@ -38,8 +34,7 @@ def reached_homes(
     customers: DataFrame, products: DataFrame, level: Level, pairs_per_piece: int = PAIRS_PER_PIECE
 ) -> DataFrame:
     """Each of the ``homes_of_customers`` with every business that reaches the customer, and its ``rank``."""
-    sides = {"homes": homes_of_customers(customers, level), "offers": reach_of_businesses(products)}
-    homes, offers = run_together(customers.sparkSession, [partial(materialize, sides[name], name) for name in sides])
+    homes, offers = homes_of_customers(customers, level), reach_of_businesses(products)
     return pair_join(homes, offers, "customer_id", pairs_per_piece)
 
 

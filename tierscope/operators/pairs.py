@@ -15,6 +15,9 @@ from tierscope.storage.workspace import materialize
 
 PAIRS_PER_PIECE = 1_000_000
 
+# With no more left rows than this, a key makes few more pairs than it has right rows.
+_FEW_ROWS = 8
+
 
 def pair_join(left: DataFrame, right: DataFrame, key: str, pairs_per_piece: int = PAIRS_PER_PIECE) -> DataFrame:
     """The inner join on ``key`` of two tables without repeated rows, each of which is read more than once.
@@ -23,13 +26,14 @@ def pair_join(left: DataFrame, right: DataFrame, key: str, pairs_per_piece: int
     of about that size: its left rows by their hash, and its right rows by repeating them for each piece.
     """
     tasks = shuffle_partitions(left.sparkSession)
-    n_left = left.groupBy(key).agg(F.count("*").alias("n_left")).where(F.col("n_left") > 1)
-    n_right = right.groupBy(key).agg(F.count("*").alias("n_right"))
+    wide = left.groupBy(key).agg(F.count("*").alias("n_left")).where(F.col("n_left") > min(_FEW_ROWS, pairs_per_piece))
+    wide = materialize(wide, "wide-keys")
+    if wide.isEmpty():
+        return left.join(right, key)
+    n_right = right.join(wide, key, "left_semi").groupBy(key).agg(F.count("*").alias("n_right"))
     pieces = F.least(F.ceil(F.col("n_left") / pairs_per_piece * F.col("n_right")), "n_left", F.lit(tasks))
-    heavy = n_left.join(n_right, key).select(key, pieces.cast("int").alias("_pieces")).where(F.col("_pieces") > 1)
+    heavy = wide.join(n_right, key).select(key, pieces.cast("int").alias("_pieces")).where(F.col("_pieces") > 1)
     heavy = materialize(heavy, "heavy-keys")
-    if heavy.isEmpty():
-        return left.join(right, key)
 
     own_pieces = F.coalesce("_pieces", F.lit(1))
     cut = balanced_join(left, heavy, key).withColumn("_piece", F.pmod(F.hash(*left.columns), own_pieces))

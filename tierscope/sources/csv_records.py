@@ -45,7 +45,8 @@ def read_records(spark: SparkSession, path: str, schema: StructType, **options:
     Any other line stands alone, and is repaired or refused as the ``mode`` says. Where values span lines,
     records must end in LF or CR LF.
     """
-    if spark.read.text(path).where(_has_odd_quotes()).isEmpty():
+    # Counting searches all splits at once, where isEmpty would try a few and then ever more.
+    if not spark.read.text(path).where(_has_odd_quotes()).count():
         return spark.read.options(**CSV_FORMAT, **options).schema(schema).csv(path)
 
     text = spark.read.text(path, lineSep="\n")

@@ -52,12 +52,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def memory_per_core(spark: SparkSession) -> int:
-    """The bytes of executor memory for each task that runs at a time, by Spark's defaults where nothing is set."""
-    memory = spark._jvm.org.apache.spark.util.Utils.memoryStringToMb(spark.conf.get("spark.executor.memory", "1g"))
-    return memory * 2**20 // int(spark.conf.get("spark.executor.cores", "1"))
-
-
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -162,7 +162,7 @@ def _ordered_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity)
     Unshared shingles come first in every order. They shorten the prefixes but need not be stored.
     """
     with scratch_scope():
-        sets = texts.join(suspects, _IDENTITY, "left_semi").dropDuplicates(_IDENTITY)
+        sets = filter_by_ids(texts, suspects, "left_semi").dropDuplicates(_IDENTITY)
         sets = sets.select(F.col("doc_id").alias("node"), _shingle_sets(similarity).alias("set"))
         sets = materialize(sets.select("node", "set.*"), "sets")
         elements = sets.select("node", "size", F.explode("shingles").alias("shingle"))

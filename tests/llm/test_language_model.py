@@ -49,7 +49,7 @@ def test_filter_never_reports_a_lower_step_and_seldom_a_higher_one():
     keys, absent = lot.integers(2**64, size=(2, 20_000), dtype=np.uint64)
     counts = np.minimum(lot.zipf(1.5, len(keys)), 10**12)
     bits = shape.build_shard(keys, counts)
-    stored = LogFrequencyFilter(shape, bits, [len(bits)])
+    stored = LogFrequencyFilter(shape, bits)
     reported, true = (np.searchsorted(shape.ladder(), values, side="right") for values in (stored.counts(keys), counts))
     assert (reported >= true).all()
     assert (reported > true).mean() < 0.02 and (stored.counts(absent) > 0).mean() < 0.02

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tierscope.llm.arrow_texts import offsets_of, scrambled
+from tierscope.llm.arrow_texts import scrambled
 
 
 @dataclass(frozen=True)
@@ -55,13 +55,12 @@ class FilterShape:
 
 
 class LogFrequencyFilter:
-    """The bits of all shards in a row, of which shard ``i`` has ``shard_bytes[i]`` bytes, at least one."""
+    """The bits of all shards in one buffer. Each of the ``extents`` is a shard's first byte and its number of bytes."""
 
-    def __init__(self, shape: FilterShape, bits: bytes, shard_bytes: Sequence[int]) -> None:
+    def __init__(self, shape: FilterShape, bits: bytes, extents: Sequence[tuple[int, int]] | None = None) -> None:
         self._shape = shape
         self._bytes = np.frombuffer(bits, np.uint8)
-        self._first_bits = 8 * offsets_of(shard_bytes).astype(np.uint64)
-        self._n_bits = np.diff(self._first_bits)
+        self._first_bits, self._n_bits = 8 * np.array(extents or [(0, len(bits))], np.uint64).T
         ladder = shape.ladder()
         self._typical_counts = np.append(0.0, (ladder[:-1] + ladder[1:] - 1) / 2)
 

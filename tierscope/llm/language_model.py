@@ -14,17 +14,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierscope.llm.arrow_texts import extended, lists_of, over_texts, owners_of, slices, split_words, struct_of
+from tierscope.llm.arrow_texts import extended, offsets_of, over_texts, owners_of, slices, split_words, struct_of
 from tierscope.llm.bloom import FilterShape, LogFrequencyFilter, shard_of
-from tierscope.llm.corpus import text_digest, whole_text
-from tierscope.operators.skew import balanced_join
+from tierscope.llm.corpus import whole_text
+from tierscope.llm.mapped_arrays import broadcast_array
+from tierscope.session import freeing_shuffles
 from tierscope.storage.workspace import materialize
 
 # No word holds a space, so none has the hash of the end token.
@@ -33,7 +35,9 @@ _END = xxhash.xxh3_64_intdigest(b" ")
 # A task sends its counts on once it holds this many n-grams.
 _HELD_NGRAMS = 2_000_000
 
-_SCORES = "struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double>"
+_BLOCK_TEXT_BYTES = 8 * 2**20
+
+_SCORES = "n_tokens: bigint, n_known: bigint, base_score: double, score: double"
 
 Lookup = Callable[[np.ndarray], np.ndarray]
 Counts = tuple[np.ndarray, np.ndarray]
@@ -78,7 +82,7 @@ def train_language_model(
     if order < 1:
         raise ValueError("a model needs an order of at least 1")
     texts = docs.select(whole_text().alias("text"))
-    n_shards = order * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_text_bytes + 1
+    n_shards = order * _text_bytes(texts) // shard_text_bytes + 1
     shards = (
         texts.mapInArrow(partial(_count_task, order, n_shards), "shard bigint, words binary, phrases binary")
         .groupBy("shard")
@@ -87,13 +91,14 @@ def train_language_model(
             "shard bigint, bits binary, words binary, n_tokens bigint, n_distinct bigint, n_bytes bigint",
         )
     )
-    shards = materialize(shards, "language-model")
+    with freeing_shuffles(docs.sparkSession):
+        shards = materialize(shards, "language-model")
     totals = shards.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("n_tokens", "n_distinct", "n_bytes"))).first()
     return LanguageModel(shards.select("shard", "bits", "words"), n_shards, order, shape, *totals)
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, smoothing: Smoothing = Smoothing(), broadcast_bytes: int = 128 * 2**20
+    docs: DataFrame, model: LanguageModel, smoothing: Smoothing = Smoothing(), broadcast_bytes: int = 2**30
 ) -> DataFrame:
     """For each row of ``docs``, the log10 probability of its whole text.
 
@@ -101,19 +106,14 @@ def score_texts(
     nothing knows only the unknown token, and gives every text probability 1.
 
     Args:
-        broadcast_bytes: The largest model that each Python worker may hold.
+        broadcast_bytes: The largest model that each executor may hold, outside its heap.
 
     Returns:
         ``doc_id``, ``n_tokens``, ``n_known`` from training, ``base_score`` by exact counts of single tokens,
         and ``score`` by the filter's counts, interpolated from short contexts to long ones.
     """
     score = partial(_score_slice, model.order, model.n_tokens, model.n_distinct, smoothing)
-    if model.n_bytes <= broadcast_bytes:
-        rows, scores = docs, _scores_by_broadcast(model, score)
-    else:
-        rows = _with_looked_up_counts(docs, model)
-        scores = over_texts(lambda: partial(_score_looked_up, score), _SCORES, F.col("counts"))
-    return rows.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
+    return (_score_by_broadcast if model.n_bytes <= broadcast_bytes else _score_at_shards)(docs, model, score)
 
 
 class _Tokens:
@@ -179,14 +179,26 @@ def _summed(parts: Iterable[Counts]) -> Counts:
 
 
 def _to_bytes(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted keys as differences, and all numbers byte by byte, so that Spark's compression finds their zeros."""
-    numbers = np.stack([np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint64)], axis=1).astype("<u8")
-    return numbers.view(np.uint8).T.tobytes()
+    """Counts by sorted keys, with the keys as differences."""
+    return _transposed(np.diff(keys, prepend=np.uint64(0)), counts)
 
 
 def _from_bytes(data: bytes) -> Counts:
-    numbers = np.frombuffer(data, np.uint8).reshape(16, -1).T.copy().view("<u8")
-    return np.cumsum(numbers[:, 0]), numbers[:, 1].astype(np.int64)
+    differences, counts = _restored(data, 2)
+    return np.cumsum(differences), counts.astype(np.int64)
+
+
+def _transposed(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit values, all first bytes and then all second ones, so that compression finds their zeros."""
+    return np.stack([column.view(np.uint64) for column in columns], axis=1).view(np.uint8).T.tobytes()
+
+
+def _restored(data: bytes, n_columns: int) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8 * n_columns, -1).T.copy().view(np.uint64).T
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
 def _table_lookup(keys: np.ndarray, values: np.ndarray) -> Lookup:
@@ -225,58 +237,74 @@ def _score_slice(
     )
 
 
-def _scores_by_broadcast(model: LanguageModel, score: Callable[..., pa.Array]) -> Column:
-    shards = {row["shard"]: row for row in model.shards.collect()}
-    bits = [shards[shard]["bits"] if shard in shards else bytes(1) for shard in range(model.n_shards)]
-    words = _summed(_from_bytes(row["words"]) for row in shards.values())
-    shared = model.shards.sparkSession.sparkContext.broadcast((b"".join(bits), list(map(len, bits)), words))
-    shape = model.shape
+def _score_by_broadcast(docs: DataFrame, model: LanguageModel, score: Callable[..., pa.Array]) -> DataFrame:
+    spark, shape = docs.sparkSession, model.shape
+    extents, words = [(0, 1)] * model.n_shards, []
+
+    def bits_of_shards() -> Iterator[bytes]:
+        # A shard without entries is this one byte of zeros.
+        yield bytes(written := 1)
+        for shard in model.shards.toLocalIterator():
+            extents[shard["shard"]] = (written, len(shard["bits"]))
+            written += len(shard["bits"])
+            words.append(_from_bytes(shard["words"]))
+            yield shard["bits"]
+
+    bits = broadcast_array(spark, bits_of_shards(), np.uint8)
+    keys, counts = (broadcast_array(spark, [column], column.dtype.type) for column in _summed(words))
 
     def prepare():
-        all_bits, shard_bytes, exact = shared.value
-        return partial(score, LogFrequencyFilter(shape, all_bits, shard_bytes).counts, _table_lookup(*exact))
+        probe = LogFrequencyFilter(shape, bits.open(), extents).counts
+        return partial(score, probe, _table_lookup(keys.open(), counts.open()))
 
-    return over_texts(prepare, _SCORES)
+    return docs.select("doc_id", over_texts(prepare, f"struct<{_SCORES}>").alias("scores")).select("doc_id", "scores.*")
 
 
-def _with_looked_up_counts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents with the ``counts`` of their own n-grams. Each distinct n-gram is probed once, at its shard."""
-    list_ngrams, shape = partial(_list_ngrams, model.order, model.n_shards), model.shape
-    texts = docs.select("doc_id", "text", text_digest().alias("digest"))
-    ngrams = over_texts(lambda: list_ngrams, "array<struct<shard: bigint, key: bigint>>")
-    listed = texts.dropDuplicates(["digest"]).select("digest", ngrams.alias("ngrams"))
-    wanted = materialize(listed.select("digest", F.inline("ngrams")), "wanted-ngrams")
+def _score_at_shards(docs: DataFrame, model: LanguageModel, score: Callable[..., pa.Array]) -> DataFrame:
+    """Deal the texts into blocks. Each asks the shards once for its distinct n-grams, and is scored by the answers."""
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    n_blocks = _text_bytes(texts) // _BLOCK_TEXT_BYTES + 1
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
+    order, n_shards, shape = model.order, model.n_shards, model.shape
     answers = (
-        wanted.select("shard", "key")
-        .distinct()
+        blocks.groupBy("block")
+        .applyInArrow(lambda block: _ask(order, n_shards, block), "shard bigint, block bigint, keys binary")
         .groupBy("shard")
         .cogroup(model.shards.groupBy("shard"))
-        .applyInArrow(lambda keys, shard: _probe_shard(shape, keys, shard), "key bigint, probed double, exact bigint")
-    )
-    per_text = (
-        balanced_join(wanted.drop("shard"), materialize(answers, "ngram-counts"), "key")
-        .groupBy("digest")
-        .agg(F.collect_list(F.struct("key", "probed", "exact")).alias("counts"))
+        .applyInArrow(lambda asked, shard: _answer(shape, asked, shard), "shard bigint, block bigint, counts binary")
     )
-    return balanced_join(texts, materialize(per_text, "text-counts"), "digest")
+    result = f"struct<doc_id: {texts.schema['doc_id'].dataType.simpleString()}, {_SCORES}>"
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(lambda block, counts: _score_block(order, score, block, counts), result)
 
 
-def _list_ngrams(order: int, n_shards: int, texts: pa.Array) -> pa.Array:
-    tokens = _Tokens(texts, order)
-    keys, owners = np.concatenate(tokens.ngrams), np.tile(tokens.owners, order)
-    distinct = pa.table({"owner": owners, "key": keys}).group_by(["owner", "key"], use_threads=False).aggregate([])
-    owners, keys = (column.to_numpy() for column in distinct.sort_by("owner").columns)
-    return lists_of(struct_of(shard=shard_of(keys, n_shards), key=keys.view(np.int64)), owners, len(texts))
+def _distinct_ngrams(texts: pa.Array, order: int) -> np.ndarray:
+    ngrams = (keys for rows in slices(texts) for keys in _Tokens(texts[rows], order).ngrams)
+    return _summed(np.unique(keys, return_counts=True) for keys in ngrams)[0]
 
 
-def _probe_shard(shape: FilterShape, wanted: pa.Table, shard: pa.Table) -> pa.Table:
-    keys = wanted["key"].to_numpy().view(np.uint64)
-    bits, words = (shard["bits"][0].as_py(), shard["words"][0].as_py()) if len(shard) else (bytes(1), b"")
-    probed = LogFrequencyFilter(shape, bits, [len(bits)]).counts(keys)
-    return pa.table({"key": wanted["key"], "probed": probed, "exact": _table_lookup(*_from_bytes(words))(keys)})
+def _ask(order: int, n_shards: int, block: pa.Table) -> pa.Table:
+    keys = _distinct_ngrams(block["text"].combine_chunks(), order)
+    shards, firsts = np.unique(shard_of(keys, n_shards), return_index=True)
+    asked = [_transposed(np.diff(own, prepend=np.uint64(0))) for own in np.split(keys, firsts[1:])]
+    return pa.table({"shard": shards, "block": pa.repeat(block["block"][0], len(shards)), "keys": asked})
 
 
-def _score_looked_up(score: Callable[..., pa.Array], texts: pa.Array, counts: pa.Array) -> pa.Array:
-    keys, probed, exact = (field.to_numpy() for field in counts.flatten().flatten())
-    keys, firsts = np.unique(keys.view(np.uint64), return_index=True)
-    return score(_table_lookup(keys, probed[firsts]), _table_lookup(keys, exact[firsts]), texts)
+def _answer(shape: FilterShape, asked: pa.Table, shard: pa.Table) -> pa.Table:
+    """For each question, the probed and the exact count of its keys, in their order."""
+    bits, words = (shard["bits"][0].as_py(), shard["words"][0].as_py()) if len(shard) else (bytes(1), b"")
+    questions = [np.cumsum(_restored(data, 1)[0]) for data in asked["keys"].to_pylist()]
+    keys = np.concatenate([np.empty(0, np.uint64), *questions])
+    probed, exact = LogFrequencyFilter(shape, bits).counts(keys), _table_lookup(*_from_bytes(words))(keys)
+    bounds = pairwise(offsets_of([len(question) for question in questions]))
+    counts = pa.array((_transposed(probed[first:end], exact[first:end]) for first, end in bounds), pa.binary())
+    return pa.table({"shard": asked["shard"], "block": asked["block"], "counts": counts})
+
+
+def _score_block(order: int, score: Callable[..., pa.Array], block: pa.Table, answers: pa.Table) -> pa.Table:
+    texts = block["text"].combine_chunks()
+    keys = _distinct_ngrams(texts, order)
+    probed, exact = np.hstack([_restored(data, 2) for data in answers.sort_by("shard")["counts"].to_pylist()])
+    lookups = _table_lookup(keys, probed.view(np.float64)), _table_lookup(keys, exact.view(np.int64))
+    scores = pa.concat_arrays([score(*lookups, texts[rows]) for rows in slices(texts)])
+    return pa.Table.from_struct_array(scores).add_column(0, "doc_id", block["doc_id"])

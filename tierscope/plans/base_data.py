@@ -81,7 +81,7 @@ def generate_base_tables(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def write_file(level: Level) -> None:
         rows = facts.where(F.col("geo_level") == level.name).drop("geo_level").withColumnRenamed("geoid", "GEOID")
-        replacing_writer(rows.hint("rebalance")).options(**CSV_FORMAT).csv(config.base_csv(level))
+        replacing_writer(rows.repartition(1)).options(**CSV_FORMAT).csv(config.base_csv(level))
 
     run_together(spark, [partial(write_file, level) for level in _UPPER_LEVELS])
     return facts

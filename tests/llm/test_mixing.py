@@ -40,7 +40,7 @@ def test_no_source_is_ever_a_block_off_its_share(quotas):
 def test_mixture_follows_the_weights_until_a_source_runs_out(spark):
     weights = {"web": 7, "books": 2, None: 1}
     docs = of_sources(spark, {"web": 900, "books": 60, None: 90, "unweighted": 5})
-    rows = mix_sources(docs, weights, block_docs=3).collect()
+    rows = mix_sources(docs, weights, block_size=3).collect()
     assert sorted(row.doc_id for row in rows) == list(range(1055))
     assert {row.source for row in rows if row.slot is None} == {"unweighted"}
     assert all(row.release <= row.slot < row.deadline for row in rows if row.slot is not None)
@@ -49,15 +49,21 @@ def test_mixture_follows_the_weights_until_a_source_runs_out(spark):
     assert largest_deviation([row.source for row in mixture[::3]], weights) < 1
     assert sum(row.source == "books" for row in mixture) == 60
     with spark_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
-        assert_rows(mix_sources(docs.repartition(3), weights, block_docs=3), rows)
+        assert_rows(mix_sources(docs.repartition(3), weights, block_size=3), rows)
 
 
 def test_small_source_is_repeated_up_to_its_epochs(spark):
-    rows = mix_sources(of_sources(spark, {"a": 100, "b": 4}), {"a": 0.5, "b": 0.5}, block_docs=1, epochs=3)
+    rows = mix_sources(of_sources(spark, {"a": 100, "b": 4}), {"a": 0.5, "b": 0.5}, block_size=1, epochs=3)
     counts = rows.where("in_mixture").groupBy("source", "epoch").count()
     assert_rows(counts, [("a", 0, 13), ("b", 0, 4), ("b", 1, 4), ("b", 2, 4)])
 
 
+def test_weights_can_be_shares_of_tokens(spark):
+    docs = of_sources(spark, {"long": 30, "short": 400}).selectExpr("*", "if(source = 'long', 25, NULL) AS n_tokens")
+    mixture = mix_sources(docs, {"long": 3, "short": 1}, n_slots=40, block_size=10, size_column="n_tokens")
+    assert_rows(mixture.where("in_mixture").groupBy("source").count(), [("long", 300 // 25), ("short", 100)])
+
+
 def test_tempering_thins_only_the_large_source(spark):
     mixture = mix_tempered(of_sources(spark, {"hot": 400, "a": 49, "b": 49, "c": 1, None: 1})).where("in_mixture")
     assert_rows(mixture.groupBy("source").count(), [("hot", 200), ("a", 49), ("b", 49), ("c", 1), (None, 1)])

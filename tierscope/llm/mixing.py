@@ -14,7 +14,7 @@ import heapq
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierscope.llm.corpus import packed, uniform_draw
@@ -34,9 +34,10 @@ def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float],
     n_slots: int | None = None,
-    block_docs: int = 4,
+    block_size: int = 4,
     epochs: int = 1,
     seed: int = 0,
+    size_column: str | None = None,
 ) -> DataFrame:
     """Every row of ``docs`` with its place in the mixture. Training reads those ``in_mixture`` by ``position``.
 
@@ -49,20 +50,24 @@ def mix_sources(
             are met exactly; others are first rounded to that many parts.
         n_slots: The mixture's length in blocks. By default it ends where the first source runs out. In a
             longer one, the slots of a source that has run out stay empty.
-        block_docs: The documents in a block. Only a source's last block may have fewer.
+        block_size: The documents in a block. Only a source's last block may have fewer.
         epochs: How often a source may be gone through. Each further use of a document is a further row.
+        size_column: Measure blocks and positions in this column's units, such as tokens, instead of in
+            documents. A document counts as at least 1, is placed where it starts, and may run on into its
+            source's next slots.
 
     Returns:
         The columns of ``docs``, then ``epoch``, ``source_block``, ``release``, ``deadline``, ``slot``,
         ``position`` and ``in_mixture``, which replace any columns of these names.
     """
-    if min(block_docs, epochs) < 1:
-        raise ValueError("blocks need at least one document and a mixture at least one epoch")
+    if min(block_size, epochs) < 1:
+        raise ValueError("a mixture needs blocks of size 1 or more, and at least one epoch")
     spark, quotas = docs.sparkSession, _whole_quotas(weights)
     period = sum(quotas.values())
     turns = dict(zip(quotas, earliest_deadline_first(list(quotas.values()))))
     if n_slots is None:
-        blocks = {source: -(-epochs * size // block_docs) for source, size in source_sizes(docs).items()}
+        sizes = source_sizes(docs, size_column)
+        blocks = {source: -(-epochs * size // block_size) for source, size in sizes.items()}
         n_slots = min((_slot_of(blocks.get(source, 0), own, period) for source, own in turns.items()), default=0)
 
     shares = literal_table(spark, quotas.items(), "share_of string, quota bigint")
@@ -72,9 +77,9 @@ def mix_sources(
     place = F.col("epoch") * F.col("source_size") + F.col("rank")
     slot = _div(block, quota) * period + F.col("slot_in_period")
     scheduled = (
-        _ranked_in_source(docs, seed)
+        _ranked_in_source(docs, seed, size_column)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("source_block", _div(place, F.lit(block_docs)))
+        .withColumn("source_block", _div(place, F.lit(block_size)))
         .join(F.broadcast(shares), source.eqNullSafe(F.col("share_of")), "left")
         .join(F.broadcast(timetable), [source.eqNullSafe(F.col("turn_of")), block % quota == F.col("turn")], "left")
         .withColumns(
@@ -82,7 +87,7 @@ def mix_sources(
                 "release": _div(block * period, quota),
                 "deadline": _div((block + 1) * period + quota - 1, quota),
                 "slot": slot,
-                "position": slot * block_docs + place % block_docs,
+                "position": slot * block_size + place % block_size,
                 "in_mixture": F.coalesce(slot < n_slots, F.lit(False)),
             }
         )
@@ -91,7 +96,7 @@ def mix_sources(
     return scheduled.withColumn("doc", F.col("doc").dropFields(*_SCHEDULE_COLUMNS)).select("doc.*", *_SCHEDULE_COLUMNS)
 
 
-def mix_tempered(docs: DataFrame, exponent: float = 0.5, block_docs: int = 4) -> DataFrame:
+def mix_tempered(docs: DataFrame, exponent: float = 0.5, block_size: int = 4) -> DataFrame:
     """``mix_sources`` with weights that keep large sources from drowning out the others.
 
     A source up to the mean size is used whole. One of ``k`` times that size gives ``k ** exponent`` times it.
@@ -99,13 +104,13 @@ def mix_tempered(docs: DataFrame, exponent: float = 0.5, block_docs: int = 4) ->
     sizes = source_sizes(docs)
     mean = sum(sizes.values()) / max(len(sizes), 1)
     targets = {source: min(size, mean * (size / mean) ** exponent) for source, size in sizes.items()}
-    blocks = {source: math.ceil(target / block_docs) for source, target in targets.items()}
-    return mix_sources(docs, blocks, n_slots=sum(blocks.values()), block_docs=block_docs)
+    blocks = {source: math.ceil(target / block_size) for source, target in targets.items()}
+    return mix_sources(docs, blocks, n_slots=sum(blocks.values()), block_size=block_size)
 
 
-def source_sizes(docs: DataFrame) -> dict[str | None, int]:
-    """The rows of each source. More than ``MAX_SOURCES`` are refused; group them first."""
-    sizes = dict(docs.groupBy(F.col("source").cast("string")).count().take(MAX_SOURCES + 1))
+def source_sizes(docs: DataFrame, size_column: str | None = None) -> dict[str | None, int]:
+    """The size of each source. More than ``MAX_SOURCES`` are refused; group them first."""
+    sizes = dict(docs.groupBy(F.col("source").cast("string")).agg(F.sum(_size(size_column))).take(MAX_SOURCES + 1))
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"a mixture has at most {MAX_SOURCES} sources")
     return sizes
@@ -144,25 +149,36 @@ def _slot_of(block: int, turns: Sequence[int], period: int) -> int:
     return periods * period + turns[turn]
 
 
-def _ranked_in_source(docs: DataFrame, seed: int) -> DataFrame:
-    """Packed rows with their ``rank`` from 0 in a shuffled order of their source, and its ``source_size``.
+def _size(size_column: str | None) -> Column:
+    return F.greatest(size_column or F.lit(1), F.lit(1)).cast("bigint")
+
+
+def _ranked_in_source(docs: DataFrame, seed: int, size_column: str | None) -> DataFrame:
+    """Packed rows with their ``source_size``, and as ``rank`` how much of it precedes them in a shuffled order.
 
     A source is ranked in as many stretches as there are shuffle partitions, so a large one spreads over all tasks.
     """
-    n_stretches = shuffle_partitions(docs.sparkSession)
     draw = uniform_draw("doc_id", F.lit(seed))
-    source = F.col("source").cast("string").alias("source")
-    rows = packed(docs, source, draw.alias("draw"), F.floor(draw * n_stretches).alias("stretch"))
-    of_source = Window.partitionBy("source")
-    stretches = rows.groupBy("source", "stretch").count().select(
-        "source",
-        "stretch",
-        (F.sum("count").over(of_source.orderBy("stretch")) - F.col("count")).alias("before"),
-        F.sum("count").over(of_source).alias("source_size"),
+    rows = packed(
+        docs,
+        F.col("source").cast("string").alias("source"),
+        F.floor(draw * shuffle_partitions(docs.sparkSession)).alias("stretch"),
+        draw.alias("draw"),
+        _size(size_column).alias("size"),
+    )
+    of_source, of_stretch = Window.partitionBy("source"), Window.partitionBy("source", "stretch")
+
+    def preceding(order: WindowSpec) -> Column:
+        return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+
+    stretches = (
+        rows.groupBy("source", "stretch")
+        .agg(F.sum("size").alias("size"))
+        .withColumns({"before": preceding(of_source.orderBy("stretch")), "source_size": F.sum("size").over(of_source)})
+        .drop("size")
     )
-    in_stretch = F.row_number().over(Window.partitionBy("source", "stretch").orderBy("draw", "doc.doc_id"))
     placed = balanced_join(rows, materialize(stretches, "stretches"), ["source", "stretch"], nulls_equal=True)
-    return placed.withColumn("rank", F.col("before") + in_stretch - 1)
+    return placed.withColumn("rank", F.col("before") + preceding(of_stretch.orderBy("draw", "doc.doc_id")))
 
 
 def _div(dividend: Column, divisor: Column) -> Column:

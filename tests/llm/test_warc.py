@@ -16,6 +16,7 @@ from tierscope.llm.warc import coalesced, read_index, read_pages, read_records,
 from tierscope.sources.literals import literal_table
 
 LARGE, SMALL = "é" * 500, "x" * 999
+DESCRIPTION = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
 
 # Made up for the test: a URL and a payload that pose as parts of a record.
 PAGES = [
@@ -44,7 +45,7 @@ def described(page_id, html, refers_to=None):
 def test_round_trip_with_revisits(spark, tmp_path):
     folder = f"{tmp_path}/crawl 1+ü"
     index = write_archive(pages(spark, PAGES), folder, file_bytes=700)
-    records = read_records(index, folder).drop("url", "payload")
+    records = read_records(index, folder).select(*DESCRIPTION)
     assert_rows(records, [described(page_id, html, 3 if page_id in (1, 2) else None) for page_id, _, html in PAGES])
     assert_rows(read_pages(index, folder), [(page_id, url, html or "") for page_id, url, html in PAGES])
     assert_rows(read_pages(read_index(spark, folder).where("page_id = 1"), folder), PAGES[:1])

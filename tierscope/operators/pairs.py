@@ -28,12 +28,12 @@ def pair_join(left: DataFrame, right: DataFrame, key: str, pairs_per_piece: int
     tasks = shuffle_partitions(left.sparkSession)
     wide = left.groupBy(key).agg(F.count("*").alias("n_left")).where(F.col("n_left") > min(_FEW_ROWS, pairs_per_piece))
     wide = materialize(wide, "wide-keys")
-    if wide.isEmpty():
-        return left.join(right, key)
     n_right = right.join(wide, key, "left_semi").groupBy(key).agg(F.count("*").alias("n_right"))
     pieces = F.least(F.ceil(F.col("n_left") / pairs_per_piece * F.col("n_right")), "n_left", F.lit(tasks))
     heavy = wide.join(n_right, key).select(key, pieces.cast("int").alias("_pieces")).where(F.col("_pieces") > 1)
     heavy = materialize(heavy, "heavy-keys")
+    if heavy.isEmpty():
+        return left.join(right, key)
 
     own_pieces = F.coalesce("_pieces", F.lit(1))
     cut = balanced_join(left, heavy, key).withColumn("_piece", F.pmod(F.hash(*left.columns), own_pieces))

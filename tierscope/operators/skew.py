@@ -48,7 +48,7 @@ class KeyScan:
 
     @classmethod
     def of(cls, values: DataFrame) -> KeyScan:
-        return cls(values.semanticHash(), _estimated_bytes(values), values)
+        return cls(values.semanticHash(), estimated_bytes(values), values)
 
 
 def balanced_join(
@@ -75,11 +75,11 @@ def balanced_join(
     if how in ("left_semi", "left_anti"):
         table = table.select(*keys)
     join = partial(_join, nulls_equal=nulls_equal)
-    spark, table_bytes = rows.sparkSession, _estimated_bytes(table)
+    spark, table_bytes = rows.sparkSession, estimated_bytes(table)
     broadcast_limit = spark._jconf.autoBroadcastJoinThreshold()
     if table_bytes <= broadcast_limit:
         return join(rows, F.broadcast(table), keys, how)
-    if (rows_bytes := _estimated_bytes(rows)) <= broadcast_limit:
+    if (rows_bytes := estimated_bytes(rows)) <= broadcast_limit:
         if table_bytes > _MUCH_LARGER * rows_bytes:
             table = join(table, F.broadcast(rows.select(*keys)), keys, "left_semi")
         return join(rows, table, keys, how)
@@ -115,7 +115,7 @@ def sample_frequencies(scan: KeyScan, more_than: int, limit: int) -> Frequencies
     return Frequencies(total=estimates.pop(None, 0.0), frequent=estimates)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark derives from the input files, which is what its own broadcasts go by."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierscope.operators.skew import balanced_join
+from tierscope.operators.skew import balanced_join, estimated_bytes
 
 # At some 64 bytes each in an executor's hash table.
 _MOST_BROADCAST_IDS = 1_000_000
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -21,8 +23,14 @@ class Corpus:
     data_dir: str
 
     def documents(self) -> DataFrame:
-        """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-        return self._scan("documents")
+        """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
+
+        A row group is read by one task, and work on texts is dear. So a table that may be fewer row
+        groups than there are cores is dealt out to them first.
+        """
+        docs, cores = self._scan("documents"), self.spark.sparkContext.defaultParallelism
+        is_narrow = estimated_bytes(docs) <= _ROW_GROUP_BYTES and len(docs.inputFiles()) < cores
+        return docs.repartition(cores, "doc_id") if is_narrow else docs
 
     def pages(self) -> DataFrame:
         """Crawled pages: ``page_id``, ``url`` and ``html``."""

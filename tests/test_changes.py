@@ -93,3 +93,12 @@ def test_catching_up_stores_only_the_changes_and_compacting_keeps_two_copies(spa
         assert merged.rows().where("geoid = '02'").count() == number + 1
         merged.compact()
     assert len(list(tmp_path.glob("merged/batch-*"))) == 2
+
+
+def test_stop_after_setting_updates_aside_loses_none_of_them(spark, tmp_path, stop_while_writing):
+    feed = [(1, hour(1), hour(1), "upsert", *location("ann", "01")), (2, hour(1), hour(1), "touch", *[None] * 5)]
+    merged = MergedTable(table(spark, "customer_locations", []), LOCATION_FEED, str(tmp_path))
+    with stop_while_writing("changes/upserts/batch-00000000"):
+        merged.catch_up(table(spark, "location_updates", feed))
+    merged.catch_up(table(spark, "location_updates", feed))
+    assert_rows(merged.ignored_updates(), feed[1:])

@@ -35,14 +35,14 @@ class MergedTable:
         self._feed = feed
         self._keep = F.lit(True) if keep is None else keep
         self._changes = KeyedTable(spark, f"{folder}/changes", update_schema, feed.keys, CHANGE_ORDER)
-        self._ignored = BatchLog(spark, f"{folder}/quarantine", update_schema)
+        self._ignored = KeyedTable(spark, f"{folder}/quarantine", update_schema, ["update_id"])
         # A compacted table is numbered by how many batches it includes.
         self._compacted = BatchLog(spark, f"{folder}/merged", ddl(feed.types))
 
     def apply(self, updates: DataFrame) -> None:
         """Apply one batch. Its changes are written last; a batch that stopped earlier is not counted."""
         batch_id = self._changes.next_id()
-        self._ignored.write(batch_id, updates.where(~applies()))
+        self._ignored.upsert(batch_id, updates.where(~applies()).distinct())
         self._changes.upsert(batch_id, self._feed.latest_changes(updates))
 
     def catch_up(self, updates: DataFrame, batches: int = 3) -> None:
@@ -71,14 +71,16 @@ class MergedTable:
 
     def ignored_updates(self) -> DataFrame:
         """The updates of unknown kind or without a customer, each once."""
-        return self._ignored.read().distinct()
+        return self._ignored.read()
 
     def _pending(self, updates: DataFrame) -> DataFrame:
         """The updates that supersede the stored change of their key, and those still to be set aside."""
         order, stored = F.struct(*CHANGE_ORDER), F.col("stored_order")
         latest = self._changes.read().select(*self._feed.keys, order.alias("stored_order"))
         compared = balanced_join(updates.where(applies()), latest, self._feed.keys, nulls_equal=True)
-        unseen = balanced_join(updates.where(~applies()), self.ignored_updates(), "update_id", "left_anti")
+        # What an unfinished batch has set aside does not count, since that batch is written anew.
+        set_aside = self._ignored.versions(before=self._changes.next_id())
+        unseen = balanced_join(updates.where(~applies()), set_aside, "update_id", "left_anti")
         return compared.where(stored.isNull() | (order > stored)).drop("stored_order").unionByName(unseen)
 
     def _is_compact(self) -> bool:

@@ -182,7 +182,7 @@ class DailyProductChanges(StreamJob):
         day = ["change_day", "state_fips"]
         added = batch.where("is_new").groupBy(*day).agg(*(F.count_if(name).alias(name) for name in self._counts))
         totals = added.unionByName(self._days.last(before=batch_id)).groupBy(*day).agg(*sums(self._counts))
-        self._days.write(batch_id, totals)
+        self._days.write_snapshot(batch_id, totals)
 
     def rows(self) -> DataFrame:
         """Upserts, deletes, other updates, Gold upserts and updates over a day late, per day and state."""

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows
 from tierscope.llm.jobs import mixture_schedule
-from tierscope.llm.mixing import earliest_deadline_first, mix_sources, mix_tempered
+from tierscope.llm.mixing import earliest_deadline_first, mix_sources, mix_tempered, tempered_weights
 from tierscope.session import spark_settings
 from tierscope.sources.literals import literal_table
 
@@ -69,6 +69,28 @@ def test_tempering_thins_only_the_large_source(spark):
     assert_rows(mixture.groupBy("source").count(), [("hot", 200), ("a", 49), ("b", 49), ("c", 1), (None, 1)])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 10**11), min_size=1, max_size=20))
+def test_tempering_has_slots_for_all_of_a_small_source_at_any_size(sizes):
+    weights, n_slots = tempered_weights(dict(enumerate(sizes)), exponent=0.5, block_size=4)
+    periods, rest = divmod(n_slots, period := sum(weights.values()))
+    assert period <= 2**17 and not rest
+    small = [source for source, size in enumerate(sizes) if size * len(sizes) <= sum(sizes)]
+    assert all(0 <= 4 * periods * weights[source] - sizes[source] < 4 * periods for source in small)
+
+
+def test_small_sources_stay_whole_in_a_mixture_of_several_periods(spark):
+    source = "CASE WHEN id < 4 THEN 'tiny' WHEN id < 11 THEN 'small' ELSE 'hot' END AS source"
+    mixture = mix_tempered(spark.range(330_000).selectExpr("id AS doc_id", source), block_size=1).where("in_mixture")
+    assert_rows(mixture.where("source != 'hot'").groupBy("source").count(), [("tiny", 4), ("small", 7)])
+
+
+def test_decimal_weights_are_met_exactly(spark):
+    weights = {"web": 0.7, "books": 0.2, "code": 0.1, "unweighted": 0.0}
+    mixed = mix_sources(of_sources(spark, dict.fromkeys(weights, 1)), weights)
+    assert dict(mixed.select("source", "target_share").collect()) == weights
+
+
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     rows = [(1, "a"), (1, "a"), (None, "a")]
     docs = with_clashing_columns(literal_table(spark, rows, "doc_id bigint, source string"))

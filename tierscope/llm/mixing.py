@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,9 +26,10 @@ from tierscope.storage.workspace import materialize
 
 # Together these bound the timetable of one period, which is broadcast.
 MAX_SOURCES = 2**16
-_MAX_PERIOD = 2**16
+_PARTS = 2**16
+_MAX_PERIOD = _PARTS + MAX_SOURCES
 
-_SCHEDULE_COLUMNS = ("epoch", "source_block", "release", "deadline", "slot", "position", "in_mixture")
+_SCHEDULE_COLUMNS = ("target_share", "epoch", "source_block", "release", "deadline", "slot", "position", "in_mixture")
 
 
 def mix_sources(
@@ -46,8 +48,8 @@ def mix_sources(
     places in any order. Of equal deadlines, that of the source whose name sorts first wins, with null last.
 
     Args:
-        weights: The relative share of blocks for each source. Whole numbers with a sum of up to 65,536
-            are met exactly; others are first rounded to that many parts.
+        weights: The relative share of blocks for each source. A ratio of up to 131,072 parts in all, such as
+            0.7 : 0.2 : 0.1, is met exactly at any length. A finer one is first rounded to 65,536 parts.
         n_slots: The mixture's length in blocks. By default it ends where the first source runs out. In a
             longer one, the slots of a source that has run out stay empty.
         block_size: The documents in a block. Only a source's last block may have fewer.
@@ -57,8 +59,8 @@ def mix_sources(
             source's next slots.
 
     Returns:
-        The columns of ``docs``, then ``epoch``, ``source_block``, ``release``, ``deadline``, ``slot``,
-        ``position`` and ``in_mixture``, which replace any columns of these names.
+        The columns of ``docs``, then the source's ``target_share`` of the slots, ``epoch``, ``source_block``,
+        ``release``, ``deadline``, ``slot``, ``position`` and ``in_mixture``, which replace any columns of these names.
     """
     if min(block_size, epochs) < 1:
         raise ValueError("a mixture needs blocks of size 1 or more, and at least one epoch")
@@ -84,6 +86,7 @@ def mix_sources(
         .join(F.broadcast(timetable), [source.eqNullSafe(F.col("turn_of")), block % quota == F.col("turn")], "left")
         .withColumns(
             {
+                "target_share": F.coalesce(F.try_divide(quota, F.lit(period)), F.lit(0.0)),
                 "release": _div(block * period, quota),
                 "deadline": _div((block + 1) * period + quota - 1, quota),
                 "slot": slot,
@@ -101,11 +104,23 @@ def mix_tempered(docs: DataFrame, exponent: float = 0.5, block_size: int = 4) ->
 
     A source up to the mean size is used whole. One of ``k`` times that size gives ``k ** exponent`` times it.
     """
-    sizes = source_sizes(docs)
+    weights, n_slots = tempered_weights(source_sizes(docs), exponent, block_size)
+    return mix_sources(docs, weights, n_slots, block_size)
+
+
+def tempered_weights(
+    sizes: Mapping[str | None, int], exponent: float, block_size: int
+) -> tuple[dict[str | None, int], int]:
+    """The weights and the length in slots of the tempered mixture of sources with these sizes.
+
+    A weight is a source's blocks per period, rounded up. So no source falls short of its target, however
+    small it is beside the others, and it leaves fewer slots empty than the mixture has periods.
+    """
     mean = sum(sizes.values()) / max(len(sizes), 1)
-    targets = {source: min(size, mean * (size / mean) ** exponent) for source, size in sizes.items()}
-    blocks = {source: math.ceil(target / block_size) for source, target in targets.items()}
-    return mix_sources(docs, blocks, n_slots=sum(blocks.values()), block_size=block_size)
+    targets = {source: min(size, mean * (size / mean) ** exponent) / block_size for source, size in sizes.items()}
+    periods = math.ceil(sum(targets.values()) / _PARTS)
+    weights = {source: math.ceil(blocks / periods) for source, blocks in targets.items()}
+    return weights, periods * sum(weights.values())
 
 
 def source_sizes(docs: DataFrame, size_column: str | None = None) -> dict[str | None, int]:
@@ -137,11 +152,15 @@ def _whole_quotas(weights: Mapping[str | None, float]) -> dict[str | None, int]:
     if len(weights) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError(f"a mixture has at most {MAX_SOURCES} weights, all finite and none negative")
     sources = sorted((source for source in weights if weights[source] > 0), key=lambda name: (name is None, name))
-    total = sum(weights.values())
-    are_whole = total <= _MAX_PERIOD and all(weight == int(weight) for weight in weights.values())
-    parts = [max(1, round(weights[source] * (1 if are_whole else _MAX_PERIOD / total))) for source in sources]
-    unit = math.gcd(*parts)
-    return {source: part // unit for source, part in zip(sources, parts)}
+    # By way of its text, 0.1 is one tenth rather than the nearest binary fraction.
+    exact = [Fraction(str(weights[source])) for source in sources]
+    total = sum(exact)
+    period = 1
+    for weight in exact:
+        if (period := math.lcm(period, (weight / total).denominator)) > _MAX_PERIOD:
+            period = _PARTS
+            break
+    return {source: max(1, round(period * weight / total)) for source, weight in zip(sources, exact)}
 
 
 def _slot_of(block: int, turns: Sequence[int], period: int) -> int:

@@ -238,24 +238,30 @@ def _score_slice(
 
 
 def _score_by_broadcast(docs: DataFrame, model: LanguageModel, score: Callable[..., pa.Array]) -> DataFrame:
+    """Stream the shards into two arrays that the executors map. No process has the whole model in its heap."""
     spark, shape = docs.sparkSession, model.shape
-    extents, words = [(0, 1)] * model.n_shards, []
+    extents = [(0, 1)] * model.n_shards
 
     def bits_of_shards() -> Iterator[bytes]:
         # A shard without entries is this one byte of zeros.
         yield bytes(written := 1)
-        for shard in model.shards.toLocalIterator():
+        for shard in model.shards.select("shard", "bits").toLocalIterator():
             extents[shard["shard"]] = (written, len(shard["bits"]))
             written += len(shard["bits"])
-            words.append(_from_bytes(shard["words"]))
             yield shard["bits"]
 
+    def counts_of_words() -> Iterator[np.ndarray]:
+        # Shards are ranges of keys, so in their order all keys are sorted.
+        for shard in model.shards.select("shard", "words").orderBy("shard").toLocalIterator():
+            keys, counts = _from_bytes(shard["words"])
+            yield np.column_stack([keys, counts.view(np.uint64)])
+
     bits = broadcast_array(spark, bits_of_shards(), np.uint8)
-    keys, counts = (broadcast_array(spark, [column], column.dtype.type) for column in _summed(words))
+    words = broadcast_array(spark, counts_of_words(), np.uint64)
 
     def prepare():
         probe = LogFrequencyFilter(shape, bits.open(), extents).counts
-        return partial(score, probe, _table_lookup(keys.open(), counts.open()))
+        return partial(score, probe, _table_lookup(*words.open().reshape(-1, 2).T))
 
     return docs.select("doc_id", over_texts(prepare, f"struct<{_SCORES}>").alias("scores")).select("doc_id", "scores.*")
 

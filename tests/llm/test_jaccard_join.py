@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import partial
 from itertools import combinations, pairwise
 from random import Random
 
@@ -22,14 +24,17 @@ from tierscope.llm import jaccard_join
 from tierscope.llm.components import component_roots
 from tierscope.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_join
 from tierscope.llm.jobs import near_duplicate_classes
+from tierscope.operators.pairs import pair_join
 from tierscope.sources.literals import literal_table
 
 
+def shingles_of(text, similarity):
+    words = words_of(ascii_lower(text))
+    return set(windows_of(words, min(similarity.shingle_words, len(words)))) if words else set()
+
+
 def classes_by_all_pairs(texts, similarity):
-    sets = {}
-    for doc_id, text in texts.items():
-        words = words_of(ascii_lower(text))
-        sets[doc_id] = set(windows_of(words, min(similarity.shingle_words, len(words)))) if words else set()
+    sets = {doc_id: shingles_of(text, similarity) for doc_id, text in texts.items()}
     members = {doc_id: {doc_id} for doc_id in texts}
     for one, other in combinations(texts, 2):
         common = len(sets[one] & sets[other])
@@ -70,6 +75,23 @@ def test_pair_exactly_at_the_threshold_links_and_links_are_transitive(spark):
     assert_rows([(*sorted(link[:2]), link.jaccard) for link in found.links.collect()], [(0, 1, 0.8), (1, 2, 0.8)])
 
 
+def test_all_links_equal_those_of_all_pairs_also_where_buckets_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "pair_join", partial(pair_join, pairs_per_piece=20))
+    lot, similarity = Random(5), Similarity(3, 75)
+    texts = [edited(prose(n % 3, 60), lot, lot.randrange(5)) for n in range(120)] + [None, None, "", prose(9, 60)]
+    sets = [shingles_of(text, similarity) for text in texts]
+    pairs = [(one, other) for one, other in combinations(range(len(texts)), 2) if sets[one] & sets[other]]
+    scored = [(one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other])) for one, other in pairs]
+    links = [link for link in scored if link[2] >= 0.75]
+    n_links = Counter(doc_id for link in links for doc_id in link[:2])
+
+    found = similarity_join(documents(spark, texts), similarity, all_links=True)
+    expected = [(*row, n_links[row[0]]) for row in classes_by_all_pairs(dict(enumerate(texts)), similarity)]
+    assert_rows(found.classes.drop("original_id"), expected)
+    of_originals = [link for link in links if all(texts.index(texts[doc_id]) == doc_id for doc_id in link[:2])]
+    assert_rows([(*sorted(link[:2]), link.jaccard) for link in found.links.collect()], of_originals)
+
+
 def test_large_group_of_near_copies_takes_few_verifications_per_member(spark, monkeypatch):
     verified, verify = [], jaccard_join._verified
 

@@ -13,11 +13,12 @@ few: the prefix. The join goes from cheap steps to dear ones, and none of them c
 
 A bucket may hold millions of near copies, so its members are not all paired. At first only the most
 central one probes the others. Members that are then in one class need no comparing, and the rest probe
-in growing numbers until no bucket holds two classes.
+in growing numbers until no bucket holds two classes. A bucket that makes many pairs is spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,6 +39,7 @@ from tierscope.llm.arrow_texts import (
 )
 from tierscope.llm.components import component_roots
 from tierscope.llm.corpus import filter_by_ids, packed, text_digest, uniform_draw
+from tierscope.operators.pairs import pair_join
 from tierscope.operators.skew import balanced_join
 from tierscope.session import freeing_shuffles
 from tierscope.storage.workspace import materialize, scratch_scope
@@ -71,6 +73,9 @@ class Similarity:
         return F.ceil(size * self.percent / 100)
 
 
+Linker = Callable[[DataFrame, Similarity], tuple[DataFrame, DataFrame]]
+
+
 @dataclass(frozen=True)
 class JoinResult:
     """What ``similarity_join`` found.
@@ -79,22 +84,28 @@ class JoinResult:
         classes: Each ``doc_id`` with its ``n_shingles``, the smallest id reachable by links as ``component_id``,
             and the smallest id with the very same text as ``original_id``.
         links: Pairs of originals, ``doc_id`` and ``partner_id``, with their ``jaccard`` similarity. They connect
-            every class. A link between texts that others already connect may be left out.
+            every class.
     """
 
     classes: DataFrame
     links: DataFrame
 
 
-def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JoinResult:
+def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), all_links: bool = False) -> JoinResult:
     """Sort all documents into classes of linked texts.
 
     A pair exactly at the threshold links. Null texts and those without words have no shingles and link
     with nothing, not even each other. Rows that share an id are one document; if their texts differ,
     the one with the greatest digest counts. Rows without an id cannot be named and are left out.
+
+    Args:
+        all_links: Also find the links between texts that others already connect, and give each document its
+            ``n_links`` to other documents, copies included. The classes are the same either way, but the
+            links of a group of near copies grow with the square of its size.
     """
-    classes, links = _join(docs, similarity)
-    return JoinResult(classes.drop("digest", "is_repeated"), links)
+    classes, links = _join(docs, similarity, _link_all if all_links else _link_classes)
+    classes = classes.drop("digest", "is_repeated")
+    return JoinResult(_with_link_counts(classes, links) if all_links else classes, links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -103,7 +114,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     So texts without words all stay, and a repeated row stays once. Rows without an id stay unexamined.
     """
     stays = F.col("doc_id") == F.col("component_id")
-    classes, _ = _join(docs, similarity)
+    classes, _ = _join(docs, similarity, _link_classes)
     exceptions = materialize(classes.where(~stays | F.col("is_repeated")), "exceptions")
     rows = packed(docs, "doc_id", text_digest().alias("digest"))
     single = filter_by_ids(rows, exceptions.select("doc_id"), "left_anti")
@@ -111,11 +122,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.unionByName(repeated).select("doc.*")
 
 
-def _join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _join(docs: DataFrame, similarity: Similarity, link: Linker) -> tuple[DataFrame, DataFrame]:
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", "text", text_digest().alias("digest"))
     with freeing_shuffles(docs.sparkSession), scratch_scope():
         members, originals, suspects = _screen(texts, similarity)
-        roots, links = _link(_ordered_sets(texts, suspects, similarity), similarity)
+        roots, links = link(_ordered_sets(texts, suspects, similarity), similarity)
         of_texts = originals.select("digest", F.col("doc_id").alias("node")).join(roots, "node", "left")
         classes = balanced_join(members, materialize(of_texts, "text-classes"), "digest").select(
             "doc_id",
@@ -128,6 +139,18 @@ def _join(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
         return materialize(classes, "classes", outlives_scope=True), materialize(links, "links", outlives_scope=True)
 
 
+def _with_link_counts(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """A document links with the other copies of its text, and with all copies of that text's partners."""
+    copies = materialize(classes.groupBy("original_id").agg(F.count("*").alias("copies")), "copies")
+    one_way = links.select("doc_id", "partner_id")
+    both_ways = one_way.union(one_way.select("partner_id", "doc_id"))
+    to_partners = balanced_join(both_ways, copies.toDF("partner_id", "copies"), "partner_id").select("doc_id", "copies")
+    to_own = copies.withColumn("copies", F.col("copies") - 1)
+    counts = to_own.union(to_partners).groupBy("original_id").agg(F.sum("copies").alias("n_links"))
+    counted = balanced_join(classes, materialize(counts, "link-counts"), "original_id")
+    return counted.select(*classes.columns, "n_links")
+
+
 def _screen(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All documents, the first with each text that has words, and those of the latter that may have a link."""
     keep = partial(materialize, outlives_scope=True)
@@ -197,14 +220,21 @@ def _in_order(counted: Column, order: int) -> Column:
     return F.sort_array(F.transform(counted, sort_key))["shingle"]
 
 
-def _link(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _link_all(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The roots of ``_link_classes`` and every link, from one pass in which all members of a bucket probe."""
+    entries = _bucket_entries(sets, similarity).withColumn("probes", F.lit(True))
+    links = materialize(_verified(_candidates(entries, sets), sets, similarity), "all-links")
+    return component_roots(links.drop("jaccard")), links
+
+
+def _link_classes(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The ``root`` of every ``node`` from which links lead to a smaller one, and the links that show it.
 
     Once no more pairs are left than there were entries at the start, a last pass takes them all.
     """
     roots = sets.select("node", F.col("node").alias("root")).limit(0)
     links = roots.toDF("doc_id", "partner_id").withColumn("jaccard", F.lit(1.0))
-    entries = _bucket_entries(sets, similarity).withColumn("root", F.col("node"))
+    entries = _bucket_entries(sets, similarity)
     quota, pair_budget = 0, None
     while True:
         buckets = materialize(_open_buckets(entries), "buckets")
@@ -230,7 +260,7 @@ def _link(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame
 
 
 def _bucket_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per set and shingle of its first prefix.
+    """One row per set and shingle of its first prefix, with each set the ``root`` of a class of its own.
 
     If that shingle is the first that two sets share, only the later ones can add to their overlap, which
     bounds the ``largest_partner``. The fewer shingles a set has to itself, the lower its ``remoteness``.
@@ -238,8 +268,10 @@ def _bucket_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     remaining = (F.col("n_shared") - F.col("place")).cast("bigint")
     largest_partner = F.floor(remaining * (100 + similarity.percent) / similarity.percent) - F.col("size")
     remoteness = F.col("size") - F.col("n_shared") + uniform_draw("node")
-    return sets.select("node", "size", "n_shared", F.posexplode("buckets").alias("place", "bucket")).select(
-        "bucket", "node", "size", largest_partner.alias("largest_partner"), remoteness.alias("remoteness")
+    return (
+        sets.select("node", "size", "n_shared", F.posexplode("buckets").alias("place", "bucket"))
+        .select("bucket", "node", "size", largest_partner.alias("largest_partner"), remoteness.alias("remoteness"))
+        .withColumn("root", F.col("node"))
     )
 
 
@@ -268,19 +300,14 @@ def _with_probers(entries: DataFrame, buckets: DataFrame, quota: int) -> DataFra
 
 def _candidates(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of a ``prober`` and a ``partner`` of another class whose prefixes meet under all orders."""
-    prober, partner = (partial(_column_of, side) for side in ("prober", "partner"))
-    may_link = [
-        prober("bucket") == partner("bucket"),
-        prober("root") != partner("root"),
-        prober("size") <= partner("largest_partner"),
-        partner("size") <= prober("largest_partner"),
-        ~partner("probes") | (prober("node") < partner("node")),
-    ]
+    entry, prober, partner = F.struct("node", "root", "size", "largest_partner"), F.col("prober"), F.col("partner")
+    members = entries.select("bucket", entry.alias("partner"), F.col("probes").alias("both_probe"))
     pairs = (
-        entries.where("probes")
-        .alias("prober")
-        .join(entries.alias("partner"), may_link)
-        .select(prober("node").alias("prober"), partner("node").alias("partner"))
+        pair_join(members, entries.where("probes").select("bucket", entry.alias("prober")), "bucket")
+        .where(prober["root"] != partner["root"])
+        .where((prober["size"] <= partner["largest_partner"]) & (partner["size"] <= prober["largest_partner"]))
+        .where(~F.col("both_probe") | (prober["node"] < partner["node"]))
+        .select(prober["node"].alias("prober"), partner["node"].alias("partner"))
         .distinct()
     )
     meetings = F.zip_with("of_prober", "of_partner", lambda one, other: F.arrays_overlap(one, other))
@@ -295,7 +322,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         _with_both(pairs, sets, F.struct("size", "shingles"))
         .withColumn("common", F.explode(F.array(common)))
         .where(100 * F.col("common") >= similarity.percent * in_all)
-        .select("prober", "partner", (F.col("common") / in_all).alias("jaccard"))
+        .select("prober", "partner", F.col("common") / in_all)
+        .toDF("doc_id", "partner_id", "jaccard")
     )
 
 
@@ -306,10 +334,6 @@ def _with_both(pairs: DataFrame, sets: DataFrame, value: Column | str) -> DataFr
     return pairs
 
 
-def _column_of(side: str, name: str) -> Column:
-    return F.col(f"{side}.{name}")
-
-
 def _shingle_sets(similarity: Similarity, share: float = 1.0) -> Column:
     """The ``size`` of a text's set, and its ``shingles`` in the lowest ``share`` of all hashes."""
     compute = partial(_shingle_slice, similarity.shingle_words, min(int(share * 2**64), 2**64 - 1))

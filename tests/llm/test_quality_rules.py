@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -19,7 +20,15 @@ from tests.llm.support import (
 )
 from tests.support import assert_rows, physical_plan
 from tierscope.llm.jobs import quality_rule_report
-from tierscope.llm.quality_rules import Fences, Rule, filter_by_quality, judge_quality, text_measures
+from tierscope.llm.quality_rules import (
+    Fences,
+    Rule,
+    adaptive_limits,
+    filter_by_quality,
+    judge_quality,
+    sketch_signals,
+    text_measures,
+)
 from tierscope.sources.literals import literal_table
 
 MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -64,6 +73,27 @@ def test_signal_on_its_limit_passes(spark):
     assert_rows(rejected.select("n_words"), [(204,)])
 
 
+@pytest.mark.parametrize("shift", [0, -1, -100])
+def test_sketches_of_parts_merge_into_that_of_the_whole_and_hold_its_quartiles(spark, shift):
+    lot, fences = Random(0), Fences([Rule("any", "value", least_spread=0)])
+    values = sorted([0.0, *(lot.lognormvariate(0, 2) + shift for _ in range(3999))])
+    rows = [("en", "web", 10, 0, value, lot.randrange(2)) for value in [*values, None]]
+    schema = "lang string, source string, n_words int, n_repeat_words int, value double, part int"
+    measured = literal_table(spark, rows, schema)
+    one, other = (sketch_signals(measured.where(f"part = {part}"), fences.rules) for part in range(2))
+    (of_whole,) = adaptive_limits(sketch_signals(measured, fences.rules), fences).collect()
+    assert adaptive_limits(one.union(other), fences).collect() == [of_whole]
+    assert 0 <= values[999] - of_whole.limits.any.lower <= 0.01 * abs(values[999])
+    assert 0 <= of_whole.limits.any.upper - values[2999] <= 0.01 * abs(values[2999])
+
+
+def test_earlier_sketches_expose_a_batch_that_is_bad_throughout(spark):
+    earlier = sketch_signals(text_measures(documents(spark, [prose(n, 60) for n in range(60)]), "lang", "source"))
+    batch = documents(spark, [with_symbols(prose(n, 60)) for n in range(10)])
+    assert filter_by_quality(batch).count() == 10
+    assert filter_by_quality(batch, earlier=earlier).isEmpty()
+
+
 def test_short_documents_get_wider_limits(spark):
     def long_words(n_words):
         return " ".join(f"word{number:04d}" for number in range(n_words))

@@ -4,6 +4,10 @@ What is a usual word length or share of symbols differs between languages and be
 fixed cutoffs misjudge some of them. Here each task sketches the quantiles of every signal, Spark
 merges the sketches per group, and a document fails if a signal lies far outside its group's
 quartiles. Unlike cutting at a percentile, that takes nothing from a group that is clean.
+
+A sketch counts a signal's values in bins of one percent each (DDSketch; Masson and others, 2019). Sketches
+merge by adding counts, so the limits do not depend on how the rows are partitioned or on which tasks are
+retried, and the bins of a large group are merged by many tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierscope.llm.corpus import filter_by_ids, packed, whole_text
@@ -21,7 +25,9 @@ from tierscope.storage.workspace import materialize
 _GROUP = ["lang", "source"]
 _WORD = r"[^\x20\x09-\x0D]+"
 _REPEAT_WINDOW = 5
-_SKETCH_ACCURACY = 1_000
+
+# At this ratio, values from a millionth to a million fill under 3,000 bins.
+_BIN_RATIO = 1.01
 
 
 @dataclass(frozen=True)
@@ -67,23 +73,28 @@ class Fences:
     steady_words: int = 150
 
 
-def judge_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
+def judge_quality(docs: DataFrame, fences: Fences = Fences(), earlier: DataFrame | None = None) -> DataFrame:
     """For each row of ``docs``, its measures and whether it is kept.
 
     A document is ``base_failed`` with under ten words, or with over a fifth of them in repeated
     windows; null and empty texts therefore are. It is never kept and has no say in the limits. A null
     language or source is a group like any other. Repeated rows each count and get the same verdict, and
-    a signal exactly on its limit passes. The sketches place a quartile within a thousandth of its rank.
+    a signal exactly on its limit passes. The sketches move a quartile outwards by under 1% of its value.
+
+    Args:
+        earlier: The ``sketch_signals`` of other parts of the corpus, which then share in the limits without
+            being read again.
 
     Returns:
         ``doc_id``, the columns of ``text_measures``, ``base_failed``, ``kept`` and ``failed_rules``.
     """
-    return _verdicts(docs, fences).drop("content")
+    return _verdicts(docs, fences, earlier).drop("content")
 
 
-def filter_by_quality(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
+def filter_by_quality(docs: DataFrame, fences: Fences = Fences(), earlier: DataFrame | None = None) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, unchanged, whether or not they have a unique id."""
-    rejected = materialize(_verdicts(docs, fences).where(~F.col("kept")).select("doc_id", "content"), "rejected")
+    rejected = _verdicts(docs, fences, earlier).where(~F.col("kept"))
+    rejected = materialize(rejected.select("doc_id", "content"), "rejected")
     return filter_by_ids(packed(docs, "doc_id", _content()), rejected, "left_anti").select("doc.*")
 
 
@@ -116,50 +127,83 @@ def text_measures(docs: DataFrame, *kept_columns: Column | str) -> DataFrame:
     return parts.withColumn("windows", _window_hashes(F.col("words"))).select("kept.*", *counts)
 
 
-def adaptive_limits(measured: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """For each ``lang`` and ``source`` of ``text_measures``, the ``limits`` of every rule.
+def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """A sketch per ``lang``, ``source`` and ``rule``, from the rows of ``text_measures`` that are not ``base_failed``.
+
+    Returns:
+        One row per ``bin`` with its number of ``documents`` and their ``least`` and ``greatest`` signal. A union
+        of such tables is the sketch of all their documents.
+    """
+    signals = [F.expr(rule.signal).cast("double").alias(rule.name) for rule in rules]
+    magnitude = F.pow(F.lit(_BIN_RATIO), F.floor(F.log(_BIN_RATIO, F.abs("signal"))))
+    return (
+        measured.where(~_base_failed())
+        .unpivot(_GROUP, signals, "rule", "signal")
+        .where(F.isnotnull("signal"))
+        .groupBy(*_GROUP, "rule", F.coalesce(F.signum("signal") * magnitude, F.lit(0.0)).alias("bin"))
+        .agg(F.count("*").alias("documents"), F.min("signal").alias("least"), F.max("signal").alias("greatest"))
+    )
+
+
+def adaptive_limits(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
+    """For each ``lang`` and ``source`` of ``sketch_signals``, the ``limits`` of every rule.
 
     They are the ``lower`` and ``upper`` quartile of its signal, and the ``reach`` that is allowed beyond them.
     """
-    quartiles = [
-        F.percentile_approx(F.expr(rule.signal), [0.25, 0.75], _SKETCH_ACCURACY).alias(rule.name)
-        for rule in fences.rules
-    ]
     limits = F.struct(*(_fence(rule, fences.spreads).alias(rule.name) for rule in fences.rules))
     per_source, per_language, overall = (F.col("level") == level for level in (0b00, 0b01, 0b11))
-    is_reliable = overall | (F.col("documents") >= fences.least_documents)
-    levels = materialize(
-        measured.rollup(*_GROUP)
-        .agg(F.grouping_id().alias("level"), F.count("*").alias("documents"), *quartiles)
-        .select(*_GROUP, "level", F.when(is_reliable, limits).alias("limits")),
-        "quality-limits",
-    )
+    is_reliable = overall | (F.max("total") >= fences.least_documents)
+    levels = _merged_at_every_level(sketches).groupBy(*_GROUP, "level").agg(F.when(is_reliable, limits).alias("limits"))
+    levels = materialize(levels, "quality-limits")
     of_languages = levels.where(per_language).select("lang", F.col("limits").alias("of_language"))
     of_corpus = levels.where(overall).select("limits").scalar()
     groups = balanced_join(levels.where(per_source), of_languages, "lang", nulls_equal=True)
     return groups.select(*_GROUP, F.coalesce("limits", "of_language", of_corpus).alias("limits"))
 
 
-def _verdicts(docs: DataFrame, fences: Fences) -> DataFrame:
-    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+def _merged_at_every_level(sketches: DataFrame) -> DataFrame:
+    """The bins of each source, each language and the corpus, with the documents ``so_far`` and in ``total``."""
+    keys = ["rule", "bin", *_GROUP]
+    merged = sketches.groupingSets([keys, keys[:-1], keys[:-2]], *keys).agg(
+        F.grouping_id().alias("level"),
+        F.sum("documents").alias("documents"),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+    )
+    documents, sketch = F.sum("documents"), Window.partitionBy(*_GROUP, "level", "rule")
+    return merged.withColumns({"so_far": documents.over(sketch.orderBy("bin")), "total": documents.over(sketch)})
+
+
+def _verdicts(docs: DataFrame, fences: Fences, earlier: DataFrame | None) -> DataFrame:
     measured = materialize(text_measures(docs, "doc_id", _content(), *_GROUP), "text-measures")
-    limits = materialize(adaptive_limits(measured.where(~base_failed), fences), "group-limits")
+    sketches = sketch_signals(measured, fences.rules)
+    if earlier is not None:
+        sketches = sketches.unionByName(earlier)
+    limits = materialize(adaptive_limits(sketches, fences), "group-limits")
     failed_rules = F.array_compact(F.array(*(F.when(_breaks(rule, fences), rule.name) for rule in fences.rules)))
-    kept = ~base_failed & (F.size(failed_rules) == 0)
+    kept = ~_base_failed() & (F.size(failed_rules) == 0)
     return (
         balanced_join(measured, limits, _GROUP, nulls_equal=True)
-        .withColumns({"base_failed": base_failed, "kept": kept, "failed_rules": failed_rules})
+        .withColumns({"base_failed": _base_failed(), "kept": kept, "failed_rules": failed_rules})
         .drop("limits", *_GROUP)
     )
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
 def _content() -> Column:
     """Tells apart rows that share an id but could get different verdicts."""
     return F.xxhash64("text", *_GROUP, F.isnull("lang")).alias("content")
 
 
 def _fence(rule: Rule, spreads: float) -> Column:
-    lower, upper = F.col(rule.name)[0], F.col(rule.name)[1]
+    def quantile(share: float, edge: str) -> Column:
+        is_reached = (F.col("rule") == rule.name) & (F.col("so_far") >= share * F.col("total"))
+        return F.min(F.when(is_reached, F.col(edge)))
+
+    lower, upper = quantile(0.25, "least"), quantile(0.75, "greatest")
     reach = spreads * F.greatest(upper - lower, F.lit(rule.least_spread))
     return F.struct(lower.alias("lower"), upper.alias("upper"), reach.alias("reach"))
 

@@ -29,19 +29,24 @@ def made_up_crawl(seed, n_urls):
         yield f"https://{one}-{other}{lot.randrange(99)}.{domain}/{folder}/{lot.randrange(999)}", unwanted
 
 
+def rules_by_all_combinations(labelled, least_urls, most_tokens=None):
+    seen, hits, rows = Counter(), Counter(), labelled.dropna().select(url_tokens(), "unwanted").collect()
+    for tokens, unwanted in rows:
+        sizes = range(1, (most_tokens or len(tokens)) + 1)
+        subsets = [frozenset(some) for size in sizes for some in combinations(tokens, size)]
+        seen.update(subsets)
+        hits.update(subsets * unwanted)
+    sure = [needs for needs, count in hits.items() if count >= least_urls and count >= 0.95 * seen[needs]]
+    general = [needs for needs in sure if not any(other < needs for other in sure)]
+    return sorted((sorted(needs), hits[needs] / len(rows), hits[needs] / seen[needs]) for needs in general)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_rules_are_the_most_general_sure_combinations_and_hold_on_new_urls(spark):
     labelled = literal_table(spark, [*made_up_crawl(0, 600), ("https://x.biz/", None)], "url string, unwanted boolean")
     rules = mine_rules(labelled, Mining(least_support=0.02))
-    seen, hits = Counter(), Counter()
-    for tokens, unwanted in labelled.dropna().select(url_tokens(), "unwanted").collect():
-        subsets = [frozenset(some) for size in range(1, len(tokens) + 1) for some in combinations(tokens, size)]
-        seen.update(subsets)
-        hits.update(subsets * unwanted)
-    sure = [needs for needs, count in hits.items() if count >= 12 and count >= 0.95 * seen[needs]]
-    general = [needs for needs in sure if not any(other < needs for other in sure)]
-    assert sorted(map(sorted, general)) == [["path:download", "tld:biz"], ["word:free", "word:spins"]]
-    expected = [(sorted(needs), hits[needs] / 600, hits[needs] / seen[needs]) for needs in general]
+    expected = rules_by_all_combinations(labelled, least_urls=12)
+    assert [needs for needs, *_ in expected] == [["path:download", "tld:biz"], ["word:free", "word:spins"]]
     assert_rows(rules.drop("token"), expected)
 
     urls, labels = zip(*made_up_crawl(1, 300))
@@ -49,6 +54,24 @@ def test_rules_are_the_most_general_sure_combinations_and_hold_on_new_urls(spark
     assert_rows(verdicts, enumerate("block" if unwanted else "allow" for unwanted in labels))
 
 
+def test_rule_of_the_least_telling_tokens_of_long_urls_is_found(spark):
+    # The shared words are nearly sure signs. The three others say less each, and are sure only together.
+    shared = [first + second for first in "bcde" for second in "aeiouy"]
+    paths = {(*shared, "a", "d", "z"): (40, 0), (*shared, "a", "d"): (0, 3), (*shared, "a", "z"): (0, 3)}
+    paths |= {(*shared, "d", "z"): (0, 3), ("a",): (0, 50), ("d",): (0, 50), ("z",): (0, 50)}
+    # These two are together too seldom for a rule, but in many parts of their long URLs.
+    paths |= {(*shared, "x", "y"): (4, 0), (*shared, "x"): (5, 5), (*shared, "y"): (5, 5)}
+    rows = [
+        (f"http://site.test/{'/'.join(words)}", unwanted)
+        for words, (n_unwanted, n_wanted) in paths.items()
+        for unwanted in [True] * n_unwanted + [False] * n_wanted
+    ]
+    labelled = literal_table(spark, rows, "url string, unwanted boolean")
+    expected = rules_by_all_combinations(labelled, least_urls=5, most_tokens=3)
+    assert [needs for needs, *_ in expected] == [["path:a", "path:d", "path:z"]]
+    assert_rows(mine_rules(labelled).drop("token"), expected)
+
+
 def test_longest_list_entry_decides_before_any_mined_rule(spark):
     cases = {
         None: ("", "", None, "allow"),

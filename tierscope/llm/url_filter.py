@@ -28,6 +28,8 @@ SEED_WORDS = ("adult", "bets", "betting", "casino", "escort", "pills", "poker",
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
+_GROUP_TOKENS = 3
+
 
 @dataclass(frozen=True)
 class ListEntry:
@@ -46,14 +48,13 @@ class Mining:
         least_support: The share of all labelled URLs that must have the tokens and be unwanted.
         least_urls: And their least number, so that a small table makes no rules by chance.
         least_confidence: The share of the URLs with these tokens that must be unwanted.
-        tokens_per_url: A URL enters FP-growth with its most telling tokens, as ``k`` tokens have ``2 ** k``
-            combinations. Support and confidence are then counted anew on all tokens of all URLs.
+        most_tokens: The length of the longest rule. All rules up to it are found, however many tokens a URL has.
     """
 
     least_support: float = 0.001
     least_urls: int = 5
     least_confidence: float = 0.95
-    tokens_per_url: int = 8
+    most_tokens: int = 3
 
 
 def judge_urls(pages: DataFrame, curated: Sequence[ListEntry], rules: DataFrame) -> DataFrame:
@@ -101,20 +102,21 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     n_urls = baskets.agg(F.sum("count")).first()[0] or 1
     least_urls = max(mining.least_urls, mining.least_support * n_urls)
     tallies = [F.sum("count").alias("urls"), F.sum(F.when(F.col("unwanted"), F.col("count"))).alias("hits")]
-    confidence = (F.col("hits") / F.col("urls")).alias("confidence")
+    confidence = F.col("hits") / F.col("urls")
+    is_frequent, is_sure = F.col("hits") >= least_urls, confidence >= mining.least_confidence
 
     occurrences = baskets.select("*", F.explode("tokens").alias("token"))
-    telling = materialize(occurrences.groupBy("token").agg(*tallies).where(F.col("hits") >= least_urls), "tokens")
-    ranked = F.sort_array(F.collect_list(F.struct(confidence, "token")), asc=False)["token"]
-    transactions = (
+    telling = materialize(occurrences.groupBy("token").agg(*tallies).where(is_frequent), "tokens")
+    # A token that is sure on its own is a transaction of its own: any longer rule with it would be left out.
+    items = (
         balanced_join(occurrences.where("unwanted"), telling, "token", "inner")
-        .groupBy("tokens", "count")
-        .agg(F.slice(ranked, 1, mining.tokens_per_url).alias("items"))
-        .drop("count")
+        .groupBy("tokens", F.when(is_sure, F.col("token")))
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
     )
+    parts = materialize(_covering_parts(items, mining.most_tokens), "items")
     unwanted = labelled.where("unwanted").select(url_tokens().alias("tokens"))
-    transactions = balanced_join(unwanted, materialize(transactions, "items"), "tokens", "inner").select("items")
-    combinations = _frequent_combinations(materialize(transactions, "transactions"), least_urls)
+    transactions = materialize(balanced_join(unwanted, parts, "tokens", "inner").select("items"), "transactions")
+    combinations = _frequent_combinations(transactions, least_urls, mining.most_tokens)
 
     filed = (
         balanced_join(combinations.select("needs", F.explode("needs").alias("token")), telling, "token")
@@ -125,8 +127,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         _fitting_rules(baskets, materialize(filed, "candidate-rules"))
         .groupBy("needs", "token")
         .agg(*tallies)
-        .select("needs", "token", (F.col("hits") / n_urls).alias("support"), confidence)
-        .where(F.col("confidence") >= mining.least_confidence)
+        .where(is_frequent & is_sure)
+        .select("needs", "token", (F.col("hits") / n_urls).alias("support"), confidence.alias("confidence"))
     )
     return materialize(_most_general(materialize(rules, "sure-rules")), "rules")
 
@@ -185,12 +187,29 @@ def _list_entry(curated: Sequence[ListEntry]) -> Column:
     return F.coalesce(*cases, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _frequent_combinations(transactions: DataFrame, least_count: float) -> DataFrame:
+def _covering_parts(baskets: DataFrame, most_tokens: int) -> DataFrame:
+    """Each basket's ``items`` as short lists, such that any ``most_tokens`` of them are together in at least one.
+
+    FP-growth would list all ``2 ** k`` combinations of ``k`` items. So they are cut into small groups, and every
+    choice of ``most_tokens`` groups is a part. Parts overlap, which can only overstate a combination's count;
+    the rules are counted anew on the whole URLs.
+    """
+    n_groups = F.greatest(F.ceil(F.size("items") / _GROUP_TOKENS), F.lit(most_tokens)).cast("int")
+    of_group = F.slice("items", F.col("group") * _GROUP_TOKENS + 1, _GROUP_TOKENS)
+    parts = baskets.withColumns({"group": F.lit(-1), "part": F.array().cast("array<string>")})
+    for still_to_choose in range(most_tokens, 0, -1):
+        later_groups = F.sequence(F.col("group") + 1, n_groups - still_to_choose)
+        parts = parts.withColumn("group", F.explode(later_groups)).withColumn("part", F.concat("part", of_group))
+    return parts.select("tokens", F.col("part").alias("items"))
+
+
+def _frequent_combinations(transactions: DataFrame, least_count: float, most_tokens: int) -> DataFrame:
     # Half a row less keeps rounding from losing a combination that is exactly at the limit.
     support = (math.ceil(least_count) - 0.5) / max(transactions.count(), math.ceil(least_count))
     partitions = shuffle_partitions(transactions.sparkSession)
     itemsets = FPGrowth(minSupport=support, numPartitions=partitions).fit(transactions).freqItemsets
-    return materialize(itemsets.select(F.sort_array("items").alias("needs")), "combinations")
+    short = itemsets.where(F.size("items") <= most_tokens)
+    return materialize(short.select(F.sort_array("items").alias("needs")), "combinations")
 
 
 def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:

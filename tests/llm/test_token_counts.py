@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import os
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose, with_clashing_columns
 from tests.support import assert_rows
+from tierscope.llm.encoders import ENCODERS_BY_SUFFIX
 from tierscope.llm.jobs import token_count_report
 from tierscope.llm.token_counts import TokenCounter, count_tokens
 
-BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_LEVEL, WORD_LEVEL, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 # Pieces whose tokens depend on their neighbours.
 FRAGMENTS = [" ", " ", "  ", "\n", "\u00a0", "'", "'ll", "l", "s", "the", "aaaa", "12", "!?", "😀", "漢", "e\u0301", "<|"]
-TRICKY_TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), min_size=40, max_size=200).map("".join)
+SPECIAL_STRINGS = ["<|endoftext|>", "</s>", "\u2581"]
+TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS + SPECIAL_STRINGS), min_size=40, max_size=200).map("".join)
 
 
 def tokenizer_file(name=BYTE_LEVEL):
@@ -29,20 +32,23 @@ def tokenizer_file(name=BYTE_LEVEL):
 
 
 @cache
-def tokenizer(name):
-    return Tokenizer.from_file(tokenizer_file(name))
+def plain_encoder(name):
+    if name == PIECES:
+        return SentencePieceProcessor(model_file=tokenizer_file(name)).encode
+    return partial(Tokenizer.from_file(tokenizer_file(name)).encode, add_special_tokens=False)
 
 
 @cache
 def counter(name):
-    return TokenCounter(Path(tokenizer_file(name)).read_text(encoding="utf-8"), chunk_chars=17, overlap_chars=5)
+    path = Path(tokenizer_file(name))
+    return TokenCounter(ENCODERS_BY_SUFFIX[path.suffix](path.read_bytes()), chunk_chars=17, overlap_chars=5)
 
 
 def plain_count(text, name=BYTE_LEVEL):
-    return len(tokenizer(name).encode(text or "", add_special_tokens=False))
+    return len(plain_encoder(name)(text or ""))
 
 
-@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL, PIECES])
 @settings(deadline=None, database=None, max_examples=200)
 @given(text=TRICKY_TEXTS)
 def test_no_cut_changes_the_count(name, text):
@@ -50,19 +56,26 @@ def test_no_cut_changes_the_count(name, text):
     assert counter(name).count_short(pa.array([text, "", text])).tolist() == [n := plain_count(text, name), 0, n]
 
 
-def test_long_texts_are_spliced_and_overlaps_widen_where_they_hold_no_boundary(spark):
+@pytest.mark.parametrize("name", [BYTE_LEVEL, PIECES])
+def test_long_texts_are_spliced_and_overlaps_widen_where_they_hold_no_boundary(spark, name):
     texts = [prose(0, 30_000), f"{prose(1, 1200)} {'ab' * 3000} {prose(2, 3000)}", "z" * 30_000, " " * 20_000]
-    rows = count_tokens(documents(spark, texts), tokenizer_file()).orderBy("doc_id").collect()
-    assert [row.n_tokens for row in rows] == [plain_count(text) for text in texts]
+    rows = count_tokens(documents(spark, texts), tokenizer_file(name)).orderBy("doc_id").collect()
+    assert [row.n_tokens for row in rows] == [plain_count(text, name) for text in texts]
     assert [(row.n_splices > 0, row.n_widenings > 0) for row in rows] == [(1, 0), (1, 1), (0, 1), (0, 1)]
 
 
-def test_odd_and_repeated_rows_and_an_empty_table(spark):
+@pytest.mark.parametrize("name", [BYTE_LEVEL, PIECES])
+def test_odd_and_repeated_rows_and_an_empty_table(spark, name):
     texts, ids = ODD_TEXTS * 2, [None, *range(1, len(ODD_TEXTS))] * 2
     docs = with_clashing_columns(documents(spark, texts, ids))
-    expected = [(doc_id, len((text or "").encode()), plain_count(text), 0, 0) for doc_id, text in zip(ids, texts)]
-    assert_rows(count_tokens(docs, tokenizer_file()), expected)
-    assert count_tokens(docs.limit(0), tokenizer_file()).isEmpty()
+    expected = [(doc_id, len((text or "").encode()), plain_count(text, name), 0, 0) for doc_id, text in zip(ids, texts)]
+    assert_rows(count_tokens(docs, tokenizer_file(name)), expected)
+    assert count_tokens(docs.limit(0), tokenizer_file(name)).isEmpty()
+
+
+def test_file_of_another_kind_is_refused(spark):
+    with pytest.raises(ValueError, match="ends in .json or .model"):
+        count_tokens(documents(spark, []), "ranks.tiktoken")
 
 
 def test_report_on_the_sample(spark, sample_dir):

@@ -16,7 +16,6 @@ doubled until it does or until the text ends.
 
 from __future__ import annotations
 
-import json
 import os
 from bisect import bisect_left
 from functools import partial
@@ -27,10 +26,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tierscope.llm.arrow_texts import offsets_of, over_texts, struct_of, utf8_of
 from tierscope.llm.corpus import whole_text
+from tierscope.llm.encoders import ENCODERS_BY_SUFFIX, Encoder
 
 # The tokenizer file is broadcast. The largest public vocabularies have about half of this.
 _MAX_DEFINITION_BYTES = 64 * 2**20
@@ -51,7 +50,8 @@ def count_tokens(
     rows each get their row.
 
     Args:
-        tokenizer_file: A ``tokenizers`` JSON file on the submitting machine; it is sent to the executors.
+        tokenizer_file: A ``.json`` file of ``tokenizers`` or a SentencePiece BPE ``.model``, on the submitting
+            machine. It is sent to the executors.
         chunk_chars: Longer texts are encoded in chunks of this many characters.
         overlap_chars: By how much neighbouring chunks overlap at first.
 
@@ -60,14 +60,17 @@ def count_tokens(
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunks and overlaps must have at least one character")
-    if Path(tokenizer_file).stat().st_size > _MAX_DEFINITION_BYTES:
+    path = Path(tokenizer_file)
+    if path.suffix not in ENCODERS_BY_SUFFIX:
+        raise ValueError(f"a tokenizer file ends in {' or '.join(ENCODERS_BY_SUFFIX)}, unlike {path.name}")
+    if path.stat().st_size > _MAX_DEFINITION_BYTES:
         raise ValueError(f"{tokenizer_file} is too large for a tokenizer")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    load, definition = ENCODERS_BY_SUFFIX[path.suffix], docs.sparkSession.sparkContext.broadcast(path.read_bytes())
 
     def prepare():
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return partial(_count_slice, TokenCounter(definition.value, chunk_chars, overlap_chars))
+        return partial(_count_slice, TokenCounter(load(definition.value), chunk_chars, overlap_chars))
 
     counted = over_texts(prepare, "struct<n_tokens: bigint, n_splices: bigint, n_widenings: bigint>")
     n_bytes = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
@@ -77,9 +80,9 @@ def count_tokens(
 class _Chunk:
     """The encoding of ``text[start:end]``, with positions that count from the start of the whole text."""
 
-    def __init__(self, tokenizer: Tokenizer, text: str, start: int, end: int) -> None:
+    def __init__(self, encoder: Encoder, text: str, start: int, end: int) -> None:
         self.start, self.end = start, min(end, len(text))
-        self.encoding = tokenizer.encode(text[start:end], add_special_tokens=False)
+        self.encoding = encoder.encode(text[start:end])
         self.ids = self.encoding.ids
 
     def boundaries(self, first: int, last: int) -> dict[int, int]:
@@ -87,25 +90,20 @@ class _Chunk:
         found = {}
         token = bisect_left(range(len(self.ids)), first, key=self._position)
         while token < len(self.ids) and (position := self._position(token)) <= last:
-            if token and self.encoding.token_to_word(token) != self.encoding.token_to_word(token - 1):
+            if token and self.encoding.begins_pre_token(token):
                 found.setdefault(position, token)
             token += 1
         return found
 
     def _position(self, token: int) -> int:
-        return self.start + self.encoding.token_to_chars(token)[0]
+        return self.start + self.encoding.offset(token)
 
 
 class TokenCounter:
-    """Counts with the tokenizer that a JSON ``definition`` describes."""
-
-    def __init__(self, definition: str, chunk_chars: int, overlap_chars: int) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        self._clearance = max((len(token["content"]) for token in settings["added_tokens"]), default=1)
-        self._splits_at_spaces = _splits_at_spaces(settings)
+    """Counts with an ``encoder``, which sees no more of a text at once than a chunk and its overlap."""
+
+    def __init__(self, encoder: Encoder, chunk_chars: int, overlap_chars: int) -> None:
+        self._encoder = encoder
         self._piece_counts: dict[str, int] = {}
         self._overlap_chars = overlap_chars
         self.chunk_chars = chunk_chars
@@ -119,7 +117,7 @@ class TokenCounter:
             right = self._chunk(text, left.end - overlap, overlap)
             while (splice := self._splice(left, right)) is None:
                 overlap, widenings = 2 * overlap, widenings + 1
-                left = _Chunk(self._tokenizer, text, left.start, right.start + overlap)
+                left = _Chunk(self._encoder, text, left.start, right.start + overlap)
                 if left.end == len(text):
                     return tokens + len(left.ids) - counted, splices, widenings
                 right = self._chunk(text, right.start, overlap)
@@ -133,7 +131,7 @@ class TokenCounter:
         Where a space after a visible character always begins a pre-token, the texts are cut there and
         each distinct piece is encoded only once.
         """
-        if not self._splits_at_spaces:
+        if not self._encoder.splits_at_spaces:
             return np.array(self._lengths(texts.to_pylist()), np.int64)
         data, offsets = utf8_of(texts)
         codes = np.frombuffer(data, np.uint8)
@@ -147,14 +145,14 @@ class TokenCounter:
         return np.diff(offsets_of(per_piece)[np.searchsorted(cuts, offsets)])
 
     def _chunk(self, text: str, start: int, overlap: int) -> _Chunk:
-        return _Chunk(self._tokenizer, text, start, start + self.chunk_chars + overlap)
+        return _Chunk(self._encoder, text, start, start + self.chunk_chars + overlap)
 
     def _splice(self, left: _Chunk, right: _Chunk) -> tuple[int, int] | None:
         """The tokens that each chunk has before a stable common boundary, if their overlap holds one.
 
         As a last check, both must have the same tokens from there to the last such boundary.
         """
-        first, last = right.start + self._clearance, left.end - self._clearance
+        first, last = right.start + self._encoder.clearance, left.end - self._encoder.clearance
         on_left, on_right = left.boundaries(first, last), right.boundaries(first, last)
         common = [position for position in list(on_left)[:-_UNSETTLED_PRE_TOKENS] if position in on_right]
         for position in common[:-1]:
@@ -174,21 +172,8 @@ class TokenCounter:
         return lengths
 
     def _lengths(self, texts: list[str]) -> list[int]:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         calls = (texts[first : first + _TEXTS_PER_CALL] for first in range(0, len(texts), _TEXTS_PER_CALL))
-        return [len(encoding) for call in calls for encoding in encode(call)]
-
-
-def _splits_at_spaces(settings: dict) -> bool:
-    """Whether this is the plain byte-level scheme, in which only the first character of a word may be a space."""
-    scheme = settings["pre_tokenizer"] or {}
-    return (
-        settings["normalizer"] is None
-        and scheme.get("type") == "ByteLevel"
-        and scheme.get("use_regex", True)
-        and not scheme["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
-    )
+        return [length for call in calls for length in self._encoder.lengths(call)]
 
 
 def _count_slice(counter: TokenCounter, texts: pa.Array) -> pa.Array:

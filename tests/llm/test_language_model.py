@@ -12,7 +12,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, column_by_id, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_rows
-from tierscope.llm.bloom import FilterShape, LogFrequencyFilter
+from tierscope.llm.bloom import BLOCK_BYTES, FilterShape, LogFrequencyFilter
 from tierscope.llm.jobs import language_model_scores
 from tierscope.llm.language_model import Smoothing, score_texts, train_language_model
 
@@ -55,6 +55,13 @@ def test_filter_never_reports_a_lower_step_and_seldom_a_higher_one():
     assert (reported > true).mean() < 0.02 and (stored.counts(absent) > 0).mean() < 0.02
 
 
+def test_probe_reads_one_block_and_all_blocks_are_used():
+    keys = np.random.default_rng(1).integers(2**64, size=5_000, dtype=np.uint64)
+    blocks = np.stack(list(FilterShape().places(keys, 3, np.uint64(10), np.uint64(50)))) // (8 * BLOCK_BYTES)
+    assert (blocks == blocks[0]).all()
+    assert set(blocks[0]) == set(range(10, 60))
+
+
 @pytest.mark.parametrize(("order", "broadcast_bytes"), [(1, 2**30), (3, 2**30), (3, 0)])
 def test_scores_are_near_those_of_exact_counts_with_and_without_a_broadcast(spark, order, broadcast_bytes):
     lot = Random(0)

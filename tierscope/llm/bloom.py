@@ -3,6 +3,9 @@
 A count is rounded down to a step of a geometric ladder, and its key is inserted once for each step
 up to there. Reading climbs the ladder until a probe misses. So a stored key is never reported on a
 lower step than its own, and the chance of a higher one shrinks with every step.
+
+All bits of one entry lie in one block the size of a cache line (Putze and others, 2007). A probe then
+waits for memory once rather than once per hash, which is most of its cost in a large filter.
 """
 
 from __future__ import annotations
@@ -15,6 +18,15 @@ import numpy as np
 
 from tierscope.llm.arrow_texts import scrambled
 
+_PLACE_BITS = 9
+BLOCK_BYTES = 2**_PLACE_BITS // 8
+
+# 2 ** 64 divided by the golden ratio, the usual factor of multiplicative hashing.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+# The blocks of this many keys stay in a core's own cache from one hash to the next.
+_KEYS_AT_ONCE = 8192
+
 
 @dataclass(frozen=True)
 class FilterShape:
@@ -38,20 +50,21 @@ class FilterShape:
     def build_shard(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
         """The bits for distinct keys with positive counts, as many as these need."""
         steps = np.searchsorted(self.ladder(), counts, side="right")
-        bits = np.zeros(8 * (int(steps.sum()) * self.bits_per_entry // 8 + 1), bool)
+        n_blocks = int(steps.sum()) * self.bits_per_entry // (8 * BLOCK_BYTES) + 1
+        bits = np.zeros(8 * BLOCK_BYTES * n_blocks, bool)
         for step in range(1, int(steps.max(initial=0)) + 1):
             keys, steps = keys[steps >= step], steps[steps >= step]
-            for hashes in self.hashes(keys, step):
-                bits[hashes % np.uint64(len(bits))] = True
+            for places in self.places(keys, step, np.uint64(0), np.uint64(n_blocks)):
+                bits[places] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
-    def hashes(self, keys: np.ndarray, step: int) -> Iterator[np.ndarray]:
-        """The hashes of each key on one step, by double hashing."""
+    def places(self, keys: np.ndarray, step: int, first: np.ndarray, n_blocks: np.ndarray) -> Iterator[np.ndarray]:
+        """Hash by hash, each key's bit on one step, within one of the ``n_blocks`` from its ``first`` block on."""
         hashes = scrambled(keys + np.uint64(step))
-        stride = scrambled(hashes)
+        block_starts = (first + ((hashes >> 32) * n_blocks >> 32)) << _PLACE_BITS
         for _ in range(self.n_hashes):
-            yield hashes
-            hashes = hashes + stride
+            hashes *= _GOLDEN
+            yield (block_starts | hashes >> (64 - _PLACE_BITS)).view(np.int64)
 
 
 class LogFrequencyFilter:
@@ -60,27 +73,28 @@ class LogFrequencyFilter:
     def __init__(self, shape: FilterShape, bits: bytes, extents: Sequence[tuple[int, int]] | None = None) -> None:
         self._shape = shape
         self._bytes = np.frombuffer(bits, np.uint8)
-        self._first_bits, self._n_bits = 8 * np.array(extents or [(0, len(bits))], np.uint64).T
+        self._first_blocks, self._n_blocks = np.array(extents or [(0, len(bits))], np.uint64).T // BLOCK_BYTES
         ladder = shape.ladder()
         self._typical_counts = np.append(0.0, (ladder[:-1] + ladder[1:] - 1) / 2)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The middle of the counts on the highest step that each key reaches, or 0."""
-        shards = shard_of(keys, len(self._n_bits))
-        first_bits, n_bits = self._first_bits[shards], self._n_bits[shards]
         reached, climbing = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for step in range(1, len(self._typical_counts)):
-            present = np.ones(len(keys), np.uint8)
-            for hashes in self._shape.hashes(keys, step):
-                places = (first_bits + hashes % n_bits).view(np.int64)
-                present &= self._bytes.take(places >> 3) >> (places & 7).astype(np.uint8)
-            found = np.flatnonzero(present.view(bool))
-            if not len(found):
+            if not len(keys):
                 break
-            climbing, keys, first_bits, n_bits = climbing[found], keys[found], first_bits[found], n_bits[found]
+            runs = np.split(keys, range(_KEYS_AT_ONCE, len(keys), _KEYS_AT_ONCE))
+            found = np.flatnonzero(np.concatenate([self._holds(run, step) for run in runs]))
+            climbing, keys = climbing[found], keys[found]
             reached[climbing] = step
         return self._typical_counts[reached]
 
+    def _holds(self, keys: np.ndarray, step: int) -> np.ndarray:
+        shards, present = shard_of(keys, len(self._n_blocks)), np.ones(len(keys), np.uint8)
+        for places in self._shape.places(keys, step, self._first_blocks[shards], self._n_blocks[shards]):
+            present &= self._bytes.take(places >> 3) >> (places.astype(np.uint8) & 7)
+        return present.view(bool)
+
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard of each unsigned 64-bit key. Shards are ranges, so sorted keys come shard by shard."""

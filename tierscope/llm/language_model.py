@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierscope.llm.arrow_texts import extended, offsets_of, over_texts, owners_of, slices, split_words, struct_of
-from tierscope.llm.bloom import FilterShape, LogFrequencyFilter, shard_of
+from tierscope.llm.bloom import BLOCK_BYTES, FilterShape, LogFrequencyFilter, shard_of
 from tierscope.llm.corpus import whole_text
 from tierscope.llm.mapped_arrays import broadcast_array
 from tierscope.session import freeing_shuffles
@@ -37,6 +37,8 @@ _HELD_NGRAMS = 2_000_000
 
 _BLOCK_TEXT_BYTES = 8 * 2**20
 
+_EMPTY_SHARD = bytes(BLOCK_BYTES)
+
 _SCORES = "n_tokens: bigint, n_known: bigint, base_score: double, score: double"
 
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -240,11 +242,11 @@ def _score_slice(
 def _score_by_broadcast(docs: DataFrame, model: LanguageModel, score: Callable[..., pa.Array]) -> DataFrame:
     """Stream the shards into two arrays that the executors map. No process has the whole model in its heap."""
     spark, shape = docs.sparkSession, model.shape
-    extents = [(0, 1)] * model.n_shards
+    extents = [(0, len(_EMPTY_SHARD))] * model.n_shards
 
     def bits_of_shards() -> Iterator[bytes]:
-        # A shard without entries is this one byte of zeros.
-        yield bytes(written := 1)
+        written = len(_EMPTY_SHARD)
+        yield _EMPTY_SHARD
         for shard in model.shards.select("shard", "bits").toLocalIterator():
             extents[shard["shard"]] = (written, len(shard["bits"]))
             written += len(shard["bits"])
@@ -298,7 +300,7 @@ def _ask(order: int, n_shards: int, block: pa.Table) -> pa.Table:
 
 def _answer(shape: FilterShape, asked: pa.Table, shard: pa.Table) -> pa.Table:
     """For each question, the probed and the exact count of its keys, in their order."""
-    bits, words = (shard["bits"][0].as_py(), shard["words"][0].as_py()) if len(shard) else (bytes(1), b"")
+    bits, words = (shard["bits"][0].as_py(), shard["words"][0].as_py()) if len(shard) else (_EMPTY_SHARD, b"")
     questions = [np.cumsum(_restored(data, 1)[0]) for data in asked["keys"].to_pylist()]
     keys = np.concatenate([np.empty(0, np.uint64), *questions])
     probed, exact = LogFrequencyFilter(shape, bits).counts(keys), _table_lookup(*_from_bytes(words))(keys)
